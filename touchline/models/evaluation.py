@@ -1,0 +1,191 @@
+"""Judging the models: a walk-forward backtest, a search over settings, and input importance."""
+
+from dataclasses import dataclass
+from functools import partial, reduce
+from itertools import product
+
+from pyspark.ml import PipelineModel
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from touchline.errors import MissingInput
+from touchline.functions.instants import utc_date
+from touchline.models.inputs import (
+    OUTCOMES,
+    Inputs,
+    career_inputs,
+    form_inputs,
+    standard_inputs,
+    with_history,
+)
+from touchline.models.training import (
+    fit_classifier,
+    hold_out_last_season,
+    log_loss,
+    save_model,
+    with_probabilities,
+)
+from touchline.plans.form import FORM_LENGTH, FORM_MEASURES
+from touchline.schemas import FIXTURE, SEASON_COLUMNS
+from touchline.sources.lake import Lake
+from touchline.sources.tables import no_rows
+from touchline.workspace import in_parallel, pin
+
+WINDOW_LENGTHS = (3, 5, 10)
+PENALTIES = (0.001, 0.01, 0.1)
+
+_BACKTEST_SCORES = {
+    "period_start": "date",
+    **SEASON_COLUMNS,
+    "fixture_id": "bigint",
+    "outcome": "int",
+    **dict.fromkeys(OUTCOMES, "double"),
+}
+_ROWS_PER_SHUFFLE_GROUP = 1000
+
+
+def walk_forward(lake: Lake, matches: DataFrame) -> DataFrame:
+    """Refit the outcome model every half-year on all earlier matches, and score that half-year.
+
+    Each test match's probabilities are stored. The baseline always predicts the earlier shares.
+    """
+    half_year = F.expr("make_date(year(day), IF(month(day) <= 6, 1, 7), 1)")
+    dated = with_history(matches, matches).withColumn("day", utc_date("fixture_ts_utc"))
+    rows = pin(dated.withColumn("period_start", half_year)).rows
+    periods = sorted(row.period_start for row in rows.select("period_start").distinct().collect())
+    period = F.col("period_start")
+
+    def score(start) -> DataFrame:
+        model = fit_classifier(rows.where(period < start), standard_inputs(), "outcome", len(OUTCOMES))
+        return with_probabilities(model, rows.where(period == start), OUTCOMES).select(*_BACKTEST_SCORES)
+
+    parts = in_parallel(lake.spark, *(partial(score, start) for start in periods[1:]))
+    scores = reduce(DataFrame.union, parts, no_rows(lake.spark, _BACKTEST_SCORES))
+    likeliest = f"array_position(array({', '.join(OUTCOMES)}), greatest({', '.join(OUTCOMES)})) - 1"
+    measured = (
+        lake.result_table("predictions/backtest")
+        .write(scores)
+        .groupBy("period_start")
+        .agg(
+            log_loss(OUTCOMES, "outcome").alias("model_log_loss"),
+            F.expr(f"avg(int({likeliest} = outcome)) AS accuracy"),
+        )
+    )
+    return _baselines(rows).join(measured, "period_start")
+
+
+def _baselines(rows: DataFrame) -> DataFrame:
+    classes = range(len(OUTCOMES))
+    counts = rows.groupBy("period_start").agg(
+        F.count("*").alias("test_rows"), *(F.expr(f"count_if(outcome = {c}) now{c}") for c in classes)
+    )
+    # One row per half-year, so this window is tiny.
+    earlier = Window.orderBy("period_start").rowsBetween(Window.unboundedPreceding, -1)
+    history = {f"before{c}": F.sum(f"now{c}").over(earlier) for c in classes}
+    surprise = " + ".join(f"now{c} * ln((before{c} + 1) / (train_rows + {len(classes)}))" for c in classes)
+    return counts.withColumns({"train_rows": F.sum("test_rows").over(earlier), **history}).selectExpr(
+        "period_start", "train_rows", "test_rows", f"-({surprise}) / test_rows AS baseline_log_loss"
+    )
+
+
+@dataclass(frozen=True)
+class _Candidate:
+    window_length: int
+    penalty: float
+
+    def fit(self, examples: DataFrame) -> PipelineModel:
+        inputs = standard_inputs(self.window_length)
+        return fit_classifier(examples, inputs, "outcome", len(OUTCOMES), self.penalty)
+
+
+def tune_outcome(lake: Lake, matches: DataFrame) -> DataFrame:
+    """Try every form window length with every penalty, and store the best outcome model.
+
+    By kick-off, the first 60% of the matches train, the next 20% choose and the last 20% test.
+    The winner is refitted on the first 80% and is the only one to see the test matches.
+    """
+    other_lengths = [length for length in WINDOW_LENGTHS if length != FORM_LENGTH]
+    moment = F.unix_micros("fixture_ts_utc")
+    examples = pin(with_history(matches, matches, other_lengths))
+    if examples.count == 0:
+        raise MissingInput("There are no matches to tune a model on.")
+    rows = examples.rows
+    # Kick-offs are counted per day first, which makes exact and repeatable cut-offs cheap.
+    days = rows.groupBy(utc_date("fixture_ts_utc")).agg(F.max(moment).alias("end"), F.count("*").alias("n"))
+    first, second = days.selectExpr("percentile(end, array(0.6, 0.8), n)").first()[0]
+
+    def loss(model: PipelineModel, test: DataFrame) -> float | None:
+        return with_probabilities(model, test, OUTCOMES).select(log_loss(OUTCOMES, "outcome")).first()[0]
+
+    def validate(candidate: _Candidate) -> float | None:
+        chosen_on = rows.where((moment > first) & (moment <= second))
+        return loss(candidate.fit(rows.where(moment <= first)), chosen_on)
+
+    candidates = [_Candidate(*settings) for settings in product(WINDOW_LENGTHS, PENALTIES)]
+    losses = dict(zip(candidates, in_parallel(lake.spark, *(partial(validate, c) for c in candidates))))
+    best = min(candidates, key=lambda candidate: losses[candidate] or 0.0)
+    model = save_model(lake, "outcome_tuned", best.fit(rows.where(moment <= second)))
+    tested = loss(model, rows.where(moment > second))
+
+    table = lake.spark.createDataFrame(
+        [(c.window_length, c.penalty, losses[c], c == best, tested if c == best else None) for c in candidates],
+        "window_length int, penalty double, validation_log_loss double, is_best boolean,"
+        " test_log_loss double",
+    )
+    return lake.result_table("reports/outcome_tuning").write(table.coalesce(1))
+
+
+def input_importance(matches: DataFrame) -> DataFrame:
+    """Rank inputs by how much the held-out log loss grows when one of them is shuffled.
+
+    The models get all 22 form and streak columns besides the career totals. Inputs that overlap
+    share their credit, so a low rank means that an input adds little, not that it says little.
+    """
+    inputs = {**form_inputs(FORM_MEASURES), **career_inputs()}
+    earlier, latest = hold_out_last_season(with_history(matches, matches))
+    variants = _with_one_input_shuffled(latest, inputs)
+
+    def losses(name: str, label: str, classes: tuple[str, ...]) -> DataFrame:
+        classifier = fit_classifier(earlier, inputs, label, len(classes)).stages[-1]
+        return (
+            with_probabilities(classifier, variants, classes)
+            .groupBy(F.lit(name).alias("model"), "feature")
+            .agg(log_loss(classes, label).alias("log_loss"))
+        )
+
+    both = in_parallel(
+        matches.sparkSession,
+        partial(losses, "outcome", "outcome", OUTCOMES),
+        partial(losses, "over_25", "label_ou25", ("p_under", "p_over")),
+    )
+    by_model = Window.partitionBy("model")
+    intact = F.expr("max(IF(feature IS NULL, log_loss, NULL))").over(by_model)
+    return (
+        reduce(DataFrame.union, both)
+        .withColumn("importance", F.col("log_loss") - intact)
+        .where("feature IS NOT NULL")
+        .withColumn("rank", F.row_number().over(by_model.orderBy(F.desc("importance"), "feature")))
+    )
+
+
+def _with_one_input_shuffled(rows: DataFrame, inputs: Inputs) -> DataFrame:
+    """Each row once intact (`feature` null), and once per input with another row's value for it.
+
+    Rows are dealt into small groups by hash, and each borrows from its predecessor there.
+    """
+    groups = rows.count() // _ROWS_PER_SHUFFLE_GROUP + 1
+    vectors = rows.selectExpr(
+        "outcome",
+        "label_ou25",
+        f"xxhash64({', '.join(FIXTURE)}) AS lot",
+        f"array({', '.join(f'double({sql})' for sql in inputs.values())}) AS own",
+    )
+    dealt = Window.partitionBy(F.pmod("lot", F.lit(groups))).orderBy("lot")
+    last = F.last("own").over(dealt.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    mixed = F.expr("transform(own, (value, index) -> IF(index = swapped, borrowed[index], value))")
+    return (
+        vectors.withColumn("borrowed", F.coalesce(F.lag("own").over(dealt), last))
+        .select("*", F.posexplode(F.lit([*inputs, None])).alias("swapped", "feature"))
+        .select("outcome", "label_ou25", "feature", array_to_vector(mixed).alias("features"))
+    )
