@@ -1,5 +1,7 @@
 """Comparing Spark results with DuckDB's, or with each other."""
 
+from contextlib import redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -28,6 +30,18 @@ def records(rows: DataFrame) -> list[dict]:
     return rows.toArrow().to_pylist()
 
 
+def values(rows: DataFrame, *columns: str) -> list[tuple]:
+    """The sorted values of some columns."""
+    return sorted(tuple(row.values()) for row in records(rows.select(*columns)))
+
+
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan as text."""
+    with redirect_stdout(StringIO()) as printed:
+        rows.explain()
+    return printed.getvalue()
+
+
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Assert equal columns, types and rows in any order; doubles may differ by rounding."""
     actual, expected = (t.toArrow() if isinstance(t, DataFrame) else t for t in (actual, expected))

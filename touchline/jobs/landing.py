@@ -25,8 +25,6 @@ def land_pulls(lake: Lake, pulls: DataFrame, keep_retries: bool = False) -> None
         )
 
 
-def landed_snapshots(lake: Lake, folders: DataFrame | None = None) -> DataFrame:
-    """The lake's snapshots in the given `folders`, by default each season's latest day."""
-    if folders is None:
-        folders = bronze.latest_days(lake.bronze.folders())
-    return landing.as_snapshots(lake.bronze.read(folders))
+def landed_snapshots(lake: Lake, dt: str | None = None) -> DataFrame:
+    """The lake's snapshots of the day `dt`, by default of each season's latest day."""
+    return landing.as_snapshots(lake.bronze.read(bronze.source_days(lake.bronze.folders(), dt)))

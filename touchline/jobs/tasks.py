@@ -4,32 +4,33 @@ Tasks are rows of `task_id`, `league`, `season`, `dt` and `requested_at`. Each i
 so a failure is an outcome in the returned table and never stops the others.
 """
 
-from datetime import UTC, datetime
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from touchline.functions.coercion import utc_instant
 from touchline.functions.instants import utc_day
 from touchline.jobs.features import publish_features
 from touchline.jobs.silver import build_silver
 from touchline.operators.sizing import lookup
 from touchline.plans import bronze, silver
 from touchline.plans.features import feature_table
-from touchline.schemas import FOLDER, INPUT_TABLES, SEASON, ddl
+from touchline.schemas import FOLDER, SEASON
 from touchline.sources.lake import Lake
 from touchline.workspace import pin
 
 
-def season_task(
-    spark: SparkSession,
-    league: int,
-    season: int,
-    dt: str | None = None,
-    run_date: str | None = None,
-) -> DataFrame:
-    """One request: for the bronze day `dt` (default: the latest), made on `run_date` (today)."""
-    when = datetime.fromisoformat(run_date).replace(tzinfo=UTC) if run_date else datetime.now(UTC)
-    return spark.createDataFrame([(1, league, season, dt, when)], ddl(INPUT_TABLES["season_tasks"]))
+def requests(seasons: DataFrame, run_date: str, dt: str | None = None) -> DataFrame:
+    """One task for each league and season in `seasons`, for the day `dt` or else the latest."""
+    return (
+        seasons.select(SEASON)
+        .distinct()
+        .select(
+            F.xxhash64(*SEASON).alias("task_id"),
+            *SEASON,
+            F.lit(dt).cast("string").alias("dt"),
+            utc_instant(F.lit(run_date)).alias("requested_at"),
+        )
+    )
 
 
 def run_silver_tasks(lake: Lake, snapshots: DataFrame, tasks: DataFrame) -> DataFrame:

@@ -31,9 +31,14 @@ def latest_days(snapshots: DataFrame) -> DataFrame:
     return latest_folders(dated(snapshots))
 
 
-def on_latest_day(snapshots: DataFrame) -> DataFrame:
-    """The snapshots in each season's latest day folder, whether or not they hold any items."""
-    return in_folders(snapshots, latest_days(snapshots))
+def source_days(snapshots: DataFrame, dt: str | None = None) -> DataFrame:
+    """The folders to build silver from: those named `dt`, or else each season's latest day."""
+    return snapshots.where(F.col("dt") == dt).select(FOLDER).distinct() if dt else latest_days(snapshots)
+
+
+def on_source_day(snapshots: DataFrame, dt: str | None = None) -> DataFrame:
+    """The snapshots in the `source_days`, whether or not they hold any items."""
+    return in_folders(snapshots, source_days(snapshots, dt))
 
 
 def documents(snapshots: DataFrame) -> DataFrame:

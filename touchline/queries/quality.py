@@ -56,7 +56,7 @@ def checks_over_time(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bronze_silver_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how far current silver departs from the latest bronze day."""
-    decoded = bronze.decode(bronze.on_latest_day(inputs.snapshots(spark, data_dir)))
+    decoded = bronze.decode(bronze.on_source_day(inputs.snapshots(spark, data_dir)))
     return quality.reconciliation(bronze.silver_rows(decoded), inputs.current(spark, data_dir))
 
 

@@ -14,7 +14,7 @@ from touchline.sources.tables import read_table
 def bronze_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build silver from each season's latest bronze day."""
     lake = Lake.fresh(spark)
-    build_silver(lake, bronze.on_latest_day(inputs.snapshots(spark, data_dir)))
+    build_silver(lake, bronze.on_source_day(inputs.snapshots(spark, data_dir)))
     return lake.silver.read()
 
 

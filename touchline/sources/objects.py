@@ -5,8 +5,10 @@ snapshot matters here, since it still makes its day the latest, and a mature lak
 files for one listing. `root` is a path or URI that Arrow's file systems can open on every executor.
 """
 
+import os
 from collections.abc import Iterator
 from itertools import batched
+from urllib.parse import urlparse
 
 import pyarrow as pa
 from pyarrow import fs
@@ -66,7 +68,8 @@ def with_bodies(objects: DataFrame, root: str) -> DataFrame:
 
 def open_store(root: str) -> tuple[fs.FileSystem, str]:
     """Arrow's file system for a Hadoop-style location, and the location's path within it."""
-    store, base = fs.FileSystem.from_uri(root.replace("s3a://", "s3://", 1))
+    location = root.replace("s3a://", "s3://", 1) if urlparse(root).scheme else os.path.abspath(root)
+    store, base = fs.FileSystem.from_uri(location)
     return store, base.rstrip("/")
 
 

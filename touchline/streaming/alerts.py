@@ -52,9 +52,10 @@ def conflicts(updates: DataFrame, current: DataFrame) -> DataFrame:
 
 
 def watch_conflicts(
-    lake: Lake, updates: DataFrame, current_silver: Callable[[], DataFrame]
+    lake: Lake, updates: DataFrame, current_silver: Callable[[], DataFrame] | None = None
 ) -> DataStreamWriter:
-    """Append each alert once. Silver is read anew for every batch, so its refreshes count."""
+    """Append each alert once. Silver, by default the lake's, is read anew for every batch."""
+    current_silver = current_silver or lake.silver.read_latest
 
     def apply(batch: DataFrame, _: int) -> None:
         conflict_table(lake).append_missing(conflicts(batch, current_silver()), ["update_id"])
