@@ -110,7 +110,8 @@ def test_an_empty_file_makes_its_day_the_latest(spark, lake, tmp_path):
 
 
 def test_merging_updates_again_changes_nothing(spark, lake, messy_dir):
-    current = frame(spark, "silver_fixtures", [fixture(2**53, league=700, dt="2020-01-01")])
+    polled = fixture(1, league=700, dt="2020-01-01") | {"fixture_id": 2**53}
+    current = frame(spark, "silver_fixtures", [polled])
     polls = spark.read.parquet(f"{messy_dir}/fixture_updates.parquet")
     first = silver.merge_updates(lake, current, polls).toArrow()
     assert_same_rows(silver.merge_updates(lake, current, polls), first)

@@ -29,9 +29,10 @@ _DECILE_RANGE = 2.563
 def folder_anomalies(silver: DataFrame) -> DataFrame:
     """Score each folder by its most unusual signal, in robust standard deviations.
 
-    Signals compare a folder's size with its league's usual one, its results with those of the day
-    before, and its defects and goals with what its number of rows would lead one to expect. Their
-    normal centre and spread are learned from all folders by quantiles, which outliers cannot drag.
+    Signals compare a folder's size with its league's usual one, its share of results with that of
+    the day before, and its defects and goals with what its number of rows would lead one to
+    expect. Their normal centre and spread are learned from all folders by quantiles, which
+    outliers cannot drag.
     """
     folders = pin(_signals(silver)).rows
     quantiles = (f"percentile_approx({name}, array(0.1, 0.5, 0.9)) AS {name}" for name in _LEAST_SPREAD)
@@ -80,7 +81,9 @@ def _signals(silver: DataFrame) -> DataFrame:
 
     league, by_day = Window.partitionBy("league"), Window.partitionBy(SEASON).orderBy("dt")
     usual_goals = F.try_divide(F.sum("goals").over(league), F.sum("scored_rows").over(league))
-    kept = F.try_divide("finished_rows", F.lag("finished_rows").over(by_day))
+    # Shares rather than counts, so that a folder that was cut short is blamed on its size alone.
+    finished_share = F.col("finished_rows") / F.col("row_count")
+    kept = F.try_divide(finished_share, F.lag(finished_share).over(by_day))
     signals = {
         "size": F.log(F.col("row_count") / F.percentile("row_count", 0.5).over(league)),
         "lost_results": F.greatest(1 - kept, F.lit(0.0)),

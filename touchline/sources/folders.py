@@ -163,15 +163,17 @@ class FolderTable:
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         rows = rows.select(*(name for name in self.columns if name in rows.columns), *self.by)
-        # A season's days go to one task, which makes its parent folders once. Rebalancing gives
-        # small folders one file each and splits a huge season over many tasks.
-        together = self.by[:2]
+        # A league's folders go to one task, which makes their parents once. Rebalancing gives
+        # small folders one file each and splits a huge league over many tasks.
+        together = self.by[0]
         if self.few_rows:
-            rows = rows.repartition(self.spark.sparkContext.defaultParallelism, *together)
+            # The extra hash keeps Spark from reusing an earlier shuffle, which it may then shrink.
+            cores = self.spark.sparkContext.defaultParallelism
+            rows = rows.repartition(cores, F.xxhash64(together))
         else:
-            rows = rows.hint("rebalance", *together)
-        options = self.file_format.options
-        return files.writer(rows).format(self.file_format.name).options(**options).partitionBy(*self.by)
+            rows = rows.hint("rebalance", together)
+        writer = files.writer(rows).format(self.file_format.name)
+        return writer.options(**self.file_format.options).partitionBy(*self.by)
 
     def _scan(self, file_format: FileFormat, columns: Columns) -> DataFrame:
         columns = {**{name: FOLDER_COLUMNS[name] for name in self.by}, **columns}
