@@ -55,6 +55,11 @@ def test_a_lookup_is_broadcast_only_below_the_limit(lopsided, limits):
     assert "Broadcast" not in plan_of(lopsided.join(lookup(keys), "key"))
 
 
+def test_few_rows_of_long_text_are_not_broadcast(spark, lopsided):
+    keys = spark.range(9, numPartitions=3).selectExpr("id AS key", "struct(repeat(id, 8000000)) s")
+    assert "Broadcast" not in plan_of(lopsided.join(lookup(keys), "key"))
+
+
 def test_picking_reduces_groups_before_the_shuffle(lopsided):
     assert "Partial" in plan_of(first_rows(lopsided, ["key"], ["moment"], 2)).split("Exchange")[1]
     assert "partial_max_by" in plan_of(keep_last(lopsided, ["key"], ["moment"])).split("Exchange")[1]

@@ -1,5 +1,6 @@
 """The lake's tables and the shared folder."""
 
+import shutil
 from datetime import UTC, datetime
 from pathlib import Path
 from types import SimpleNamespace
@@ -9,7 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.building import fixture, frame
-from tests.comparing import values
+from tests.comparing import plan_of, values
 from touchline.errors import TouchlineError
 from touchline.jobs.silver import import_legacy_silver
 from touchline.sources.folders import Scope
@@ -59,6 +60,31 @@ def test_a_keyed_table_follows_its_merges_through_compaction(spark, tmp_path):
     assert len(list(tmp_path.glob("*-full-*/_SUCCESS"))) == 2
 
 
+def test_small_merges_never_rewrite_a_large_keyed_table(spark, tmp_path):
+    columns = {"id": "bigint", "value": "bigint"}
+    table = KeyedTable(spark, str(tmp_path), columns, ["id"], ["id"], max_changes=2)
+    table.merge(spark.range(50_000).selectExpr("id", "xxhash64(id) AS value"))
+    for version in range(1, 7):
+        upserts = spark.range(version, version + 2).selectExpr("id", f"{version}L AS value")
+        table.merge(upserts, deletes=spark.range(version - 1, version))
+
+    assert len(list(tmp_path.glob("*-full-*"))) == 1
+    assert table.read().count() == 50_000 - 6
+    found = table.matching(spark.range(8))
+    assert values(found, "id", "value") == [(6, 6), (7, 6)]
+    assert "LessThanOrEqual(id,7)" in plan_of(found)
+    assert values(table.matching(spark.range(6), before=5), "id", "value") == [(4, 4), (5, 4)]
+
+
+def test_an_append_does_not_publish_what_a_killed_run_had_staged(spark, lake):
+    lake.silver.append(frame(spark, "silver_fixtures", [fixture(1)]))
+    table = Path(lake.silver.path)
+    # This is where Hadoop leaves a finished task's files if the job dies before its commit.
+    shutil.copytree(table / "league=7", table / "_temporary/0/task_1_0001_m_000000/league=8")
+    lake.silver.append(frame(spark, "silver_fixtures", [fixture(2)]))
+    assert values(lake.silver.read(), "league", "fixture_id") == [(7, 1), (7, 2)]
+
+
 def test_nanoseconds_are_rounded_down_on_import(spark, lake, tmp_path):
     folder = tmp_path / "legacy/league=7/season=2023/dt=2024-3-7"
     folder.mkdir(parents=True)

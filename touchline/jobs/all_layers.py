@@ -36,7 +36,7 @@ def run_all_layers(
     run = lake.path(f"runs/{run_date}_{league}_{season}_{_fingerprint(lake.scope.of(pulls))}")
     for name, stage in stages.items():
         marker = f"{run}/{name}.done"
-        if files.glob(lake.spark, marker):
+        if files.exists(lake.spark, marker):
             log.info("Stage %s is already done.", name)
             continue
         stage()

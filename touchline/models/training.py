@@ -67,7 +67,7 @@ def log_loss(names: Sequence[str], label: str) -> Column:
 def save_model(lake: Lake, name: str, model: PipelineModel) -> PipelineModel:
     """Store `model` as the next version of `name`, and return it as loaded from there."""
     parent = lake.path(f"models/{name}")
-    path = files.commit_path(parent, len(files.commits(lake.spark, parent)), "model")
+    path = files.commit_path(parent, files.next_number(lake.spark, parent), "model")
     model.save(path)
     files.touch(lake.spark, f"{path}/{files.SUCCESS}")
     return PipelineModel.load(path)
@@ -75,5 +75,5 @@ def save_model(lake: Lake, name: str, model: PipelineModel) -> PipelineModel:
 
 def load_model(lake: Lake, name: str) -> PipelineModel | None:
     """The last completely stored version of `name`, if there is one."""
-    versions = files.commits(lake.spark, lake.path(f"models/{name}"))
-    return PipelineModel.load(versions[-1].path) if versions else None
+    last = files.last_commit(lake.spark, lake.path(f"models/{name}"))
+    return PipelineModel.load(last.path) if last else None

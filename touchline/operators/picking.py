@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from touchline.operators.sizing import finest_first
+
 
 def keep_last(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], **totals: Column
@@ -15,8 +17,8 @@ def keep_last(
     """
     values = [name for name in rows.columns if name not in keys]
     last = F.max_by(F.struct(*values), F.struct(*order)).alias("_last")
-    grouped = rows.groupBy(*keys).agg(last, *(total.alias(name) for name, total in totals.items()))
-    return grouped.select(*keys, "_last.*", *totals)
+    named = (total.alias(name) for name, total in totals.items())
+    return rows.groupBy(finest_first(keys)).agg(last, *named).select(*keys, "_last.*", *totals)
 
 
 def first_rows(
@@ -27,5 +29,5 @@ def first_rows(
     Spark applies the limit within every input partition first, so a hot key sends at most
     `count` rows per partition through the shuffle.
     """
-    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    place = F.row_number().over(Window.partitionBy(finest_first(keys)).orderBy(*order))
     return rows.withColumn("place", place).where(f"place <= {count}")

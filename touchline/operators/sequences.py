@@ -7,13 +7,14 @@ rows, and each block is handed what it needs from those before it: a few rows fo
 the totals so far for a running value. Both ways give the same result.
 """
 
+import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from touchline.operators.sizing import lookup, split_hot
+from touchline.operators.sizing import finest_first, lookup, split_hot
 from touchline.session import max_group_rows
 from touchline.workspace import pin
 
@@ -21,6 +22,9 @@ Named = Mapping[str, Column]
 Order = Sequence[Column | str]
 Step = Callable[[DataFrame], DataFrame]
 
+# A key that is only just too long for one task is already spread over this many blocks.
+_LEAST_BLOCKS = 8
+
 
 @dataclass(frozen=True)
 class Running:
@@ -87,15 +91,20 @@ class Sequences:
 
     def rows(self) -> DataFrame:
         """All rows with the columns added so far."""
-        return self.short if self.long is None else self.short.unionByName(self.long)
+        if self.long is None:
+            return self.short
+        return self.short.unionByName(self.long.drop("_block"))
 
     @classmethod
     def _numbered(
         cls, keys: list[str], order: Order, short: DataFrame, long: DataFrame | None
     ) -> "Sequences":
-        window = Window.partitionBy(*keys).orderBy(*order)
+        window = Window.partitionBy(finest_first(keys)).orderBy(*order)
         short = short.withColumn("position", F.row_number().over(window).cast("bigint"))
-        return cls(keys, window, short, None if long is None else number_rows(long, keys, order))
+        if long is not None:
+            long = number_rows(long.drop("position", "_block"), keys, order)
+            long = long.withColumn("_block", F.expr(f"position div {_block_size(long)}"))
+        return cls(keys, window, short, long)
 
     def _advance(self, on_short: Step, on_long: Step) -> "Sequences":
         long = None if self.long is None else on_long(self.long)
@@ -126,18 +135,24 @@ def _so_far(window: WindowSpec, values: Mapping[str, Running], end: int = 0) ->
     return {name: F.expr(run.over.format(run.value)).over(frame) for name, run in values.items()}
 
 
+def _block_size(rows: DataFrame) -> int:
+    return math.ceil(max_group_rows(rows.sparkSession) / _LEAST_BLOCKS)
+
+
+def _within_block(keys: list[str]) -> WindowSpec:
+    return Window.partitionBy("_block", *keys).orderBy("position")
+
+
 def _recent_in_blocks(
     rows: DataFrame, keys: list[str], depth: int, columns: Callable[[WindowSpec], Named]
 ) -> DataFrame:
-    """Lend the last `depth` rows of each block to the next one, and drop the loans afterwards."""
-    size = max(max_group_rows(rows.sparkSession), depth)
+    """Lend each block the `depth` rows before it, and drop the loans afterwards."""
+    size = _block_size(rows)
     reached = F.expr(f"explode(sequence(position div {size}, (position + {depth}) div {size}))")
-    window = Window.partitionBy(*keys, "_block").orderBy("position")
     return (
         rows.withColumn("_block", reached)
-        .withColumns(dict(columns(window)))
+        .withColumns(dict(columns(_within_block(keys))))
         .where(f"_block = position div {size}")
-        .drop("_block")
     )
 
 
@@ -145,8 +160,7 @@ def _running_in_blocks(
     rows: DataFrame, keys: list[str], values: Mapping[str, Running]
 ) -> DataFrame:
     """Run within each block, starting from a summary of all earlier blocks."""
-    block = [*keys, "_block"]
-    rows = rows.withColumn("_block", F.expr(f"position div {max_group_rows(rows.sparkSession)}"))
+    block = ["_block", *keys]
     summaries = rows.groupBy(block).agg(
         *(F.expr(run.summary.format(f"({run.value})")).alias(name) for name, run in values.items())
     )
@@ -156,8 +170,8 @@ def _running_in_blocks(
 
     combined = {n: F.expr(run.combine.format(f"_start.{n}", n)) for n, run in values.items()}
     return (
-        rows.withColumns(_so_far(Window.partitionBy(block).orderBy("position"), values))
+        rows.withColumns(_so_far(_within_block(keys), values))
         .join(lookup(starts), block)
         .withColumns(combined)
-        .drop("_block", "_start")
+        .drop("_start")
     )

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.functions.outcomes import result_sign
+from touchline.operators.sizing import finest_first
 
 _BOTH_SIDES = """inline(array(
     struct(true AS is_home, home_team_id AS team_id, away_team_id AS opp_id,
@@ -32,7 +33,20 @@ def side_by_side(sides: DataFrame, keys: Sequence[str], columns: Iterable[str])
     columns = list(columns)
     home = [F.expr(f"max(IF(is_home, {name}, NULL)) AS home_{name}") for name in columns]
     away = [F.expr(f"max(IF(is_home, NULL, {name})) AS away_{name}") for name in columns]
-    return sides.groupBy(*keys).agg(*home, *away)
+    return sides.groupBy(finest_first(keys)).agg(*home, *away)
+
+
+def with_both_sides(
+    fixtures: DataFrame, sides: DataFrame, scope: Sequence[str], columns: Iterable[str]
+) -> DataFrame:
+    """Add the `columns` of each fixture's appearances as `home_*` and `away_*`, null without one.
+
+    Fixture ids must be unique within a `scope`. Its one row without an id is matched as well.
+    """
+    identity = {"_has_id": F.isnotnull("fixture_id"), "_id": F.zeroifnull("fixture_id")}
+    keys = [*scope, *identity]
+    both = side_by_side(sides.withColumns(identity), keys, columns)
+    return fixtures.withColumns(identity).join(both, finest_first(keys), "left").drop(*identity)
 
 
 def with_pair(fixtures: DataFrame) -> DataFrame:

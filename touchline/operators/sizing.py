@@ -3,13 +3,14 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from touchline.session import max_group_rows
+from touchline.session import cores, max_group_rows
 from touchline.workspace import pin
 
 
 def lookup(rows: DataFrame) -> DataFrame:
-    """Prepare a narrow table for a join: counted first, and broadcast only if it is small.
+    """Prepare a narrow table for a join: measured first, and broadcast only if it is small.
 
     Beyond the limit it is joined by shuffle, where adaptive execution splits the hot keys.
     """
@@ -19,12 +20,11 @@ def lookup(rows: DataFrame) -> DataFrame:
 def split_hot(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
     """Separate the groups that fit one task from those that do not (`None` if all fit)."""
     keys = list(keys)
-    limit = max_group_rows(rows.sparkSession)
-    hot = rows.groupBy(keys).count().where(f"count > {limit}").drop("count")
-    if hot.isEmpty():
+    too_large = F.col("count") > max_group_rows(rows.sparkSession)
+    hot = pin(rows.groupBy(keys).count().where(too_large).drop("count"))
+    if hot.rows.isEmpty():
         return rows, None
-    hot = lookup(hot)
-    return rows.join(hot, keys, "anti"), rows.join(hot, keys, "semi")
+    return rows.join(hot.for_join(), keys, "anti"), rows.join(hot.for_join(), keys, "semi")
 
 
 def spread(scan: DataFrame) -> DataFrame:
@@ -33,5 +33,13 @@ def spread(scan: DataFrame) -> DataFrame:
     JSON compresses so well that one split can hold minutes of parsing. Large inputs already have
     enough splits and are not shuffled.
     """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
+    wanted = cores(scan.sparkSession)
+    return scan.repartition(wanted) if scan.rdd.getNumPartitions() < wanted else scan
+
+
+def finest_first(keys: Sequence[str]) -> list[str]:
+    """Turn keys that are listed from coarse to fine into the order that Spark sorts fastest.
+
+    A sort settles most comparisons on the first key alone if that key has many distinct values.
+    """
+    return list(reversed(keys))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from touchline.functions.outcomes import labels
 from touchline.operators.changes import change_kind, differs, pair_versions
 from touchline.operators.sequences import Sequences, latest
-from touchline.operators.sides import appearances, side_by_side
+from touchline.operators.sides import appearances, with_both_sides
 from touchline.plans import silver
 from touchline.plans.form import match_order, team_histories, with_form_columns
 from touchline.schemas import (
@@ -39,20 +39,12 @@ def feature_table(fixtures: DataFrame) -> DataFrame:
     """
     rows = silver.finished(fixtures)
     form = with_form_columns(team_histories(rows, FOLDER)).rows()
-
-    # Wrapped in a struct, a folder's one null id joins like any other.
-    identity, keys = F.struct("fixture_id"), [*FOLDER, "_fixture"]
-    sides = side_by_side(form.withColumn("_fixture", identity), keys, FORM)
     repeated = {}
     for side in SIDES:
-        kick_off = f"IF({side}_team_id IS NULL, NULL, fixture_ts_utc)"
-        repeated[f"{side}_fixture_ts_utc"] = F.expr(kick_off)
-        repeated[f"{side}_{side}_team_id"] = F.col(f"{side}_team_id")
-    table = (
-        rows.withColumn("_fixture", identity)
-        .join(sides, keys, "left")
-        .withColumns({**labels(), **repeated})
-    )
+        team = F.col(f"{side}_team_id")
+        repeated[f"{side}_fixture_ts_utc"] = F.when(team.isNotNull(), F.col("fixture_ts_utc"))
+        repeated[f"{side}_{side}_team_id"] = team
+    table = with_both_sides(rows, form, FOLDER, FORM).withColumns({**labels(), **repeated})
     present = set(table.columns)
     return table.selectExpr(*FOLDER, *(name for name in FEATURES if name in present))
 
@@ -89,7 +81,7 @@ def form_at_kick_off(
     standing = latest(f"IF(is_result, struct({', '.join(columns)}), NULL)")
     carried = history.reorder(["fixture_ts_utc", "is_result", *order[1:]]).running(form=standing)
     form = carried.rows().where("NOT is_result").select(*FIXTURE, "is_home", "form.*")
-    return targets.join(side_by_side(form, FIXTURE, columns), FIXTURE)
+    return with_both_sides(targets, form, SEASON, columns)
 
 
 def upcoming_features(fixtures: DataFrame) -> DataFrame:

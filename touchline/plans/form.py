@@ -65,11 +65,16 @@ def with_recent_form(
 ) -> Sequences:
     """Add `totals` and `DERIVED` over the `length` appearances before each one.
 
-    With `after_match` the appearance itself is the last of them.
+    With `after_match` the appearance itself is the last of them. `last_result` is the result of
+    that last one, null if there is none.
     """
     first, last = (1 - length, 0) if after_match else (-length, -1)
-    summed = history.recent(length, lambda window: totals(window.rowsBetween(first, last)))
-    return summed.apply(with_derived)
+
+    def columns(window: WindowSpec) -> dict[str, Column]:
+        last_result = F.col("win_int") if after_match else F.lag("win_int").over(window)
+        return {**totals(window.rowsBetween(first, last)), "last_result": last_result}
+
+    return history.recent(length, columns).apply(with_derived)
 
 
 def with_previous(history: Sequences, columns: Sequence[str]) -> Sequences:
@@ -77,14 +82,8 @@ def with_previous(history: Sequences, columns: Sequence[str]) -> Sequences:
     return history.recent(1, lambda window: {f"prev_{c}": F.lag(c).over(window) for c in columns})
 
 
-def with_runs(history: Sequences, kinds: Sequence[str], after_match: bool = False) -> Sequences:
-    """Add `<kind>_run`: the true length of the run that the team takes into each appearance.
-
-    With `after_match` it is the run that the team takes out of it.
-    """
-    result = "win_int"
-    if not after_match:
-        history, result = with_previous(history, ["win_int"]), "prev_win_int"
+def with_runs(history: Sequences, kinds: Sequence[str], result: str) -> Sequences:
+    """Add `<kind>_run`: the true length of the run that ends with each row's `result` column."""
     breaks = {f"{k}_run": latest(f"IF({result} {RUNS[k]}, NULL, position)") for k in kinds}
     lengths = {name: F.expr(f"position - coalesce({name}, 0)") for name in breaks}
     return history.running(**breaks).apply(lambda rows: rows.withColumns(lengths))
@@ -107,7 +106,7 @@ def with_form_columns(history: Sequences, after_match: bool = False) -> Sequence
         "streak_unbeaten": F.expr("IF(unbeaten_run = 0, 0, unbeaten_run + 1)"),
     }
     history = with_recent_form(history, FORM_LENGTH, after_match)
-    history = with_runs(history, ["win", "unbeaten"], after_match)
+    history = with_runs(history, ["win", "unbeaten"], "last_result")
     return history.apply(lambda rows: rows.withColumns(columns))
 
 
@@ -151,13 +150,14 @@ def form_windows(fixtures: DataFrame, lengths: Sequence[int] = (3, 5, 10)) -> Da
 
 def prematch_runs(fixtures: DataFrame) -> DataFrame:
     """The winning, unbeaten, losing and winless run that a team takes into each appearance."""
-    runs = with_runs(team_histories(fixtures), list(RUNS)).rows()
+    history = with_previous(team_histories(fixtures), ["win_int"])
+    runs = with_runs(history, list(RUNS), "prev_win_int").rows()
     return runs.select(*APPEARANCE, *(f"{kind}_run" for kind in RUNS))
 
 
 def form_by_ground(matches: DataFrame) -> DataFrame:
     """The home team's form in its last home matches, and the away team's in its away matches."""
     sides = appearances(matches, [*FIXTURE, "fixture_ts_utc"])
-    history = Sequences.of(sides, [*SEASON, "team_id", "is_home"], ["fixture_ts_utc", "fixture_id"])
+    history = Sequences.of(sides, [*SEASON, "is_home", "team_id"], match_order())
     form = with_recent_form(history).rows()
     return form.select(*APPEARANCE, "played", "points_avg", "gf_avg", "ga_avg")

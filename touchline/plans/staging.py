@@ -17,7 +17,7 @@ def with_silver_types(rows: DataFrame, all_iso_forms: bool = False) -> DataFrame
     is not whole, since that points to a provider fault rather than to a missing value.
     """
     numbers = {name: f"_numbers[{index}]" for index, name in enumerate(INTEGER_FIELDS)}
-    fractional = ", ".join(f"IF({numbers[name]}.fractional, '{name}', NULL)" for name in sorted(numbers))
+    fractional = [f"IF({numbers[name]}.fractional, '{name}', NULL)" for name in sorted(numbers)]
     readings = {
         "_numbers": F.transform(F.array(*INTEGER_FIELDS), read_number),
         "fixture_ts_utc": utc_instant(F.col("fixture_date_utc"), all_iso_forms),
@@ -25,7 +25,7 @@ def with_silver_types(rows: DataFrame, all_iso_forms: bool = False) -> DataFrame
     return rows.withColumns(readings).selectExpr(
         *(f"{numbers[name]}.value AS {name}" if name in numbers else name for name in rows.columns),
         "fixture_ts_utc",
-        f"array_compact(array({fractional})) AS fractional_fields",
+        f"array_compact(array({', '.join(fractional)})) AS fractional_fields",
     )
 
 
@@ -45,31 +45,35 @@ def typed_rows(staged: DataFrame, strict: bool = False) -> DataFrame:
 
 
 def coercion_losses(staged: DataFrame) -> DataFrame:
-    """Per season and typed column, how many values are null, typed, fractional or unreadable."""
+    """Per season and typed column, how many values are null, typed, fractional or unreadable.
+
+    Equal texts are counted first, so each spelling is examined once per season and column.
+    """
     examined = ["fixture_date_utc", *INTEGER_FIELDS]
-    items = staged.select(*ITEM, *SEASON, *examined).distinct()
+    spellings = (
+        staged.select(*ITEM, *SEASON, *examined)
+        .distinct()
+        .unpivot(SEASON, examined, "column_name", "text")
+        .groupBy(*SEASON, "column_name", "text")
+        .count()
+    )
     is_date, text = F.col("column_name") == "fixture_date_utc", F.col("text")
-    values = items.unpivot(SEASON, examined, "column_name", "text").withColumns(
-        {
-            "instant": F.when(is_date, utc_instant(text)),
-            "number": F.when(~is_date, read_number(text)),
-        }
+    fate = (
+        F.when(text.isNull(), "null")
+        .when(is_date & utc_instant(text).isNotNull(), "typed")
+        .when(F.isnotnull("number.value"), "typed")
+        .when(F.col("number.fractional"), "fractional")
+        .otherwise("unreadable")
     )
-    kind = """CASE WHEN text IS NULL THEN 'null'
-                   WHEN instant IS NOT NULL OR number.value IS NOT NULL THEN 'typed'
-                   WHEN number.fractional THEN 'fractional'
-                   ELSE 'unreadable' END"""
-    counted = (
-        values.withColumn("kind", F.expr(kind))
-        .groupBy(*SEASON, "column_name", "kind", F.expr("IF(kind = 'typed', NULL, text) AS lost"))
-        .count()
+    counts = (
+        F.expr(f"sum(IF(fate = '{name}', count, 0)) AS {name}_values")
+        for name in ("null", "typed", "fractional", "unreadable")
     )
-    return counted.groupBy(*SEASON, "column_name").agg(
-        *(
-            F.expr(f"sum(IF(kind = '{kind}', count, 0)) AS {kind}_values")
-            for kind in ("null", "typed", "fractional", "unreadable")
-        ),
-        F.min("lost").alias("example"),
+    return (
+        spellings.withColumn("number", F.when(~is_date, read_number(text)))
+        .withColumn("fate", fate)
+        .groupBy(*SEASON, "column_name")
+        .agg(*counts, F.expr("min(IF(fate = 'typed', NULL, text)) AS example"))
     )
 
 

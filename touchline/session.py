@@ -6,6 +6,9 @@ from pyspark.sql import SparkSession
 
 GROUP_ROWS = "spark.touchline.maxGroupRows"
 BROADCAST_ROWS = "spark.touchline.maxBroadcastRows"
+BROADCAST_BYTES = "spark.touchline.maxBroadcastBytes"
+
+_DEFAULT_LIMITS = {GROUP_ROWS: 500_000, BROADCAST_ROWS: 1_000_000, BROADCAST_BYTES: 64 * 2**20}
 
 _RUNTIME_DEFAULTS = {
     # A JSON object may repeat a member; the last value counts.
@@ -27,6 +30,10 @@ _STARTUP_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a Python call site for every column expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Jobs and stream batches repeat many plans. With one class loader and room in the cache, the
+    # code generated for them is compiled once.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 
@@ -42,11 +49,12 @@ def create_session(
 
 def prepare(spark: SparkSession) -> SparkSession:
     """Fill in the runtime settings the jobs rely on. Whatever the caller has set is kept."""
-    cores = spark.sparkContext.defaultParallelism
     defaults = dict(_RUNTIME_DEFAULTS)
     if is_local(spark):
-        defaults["spark.sql.shuffle.partitions"] = str(cores)
-        defaults["spark.sql.sources.parallelPartitionDiscovery.parallelism"] = str(cores)
+        defaults["spark.sql.shuffle.partitions"] = str(cores(spark))
+        defaults["spark.sql.sources.parallelPartitionDiscovery.parallelism"] = str(cores(spark))
+        # Fixtures compress so well that Spark's own minimum would leave most cores idle.
+        defaults["spark.sql.adaptive.coalescePartitions.minPartitionSize"] = "256k"
     for key, value in defaults.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
@@ -58,11 +66,20 @@ def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
 
+def cores(spark: SparkSession) -> int:
+    """How many tasks can run at once."""
+    return spark.sparkContext.defaultParallelism
+
+
 def max_group_rows(spark: SparkSession) -> int:
     """The most rows of one key that a single task is given; larger groups are split."""
-    return int(spark.conf.get(GROUP_ROWS, "500000"))
+    return _limit(spark, GROUP_ROWS)
+
+
+def fits_broadcast(spark: SparkSession, rows: int, size_bytes: int) -> bool:
+    """Whether a table of this measured size may be sent to every executor."""
+    return rows <= _limit(spark, BROADCAST_ROWS) and size_bytes <= _limit(spark, BROADCAST_BYTES)
 
 
-def max_broadcast_rows(spark: SparkSession) -> int:
-    """The most rows of a narrow lookup table that are broadcast; larger ones are shuffled."""
-    return int(spark.conf.get(BROADCAST_ROWS, "1000000"))
+def _limit(spark: SparkSession, setting: str) -> int:
+    return int(spark.conf.get(setting, str(_DEFAULT_LIMITS[setting])))

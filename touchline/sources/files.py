@@ -1,6 +1,8 @@
 """The few file system calls that Spark's readers and writers do not offer."""
 
+import secrets
 import uuid
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -15,8 +17,13 @@ _NO_LOCAL_CHECKSUMS = {
 
 
 def writer(rows: DataFrame) -> DataFrameWriter:
-    """A writer with the options shared by all of the lake's tables."""
-    return rows.write.options(**_NO_LOCAL_CHECKSUMS)
+    """A writer with the options shared by all of the lake's tables.
+
+    Every write stages its files under a number of its own. With Hadoop's fixed default, an append
+    would also publish whatever a killed run had staged there, and so double those rows.
+    """
+    staging = {"mapreduce.job.application.attempt.id": secrets.randbits(31)}
+    return rows.write.options(**_NO_LOCAL_CHECKSUMS, **staging)
 
 
 def glob(spark: SparkSession, pattern: str) -> list[str]:
@@ -25,6 +32,18 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(path) or [])
 
 
+def exists(spark: SparkSession, pattern: str) -> bool:
+    """Whether anything matches a path or Hadoop glob."""
+    file_system, path = _resolve(spark, pattern)
+    return bool(file_system.globStatus(path))
+
+
+def size(spark: SparkSession, location: str) -> int:
+    """The bytes of all files in a folder."""
+    file_system, path = _resolve(spark, location)
+    return file_system.getContentSummary(path).getLength()
+
+
 def rename(spark: SparkSession, source: str, target: str) -> None:
     """Give a folder a name that is not yet taken."""
     file_system, old = _resolve(spark, source)
@@ -49,7 +68,7 @@ class Commit:
 
 
 def commit_path(parent: str, number: int, kind: str) -> str:
-    """A name of its own for every attempt at a commit, so that an aborted one is never in the way."""
+    """A name of its own for every attempt, so that an aborted one is never in the way."""
     return f"{parent}/{number:012d}-{kind}-{uuid.uuid4().hex}"
 
 
@@ -61,14 +80,23 @@ def commit(rows: DataFrame, parent: str, number: int, kind: str) -> Commit:
     return Commit(number, kind, path)
 
 
-def commits(spark: SparkSession, parent: str) -> list[Commit]:
-    """The finished commits under `parent`, oldest first."""
-    found = []
-    for marker in glob(spark, f"{parent}/*/{SUCCESS}"):
-        path = marker.rpartition("/")[0]
-        number, kind, _ = path.rpartition("/")[2].split("-")
-        found.append(Commit(int(number), kind, path))
-    return found
+def commits(spark: SparkSession, parent: str, kind: str = "*") -> Iterator[Commit]:
+    """The finished commits under `parent`, newest first. Old ones are only checked if reached."""
+    for path in reversed(glob(spark, f"{parent}/[0-9]*-{kind}-*")):
+        if exists(spark, f"{path}/{SUCCESS}"):
+            number, found_kind, _ = path.rpartition("/")[2].split("-")
+            yield Commit(int(number), found_kind, path)
+
+
+def last_commit(spark: SparkSession, parent: str) -> Commit | None:
+    """The newest finished commit under `parent`, if there is one."""
+    return next(commits(spark, parent), None)
+
+
+def next_number(spark: SparkSession, parent: str) -> int:
+    """The number that follows the newest finished commit under `parent`."""
+    last = last_commit(spark, parent)
+    return last.number + 1 if last else 0
 
 
 def _resolve(spark: SparkSession, location: str):

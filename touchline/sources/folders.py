@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from touchline.operators.sizing import lookup
 from touchline.schemas import FOLDER, FOLDER_COLUMNS, SEASON, Columns, ddl
+from touchline.session import cores
 from touchline.sources import files
 from touchline.sources.tables import as_stored, no_rows
 
@@ -89,7 +90,7 @@ class FolderTable:
 
     def exists(self) -> bool:
         """Whether anything has been stored within the scope."""
-        return bool(files.glob(self.spark, self.scope.below(self.path)))
+        return files.exists(self.spark, self.scope.below(self.path))
 
     def folders(self) -> DataFrame:
         """The folders that hold data, found without opening a file."""
@@ -128,7 +129,7 @@ class FolderTable:
         Folders are moved into place complete, so a stop never exposes half of one. Stored
         `folders` that get no rows are emptied.
         """
-        if not files.glob(self.spark, self.path):
+        if not files.exists(self.spark, self.path):
             self._create(rows)
             return
         if folders is not None and self.never_null:
@@ -149,7 +150,7 @@ class FolderTable:
 
     def append(self, rows: DataFrame) -> None:
         """Add `rows` in new files."""
-        if files.glob(self.spark, self.path):
+        if files.exists(self.spark, self.path):
             self._writer(rows).save(self.path, mode="append")
         else:
             self._create(rows)
@@ -168,8 +169,7 @@ class FolderTable:
         together = self.by[0]
         if self.few_rows:
             # The extra hash keeps Spark from reusing an earlier shuffle, which it may then shrink.
-            cores = self.spark.sparkContext.defaultParallelism
-            rows = rows.repartition(cores, F.xxhash64(together))
+            rows = rows.repartition(cores(self.spark), F.xxhash64(together))
         else:
             rows = rows.hint("rebalance", together)
         writer = files.writer(rows).format(self.file_format.name)

@@ -69,8 +69,9 @@ class Lake:
         return FolderTable(self.spark, self.path(name), columns, **layout)
 
     def keyed_table(self, name: str, columns: Columns, keys: list[str]) -> KeyedTable:
-        """A table under the root that takes upserts."""
-        return KeyedTable(self.spark, self.path(name), columns, keys)
+        """A table under the root that takes upserts, kept in order of season and league."""
+        clustered_by = [key for key in ("season", "league") if key in keys]
+        return KeyedTable(self.spark, self.path(name), columns, keys, clustered_by)
 
     def result_table(self, name: str) -> ResultTable:
         """A table under the root that is written whole."""

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.schemas import INPUT_TABLES, ddl
-from touchline.session import prepare
+from touchline.session import cores, prepare
 
 _LISTING = INPUT_TABLES["lake_objects"]
 _ENTRY = pa.schema(
@@ -37,7 +37,7 @@ def list_objects(spark: SparkSession, root: str, prefix: str = "") -> DataFrame:
 
     The tree is opened one level per stage, and the day folders are then walked in parallel.
     """
-    cores = prepare(spark).sparkContext.defaultParallelism
+    prepare(spark)
     schema = ddl({**_LISTING, "is_folder": "boolean"})
     segments = [name for name in prefix.split("/") if name]
     entries = spark.range(1, numPartitions=1).select(
@@ -45,7 +45,7 @@ def list_objects(spark: SparkSession, root: str, prefix: str = "") -> DataFrame:
     )
     for _ in range(len(segments), _DAY_FOLDER_DEPTH):
         opened = entries.mapInArrow(lambda batches: _open_folders(batches, root, False), schema)
-        entries = opened.repartition(cores, "object_key")
+        entries = opened.repartition(cores(spark), "object_key")
     walked = entries.mapInArrow(lambda batches: _open_folders(batches, root, True), schema)
     return walked.where("NOT is_folder").select(*_LISTING)
 
@@ -61,15 +61,14 @@ def with_bodies(objects: DataFrame, root: str) -> DataFrame:
                 bodies = [_read(store, f"{base}/{key}") for key in part["object_key"].to_pylist()]
                 yield part.append_column("body", pa.array(bodies, pa.binary()))
 
-    cores = objects.sparkSession.sparkContext.defaultParallelism
     schema = ddl({**dict(objects.dtypes), "body": "binary"})
-    return objects.repartition(cores, "object_key").mapInArrow(read, schema)
+    return objects.repartition(cores(objects.sparkSession), "object_key").mapInArrow(read, schema)
 
 
 def open_store(root: str) -> tuple[fs.FileSystem, str]:
     """Arrow's file system for a Hadoop-style location, and the location's path within it."""
-    location = root.replace("s3a://", "s3://", 1) if urlparse(root).scheme else os.path.abspath(root)
-    store, base = fs.FileSystem.from_uri(location)
+    uri = root.replace("s3a://", "s3://", 1) if urlparse(root).scheme else os.path.abspath(root)
+    store, base = fs.FileSystem.from_uri(uri)
     return store, base.rstrip("/")
 
 
@@ -87,7 +86,7 @@ def _open_folders(
         if not entry["is_folder"]:
             return [entry]
         folder = f"{base}/{entry['object_key']}".rstrip("/")
-        found = store.get_file_info(fs.FileSelector(folder, True, recursive))
+        selector = fs.FileSelector(folder, allow_not_found=True, recursive=recursive)
         return [
             {
                 "object_key": info.path[len(base) + 1 :],
@@ -95,7 +94,7 @@ def _open_folders(
                 "last_modified": info.mtime,
                 "is_folder": not info.is_file,
             }
-            for info in found
+            for info in store.get_file_info(selector)
         ]
 
     entries = (child for batch in batches for row in batch.to_pylist() for child in contents(row))

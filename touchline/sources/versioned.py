@@ -1,5 +1,6 @@
 """Tables that change by adding numbered Parquet folders, so that a stop can never damage them.
 
+Plain Parquet has no MERGE and no atomic overwrite; these two classes stand in for them.
 Superseded versions stay where they are; expiring them is left to the store's retention rules.
 """
 
@@ -11,11 +12,17 @@ from pyspark.sql import functions as F
 
 from touchline.errors import MissingInput
 from touchline.operators.picking import keep_last
+from touchline.operators.sizing import finest_first
 from touchline.schemas import Columns, ddl
-from touchline.sources.files import Commit, commit, commits
+from touchline.sources import files
+from touchline.sources.files import Commit
 from touchline.sources.tables import no_rows
+from touchline.workspace import pin
 
-_FULL, _CHANGES = "full", "changes"
+# What a version holds: every row, one merge's changes, or all changes since the last full copy.
+_FULL, _CHANGES, _FOLDED = "full", "changes", "folded"
+# A keyed table is rewritten once its changes have grown to this share of its full copy.
+_REWRITE_SHARE = 0.25
 
 
 @dataclass(frozen=True)
@@ -25,21 +32,17 @@ class ResultTable:
     spark: SparkSession
     path: str
 
-    def exists(self) -> bool:
-        """Whether a version has been finished."""
-        return bool(commits(self.spark, self.path))
-
     def write(self, rows: DataFrame) -> DataFrame:
         """Store `rows` as the next version and return them as read back."""
-        written = commit(rows, self.path, _next_number(commits(self.spark, self.path)), _FULL)
+        written = files.commit(rows, self.path, files.next_number(self.spark, self.path), _FULL)
         return self.spark.read.schema(rows.schema).parquet(written.path)
 
     def read(self) -> DataFrame:
         """The last finished version."""
-        versions = commits(self.spark, self.path)
-        if not versions:
+        last = files.last_commit(self.spark, self.path)
+        if last is None:
             raise MissingInput(f"Nothing has been stored at {self.path}.")
-        return self.spark.read.parquet(versions[-1].path)
+        return self.spark.read.parquet(last.path)
 
 
 @dataclass(frozen=True)
@@ -47,23 +50,37 @@ class KeyedTable:
     """A table with unique, non-null `keys` that takes upserts and deletes.
 
     A merge writes only its own rows, and readers lay those over the last full copy. After
-    `max_changes` merges the next one writes a full copy again, which keeps reading cheap.
+    `max_changes` merges their rows are folded together, which keeps reading cheap. The full copy
+    is only rewritten once they are large beside it, so small merges stay cheap on a huge table.
+    Full copies are sorted by `clustered_by`, which lets `matching` skip most of their data.
     """
 
     spark: SparkSession
     path: str
     columns: Columns
     keys: Sequence[str]
+    clustered_by: Sequence[str] = ()
     max_changes: int = 8
 
     def exists(self) -> bool:
         """Whether a version has been finished."""
-        return bool(commits(self.spark, self.path))
+        return files.last_commit(self.spark, self.path) is not None
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table as it is now, or as it was `before` a version."""
-        versions = commits(self.spark, self.path)
-        return self._content([v for v in versions if before is None or v.number < before])
+        full, later = self._versions(before)
+        if full is None:
+            return no_rows(self.spark, self.columns)
+        return self._overlay(full, self._changes(later)) if later else self._copy(full)
+
+    def matching(self, wanted: DataFrame, before: int | None = None) -> DataFrame:
+        """The rows that agree with some row of `wanted`, which holds integer key columns."""
+        names = wanted.columns
+        spans = {name: F.array(F.min(name), F.max(name)) for name in names}
+        pinned, rows = pin(wanted.distinct(), **spans), self.read(before)
+        for name in names:
+            rows = rows.where(F.col(name).between(*pinned.metrics[name]))
+        return rows.join(pinned.for_join(), names, "semi")
 
     def merge(
         self, upserts: DataFrame, deletes: DataFrame | None = None, version: int | None = None
@@ -72,47 +89,69 @@ class KeyedTable:
 
         A stream passes its batch id as `version`, so that a replayed batch is applied only once.
         """
-        versions = commits(self.spark, self.path)
+        first_free = files.next_number(self.spark, self.path)
         if version is None:
-            version = _next_number(versions)
-        elif version < _next_number(versions):
+            version = first_free
+        elif version < first_free:
             return
+
+        full, later = self._versions()
         upserts = upserts.select(*self.columns)
-        if not versions:
-            commit(upserts, self.path, version, _FULL)
+        if full is None:
+            self._write_full(upserts, version)
             return
+        changes = self._as_changes(upserts, deletes, version)
+        if len(later) < self.max_changes:
+            files.commit(changes, self.path, version, _CHANGES)
+            return
+        changes = self._changes(later).unionByName(changes)
+        if self._bytes(*later) < _REWRITE_SHARE * self._bytes(full):
+            files.commit(self._newest(changes), self.path, version, _FOLDED)
+        else:
+            self._write_full(self._overlay(full, changes), version)
 
-        keys = list(self.keys)
+    def _versions(self, before: int | None = None) -> tuple[Commit | None, list[Commit]]:
+        """The last full copy, and the versions whose changes have to be laid over it."""
+
+        def newest_first(kind: str):
+            found = files.commits(self.spark, self.path, kind)
+            return (commit for commit in found if before is None or commit.number < before)
+
+        later = []
+        for commit in newest_first("*"):
+            if commit.kind == _FULL:
+                return commit, later
+            later.append(commit)
+            if commit.kind == _FOLDED:
+                return next(newest_first(_FULL)), later
+        return None, []
+
+    def _as_changes(self, upserts: DataFrame, deletes: DataFrame | None, version: int) -> DataFrame:
         changes = upserts.withColumn("_present", F.lit(True))
         if deletes is not None:
-            gone = deletes.select(*keys, F.lit(False).alias("_present"))
+            gone = deletes.select(*self.keys, F.lit(False).alias("_present"))
             changes = changes.unionByName(gone, allowMissingColumns=True)
-        changes = changes.withColumn("_version", F.lit(version).cast("bigint"))
-        if len(_since_last_full(versions)) > self.max_changes:
-            commit(self._overlay(self._content(versions), changes), self.path, version, _FULL)
-        else:
-            commit(changes, self.path, version, _CHANGES)
+        return changes.withColumn("_version", F.lit(version).cast("bigint"))
 
-    def _content(self, versions: list[Commit]) -> DataFrame:
-        if not versions:
-            return no_rows(self.spark, self.columns)
-        full, *later = _since_last_full(versions)
-        rows = self.spark.read.schema(ddl(self.columns)).parquet(full.path)
-        if not later:
-            return rows
-        schema = ddl({**self.columns, "_present": "boolean", "_version": "bigint"})
-        return self._overlay(rows, self.spark.read.schema(schema).parquet(*(v.path for v in later)))
+    def _copy(self, full: Commit) -> DataFrame:
+        return self.spark.read.schema(ddl(self.columns)).parquet(full.path)
 
-    def _overlay(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
-        newest = keep_last(changes, self.keys, ["_version", "_present"]).where("_present")
-        untouched = rows.join(changes, list(self.keys), "anti")
-        return untouched.select(*self.columns).union(newest.select(*self.columns))
+    def _changes(self, versions: list[Commit]) -> DataFrame:
+        schema = ddl({**self.columns, "_present": "boolean", "_version": "bigint"})
+        return self.spark.read.schema(schema).parquet(*(commit.path for commit in versions))
 
+    def _newest(self, changes: DataFrame) -> DataFrame:
+        return keep_last(changes, self.keys, ["_version", "_present"])
 
-def _next_number(versions: list[Commit]) -> int:
-    return versions[-1].number + 1 if versions else 0
+    def _overlay(self, full: Commit, changes: DataFrame) -> DataFrame:
+        untouched = self._copy(full).join(changes, finest_first(self.keys), "anti")
+        changed = self._newest(changes).where("_present")
+        return untouched.select(*self.columns).union(changed.select(*self.columns))
 
+    def _write_full(self, rows: DataFrame, version: int) -> None:
+        if self.clustered_by:
+            rows = rows.sortWithinPartitions(*self.clustered_by)
+        files.commit(rows, self.path, version, _FULL)
 
-def _since_last_full(versions: list[Commit]) -> list[Commit]:
-    start = max(index for index, version in enumerate(versions) if version.kind == _FULL)
-    return versions[start:]
+    def _bytes(self, *versions: Commit) -> int:
+        return sum(files.size(self.spark, commit.path) for commit in versions)

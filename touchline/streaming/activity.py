@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from touchline.functions.instants import HOUR, period_start
-from touchline.operators.sizing import lookup
 from touchline.plans.silver import FULL_TIME
 from touchline.plans.updates import IN_PLAY
 from touchline.schemas import FIXTURE, SEASON, SEASON_COLUMNS
@@ -45,10 +44,11 @@ def count_calls(lake: Lake, pulls: DataFrame) -> DataStreamWriter:
         .groupBy("hour_start", *SEASON)
         .agg(*(F.expr(f"{count} AS {name}") for name, count in _CALL_COUNTS.items()))
     )
-    table = _call_table(lake)
-    return for_each_change(
-        lake, "pull_health", counts, lambda changed, batch_id: table.merge(changed, version=batch_id)
-    )
+
+    def apply(changed: DataFrame, batch_id: int) -> None:
+        _call_table(lake).merge(changed, version=batch_id)
+
+    return for_each_change(lake, "pull_health", counts, apply)
 
 
 def hourly_health(lake: Lake) -> DataFrame:
@@ -98,13 +98,9 @@ def keep_sessions(lake: Lake, updates: DataFrame) -> DataStreamWriter:
 
     def apply(changed: DataFrame, batch_id: int) -> None:
         slots.merge(changed.withColumn("fixture", F.struct("fixture_id")), version=batch_id)
-        affected = lookup(changed.select(SEASON).distinct())
-        table = session_table(lake)
-        table.merge(
-            _sessions(slots.read().join(affected, SEASON, "semi")),
-            deletes=table.read().join(affected, SEASON, "semi"),
-            version=batch_id,
-        )
+        table, affected = session_table(lake), changed.select(SEASON)
+        outdated = table.matching(affected) if table.exists() else None
+        table.merge(_sessions(slots.matching(affected)), deletes=outdated, version=batch_id)
 
     return for_each_change(lake, "sessions", sums, apply)
 

@@ -65,7 +65,11 @@ def watch_conflicts(
 
 def overdue_table(lake: Lake) -> KeyedTable:
     """Each fixture seen in play: since when, when it was seen to end, and if that is `missing`."""
-    columns = {**_FIXTURE_COLUMNS, "live_at": "timestamp", "closed_at": "timestamp", "missing": "boolean"}
+    columns = {
+        **_FIXTURE_COLUMNS,
+        **dict.fromkeys(("live_at", "closed_at"), "timestamp"),
+        "missing": "boolean",
+    }
     return lake.keyed_table("streams/missing_results/table", columns, FIXTURE)
 
 
@@ -81,7 +85,7 @@ def watch_missing_results(lake: Lake, updates: DataFrame) -> DataStreamWriter:
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         seen.merge(batch.distinct(), version=batch_id)
-        affected = seen.read().join(batch.select(FIXTURE).distinct(), FIXTURE, "semi")
+        affected = seen.matching(batch.select(FIXTURE))
         overdue_table(lake).merge(_first_closings(affected), version=batch_id)
 
     stream = sightings.selectExpr(*FIXTURE, "fetched_at", f"{IN_PLAY} AS live")

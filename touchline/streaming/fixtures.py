@@ -8,15 +8,16 @@ from touchline.functions.outcomes import points
 from touchline.operators.picking import keep_last
 from touchline.operators.sequences import Sequences
 from touchline.operators.sides import appearances
+from touchline.operators.sizing import lookup
 from touchline.plans import silver
 from touchline.plans.form import match_order, with_form_columns
 from touchline.plans.updates import RECENCY, fixture_states, identified
-from touchline.schemas import FIXTURE, FIXTURE_STATE, FORM, SEASON_COLUMNS, TEAM
+from touchline.schemas import FIXTURE, FIXTURE_STATE, FORM, SEASON, SEASON_COLUMNS, TEAM
 from touchline.sources.folders import FolderTable
 from touchline.sources.lake import Lake
 from touchline.sources.versioned import KeyedTable
 from touchline.streaming.runner import for_each_change
-from touchline.workspace import in_parallel, pin
+from touchline.workspace import in_parallel
 
 _STATE = {
     **SEASON_COLUMNS,
@@ -64,7 +65,7 @@ def keep_fixture_states(lake: Lake, updates: DataFrame) -> DataStreamWriter:
 
 def form_table(lake: Lake) -> KeyedTable:
     """Each team's matches, points and form after its newest result."""
-    columns = {**SEASON_COLUMNS, "team_id": "bigint", "played": "bigint", "points": "bigint", **FORM}
+    columns = {**SEASON_COLUMNS, **dict.fromkeys(("team_id", "played", "points"), "bigint"), **FORM}
     return lake.keyed_table("streams/team_form/table", columns, TEAM)
 
 
@@ -77,13 +78,16 @@ def keep_team_form(lake: Lake, updates: DataFrame) -> DataStreamWriter:
 
     def apply(changed: DataFrame, batch_id: int) -> None:
         states.merge(changed, version=batch_id)
-        superseded = states.read(before=batch_id).join(changed, FIXTURE, "semi")
-        affected = pin(results(superseded.unionByName(changed)).select(TEAM).distinct())
+        touched = changed
+        if batch_id > 0:
+            touched = touched.unionByName(states.matching(changed.select(FIXTURE), before=batch_id))
+        affected = results(touched).select(TEAM).distinct()
 
-        sides = results(states.read()).join(affected.for_join(), TEAM, "semi")
+        seasons = states.matching(changed.select(SEASON))
+        sides = results(seasons).join(lookup(affected), TEAM, "semi")
         history = with_form_columns(Sequences.of(sides, TEAM, match_order()), after_match=True)
         rows = history.rows().select(*TEAM, "position", "win_int", *FORM)
         form = keep_last(rows, TEAM, ["position"], played=F.count("*"), points=F.sum(points()))
-        form_table(lake).merge(form, deletes=affected.rows, version=batch_id)
+        form_table(lake).merge(form, deletes=affected, version=batch_id)
 
     return for_each_change(lake, "team_form", fixture_states(updates), apply)

@@ -55,8 +55,8 @@ def _merged_folders(lake: Lake, decoded: DataFrame, batch_id: int) -> DataFrame:
     if not table.exists():
         return bronze.silver_rows(decoded)
     journal = lake.path(f"streams/silver/merged/{batch_id}")
-    copies = files.commits(lake.spark, journal)
-    if not copies:
+    copy = files.last_commit(lake.spark, journal)
+    if copy is None:
         merged = bronze.silver_rows(decoded, stored=table.read(bronze.items(decoded)))
-        copies = [files.commit(merged, journal, batch_id, "merged")]
-    return lake.spark.read.parquet(copies[0].path)
+        copy = files.commit(merged, journal, batch_id, "merged")
+    return lake.spark.read.parquet(copy.path)

@@ -6,19 +6,21 @@ from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from functools import cached_property
-from typing import Any, TypeVar
+from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from touchline.errors import TouchlineError
-from touchline.session import is_local, max_broadcast_rows
+from touchline.session import fits_broadcast, is_local
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
-_PARALLEL_ACTIONS = 6
 
-T = TypeVar("T")
+_PARALLEL_ACTIONS = 6
+_FIXED_WIDTH = (T.NumericType, T.BooleanType, T.DateType, T.TimestampType)
+_FIELD_BYTES = 8
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -44,7 +46,7 @@ def fresh_folder(spark: SparkSession, label: str) -> str:
 
 
 class Pinned:
-    """A checkpointed result. Its count and aggregate metrics are taken together, when asked for."""
+    """A checkpointed result. Its size and aggregate metrics are taken together, when asked for."""
 
     def __init__(self, rows: DataFrame, metrics: dict[str, Column]):
         self.rows = rows
@@ -53,7 +55,9 @@ class Pinned:
     @cached_property
     def metrics(self) -> dict[str, Any]:
         """The values of the metrics given to `pin`."""
-        return self.rows.agg(F.expr("count(*) AS _count"), *self._aggregates).collect()[0].asDict()
+        size = F.expr(f"zeroifnull(sum({_row_bytes(self.rows.schema)})) AS _bytes")
+        (measured,) = self.rows.agg(F.count("*").alias("_count"), size, *self._aggregates).collect()
+        return measured.asDict()
 
     @property
     def count(self) -> int:
@@ -61,12 +65,24 @@ class Pinned:
         return self.metrics["_count"]
 
     def for_join(self) -> DataFrame:
-        """The rows as a join side: broadcast if their count allows it, otherwise shuffled."""
-        if self.count <= max_broadcast_rows(self.rows.sparkSession):
+        """The rows as a join side: broadcast if their measured size allows it, else shuffled."""
+        if fits_broadcast(self.rows.sparkSession, self.count, self.metrics["_bytes"]):
             return F.broadcast(self.rows)
         return self.rows.hint("merge")
 
 
+def _row_bytes(schema: T.StructType, prefix: str = "") -> str:
+    """SQL for the size of one row: a word for each field, plus the length of any text."""
+    terms = [str(_FIELD_BYTES * len(schema))]
+    for field in schema:
+        name = f"{prefix}`{field.name}`"
+        if isinstance(field.dataType, T.StructType):
+            terms.append(_row_bytes(field.dataType, f"{name}."))
+        elif not isinstance(field.dataType, _FIXED_WIDTH):
+            terms.append(f"zeroifnull(octet_length(string({name})))")
+    return " + ".join(terms)
+
+
 def pin(rows: DataFrame, **metrics: Column) -> Pinned:
     """Compute `rows` now and cut their lineage with a checkpoint in the shared folder."""
     shared_folder(rows.sparkSession)
@@ -83,7 +99,7 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def in_parallel(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
+def in_parallel[Result](spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
     """Run independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor(_PARALLEL_ACTIONS) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
