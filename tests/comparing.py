@@ -35,10 +35,10 @@ def values(rows: DataFrame, *columns: str) -> list[tuple]:
     return sorted(tuple(row.values()) for row in records(rows.select(*columns)))
 
 
-def plan_of(rows: DataFrame) -> str:
-    """The physical plan as text."""
+def plan_of(rows: DataFrame, mode: str = "simple") -> str:
+    """The plan as text, by default the physical one."""
     with redirect_stdout(StringIO()) as printed:
-        rows.explain()
+        rows.explain(mode)
     return printed.getvalue()
 
 
@@ -69,7 +69,7 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
 
 
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
-    return [
-        (field.name, str(pa.list_(field.type.value_type) if pa.types.is_list(field.type) else field.type))
-        for field in table.schema
-    ]
+    def plain(kind: pa.DataType) -> pa.DataType:
+        return pa.list_(kind.value_type) if pa.types.is_list(kind) else kind
+
+    return [(field.name, str(plain(field.type))) for field in table.schema]

@@ -20,8 +20,6 @@ def spark() -> SparkSession:
         "spark.default.parallelism": "4",
         "spark.sql.maxMetadataStringLength": "2000",
         "spark.driver.memory": "4g",
-        # The tests are thousands of tiny jobs, which gain nothing from the optimising compiler.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         # Far from UTC and with daylight saving, so that any reliance on the zone shows.
         "spark.sql.session.timeZone": "America/St_Johns",
     }

@@ -11,6 +11,7 @@ from touchline.operators.picking import first_rows, keep_last
 from touchline.operators.sequences import Sequences, latest, lowest, total
 from touchline.operators.sizing import lookup, split_hot
 from touchline.operators.spans import best_covering
+from touchline.workspace import pin_pass
 
 
 @pytest.fixture
@@ -60,6 +61,13 @@ def test_few_rows_of_long_text_are_not_broadcast(spark, lopsided):
     assert "Broadcast" not in plan_of(lopsided.join(lookup(keys), "key"))
 
 
+def test_size_estimates_do_not_compound_over_passes(spark):
+    state = spark.range(100)
+    for _ in range(4):
+        state = pin_pass(state.join(state, "id")).rows
+    assert "Statistics(sizeInBytes=800.0 B, rowCount=100)" in plan_of(state, "cost")
+
+
 def test_picking_reduces_groups_before_the_shuffle(lopsided):
     assert "Partial" in plan_of(first_rows(lopsided, ["key"], ["moment"], 2)).split("Exchange")[1]
     assert "partial_max_by" in plan_of(keep_last(lopsided, ["key"], ["moment"])).split("Exchange")[1]

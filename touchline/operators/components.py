@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from touchline.workspace import Pinned, pin
+from touchline.workspace import Pinned, pin_pass
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -16,9 +16,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     merges: list[Pinned] = []
     while True:
-        leaders = pin(_leaders(edges, seed=len(merges)))
+        leaders = pin_pass(_leaders(edges, seed=len(merges)))
         merges.append(leaders)
-        remaining = pin(_contract(edges, leaders.for_join()))
+        remaining = pin_pass(_contract(edges, leaders.for_join()))
         if remaining.count == 0:
             break
         edges = remaining.rows
@@ -27,7 +27,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     while merges:
         later = labels.for_join().selectExpr("node AS leader", "leader AS final")
         followed = merges.pop().rows.join(later, "leader", "left")
-        labels = pin(followed.selectExpr("node", "coalesce(final, leader) AS leader"))
+        labels = pin_pass(followed.selectExpr("node", "coalesce(final, leader) AS leader"))
     return labels.rows.withColumnRenamed("leader", "component")
 
 

@@ -19,7 +19,7 @@ from touchline.operators.sequences import number_rows
 from touchline.operators.sizing import split_hot
 from touchline.schemas import FIXTURE
 from touchline.session import max_group_rows
-from touchline.workspace import pin
+from touchline.workspace import pin, pin_pass
 
 START_RATING = 1500.0
 K_FACTOR = 20.0
@@ -83,7 +83,8 @@ class _Replay:
 def _rate_in_chunks(games: DataFrame) -> DataFrame:
     key, size = ["league", "chunk"], max_group_rows(games.sparkSession)
     numbered = number_rows(games, ["league"], _ORDER)
-    chunks = pin(numbered.selectExpr("*", f"(position - 1) div {size} AS chunk"), last=F.max("chunk"))
+    chunk = F.expr(f"(position - 1) div {size}")
+    chunks = pin(numbered.withColumn("chunk", chunk), last=F.max("chunk"))
     teams = chunks.rows.selectExpr(*key, "explode(array(home_team_id, away_team_id)) AS team_id")
     openings = pin(teams.distinct().withColumn("opening", F.lit(START_RATING)))
 
@@ -99,7 +100,7 @@ def _rate_in_chunks(games: DataFrame) -> DataFrame:
         by_team = closings.repartition("league", "team_id")
         by_team = by_team.sortWithinPartitions("league", "team_id", "chunk")
         corrected = by_team.mapInArrow(_corrected_openings, f"{_OPENINGS}, shift double")
-        openings = pin(corrected, shift=F.expr("max(abs(shift))"))
+        openings = pin_pass(corrected, shift=F.expr("max(abs(shift))"))
         if openings.metrics["shift"] <= _SETTLED:
             break
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from touchline.errors import NotConverged
 from touchline.operators.sizing import split_hot
 from touchline.schemas import ddl
-from touchline.workspace import Pinned, pin
+from touchline.workspace import Pinned, pin, pin_pass
 
 # The Hessian is diagonally dominant by the prior's slope, so the greatest residual over that
 # slope bounds every rating's relative error. Fitting stops once the bound is below this value.
@@ -71,7 +71,7 @@ def fit(terms: DataFrame, scope: Sequence[str], model: PairModel) -> DataFrame:
     )
     small, large = split_hot(pin(pairs).rows, scope)
     schema = ddl({**dict(terms.select(scope).dtypes), **_RESULT})
-    solved = small.groupBy(scope).applyInArrow(lambda rows: _fit_in_task(rows, scope, model), schema)
+    solved = small.groupBy(scope).applyInArrow(lambda one: _fit_in_task(one, scope, model), schema)
     return solved if large is None else solved.union(_fit_across_tasks(large, scope, model))
 
 
@@ -108,7 +108,8 @@ def _fit_in_task(pairs: pa.Table, scope: list[str], model: PairModel) -> pa.Tabl
             direction = residual / curvature + np.sum(residual**2 / curvature) / size * direction
         value = value * np.exp(step * _damping(np.max(np.abs(step))))
     else:
-        raise NotConverged(f"Ratings did not settle for {pairs.select(scope).slice(0, 1).to_pylist()}")
+        where = {name: pairs[name][0].as_py() for name in scope}
+        raise NotConverged(f"Ratings did not settle for {where}.")
 
     return pa.table(
         {
@@ -129,14 +130,14 @@ def _fit_across_tasks(pairs: DataFrame, scope: list[str], model: PairModel) -> D
     nodes = pin(pairs.groupBy(node).agg(*totals).withColumn("value", F.lit(1.0)))
     values = nodes.for_join()
     for _ in range(_MAX_NEWTON_STEPS):
-        slopes = pin(
+        slopes = pin_pass(
             _with_opponent(pairs.join(values.select(*node, "value"), node), values, scope, "value")
             .withColumn("slope", weight * model.slope(value, other))
             .withColumn("expected", weight * model.expected(value, other))
         ).rows
         sums = (F.sum(name).alias(name) for name in ("played", "observed", "expected", "slope"))
         residual, prior_slope = _with_prior(model, value, F.expr("observed - expected"))
-        nodes = pin(
+        nodes = pin_pass(
             slopes.groupBy(*node, "value")
             .agg(*sums)
             .withColumns({"residual": residual, "curvature": F.col("slope") + prior_slope})
@@ -165,7 +166,8 @@ def _newton_step(nodes: Pinned, slopes: DataFrame, scope: list[str], coupling: i
         pulls = _with_opponent(slopes.drop("other"), state, scope, "direction")
         pulls = pulls.groupBy(node).agg(F.expr(f"{coupling} * sum(slope * other) AS pull"))
         product = F.expr("curvature * direction + pull")
-        passed = pin(pulls.join(state, node).withColumn("product", product).drop("pull"), **sums)
+        multiplied = pulls.join(state, node).withColumn("product", product).drop("pull")
+        passed = pin_pass(multiplied, **sums)
 
         taken = passed.metrics
         length = taken["curvature0"] / taken["along"]

@@ -89,6 +89,17 @@ def pin(rows: DataFrame, **metrics: Column) -> Pinned:
     return Pinned(rows.checkpoint(), metrics)
 
 
+def pin_pass(rows: DataFrame, **metrics: Column) -> Pinned:
+    """Like `pin`, for the state that one pass of an iteration hands to the next.
+
+    A checkpoint inherits Spark's size estimate and every join multiplies those estimates, so
+    after some twenty passes planning would stall on numbers with millions of digits. Going
+    through the cache replaces the estimate by the measured size.
+    """
+    with cached(rows):
+        return pin(rows.select("*"), **metrics)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache `rows` for the actions inside the block. Lost blocks are recomputed from lineage."""
