@@ -4,11 +4,12 @@ import numpy as np
 import pytest
 
 from tests.building import add_file, at, fixture, frame
-from tests.comparing import assert_same_rows, records, run_sql
-from touchline.models import evaluation
+from tests.comparing import assert_same_rows, records, run_sql, values
 from touchline.models.anomalies import folder_anomalies
+from touchline.models.backtest import calibration
 from touchline.models.inputs import OUTCOMES, standard_inputs, with_history
-from touchline.models.training import load_model
+from touchline.models.training import hold_out_last_season, load_model
+from touchline.models.tuning import tune_outcome
 from touchline.queries import inputs, models, streams
 from touchline.schemas import FIXTURE, FORM_FEATURES
 
@@ -52,7 +53,8 @@ def test_outcome_model_beats_the_base_rates(spark, data_dir, matches):
 
 def test_over_model_beats_the_base_rate_and_is_calibrated(spark, data_dir, matches):
     scored, earlier = scored_and_earlier(models.predict_over_25(spark, data_dir), matches)
-    assert gain(np.c_[1 - scored.p_over, scored.p_over], scored.over_line, earlier.over_line) > 0.02
+    chances = np.c_[1 - scored.p_over, scored.p_over]
+    assert gain(chances, scored.over_line, earlier.over_line) > 0.02
     assert scored.p_over.mean() == pytest.approx(scored.label_ou25.mean(), abs=0.03)
 
 
@@ -109,7 +111,7 @@ def test_backtest_trains_on_the_past_only(spark, data_dir, matches):
 
 def test_tuning_keeps_the_candidate_with_the_least_loss(spark, lake, data_root):
     matches = inputs.matches(spark, str(data_root / "sf0.001"))
-    best, *others = records(evaluation.tune_outcome(lake, matches).orderBy("validation_log_loss"))
+    best, *others = records(tune_outcome(lake, matches).orderBy("validation_log_loss"))
     assert best["is_best"] and 0 < best["test_log_loss"] < 1.2
     assert len(others) == 8 and not any(row["is_best"] or row["test_log_loss"] for row in others)
     preparation, _, regression = load_model(lake, "outcome_tuned").stages
@@ -149,6 +151,27 @@ def test_inputs_ignore_matches_at_or_after_kick_off(spark):
     assert unchanged[0].home_career_played == 4
 
 
+def test_held_out_scores_never_reach_the_training_examples(spark):
+    # The old season's last match is played after the new season has begun.
+    rows = [fixture(1, season=2022), fixture(2, season=2023), fixture(3, season=2022), fixture(4)]
+    train, test = hold_out_last_season(frame(spark, "silver_fixtures", rows))
+    assert values(train.fillna(0), "fixture_id", "home_career_played") == [(1, 0), (3, 1)]
+    assert values(test, "fixture_id", "home_career_played") == [(2, 1), (4, 3)]
+
+
+def test_calibration_bins_every_forecast_once(spark):
+    forecasts = [("1", 0.52, 0.24, 0.24), ("X", 0.58, 0.21, 0.21), ("1", 1.0, 0.0, 0.0)]
+    table = calibration(spark.createDataFrame(forecasts, ["label_1x2", *OUTCOMES]))
+    assert values(table, *table.columns) == [
+        ("1", 0.5, 2, pytest.approx(0.55), 0.5),
+        ("1", 0.9, 1, 1.0, 1.0),
+        ("2", 0.0, 1, 0.0, 0.0),
+        ("2", 0.2, 2, pytest.approx(0.225), 0.0),
+        ("X", 0.0, 1, 0.0, 0.0),
+        ("X", 0.2, 2, pytest.approx(0.225), 0.5),
+    ]
+
+
 def test_a_first_season_is_scored_without_anything_to_learn_from(spark, tmp_path):
     data_dir = add_file(tmp_path, "silver_fixtures", [fixture(1), fixture(2, goals=(100, 0))])
     chances = models.predict_match_outcome(spark, data_dir).select(*OUTCOMES).collect()

@@ -1,6 +1,7 @@
 """The command line: run a job on a lake, or a ready-made query on a folder of input tables."""
 
 import argparse
+import inspect
 import logging
 import sys
 from collections.abc import Sequence
@@ -134,10 +135,13 @@ def _query(arguments: argparse.Namespace) -> None:
         _show(rows)
 
 
-def _queries(_: argparse.Namespace) -> None:
-    """List the ready-made queries."""
+def _queries(arguments: argparse.Namespace) -> None:
+    """List the ready-made queries, or say what one of them is for."""
+    if arguments.about:
+        print(inspect.getdoc(all_queries()[arguments.about]))
+        return
     for name, query in all_queries().items():
-        print(f"{name}: {query.__doc__}")
+        print(f"{name}: {query.__doc__.splitlines()[0]}")
 
 
 def _session() -> SparkSession:
@@ -159,6 +163,7 @@ def _parser() -> argparse.ArgumentParser:
     options = {
         "job": {"choices": list(_STREAMS)},
         "query": {"choices": list(all_queries()), "metavar": "NAME"},
+        "about": {"choices": list(all_queries()), "metavar": "NAME", "nargs": "?"},
         "--data": {"required": True, "help": "folder that holds the input tables"},
         "--lake": {"required": True, "help": "root of the lake"},
         "--league": {"type": int, "help": "only this league"},
@@ -183,7 +188,7 @@ def _parser() -> argparse.ArgumentParser:
         "predict": (_predict, [*on_lake, "--run-date"]),
         "stream": (_stream, ["job", "--data", "--lake", "--every"]),
         "query": (_query, ["query", "--data", "--out"]),
-        "queries": (_queries, []),
+        "queries": (_queries, ["about"]),
     }
     parser = argparse.ArgumentParser(prog="touchline", description=__doc__)
     subparsers = parser.add_subparsers(required=True, metavar="COMMAND")

@@ -12,6 +12,8 @@ ITEM_PATHS = {
     "response": ".response",
     "list": "",
 }
+# Where an API answer, which has no envelope yet, may keep its items.
+ANSWER_PATHS = (ITEM_PATHS["response"], ITEM_PATHS["list"])
 
 _BYTE_ORDER_MARK = "\ufeff"
 _REPLACEMENT = "\ufffd"

@@ -60,7 +60,9 @@ def run_feature_tasks(lake: Lake, current: DataFrame, tasks: DataFrame) -> DataF
     """
     failing = silver.unlabelled(current).select(*SEASON, F.lit(True).alias("fails")).distinct()
     seasons = current.select(FOLDER).distinct().join(failing, SEASON, "left")
-    verdicts = seasons.selectExpr(*SEASON, "dt AS silver_dt", "IF(fails, 'failed', 'written') outcome")
+    verdicts = seasons.selectExpr(
+        *SEASON, "dt AS silver_dt", "IF(fails, 'failed', 'written') AS outcome"
+    )
     judged = pin(
         tasks.select("task_id", *SEASON, utc_day("requested_at").alias("dt"))
         .join(lookup(verdicts), SEASON, "left")

@@ -1,6 +1,6 @@
 """Flagging silver folders that do not look like the others."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchline.plans.silver import FULL_TIME, PLAUSIBLE, SCORED
@@ -35,8 +35,8 @@ def folder_anomalies(silver: DataFrame) -> DataFrame:
     outliers cannot drag.
     """
     folders = pin(_signals(silver)).rows
-    quantiles = (f"percentile_approx({name}, array(0.1, 0.5, 0.9)) AS {name}" for name in _LEAST_SPREAD)
-    learned = folders.selectExpr(*quantiles).first()
+    quantiles = (F.percentile_approx(name, [0.1, 0.5, 0.9]).alias(name) for name in _LEAST_SPREAD)
+    learned = folders.agg(*quantiles).first()
 
     scores = {}
     for name, least_spread in _LEAST_SPREAD.items():
@@ -76,7 +76,7 @@ def _signals(silver: DataFrame) -> DataFrame:
         },
     )
 
-    def surplus(name: str, expected):
+    def surplus(name: str, expected: Column) -> Column:
         return (F.col(name) - expected) / F.sqrt(expected + 1)
 
     league, by_day = Window.partitionBy("league"), Window.partitionBy(SEASON).orderBy("dt")

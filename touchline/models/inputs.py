@@ -18,7 +18,9 @@ from touchline.schemas import FIXTURE, FORM, SIDES
 Inputs = Mapping[str, str]
 """Model inputs: a name for each, and the SQL that computes it without nulls."""
 
+# The three outcomes: the column that holds each one's probability, and its 1X2 label.
 OUTCOMES = ("p_home", "p_draw", "p_away")
+OUTCOME_LABELS = ("1", "X", "2")
 
 # A score counts for at most this much in a team's history, so one typo cannot define a team.
 _MAX_COUNTED_GOALS = 8
@@ -43,7 +45,9 @@ def with_history(
     fixtures: DataFrame, matches: DataFrame, other_lengths: Sequence[int] = ()
 ) -> DataFrame:
     """`fixtures` with their labels and both teams' form and career totals from `matches`."""
-    capped = {name: F.expr(f"least(greatest({name}, 0), {_MAX_COUNTED_GOALS})") for name in ("gf", "ga")}
+    capped = {
+        name: F.expr(f"least(greatest({name}, 0), {_MAX_COUNTED_GOALS})") for name in ("gf", "ga")
+    }
 
     def with_window(history: Sequences, length: int) -> Sequences:
         form = with_recent_form(history, length, after_match=True)

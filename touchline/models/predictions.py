@@ -57,14 +57,14 @@ def train_goals_model(lake: Lake, examples: DataFrame) -> PipelineModel:
 def held_out_outcomes(lake: Lake, matches: DataFrame) -> DataFrame:
     """Outcome probabilities for the latest season, from a model fitted on the earlier ones."""
     matches = matches.where(label_1x2().isNotNull())
-    earlier, latest = hold_out_last_season(with_history(matches, matches))
+    earlier, latest = hold_out_last_season(matches)
     scored = with_probabilities(train_outcome_model(lake, earlier), latest, OUTCOMES)
     return scored.select(*FIXTURE, "label_1x2", *OUTCOMES)
 
 
 def held_out_overs(lake: Lake, matches: DataFrame) -> DataFrame:
     """Over-2.5 probabilities for the latest season, from a model fitted on the earlier ones."""
-    earlier, latest = hold_out_last_season(with_history(matches, matches))
+    earlier, latest = hold_out_last_season(matches)
     scored = with_probabilities(train_over_model(lake, earlier), latest, _OVER)
     return scored.select(*FIXTURE, "label_ou25", "p_over")
 
@@ -72,7 +72,7 @@ def held_out_overs(lake: Lake, matches: DataFrame) -> DataFrame:
 def held_out_goals(lake: Lake, matches: DataFrame) -> DataFrame:
     """Expected goals for the latest season, from a model fitted on the earlier ones."""
     matches = silver.plausible(matches)
-    earlier, latest = hold_out_last_season(with_history(matches, matches))
+    earlier, latest = hold_out_last_season(matches)
     scored = train_goals_model(lake, earlier).transform(latest)
     return scored.select(*FIXTURE, "goals_home", "goals_away", "expected_home", "expected_away")
 
@@ -92,7 +92,9 @@ def publish_predictions(lake: Lake, current: DataFrame, run_date: str) -> DataFr
     rows = pin(with_history(matches.union(silver.upcoming(current)), matches)).rows
     played, unplayed = rows.where(silver.FULL_TIME), rows.where(f"NOT {silver.FULL_TIME}")
     outcome, over = in_parallel(
-        lake.spark, lambda: train_outcome_model(lake, played), lambda: train_over_model(lake, played)
+        lake.spark,
+        lambda: train_outcome_model(lake, played),
+        lambda: train_over_model(lake, played),
     )
     scored = with_probabilities(over, with_probabilities(outcome, unplayed, OUTCOMES), _OVER)
 

@@ -9,19 +9,28 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from touchline.models.inputs import Inputs
+from touchline.models.inputs import Inputs, with_history
 from touchline.sources import files
 from touchline.sources.lake import Lake
-from touchline.workspace import pin
+from touchline.workspace import in_parallel, pin
 
 PENALTY = 0.01
 
 
-def hold_out_last_season(examples: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Compute `examples` once and split them into the earlier seasons and the greatest one."""
-    pinned = pin(examples, last=F.max("season"))
-    is_last = F.col("season") == pinned.metrics["last"]
-    return pinned.rows.where(~is_last), pinned.rows.where(is_last)
+def hold_out_last_season(matches: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Examples to train on from the earlier seasons, and those of the greatest one to score.
+
+    Seasons overlap in time, so even the history behind a training example leaves the held-out
+    season out. Otherwise a held-out score could reach its own prediction through the model.
+    """
+    is_last = F.col("season") == matches.agg(F.max("season")).first()[0]
+    earlier = matches.where(~is_last)
+    train, test = in_parallel(
+        matches.sparkSession,
+        lambda: pin(with_history(earlier, earlier)).rows,
+        lambda: with_history(matches.where(is_last), matches),
+    )
+    return train, test
 
 
 def preparation(inputs: Inputs) -> list[Transformer]:
@@ -52,7 +61,9 @@ def fit_classifier(
     return stages.fit(with_blank_examples(examples, [label], classes))
 
 
-def with_probabilities(model: Transformer, rows: DataFrame, names: Sequence[str | None]) -> DataFrame:
+def with_probabilities(
+    model: Transformer, rows: DataFrame, names: Sequence[str | None]
+) -> DataFrame:
     """Add the probability of each class under its name; a class named `None` is left out."""
     scored = model.transform(rows).withColumn("probability", vector_to_array("probability"))
     named = (f"probability[{index}] AS {name}" for index, name in enumerate(names) if name)

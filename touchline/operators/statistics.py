@@ -10,6 +10,15 @@ from touchline.operators.picking import first_rows
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 
 
+def histogram(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """How often each `value` of each column (`feature`) is `seen`; a null has no `weight`."""
+    return (
+        rows.unpivot(list(keys), list(columns), "feature", "value")
+        .groupBy(*keys, "feature", "value")
+        .agg(F.count("*").alias("seen"), F.count("value").alias("weight"))
+    )
+
+
 def describe(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """One row per key and numeric column (`feature`): counts, mean, spread and exact quartiles.
 
@@ -17,15 +26,10 @@ def describe(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> Da
     `std` is the sample standard deviation. Quartiles interpolate linearly between neighbours.
     """
     group = [*keys, "feature"]
-    histogram = (
-        rows.unpivot(list(keys), list(columns), "feature", "value")
-        .groupBy(*group, "value")
-        .agg(F.count("*").alias("seen"), F.count("value").alias("weight"))
-    )
     ordered = Window.partitionBy(group).orderBy("value")
     whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     total = F.sum("weight").over(whole)
-    ranked = histogram.withColumns(
+    ranked = histogram(rows, keys, columns).withColumns(
         {
             "reached": F.sum("weight").over(ordered),
             "total": total,
@@ -51,6 +55,40 @@ def _quantile(share: float) -> Column:
     return F.expr(f"{below} + ({above} - {below}) * max({rank} - floor({rank}))")
 
 
+def drift(rows: DataFrame, period: str, columns: Sequence[str]) -> DataFrame:
+    """How far each numeric column's distribution in a `period` lies from that in the one before.
+
+    `ks_distance` is the exact Kolmogorov-Smirnov statistic: the widest gap between the two
+    cumulative distributions, from 0 (equal) to 1 (no overlap). Periods are consecutive integers,
+    and both must have values.
+    """
+    group = [period, "feature"]
+    both_roles = f"stack(2, {period}, weight, 0L, {period} + 1, 0L, weight)"
+    paired = (
+        histogram(rows, [period], columns)
+        .where("value IS NOT NULL")
+        .selectExpr("feature", "value", f"{both_roles} AS ({period}, now, before)")
+    )
+    ordered = Window.partitionBy(group).orderBy("value")
+    whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    now, before = (
+        F.try_divide(F.sum(name).over(ordered), F.sum(name).over(whole))
+        for name in ("now", "before")
+    )
+    return (
+        paired.withColumn("gap", F.abs(now - before))
+        .groupBy(group)
+        .agg(
+            F.sum("now").alias("value_count"),
+            F.sum("before").alias("previous_count"),
+            F.expr("try_divide(sum(value * now), sum(now)) AS mean"),
+            F.expr("try_divide(sum(value * before), sum(before)) AS previous_mean"),
+            F.max("gap").alias("ks_distance"),
+        )
+        .where("ks_distance IS NOT NULL")
+    )
+
+
 def commonest(
     rows: DataFrame, keys: Sequence[str], columns: Sequence[str], count: int
 ) -> DataFrame:

@@ -33,7 +33,9 @@ def latest_days(snapshots: DataFrame) -> DataFrame:
 
 def source_days(snapshots: DataFrame, dt: str | None = None) -> DataFrame:
     """The folders to build silver from: those named `dt`, or else each season's latest day."""
-    return snapshots.where(F.col("dt") == dt).select(FOLDER).distinct() if dt else latest_days(snapshots)
+    if not dt:
+        return latest_days(snapshots)
+    return snapshots.where(F.col("dt") == dt).select(FOLDER).distinct()
 
 
 def on_source_day(snapshots: DataFrame, dt: str | None = None) -> DataFrame:
@@ -88,7 +90,7 @@ def items(decoded: DataFrame) -> DataFrame:
 
 
 def faults(decoded: DataFrame) -> DataFrame:
-    """What was wrong with decoded snapshots. Bronze is immutable, so the key stands for the body."""
+    """What was wrong with decoded snapshots. Bronze never changes, so a key stands for a body."""
     return decoded.where("fault IS NOT NULL").select(*ITEM, *FOLDER, "fault", "fractional_fields")
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from touchline.functions.outcomes import over_line
 from touchline.operators.changes import change_kind, differing_columns, differs, pair_versions
-from touchline.operators.sizing import lookup
+from touchline.operators.sizing import finest_first, lookup
 from touchline.plans.silver import FULL_TIME, SCORED, folder_sequence
 from touchline.schemas import FIXTURE, FOLDER, SEASON, SILVER
 
@@ -35,17 +35,20 @@ def latest_changes(silver: DataFrame) -> DataFrame:
     days = lookup(newest.selectExpr(*SEASON, "previous_dt AS old_dt", "dt AS new_dt"))
     rows = silver.where("fixture_id IS NOT NULL").join(days, SEASON)
 
-    keys = [*FIXTURE, "old_dt", "new_dt"]
+    keys = [*SEASON, "old_dt", "new_dt", "fixture_id"]
     changed = F.col("change_type") == "changed"
+    columns = F.when(changed, differing_columns(SILVER)).otherwise(F.array())
     revised = F.expr(f"old.{FULL_TIME}") & differs(["status_short", "goals_home", "goals_away"])
     return (
         pair_versions(rows.where("dt = old_dt"), rows.where("dt = new_dt"), keys)
         .withColumn("change_type", change_kind(SILVER, "added", "removed", "changed"))
         .where("change_type IS NOT NULL")
         .select(
-            *keys,
+            *FIXTURE,
+            "old_dt",
+            "new_dt",
             "change_type",
-            F.when(changed, differing_columns(SILVER)).otherwise(F.array()).alias("changed_columns"),
+            columns.alias("changed_columns"),
             (changed & revised).eqNullSafe(True).alias("result_revised"),
         )
     )
@@ -61,7 +64,7 @@ def fixture_versions(silver: DataFrame) -> DataFrame:
     rows = silver.where("fixture_id IS NOT NULL").join(days, FOLDER)
     rows = rows.select(*FIXTURE, "dt", "next_dt", F.struct(*SILVER).alias("content"))
 
-    by_day = Window.partitionBy(FIXTURE).orderBy("dt")
+    by_day = Window.partitionBy(finest_first(FIXTURE)).orderBy("dt")
     arriving = F.struct(F.col("dt").alias("day"), "content")
     leaving = F.struct(F.col("next_dt").alias("day"), "content")
     edges = rows.withColumns(
@@ -71,8 +74,9 @@ def fixture_versions(silver: DataFrame) -> DataFrame:
         }
     ).where("opens OR closes")
     valid_to = F.when(F.col("closes"), F.col("next_dt")).otherwise(F.lead("next_dt").over(by_day))
+    number = F.count_if("opens").over(by_day)
     return (
-        edges.withColumns({"version_number": F.count_if("opens").over(by_day), "valid_to": valid_to})
+        edges.withColumns({"version_number": number, "valid_to": valid_to})
         .where("opens")
         .selectExpr(*SEASON, "version_number", "dt AS valid_from", "valid_to", "content.*")
     )

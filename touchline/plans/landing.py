@@ -7,7 +7,7 @@ from touchline.functions import payloads
 from touchline.functions.instants import SECOND, iso_stamp, utc_day
 from touchline.functions.object_keys import snapshot_key
 from touchline.operators.picking import keep_last
-from touchline.schemas import FOLDER
+from touchline.schemas import FOLDER, SEASON
 
 ENDPOINT = "fixtures"
 DETAIL_LENGTH = 300
@@ -29,7 +29,44 @@ def rejects(judged_pulls: DataFrame) -> DataFrame:
     """Each failed call once, with its HTTP status and the start of its body."""
     detail = F.substring("body", 1, DETAIL_LENGTH).alias("detail")
     failed = judged_pulls.where("outcome <> 'landed'")
-    return failed.select("pull_id", *FOLDER, "fetched_at", "http_status", "outcome", detail).distinct()
+    calls = failed.select("pull_id", *FOLDER, "fetched_at", "http_status", "outcome", detail)
+    return calls.distinct()
+
+
+def pull_status(pulls: DataFrame) -> DataFrame:
+    """Per season, how its calls went and a `verdict` on whether it has to be pulled again.
+
+    The verdict is the first that applies: 'never_landed', 'latest_day_empty' (silver is built from
+    the latest landed day alone, and no answer of that day had items), 'last_call_failed' or 'ok'.
+    """
+    answer = F.col("answer")
+    item_count = F.coalesce(*(payloads.array_length(answer, p) for p in payloads.ANSWER_PATHS))
+    parsed = F.when(F.col("http_status") == 200, payloads.parse_document(F.col("body")))
+    calls = pulls.withColumn("answer", parsed).select(
+        "pull_id",
+        *SEASON,
+        "fetched_at",
+        answer.isNotNull().alias("landed"),
+        (item_count > 0).alias("has_items"),
+    )
+    seasons = (
+        calls.distinct()
+        .groupBy(SEASON)
+        .agg(
+            F.count("*").alias("calls"),
+            F.expr("count_if(NOT landed) AS failed_calls"),
+            F.max("fetched_at").alias("last_call_at"),
+            F.expr("max(IF(landed, fetched_at, NULL)) AS last_landed_at"),
+            F.expr("max(IF(has_items, fetched_at, NULL)) AS last_items_at"),
+        )
+    )
+    verdict = (
+        F.when(F.isnull("last_landed_at"), "never_landed")
+        .when(~utc_day("last_items_at").eqNullSafe(utc_day("last_landed_at")), "latest_day_empty")
+        .when(F.col("last_call_at") > F.col("last_landed_at"), "last_call_failed")
+        .otherwise("ok")
+    )
+    return seasons.withColumn("verdict", verdict)
 
 
 def envelopes(judged_pulls: DataFrame, keep_retries: bool = False) -> DataFrame:

@@ -46,7 +46,10 @@ def rates_by_form_gap(matches: DataFrame, by: Sequence[str] = ("season",)) -> Da
     """Outcome shares by the gap in last-five points, where both teams have five matches."""
     form = with_recent_form(team_histories(matches)).rows().where(f"played = {FORM_LENGTH}")
     gaps = side_by_side(form, FIXTURE, ["points", "gf"]).selectExpr(
-        *SEASON, "home_points - away_points AS gap", "home_gf AS goals_home", "away_gf AS goals_away"
+        *SEASON,
+        "home_points - away_points AS gap",
+        "home_gf AS goals_home",
+        "away_gf AS goals_away",
     )
     bucket = bucketize(F.col("gap"), GAP_EDGES, GAP_BUCKETS).alias("gap_bucket")
     shares = (F.avg(outcome).alias(name) for name, outcome in _outcomes().items())

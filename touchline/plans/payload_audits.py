@@ -76,13 +76,8 @@ def field_census(snapshots: DataFrame) -> DataFrame:
 
 def scope_audit(pulls: DataFrame) -> DataFrame:
     """Per answered call, how many items lie outside the league, season or status asked for."""
-    document = F.col("document")
-    items = F.coalesce(
-        *(
-            payloads.member(document, payloads.ITEM_PATHS[shape], f"array<{_SCOPE_FIELDS}>")
-            for shape in ("response", "list")
-        )
-    )
+    document, item_array = F.col("document"), f"array<{_SCOPE_FIELDS}>"
+    items = F.coalesce(*(payloads.member(document, p, item_array) for p in payloads.ANSWER_PATHS))
     checks = F.transform(
         items,
         lambda item: F.struct(

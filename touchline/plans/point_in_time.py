@@ -4,14 +4,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.functions.outcomes import points
+from touchline.operators.changes import differs, pair_versions
 from touchline.operators.sequences import Sequences, latest, lowest, total
 from touchline.operators.sides import appearances
 from touchline.operators.spans import best_covering
 from touchline.plans import silver
 from touchline.plans.form import FORM_LENGTH
-from touchline.plans.updates import RECENCY, identified
-from touchline.schemas import APPEARANCE, FIXTURE, TEAM
-from touchline.workspace import pin
+from touchline.plans.updates import RECENCY, fixture_states, identified
+from touchline.schemas import APPEARANCE, FIXTURE, SEASON, TEAM
+from touchline.workspace import in_parallel, pin
 
 _NEVER = 2**63 - 1
 
@@ -50,6 +51,30 @@ def known_form(updates: DataFrame) -> DataFrame:
     )
 
 
+def hindsight_gap(updates: DataFrame) -> DataFrame:
+    """Per season, how often form built in hindsight differs from what was known at kick-off.
+
+    Hindsight treats each fixture's final state as known from its kick-off on. A model that is
+    trained on it looks better than it will be in use, the more so the higher `differing_rate` is.
+    """
+    settled = fixture_states(updates).withColumn("received_at", F.col("fixture_ts_utc"))
+    known, hindsight = in_parallel(
+        updates.sparkSession, lambda: known_form(updates), lambda: known_form(settled)
+    )
+    changed = differs(["l5_points", "l5_gf_sum", "l5_ga_sum"])
+    return (
+        pair_versions(known, hindsight, APPEARANCE, "inner")
+        .groupBy(SEASON)
+        .agg(
+            F.count("*").alias("sides"),
+            F.expr("count_if(old.known_results < new.known_results) AS awaiting_results"),
+            F.count_if(changed).alias("differing"),
+            F.avg(changed.cast("int")).alias("differing_rate"),
+            F.expr("avg(abs(new.l5_points - old.l5_points)) AS mean_points_gap"),
+        )
+    )
+
+
 def _believed_states(updates: DataFrame) -> DataFrame:
     """The updates that were ever their fixture's newest, from `since` to `until` (microseconds).
 

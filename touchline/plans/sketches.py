@@ -1,6 +1,8 @@
 """Quick overviews from fixed-size, mergeable summaries instead of exact shuffles."""
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchline.functions.instants import DAY, SECOND, utc_day
@@ -19,16 +21,12 @@ def silver_overview(silver: DataFrame) -> DataFrame:
         f"hll_sketch_agg({name}, {SKETCH_BITS})"
         for name in ("home_team_id", "away_team_id", "fixture_id")
     )
-    goals = "try_add(goals_home, goals_away)"
-    totals = silver.rollup("season").agg(
+    return silver.rollup("season").agg(
         F.count("*").alias("row_count"),
         F.expr(f"count_if(NOT ({SCORED})) AS null_goal_rows"),
         F.expr(f"hll_sketch_estimate({fixtures}) AS fixtures"),
         F.expr(f"hll_sketch_estimate(hll_union({home}, {away})) AS teams"),
-        F.expr(f"percentile_approx({goals}, array(.25, .5, .75), {QUANTILE_ACCURACY}) AS goals"),
-    )
-    return totals.selectExpr(
-        "* EXCEPT (goals)", "goals[0] AS goals_p25", "goals[1] AS goals_p50", "goals[2] AS goals_p75"
+        *_quantiles(F.try_add("goals_home", "goals_away"), "goals", [25, 50, 75]),
     )
 
 
@@ -71,12 +69,15 @@ def delay_quantiles(updates: DataFrame) -> DataFrame:
         "league",
         f"(unix_micros(received_at) - unix_micros(fetched_at)) / {SECOND} AS delay",
     ).distinct()
-    totals = delays.rollup("league").agg(
+    return delays.rollup("league").agg(
         F.count("*").alias("updates"),
         F.expr(f"count_if(delay > {DAY // SECOND}) AS over_a_day"),
         F.max("delay").alias("max_delay"),
-        F.expr(f"percentile_approx(delay, array(.5, .9, .99), {QUANTILE_ACCURACY}) AS delay"),
-    )
-    return totals.selectExpr(
-        "* EXCEPT (delay)", "delay[0] AS delay_p50", "delay[1] AS delay_p90", "delay[2] AS delay_p99"
+        *_quantiles(F.col("delay"), "delay", [50, 90, 99]),
     )
+
+
+def _quantiles(value: Column, name: str, percents: Sequence[int]) -> list[Column]:
+    """The aggregates `<name>_p<percent>`. They share one sketch, so they never decrease."""
+    found = F.percentile_approx(value, [percent / 100 for percent in percents], QUANTILE_ACCURACY)
+    return [found[index].alias(f"{name}_p{percent}") for index, percent in enumerate(percents)]

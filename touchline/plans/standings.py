@@ -1,6 +1,6 @@
 """League tables, at the end and on the morning of every match, and the runs behind them."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from touchline.functions.instants import utc_date
@@ -10,7 +10,7 @@ from touchline.operators.sequences import total
 from touchline.operators.sides import appearances
 from touchline.plans.form import FORM_LENGTH, RUNS, team_histories, with_previous
 from touchline.schemas import APPEARANCE, FIXTURE, SEASON, TEAM
-from touchline.session import max_group_rows
+from touchline.session import cores, max_group_rows
 from touchline.workspace import pin
 
 
@@ -69,7 +69,7 @@ def table_positions(matches: DataFrame) -> DataFrame:
         most_gained=F.expr("zeroifnull(max(gained))"),
     )
 
-    def days_before(*keys: str):
+    def days_before(*keys: str) -> WindowSpec:
         window = Window.partitionBy(*SEASON, *keys).orderBy("day")
         return window.rowsBetween(Window.unboundedPreceding, -1)
 
@@ -101,8 +101,7 @@ def _levels_touched(team_days: DataFrame, most_gained: int) -> DataFrame:
     last = "greatest(points, points + gained - 1)"
     climbs = team_days.withColumn("foot", F.expr(f"explode(sequence(points, {last}, {stride}))"))
     if most_gained > stride:
-        tasks = team_days.sparkSession.sparkContext.defaultParallelism
-        climbs = climbs.repartition(tasks, *TEAM, "foot")
+        climbs = climbs.repartition(cores(team_days.sparkSession), *TEAM, "foot")
     return climbs.selectExpr(
         *SEASON,
         "day",
@@ -115,7 +114,7 @@ def streak_runs(matches: DataFrame) -> DataFrame:
     """Every winning and unbeaten run, whether it still stands and whether it is the longest."""
     kinds = ["win", "unbeaten"]
     starts = {
-        f"{kind}_runs": total(f"int(win_int {RUNS[kind]} AND (prev_win_int {RUNS[kind]}) IS NOT TRUE)")
+        f"{kind}_runs": total(f"IF(prev_win_int {RUNS[kind]}, 0, int(win_int {RUNS[kind]}))")
         for kind in kinds
     }
     numbered = with_previous(team_histories(matches), ["win_int"]).running(**starts).rows()

@@ -9,6 +9,7 @@ from touchline.functions.instants import DAY, HOUR
 from touchline.functions.outcomes import points
 from touchline.operators.sequences import Sequences, latest, total
 from touchline.operators.sides import appearances
+from touchline.operators.sizing import finest_first
 from touchline.plans.form import FORM_LENGTH, team_histories, with_previous, with_recent_form
 from touchline.schemas import APPEARANCE, FIXTURE, TEAM
 
@@ -77,7 +78,7 @@ def opponent_strength(matches: DataFrame) -> DataFrame:
         }
 
     own = with_recent_form(team_histories(matches)).rows()
-    both_sides = Window.partitionBy(FIXTURE).orderBy("is_home")
+    both_sides = Window.partitionBy(finest_first(FIXTURE)).orderBy("is_home")
     other = F.coalesce(F.lag("own_form").over(both_sides), F.lead("own_form").over(both_sides))
     paired = own.selectExpr(
         *APPEARANCE, "position AS match_number", "points_avg AS own_form"

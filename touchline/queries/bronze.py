@@ -11,68 +11,128 @@ from touchline.sources.tables import read_table
 
 
 def land_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land the good API answers in bronze and list the stored documents."""
+    """Land the good API answers in bronze and list the stored documents.
+
+    Bronze keeps every answer as it came, so that later layers can be rebuilt without calling the
+    provider again. One row per snapshot; failed calls go to the reject log.
+    """
     lake = Lake.fresh(spark)
     land_pulls(lake, inputs.pulls(spark, data_dir))
-    stored = landing.headers(lake.bronze.read())
-    return stored.select("object_key", *FOLDER, "endpoint", "status", "fetched_at_utc", "item_count")
+    return landing.headers(lake.bronze.read()).select(
+        "object_key", *FOLDER, "endpoint", "status", "fetched_at_utc", "item_count"
+    )
 
 
 def rejected_pulls(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the API calls that cannot be landed, with the reason and the start of their body."""
+    """List the API calls that cannot be landed, with the reason and the start of their body.
+
+    One row per failed call. It is where to look when a season has no fresh bronze.
+    """
     return landing.rejects(landing.judged(inputs.pulls(spark, data_dir)))
 
 
+def seasons_to_repull(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Say of each season whether its calls have left something to build silver from.
+
+    One row per season with its last call, last landed answer, last answer with items and a
+    `verdict`. Anything but 'ok' is worth another call.
+    """
+    return landing.pull_status(inputs.pulls(spark, data_dir))
+
+
 def pull_scope_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count each answer's items that lie outside the league, season or status asked for."""
+    """Count each answer's items that lie outside the league, season or status asked for.
+
+    Items are filed under what was asked for, so a provider that ignores a filter would slip foreign
+    matches into a season. One row per answered call.
+    """
     return payload_audits.scope_audit(inputs.pulls(spark, data_dir))
 
 
 def snapshot_decode_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Say of every bronze object whether it decodes and where its items are."""
+    """Say of every bronze object whether it decodes and where its items are.
+
+    One row per object with its envelope shape and item counts, to be read before a rebuild or when
+    the provider changes its format.
+    """
     return payload_audits.decode_audit(inputs.snapshots(spark, data_dir))
 
 
 def snapshot_faults(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Point to every body and item in bronze that would fail a strict silver build."""
+    """Point to every body and item in bronze that would fail a strict silver build.
+
+    One row per empty or unparsable body, non-object item and item with a fractional integer, over
+    all days.
+    """
     return bronze.faults(bronze.decode(inputs.snapshots(spark, data_dir)))
 
 
 def payload_field_census(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List every field path and JSON type in bronze items, to reveal schema drift."""
+    """List every field path and JSON type in bronze items, to reveal schema drift.
+
+    A renamed or retyped field would otherwise only show as nulls in silver. One row per path and
+    type, with the first and last day on which it was seen.
+    """
     return payload_audits.field_census(inputs.snapshots(spark, data_dir))
 
 
 def flatten_snapshot_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flatten and type every item of every snapshot, keeping where it came from."""
+    """Flatten and type every item of every snapshot, keeping where it came from.
+
+    Nothing is deduplicated, so the rows show everything the provider has ever said about a fixture.
+    """
     return bronze.items(bronze.decode(inputs.snapshots(spark, data_dir)))
 
 
 def type_staged_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give staged text rows the silver types."""
+    """Give staged text rows the silver types.
+
+    One row per staged item. Unreadable numbers and dates become null, and `has_fraction` marks the
+    rows that a strict build would refuse.
+    """
     return staging.typed_rows(read_table(spark, data_dir, "staged_fixtures"))
 
 
 def coercion_loss_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the staged values that typing would turn into nulls."""
+    """Count the staged values that typing would turn into nulls.
+
+    Typing never fails on unreadable text, so this is where such losses show. One row per season and
+    column, with an example.
+    """
     return staging.coercion_losses(read_table(spark, data_dir, "staged_fixtures"))
 
 
 def dedupe_keep_last(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep each fixture's last staged report of the day."""
+    """Keep each fixture's last staged report of the day.
+
+    A day's snapshots repeat their fixtures, and the last word counts. Each row also says how many
+    reports there were and whether they disagreed.
+    """
     return staging.last_versions(read_table(spark, data_dir, "staged_fixtures"))
 
 
 def latest_bronze_folders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find each season's latest well-formed bronze day in the object listing."""
+    """Find each season's latest well-formed bronze day in the object listing.
+
+    That is the day a silver build would read. One row per season, which also counts the objects
+    that no build will ever see.
+    """
     return catalog.latest_bronze_days(read_table(spark, data_dir, "lake_objects"))
 
 
 def latest_table_folders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the silver and feature folders that readers pick, and whether they are complete."""
+    """Find the silver and feature folders that readers pick, and whether they are complete.
+
+    Readers take the greatest folder name, so a hand-made or half-written folder can hide good data.
+    `readable_dt` names the one to fall back on.
+    """
     return catalog.latest_table_days(read_table(spark, data_dir, "lake_objects"))
 
 
 def layer_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Name the job that each season needs next."""
+    """Name the job that each season needs next.
+
+    One row per season with the latest day of each layer, and the bytes that older days still take
+    up.
+    """
     return catalog.freshness(read_table(spark, data_dir, "lake_objects"))

@@ -8,55 +8,95 @@ from touchline.ratings import elo, strengths
 
 
 def league_standings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build every season's league table."""
+    """Build every season's league table.
+
+    One row per team with its record, its position by points, goal difference and goals, and its
+    last five results.
+    """
     return standings.league_tables(inputs.matches(spark, data_dir))
 
 
 def prematch_table_position(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give both teams' points and table position on the morning of each match."""
+    """Give both teams' points and table position on the morning of each match.
+
+    Only earlier days count, so the columns are safe to train on. One row per team and match.
+    """
     return standings.table_positions(inputs.matches(spark, data_dir))
 
 
 def team_streak_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List every winning and unbeaten run."""
+    """List every winning and unbeaten run.
+
+    One row per run with its span, whether it still stands and whether it is the team's longest of
+    the season.
+    """
     return standings.streak_runs(inputs.matches(spark, data_dir))
 
 
 def outcome_base_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the outcome shares that a model has to beat, with subtotals."""
+    """Give the outcome shares that a model has to beat, with subtotals.
+
+    One row per league and season, per league, per season and overall; a null key means all.
+    """
     return outcome_rates.base_rates(inputs.matches(spark, data_dir))
 
 
 def outcome_by_form_gap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give outcome shares by the gap in last-five points."""
+    """Give outcome shares by the gap in last-five points.
+
+    If form is worth computing, the home win rate rises with the gap. One row per season and bucket.
+    """
     return outcome_rates.rates_by_form_gap(inputs.matches(spark, data_dir))
 
 
 def halftime_fulltime_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how half-time leads and draws turn into final results."""
+    """Show how half-time leads and draws turn into final results.
+
+    One row per league and half-time outcome: the baseline for any in-play model.
+    """
     return outcome_rates.halftime_matrix(inputs.matches(spark, data_dir))
 
 
 def team_directory(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Derive a table of teams with their names and grounds."""
+    """Derive a table of teams with their names and grounds.
+
+    Fixtures carry names that change and are spelled in many ways; this gives one row per team id to
+    join them to.
+    """
     return teams.directory(inputs.current(spark, data_dir))
 
 
 def team_components(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the teams whose ratings can be compared because matches connect them."""
+    """Group the teams whose ratings can be compared because matches connect them.
+
+    Ratings are relative, so they mean nothing between teams that no chain of matches links. One row
+    per team.
+    """
     return teams.comparable_groups(inputs.matches(spark, data_dir))
 
 
 def elo_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every match both teams' Elo rating before it."""
+    """Give every match both teams' Elo rating before it.
+
+    Elo is form with a long memory that allows for the opponent. Each league is rated alone, across
+    its seasons. One row per match.
+    """
     return elo.prematch_ratings(inputs.matches(spark, data_dir))
 
 
 def cross_league_strengths(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Put all teams of a season on one strength scale."""
+    """Put all teams of a season on one strength scale.
+
+    Cups and friendlies link the leagues, so a Bradley-Terry fit makes teams comparable that never
+    meet. One row per season and team.
+    """
     return strengths.season_strengths(inputs.matches(spark, data_dir))
 
 
 def attack_defence_strengths(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rate each team's attack and defence, allowing for opponents and home ground."""
+    """Rate each team's attack and defence, allowing for opponents and home ground.
+
+    Both are factors on the league's usual goals, so a lower defence is better. One row per league,
+    season and team.
+    """
     return strengths.attack_and_defence(inputs.matches(spark, data_dir))

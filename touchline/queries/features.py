@@ -13,25 +13,41 @@ from touchline.sources.tables import read_table
 
 
 def silver_to_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build and store the model-ready table from current silver."""
+    """Build and store the model-ready table from current silver.
+
+    One row per finished match with its 1X2 and over-2.5 labels and both teams' last-five form and
+    streaks going into it. Each folder gets a CSV sample and a checks document.
+    """
     lake = Lake.fresh(spark)
     build_features(lake, inputs.current_as_stored(spark, data_dir), inputs.today())
     return lake.features.read().drop("dt")
 
 
 def pulls_to_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run all layers, from the logged API calls to features and their reports."""
+    """Run all layers, from the logged API calls to features and their reports.
+
+    Each stage reads only what the one before it stored, and a stopped run resumes where it was.
+    Returns the stored feature rows.
+    """
     return run_all_layers(inputs.pulls(spark, data_dir), Lake.fresh(spark).root, inputs.today())
 
 
 def feature_season_tasks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the requested feature builds under strict rules and report on each."""
+    """Run the requested feature builds under strict rules and report on each.
+
+    A season without silver, or with a full-time row that lacks a score, writes nothing and stops no
+    other. One row per request.
+    """
     tasks = read_table(spark, data_dir, "season_tasks")
     return run_feature_tasks(Lake.fresh(spark), inputs.current(spark, data_dir), tasks)
 
 
 def feature_checks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write each season's checks document and read it back as flat columns."""
+    """Write each season's checks document and read it back as flat columns.
+
+    The document records a feature folder's size, label counts and over-2.5 rate, so that a faulty
+    build shows without opening the data.
+    """
     table = Lake.fresh(spark).feature_checks
     table.replace(features.checks(features.feature_table(inputs.current(spark, data_dir))))
     return table.read().selectExpr(
@@ -47,14 +63,22 @@ def feature_checks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def features_history_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the feature table as it stood on every silver day."""
+    """Store the feature table as it stood on every silver day.
+
+    Each day's folder is built from that day's silver alone, so an experiment can be repeated
+    without the corrections that came later.
+    """
     lake = Lake.fresh(spark)
     backfill_features(lake, inputs.history(spark, data_dir))
     return lake.features.read()
 
 
 def feature_changes_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the features of the previous silver day, merge in the latest and list the changes."""
+    """Store the features of the previous silver day, merge in the latest and list the changes.
+
+    A corrected result also changes the later form of both teams. One row per inserted, updated or
+    deleted fixture; only those are written.
+    """
     lake, history = Lake.fresh(spark), inputs.history(spark, data_dir)
     folders = silver.folder_sequence(history)
     merge_features(lake, silver.in_folders(history, folders.where("age = 1")))
@@ -62,10 +86,18 @@ def feature_changes_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def match_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Label every full-time fixture, with nulls where it has no score."""
+    """Label every full-time fixture, with nulls where it has no score.
+
+    One row per fixture with its margin, total, 1X2 and over-2.5 label. Unlike the feature table, it
+    keeps the matches that cannot be labelled in sight.
+    """
     return features.labelled(inputs.current(spark, data_dir))
 
 
 def upcoming_match_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give unplayed fixtures the form columns of the training table."""
+    """Give unplayed fixtures the form columns of the training table.
+
+    A model has to be served the features it was trained on. One row per fixture that has not begun,
+    from strictly earlier results.
+    """
     return features.upcoming_features(inputs.current(spark, data_dir))

@@ -8,45 +8,86 @@ from touchline.sources.tables import read_table
 
 
 def team_match_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn each finished fixture into one row per team, with the team's previous result."""
+    """Turn each finished fixture into one row per team, with the team's previous result.
+
+    This is the team's-eye view from which all form features are built: goals for and against,
+    result and match number.
+    """
     return form.team_rows(inputs.finished(spark, data_dir))
 
 
 def team_form_windows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compute pre-match form over the last 3, 5 and 10 matches."""
+    """Compute pre-match form over the last 3, 5 and 10 matches.
+
+    One row per team, match and window length, to show which length predicts best.
+    """
     return form.form_windows(inputs.finished(spark, data_dir))
 
 
 def prematch_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the true length of the runs that each team takes into a match."""
+    """Give the true length of the runs that each team takes into a match.
+
+    One row per team and match with its winning, unbeaten, losing and winless run. The feature
+    table's streaks count one more.
+    """
     return form.prematch_runs(inputs.finished(spark, data_dir))
 
 
 def home_away_form(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compute the home team's home form and the away team's away form."""
+    """Compute the home team's home form and the away team's away form.
+
+    Some teams are strong only on their own ground, which overall form hides. One row per team and
+    match.
+    """
     return form.form_by_ground(inputs.matches(spark, data_dir))
 
 
 def cross_competition_form(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compute form, rest and match load across all leagues, cups and seasons."""
+    """Compute form, rest and match load across all leagues, cups and seasons.
+
+    League form starts afresh every season and knows nothing of a midweek cup tie. One row per team
+    and match.
+    """
     return wider_form.form_across_competitions(inputs.matches(spark, data_dir))
 
 
 def decayed_form(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compute season-to-date form in which recent matches weigh more."""
+    """Compute season-to-date form in which recent matches weigh more.
+
+    Unlike last-five form, it does not jump when an old match leaves the window. One row per team
+    and match.
+    """
     return wider_form.decayed_averages(inputs.matches(spark, data_dir))
 
 
 def head_to_head_form(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Summarise the two teams' last five meetings before each match."""
+    """Summarise the two teams' last five meetings before each match.
+
+    One row per match, as seen from its home team, over all leagues and seasons.
+    """
     return wider_form.head_to_head(inputs.matches(spark, data_dir))
 
 
 def opponent_strength_form(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how strong a team's recent opponents were when it met them."""
+    """Show how strong a team's recent opponents were when it met them.
+
+    Five wins over weak teams say less than five over strong ones. One row per team and match.
+    """
     return wider_form.opponent_strength(inputs.matches(spark, data_dir))
 
 
 def point_in_time_form(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compute form from only the results that had arrived by kick-off."""
+    """Compute form from only the results that had arrived by kick-off.
+
+    Results come late and are corrected, so form built afterwards knows more than anyone did at the
+    time. One row per team and fixture.
+    """
     return point_in_time.known_form(read_table(spark, data_dir, "fixture_updates"))
+
+
+def form_leakage_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how often form built in hindsight differs from what was known at kick-off.
+
+    One row per season. Where the share is high, models should be trained on `point_in_time_form`.
+    """
+    return point_in_time.hindsight_gap(read_table(spark, data_dir, "fixture_updates"))

@@ -2,52 +2,95 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from touchline.models import anomalies, evaluation, predictions, styles
+from touchline.models import anomalies, backtest, importance, predictions, styles, tuning
 from touchline.queries import inputs
 from touchline.sources.lake import Lake
 
 
 def predict_match_outcome(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predict home win, draw or away win for the held-out latest season."""
+    """Predict home win, draw or away win for the held-out latest season.
+
+    The model is fitted on the earlier seasons, stored and loaded again. One row per match with its
+    label and three probabilities.
+    """
     return predictions.held_out_outcomes(Lake.fresh(spark), inputs.matches(spark, data_dir))
 
 
 def predict_over_25(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predict more than 2.5 goals for the held-out latest season."""
+    """Predict more than 2.5 goals for the held-out latest season.
+
+    The model is fitted on the earlier seasons, stored and loaded again. One row per match with its
+    label and probability.
+    """
     return predictions.held_out_overs(Lake.fresh(spark), inputs.matches(spark, data_dir))
 
 
 def predict_goals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predict each side's goals for the held-out latest season."""
+    """Predict each side's goals for the held-out latest season.
+
+    Two Poisson regressions are fitted on the earlier seasons, stored and loaded again. One row per
+    match with true and expected goals.
+    """
     return predictions.held_out_goals(Lake.fresh(spark), inputs.matches(spark, data_dir))
 
 
 def score_upcoming_matches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish outcome and over-2.5 probabilities for every unplayed fixture."""
+    """Publish outcome and over-2.5 probabilities for every unplayed fixture.
+
+    Both models learn from all finished matches. The rows are stored under the run date, so earlier
+    forecasts stay on record.
+    """
     current = inputs.current(spark, data_dir)
     return predictions.publish_predictions(Lake.fresh(spark), current, inputs.today())
 
 
 def walk_forward_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Test the outcome model as it would have been used, refitting every half-year."""
-    return evaluation.walk_forward(Lake.fresh(spark), inputs.matches(spark, data_dir))
+    """Test the outcome model as it would have been used, refitting every half-year.
+
+    One row per half-year with the model's log loss and accuracy beside the loss of always
+    predicting the earlier shares.
+    """
+    return backtest.walk_forward(Lake.fresh(spark), inputs.matches(spark, data_dir))
+
+
+def outcome_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare the outcome model's probabilities with how often the outcomes happened.
+
+    Probabilities can be used as odds only if the two agree. One row per outcome and tenth of
+    probability, on the held-out season.
+    """
+    return backtest.calibration(predict_match_outcome(spark, data_dir))
 
 
 def tune_outcome_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare form window lengths and penalties, and keep the best outcome model."""
-    return evaluation.tune_outcome(Lake.fresh(spark), inputs.matches(spark, data_dir))
+    """Compare form window lengths and penalties, and keep the best outcome model.
+
+    Candidates are judged on later matches than they learned from. One row per candidate.
+    """
+    return tuning.tune_outcome(Lake.fresh(spark), inputs.matches(spark, data_dir))
 
 
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank the inputs by how much the outcome and over-2.5 models rely on them."""
-    return evaluation.input_importance(inputs.matches(spark, data_dir))
+    """Rank the inputs by how much the outcome and over-2.5 models rely on them.
+
+    One row per model and input, to show which features are worth their upkeep.
+    """
+    return importance.input_importance(inputs.matches(spark, data_dir))
 
 
 def team_style_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cluster team seasons by how they score, concede and draw."""
+    """Cluster team seasons by how they score, concede and draw.
+
+    Teams in one cluster are comparable across leagues. One row per team season with at least five
+    matches.
+    """
     return styles.style_clusters(inputs.matches(spark, data_dir))
 
 
 def silver_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flag silver folders whose size, nulls or scores suggest a faulty pull."""
+    """Flag silver folders whose size, nulls or scores suggest a faulty pull.
+
+    It catches faults for which nobody has written a rule. One row per folder with its score and the
+    signal behind it.
+    """
     return anomalies.folder_anomalies(inputs.history(spark, data_dir))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from touchline.jobs.reports import report_silver, track_coverage, validate_silver
-from touchline.plans import bronze, features, history, quality, sketches, validation
+from touchline.plans import bronze, features, history, quality, sketches, updates, validation
 from touchline.queries import inputs
 from touchline.schemas import FIXTURE
 from touchline.sources.lake import Lake
@@ -13,63 +13,126 @@ FIXTURE_TABLES = ("silver_fixtures", "staged_fixtures", "fixture_updates")
 
 
 def silver_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the quality report on current silver and return its summary."""
+    """Store the quality report on current silver and return its summary.
+
+    One row per season with counts, goal statistics and the null shares of the required columns. The
+    commonest statuses and three sample rows are stored beside it.
+    """
     return report_silver(Lake.fresh(spark), inputs.current_as_stored(spark, data_dir)).summary
 
 
 def required_columns_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check each fixture table for the required columns and their nulls."""
+    """Check each fixture table for the required columns and their nulls.
+
+    Features and labels cannot be built without these eight. A missing one is reported, not raised.
+    One row per table and column.
+    """
     tables = {name: read_table_as_stored(spark, data_dir, name) for name in FIXTURE_TABLES}
     return quality.required_columns(tables)
 
 
 def status_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List each season's ten commonest pairs of stated season and status."""
+    """List each season's ten commonest pairs of stated season and status.
+
+    Only the exact status 'FT' counts as finished, so misspelt statuses and misfiled seasons are
+    worth seeing.
+    """
     return quality.status_counts(inputs.current(spark, data_dir), ["season"])
 
 
 def feature_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Describe every form feature per season."""
+    """Describe every form feature per season.
+
+    One row per season and feature with nulls, spread and exact quartiles, to catch outliers before
+    a model meets them.
+    """
     return quality.form_profile(features.feature_table(inputs.current(spark, data_dir)))
 
 
+def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how far every form feature has moved since the season before.
+
+    One row per season and feature with both means and the Kolmogorov-Smirnov distance. A large
+    distance is a reason to retrain.
+    """
+    return quality.form_drift(features.feature_table(inputs.current(spark, data_dir)))
+
+
+def result_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the polls that corrected or withdrew a full-time result.
+
+    One row per change with both scores and the hours since kick-off, which show how long results
+    take to settle.
+    """
+    return updates.corrections(read_table(spark, data_dir, "fixture_updates"))
+
+
 def fixture_rule_violations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split current silver into a clean and a quarantine table, and list the broken rules."""
+    """Split current silver into a clean and a quarantine table, and list the broken rules.
+
+    Rows such as a team playing itself raise no error but distort form. One row per offending
+    fixture and rule.
+    """
     _, offending = validate_silver(Lake.fresh(spark), inputs.current(spark, data_dir))
     return offending.selectExpr(*FIXTURE, "explode(rules) AS rule")
 
 
 def duplicate_fixtures(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find matches that are listed under several ids."""
+    """Find matches that are listed under several ids.
+
+    Deduplication by id misses them, and form would count them twice. One row per listing, with the
+    id that stands for its group.
+    """
     return validation.duplicates(inputs.current(spark, data_dir))
 
 
 def schedule_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare each season's fixtures with a full home-and-away schedule."""
+    """Compare each season's fixtures with a full home-and-away schedule.
+
+    Missing pairings point to a pull that was cut short, repeated ones to a cup or to duplicates.
+    One row per season.
+    """
     return validation.schedule_gaps(inputs.current(spark, data_dir))
 
 
 def checks_over_time(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Track each season's checks from day to day and flag the days that lost rows."""
+    """Track each season's checks from day to day and flag the days that lost rows.
+
+    A season should only grow, so a folder that shrank points to a faulty pull. One row per folder.
+    """
     return history.folder_checks(inputs.history(spark, data_dir))
 
 
 def bronze_silver_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how far current silver departs from the latest bronze day."""
+    """Measure how far current silver departs from the latest bronze day.
+
+    One row per season with the fixtures that only one side has and those on which they differ: what
+    a rebuild would change.
+    """
     decoded = bronze.decode(bronze.on_source_day(inputs.snapshots(spark, data_dir)))
     return quality.reconciliation(bronze.silver_rows(decoded), inputs.current(spark, data_dir))
 
 
 def approx_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give a quick, approximate overview of all of silver."""
+    """Give a quick, approximate overview of all of silver.
+
+    One pass with fixed-size sketches covers the whole history. One row per season and one overall.
+    """
     return sketches.silver_overview(inputs.history(spark, data_dir))
 
 
 def approx_update_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate how many fixtures the polls cover, from stored monthly sketches."""
+    """Estimate how many fixtures the polls cover, from stored monthly sketches.
+
+    Sketches combine, so the running total never rereads old polls. One row per league and month.
+    """
     return track_coverage(Lake.fresh(spark), read_table(spark, data_dir, "fixture_updates"))
 
 
 def approx_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate how late updates arrive in each league."""
+    """Estimate how late updates arrive in each league.
+
+    The quantiles say how long to wait after a match before building features. One row per league
+    and one overall.
+    """
     return sketches.delay_quantiles(read_table(spark, data_dir, "fixture_updates"))

@@ -12,50 +12,82 @@ from touchline.sources.tables import read_table
 
 
 def bronze_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build silver from each season's latest bronze day."""
+    """Build silver from each season's latest bronze day.
+
+    Items are flattened and typed, and each fixture's last report wins. Faults are quarantined and
+    every folder gets a CSV sample. Returns the stored rows, one per season and fixture.
+    """
     lake = Lake.fresh(spark)
     build_silver(lake, bronze.on_source_day(inputs.snapshots(spark, data_dir)))
     return lake.silver.read()
 
 
 def silver_season_tasks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the requested silver builds under strict rules and report on each."""
+    """Run the requested silver builds under strict rules and report on each.
+
+    A request may name a bronze day, which is how history is backfilled. A fault fails its own
+    request and no other. One row per request.
+    """
     tasks = read_table(spark, data_dir, "season_tasks")
     return run_silver_tasks(Lake.fresh(spark), inputs.snapshots(spark, data_dir), tasks)
 
 
 def silver_refresh_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store silver, refresh it from bronze and give every folder's control totals."""
+    """Store silver, refresh it from bronze and give every folder's control totals.
+
+    A folder of the same day is replaced, a newer day is added and all others are kept, so the
+    refresh can be repeated at will. One row per folder.
+    """
     return refresh_silver(_lake_with_silver(spark, data_dir), inputs.snapshots(spark, data_dir))
 
 
 def requested_season_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store silver and read back only the folders that tasks ask for."""
+    """Store silver and read back only the folders that tasks ask for.
+
+    A task names a day or else means the season's latest. Files in other folders are not opened, and
+    requests without a folder are reported.
+    """
     tasks = read_table(spark, data_dir, "season_tasks")
     return read_requested(_lake_with_silver(spark, data_dir), tasks)
 
 
 def silver_upsert_updates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge polled updates into current silver and say what happened to each fixture."""
+    """Merge polled updates into current silver and say what happened to each fixture.
+
+    This keeps results current between two full pulls. Only polls fetched after the season's silver
+    day count. One row per fixture of the merged table.
+    """
     polls = read_table(spark, data_dir, "fixture_updates")
     merged = merge_updates(Lake.fresh(spark), inputs.current(spark, data_dir), polls)
     return merged.select(*FIXTURE, *FIXTURE_STATE, "venue_name", "action")
 
 
 def csv_sample_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write 50 rows of each current folder as CSV and read them back."""
+    """Write 50 rows of each current folder as CSV and read them back.
+
+    Samples let people look at a folder without Spark. Reading them back shows that quotes, line
+    breaks and long ids survive.
+    """
     samples = Lake.fresh(spark).silver_samples
     samples.replace(silver.sample_rows(inputs.current(spark, data_dir)))
     return samples.read()
 
 
 def silver_snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List what changed between each season's two latest silver days."""
+    """List what changed between each season's two latest silver days.
+
+    One row per added, removed or changed fixture. `result_revised` marks the changes that
+    invalidate stored labels.
+    """
     return history.latest_changes(inputs.history(spark, data_dir))
 
 
 def fixture_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fold the daily copies of silver into a stored table of fixture versions."""
+    """Fold the daily copies of silver into a stored table of fixture versions.
+
+    Most fixtures stand unchanged from day to day, so one row per version with its range of days
+    holds the same history in far less space.
+    """
     versions = history.fixture_versions(inputs.history(spark, data_dir))
     return Lake.fresh(spark).result_table("silver/versions").write(versions)
 

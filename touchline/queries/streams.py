@@ -12,42 +12,64 @@ from touchline.streaming.runner import drain
 
 
 def stream_land_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land API answers as they arrive and say what became of each call."""
+    """Land API answers as they arrive and say what became of each call.
+
+    Every call ends up once in bronze or once in the reject log, however often it is delivered. One
+    row per call.
+    """
     lake = Lake.fresh(spark)
     drain(layers.keep_bronze(lake, stream_table(spark, data_dir, "api_pulls")))
     return layers.pull_outcomes(lake)
 
 
 def stream_bronze_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep silver's day folders up to date as snapshots arrive."""
+    """Keep silver's day folders up to date as snapshots arrive.
+
+    A late snapshot never displaces a newer one, so the table equals a batch build. One row per
+    folder and fixture.
+    """
     lake = Lake.fresh(spark)
     drain(layers.keep_silver(lake, stream_table(spark, data_dir, "bronze_snapshots")))
     return lake.silver.read()
 
 
 def stream_pull_health(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Monitor API calls by the hour."""
+    """Monitor API calls by the hour.
+
+    Throttling and outages show here before any table goes stale. One row per UTC hour.
+    """
     lake = Lake.fresh(spark)
     drain(activity.count_calls(lake, stream_table(spark, data_dir, "api_pulls")))
     return activity.hourly_health(lake)
 
 
 def stream_fixture_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Maintain each fixture's newest known state."""
+    """Maintain each fixture's newest known state.
+
+    Newest means last fetched, not last delivered. Polls without a fixture id are set aside. One row
+    per fixture.
+    """
     lake = Lake.fresh(spark)
     drain(fixtures.keep_fixture_states(lake, _updates(spark, data_dir)))
     return fixtures.state_table(lake).read()
 
 
 def stream_team_form(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Maintain each team's form as results arrive, are corrected or are overturned."""
+    """Maintain each team's form as results arrive, are corrected or are overturned.
+
+    One row per team with the form it takes into its next match. A batch recomputes only the teams
+    it affects.
+    """
     lake = Lake.fresh(spark)
     drain(fixtures.keep_team_form(lake, _updates(spark, data_dir)))
     return fixtures.form_table(lake).read()
 
 
 def stream_result_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raise an alert for every arriving final score that contradicts silver."""
+    """Raise an alert for every arriving final score that contradicts silver.
+
+    One row per such poll, saying whether the difference would change a training label.
+    """
     lake, updates = Lake.fresh(spark), _updates(spark, data_dir)
     drain(alerts.watch_conflicts(lake, updates, lambda: inputs.current(spark, data_dir)))
     identity = ["update_id", *FIXTURE]
@@ -56,21 +78,32 @@ def stream_result_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_missing_results(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flag live matches whose result did not follow within four hours."""
+    """Flag live matches whose result did not follow within four hours.
+
+    A lost final poll would silently drop the match from form. One row per fixture that was seen in
+    play.
+    """
     lake = Lake.fresh(spark)
     drain(alerts.watch_missing_results(lake, _updates(spark, data_dir)))
     return alerts.overdue_table(lake).read()
 
 
 def stream_matchday_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Detect each league's bursts of play."""
+    """Detect each league's bursts of play.
+
+    Features then need to be rebuilt once per match day rather than once per result. One row per
+    session; a gap of over three hours ends one.
+    """
     lake = Lake.fresh(spark)
     drain(activity.keep_sessions(lake, _updates(spark, data_dir)))
     return activity.session_table(lake).read()
 
 
 def stream_live_outcome_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn in-play win probabilities from past seasons and score the latest as a stream."""
+    """Learn in-play win probabilities from past seasons and score the latest as a stream.
+
+    One row per in-play poll, scored from its own score and clock by the stored model.
+    """
     lake, known = Lake.fresh(spark), read_table(spark, data_dir, "fixture_updates")
     is_latest = F.col("season") == known.agg(F.max("season")).first()[0]
     model = live_odds.live_model(lake, known.where(~is_latest))
