@@ -24,7 +24,9 @@ _ARROW_TYPES = {
 
 def arrow_table(name: str, rows: list[dict]) -> pa.Table:
     """Rows of an input table; columns that a row leaves out are null."""
-    schema = pa.schema([(column, _ARROW_TYPES[kind]) for column, kind in INPUT_TABLES[name].items()])
+    schema = pa.schema(
+        [(column, _ARROW_TYPES[kind]) for column, kind in INPUT_TABLES[name].items()]
+    )
     return pa.Table.from_pylist(rows, schema)
 
 
@@ -100,4 +102,5 @@ def snapshot(body, stamp="a", league=7, season=2023, dt=DAY) -> dict:
 def pull(pull_id: int, items: list, fetched: datetime = START, **changes) -> dict:
     """A successful API call that returned `items`."""
     answer = {"http_status": 200, "body": json.dumps({"response": items})}
-    return {"pull_id": pull_id, "league": 7, "season": 2023, "fetched_at": fetched, **answer, **changes}
+    call = {"pull_id": pull_id, "league": 7, "season": 2023, "fetched_at": fetched}
+    return call | answer | changes

@@ -64,7 +64,8 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
             row = int(np.argmin(same))
             raise AssertionError(
                 f"{name} differs in {int((~same).sum())} rows, first in\n"
-                f"{actual.slice(row, 1).to_pylist()}\nexpected\n{expected.slice(row, 1).to_pylist()}"
+                f"{actual.slice(row, 1).to_pylist()}\n"
+                f"expected\n{expected.slice(row, 1).to_pylist()}"
             )
 
 

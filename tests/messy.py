@@ -25,7 +25,10 @@ _NAMES = [
     *("Ashby", " ashby ", "ÁSHBY", "Звезда", "", " ", "null", "#1", "😀", "～"),
     *('"Old", Ground', "Gate\nB\\C", "two\r\nlines", "return\ronly", "ends\\", '""', "x" * 5000),
 ]
-_NUMBERS = ["{}.0", " {} ", "0{}", "+{}", "{}e0", "{}0e-1", "{}.5", "{}+2", "{},0", "", "n/a", "9" * 20]
+_NUMBERS = [
+    *("{}.0", " {} ", "0{}", "+{}", "{}e0", "{}0e-1"),
+    *("{}.5", "{}+2", "{},0", "", "n/a", "9" * 20),
+]
 _DATES = [
     *("TBD", "", "2023-02-30", "2023-08-05", "05/08/2023 18:00", "2023-08-05T25:00:00Z"),
     *("2023-03-12 02:30:00", "2023-08-05T18:00:00.250-03:30", "2023-11-05T01:30:00"),
@@ -67,7 +70,8 @@ def _fixture(random: Random, league: int, season: int, fixture_id: int) -> dict:
         "score_ht_away": random.randrange(2),
         **{name: random.choice(_NAMES) for name in ("home_team", "away_team", "venue_name")},
     }
-    return row | {name: None for name in SILVER if random.random() < 0.03} | {"fixture_id": fixture_id}
+    blanks = {name: None for name in SILVER if random.random() < 0.03}
+    return row | blanks | {"fixture_id": fixture_id}
 
 
 def _revised(random: Random, row: dict, chance: float) -> dict:
@@ -117,10 +121,14 @@ def _items(random: Random, rows: list[dict], chance: float) -> list:
     for row in random.choices(rows, k=len(rows) // 2 + 1):
         entry = item(**_dirty_fields(random, _revised(random, row, 0.05), chance))
         if random.random() < 2 * chance:
-            entry[random.choice(list(entry))] = random.choice([None, {}, [], [{"id": 3}], "none", 7])
+            entry[random.choice(list(entry))] = random.choice(
+                [None, {}, [], [{"id": 3}], "none", 7]
+            )
         if random.random() < 2 * chance:
             entry["a.b"] = {"": {"deep": {"deeper": {"deepest": random.choice([True, 1.5, [{}]])}}}}
-        items.append(random.choice([None, 0, "withheld", [entry]]) if random.random() < chance else entry)
+        items.append(
+            random.choice([None, 0, "withheld", [entry]]) if random.random() < chance else entry
+        )
     return items
 
 
@@ -131,13 +139,20 @@ def _snapshots(random: Random, seasons: dict) -> list[dict]:
             chance = random.choice([0, 0.04])
             for stamp in "abc":
                 items = _items(random, fixtures, chance)
-                shapes = [{"data": {"response": items}}, {"data": items}, {"response": items}, items]
+                shapes = [
+                    {"data": {"response": items}},
+                    {"data": items},
+                    {"response": items},
+                    items,
+                ]
                 document = random.choice([*shapes, *shapes, {"data": None, "response": items}, 3])
                 text = json.dumps(document, indent=random.choice([None, 1]), ensure_ascii=False)
                 body = text.encode()
                 tolerated = [body, b"\xef\xbb\xbf" + body, body.replace(b"A", b"\xfeA\xef\xbf\xbd")]
                 broken = [b"", body[:-2], body + b" 1"] if chance else []
-                rows.append(snapshot(random.choice(tolerated * 3 + broken), stamp, league, season, dt))
+                rows.append(
+                    snapshot(random.choice(tolerated * 3 + broken), stamp, league, season, dt)
+                )
     return [*rows, snapshot({"response": []}, "a", 7001, 2023, "2024-03-02")]
 
 
@@ -147,10 +162,14 @@ def _pulls(random: Random, seasons: dict) -> list[dict]:
         league, season = random.choice(list(seasons))
         items = _items(random, seasons[league, season], 0.03)
         body = json.dumps({"response": items}, indent=random.choice([None, 1]))
-        answers = [(200, body)] * 8 + [(200, json.dumps(items)), (200, body[:-1]), (200, body + "]")]
-        answers += [(200, "null"), (200, None), (200, ""), (None, None), (429, "{}"), (502, "é😀" * 200)]
+        answers = [(200, body)] * 8
+        answers += [(200, json.dumps(items)), (200, body[:-1]), (200, body + "]")]
+        answers += [(200, "null"), (200, None), (200, "")]
+        answers += [(None, None), (429, "{}"), (502, "é😀" * 200)]
         http_status, body = random.choice(answers)
-        fetched = at(hours=random.choice([0, 5, 6]), microseconds=random.choice([0, 1, 999_999, 10**6]))
+        fetched = at(
+            hours=random.choice([0, 5, 6]), microseconds=random.choice([0, 1, 999_999, 10**6])
+        )
         status = random.choice([None, "FT", 'a "}'])
         changes = {"league": league, "season": season, "http_status": http_status, "body": body}
         rows.append(pull(pull_id, [], fetched, status=status, **changes))
@@ -181,7 +200,9 @@ def _objects(random: Random) -> list[dict]:
         + ["fixtures.parquet", "features.parquet"] * 2,
     ]
     keys = sorted({"/".join(random.choice(choices) for choices in parts) for _ in range(900)})
-    return [{"object_key": k, "size_bytes": random.randrange(999), "last_modified": at()} for k in keys]
+    return [
+        {"object_key": k, "size_bytes": random.randrange(999), "last_modified": at()} for k in keys
+    ]
 
 
 def _tasks(random: Random, seasons: dict) -> list[dict]:

@@ -17,7 +17,21 @@ def test_layer_by_layer_with_strict_rules(spark, lake, tmp_path, capsys):
     assert main(["features", *on_lake, "--strict", "--run-date", "2024-01-01"]) == 0
     assert main(["silver", *on_lake]) == 0
     assert main(["features", *on_lake, "--strict", "--run-date", "2024-01-02"]) == 1
-    assert values(lake.features.read(), "dt", "fixture_id") == [("2024-01-01", 1), ("2024-01-01", 2)]
+    assert values(lake.features.read(), "dt", "fixture_id") == [
+        ("2024-01-01", 1),
+        ("2024-01-01", 2),
+    ]
+
+
+def test_the_silver_stream_follows_the_landing_stream(spark, lake, tmp_path):
+    def deliver(*calls: dict) -> list[tuple]:
+        data = add_file(tmp_path, "api_pulls", list(calls))
+        for job in ("bronze", "silver"):
+            assert main(["stream", job, "--data", data, "--lake", lake.root]) == 0
+        return values(lake.silver.read(), "fixture_id", "goals_home")
+
+    assert deliver(pull(2, [played(1, goals=(3, 0))], at(hours=1))) == [(1, 3)]
+    assert deliver(pull(1, [played(1), played(2)])) == [(1, 3), (2, 1)]
 
 
 def test_queries_are_listed_and_run(spark, messy_dir, tmp_path, capsys):

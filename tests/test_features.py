@@ -50,7 +50,9 @@ def test_form_ignores_its_own_match_later_ones_and_other_seasons(spark):
 def test_an_unplayed_fixture_gets_the_form_it_will_be_trained_with(spark):
     unplayed = [*SEASON[:-1], SEASON[-1] | {"status_short": "NS"}]
     upcoming = upcoming_features(frame(spark, "silver_fixtures", unplayed))
-    assert_same_rows(upcoming, features(spark, SEASON).where("fixture_id = 6").select(upcoming.columns))
+    assert_same_rows(
+        upcoming, features(spark, SEASON).where("fixture_id = 6").select(upcoming.columns)
+    )
 
 
 def test_a_season_without_results_keeps_the_schema(spark):

@@ -35,7 +35,10 @@ def test_numbers_are_read_exactly(spark):
             return {"value": None, "fractional": False}
         number = Fraction(Decimal(text))
         whole = number.denominator == 1
-        return {"value": int(number) if whole and -(2**63) <= number < 2**63 else None, "fractional": not whole}
+        return {
+            "value": int(number) if whole and -(2**63) <= number < 2**63 else None,
+            "fractional": not whole,
+        }
 
     got = evaluate(spark, read_number(F.col("text")), text=texts)
     assert dict(zip(texts, got)) == {text: expected(text) for text in texts}
@@ -69,13 +72,18 @@ def test_stamps_are_written_in_utc(spark):
     ]
     stamps = F.array(instants.utc_day("t"), instants.compact_stamp("t"), instants.iso_stamp("t"))
     assert evaluate(spark, stamps, t=moments) == [
-        [f"{t:%Y-%m-%d}", f"{t:%Y%m%dT%H%M%S}", t.isoformat(timespec="microseconds")] for t in moments
+        [
+            f"{t:%Y-%m-%d}",
+            f"{t:%Y%m%dT%H%M%S}",
+            t.isoformat(timespec="microseconds"),
+        ] for t in moments
     ]
 
 
 def test_only_invalid_bytes_are_dropped(spark):
     random = Random(2)
-    pieces = [c.encode() for c in "aé€😀\ufffd"] + [bytes([b]) for b in b"\x80\xbf\xc3\xe2\xed\xa0\xf0\xff"]
+    pieces = [c.encode() for c in "aé€😀\ufffd"]
+    pieces += [bytes([b]) for b in b"\x80\xbf\xc3\xe2\xed\xa0\xf0\xff"]
     bodies = [b'"' + b"".join(random.choices(pieces, k=6)) + b'"' for _ in range(2000)]
     texts = evaluate(spark, payloads.without_invalid_bytes(F.col("body")), body=bodies)
     assert [json.loads(t) for t in texts] == [json.loads(b.decode(errors="ignore")) for b in bodies]
@@ -85,7 +93,9 @@ def test_a_document_is_exactly_one_json_value(spark):
     complete = ["{}", " [1]\n", "null", "3", '"a"', '{"a":1,"a":2}']
     broken = ["", " ", "{} x", "{}{}", "1,2", "1]", "[1", '{"a":', "[1,]", "{'a':1}", "NaN", None]
     parsed = payloads.parse_document(F.col("text")).isNotNull()
-    assert evaluate(spark, parsed, text=complete + broken) == [t in complete for t in complete + broken]
+    assert evaluate(spark, parsed, text=complete + broken) == [
+        t in complete for t in complete + broken
+    ]
 
 
 def test_labels_at_their_edges(spark):
@@ -114,5 +124,10 @@ def test_buckets_need_matching_edges(spark):
 def test_percentages_send_exact_halves_to_the_even_digit(spark):
     cases = [(part, total) for total in (3, 7, 800, 4000, 20000) for part in range(4)]
     parts, totals = zip(*cases, (0, 0))
-    expected = [float((Decimal(100 * p) / t).quantize(Decimal("0.01"), ROUND_HALF_EVEN)) for p, t in cases]
-    assert evaluate(spark, percentage("part", "total"), part=parts, total=totals) == [*expected, None]
+    expected = [
+        float((Decimal(100 * p) / t).quantize(Decimal("0.01"), ROUND_HALF_EVEN)) for p, t in cases
+    ]
+    assert evaluate(spark, percentage("part", "total"), part=parts, total=totals) == [
+        *expected,
+        None,
+    ]

@@ -29,7 +29,10 @@ def files_under(path: str) -> dict[Path, bytes]:
 
 def test_landing_keeps_answers_verbatim_and_never_rewrites_them(spark, lake):
     body = '{"response":\n[{"id": 1.50}]}'
-    calls = [pull(1, [], at(microseconds=7), body=body), pull(2, [], http_status=502, body="x" * 400)]
+    calls = [
+        pull(1, [], at(microseconds=7), body=body),
+        pull(2, [], http_status=502, body="x" * 400),
+    ]
     land_pulls(lake, frame(spark, "api_pulls", calls))
     before = files_under(lake.bronze.path)
     (document,) = before.values()
@@ -46,7 +49,16 @@ def test_landing_keeps_answers_verbatim_and_never_rewrites_them(spark, lake):
     land_pulls(lake, frame(spark, "api_pulls", calls + more))
     assert before.items() < files_under(lake.bronze.path).items()
     assert lake.bronze.read().count() == 2
-    assert values(lake.rejected_pulls.read(), "pull_id", "http_status", "detail") == [(2, 502, "x" * 300)]
+    assert values(lake.rejected_pulls.read(), "pull_id", "http_status", "detail") == [
+        (2, 502, "x" * 300)
+    ]
+
+
+def test_landing_goes_on_after_a_run_in_which_every_call_failed(spark, lake):
+    land_pulls(lake, frame(spark, "api_pulls", [pull(1, [], http_status=429)]))
+    assert lake.bronze.read().count() == lake.bronze.folders().count() == 0
+    land_pulls(lake, frame(spark, "api_pulls", [pull(2, [played(1)])]))
+    assert lake.bronze.read().count() == lake.rejected_pulls.read().count() == 1
 
 
 def test_silver_build_quarantines_samples_and_reports(spark, lake):
@@ -81,13 +93,25 @@ def test_a_failed_silver_task_writes_nothing_and_spares_the_others(spark, lake):
 
 
 def test_refreshing_twice_leaves_the_same_table_and_spares_old_folders(spark, lake):
-    old = [fixture(1, dt="2024-01-01"), fixture(1), fixture(2), fixture(1, league=8, dt="2025-01-01")]
+    old = [
+        fixture(1, dt="2024-01-01"),
+        fixture(1),
+        fixture(2),
+        fixture(1, league=8, dt="2025-01-01"),
+    ]
     lake.silver.replace(frame(spark, "silver_fixtures", old))
-    kept = {path: data for path, data in files_under(lake.silver.path).items() if DAY not in str(path)}
-    snapshots = frame(spark, "bronze_snapshots", [snapshot([played(3)], league=n) for n in (7, 8, 9)])
+    kept = {
+        path: data for path, data in files_under(lake.silver.path).items() if DAY not in str(path)
+    }
+    snapshots = frame(
+        spark, "bronze_snapshots", [snapshot([played(3)], league=n) for n in (7, 8, 9)]
+    )
     first = silver.refresh_silver(lake, snapshots).drop("action").toArrow()
     assert_same_rows(silver.refresh_silver(lake, snapshots).drop("action"), first)
-    assert values(lake.silver.read().where(f"dt = '{DAY}'"), "league", "fixture_id") == [(7, 3), (9, 3)]
+    assert values(lake.silver.read().where(f"dt = '{DAY}'"), "league", "fixture_id") == [
+        (7, 3),
+        (9, 3),
+    ]
     assert len(kept) == 2 and kept.items() < files_under(lake.silver.path).items()
 
 
@@ -125,7 +149,11 @@ def test_requests_without_a_folder_are_reported(spark, lake):
 
 
 def test_feature_build_stores_table_sample_checks_and_quarantine(spark, lake):
-    current = frame(spark, "silver_fixtures", [fixture(1), fixture(2, goals=(200, 0)), fixture(3, goals=(None, 1))])
+    current = frame(
+        spark,
+        "silver_fixtures",
+        [fixture(1), fixture(2, goals=(200, 0)), fixture(3, goals=(None, 1))],
+    )
     features.build_features(lake, current, RUN)
     (checks,) = files_under(f"{lake.feature_checks.path}/league=7/season=2023/dt={RUN}").values()
     document = json.loads(checks)
@@ -140,7 +168,8 @@ def test_a_rebuild_empties_a_folder_whose_results_are_gone(spark, lake):
     for run_date, status in (("2024-03-31", "FT"), (RUN, "FT"), (RUN, "CANC")):
         current = frame(spark, "silver_fixtures", [fixture(1, status_short=status)])
         features.build_features(lake, current, run_date)
-    assert values(lake.features.read(), "dt") == values(lake.feature_samples.read(), "dt") == [("2024-03-31",)]
+    assert values(lake.features.read(), "dt") == [("2024-03-31",)]
+    assert values(lake.feature_samples.read(), "dt") == [("2024-03-31",)]
     assert values(lake.feature_checks.read(), "dt", "rows") == [("2024-03-31", 1), (RUN, 0)]
 
 
@@ -149,7 +178,8 @@ def test_silver_without_a_status_column_counts_as_finished(spark, lake):
     lake.silver.replace(rows.drop("status_short"))
     features.build_features(lake, lake.silver.read_latest(), RUN)
     assert values(lake.features.read(), "fixture_id", "home_l5_wins") == [(1, 0), (2, 1)]
-    assert reports.report_silver(lake, lake.silver.read_latest()).missing_columns == ["status_short"]
+    report = reports.report_silver(lake, lake.silver.read_latest())
+    assert report.missing_columns == ["status_short"]
 
 
 def test_backfill_resumes_with_the_folders_that_are_not_complete(spark, lake):
@@ -197,7 +227,8 @@ def test_all_layers_resume_after_a_stop_in_every_stage(spark, lake):
             run()
     assert values(run(), "fixture_id", "label_1x2", "home_l5_losses") == [(1, "2", 0), (2, "1", 1)]
     logs = (lake.rejected_pulls, lake.bronze_faults, lake.unlabelled, lake.feature_checks)
-    assert [table.read().count() for table in (lake.bronze, lake.silver, *logs)] == [2, 3, 1, 1, 1, 1]
+    counts = [table.read().count() for table in (lake.bronze, lake.silver, *logs)]
+    assert counts == [2, 3, 1, 1, 1, 1]
     assert values(lake.result_table("reports/silver_summary").read(), "row_count") == [(3,)]
     assert values(lake.result_table("reports/feature_labels").read(), "checks_rows") == [(2,), (2,)]
 
@@ -255,7 +286,9 @@ def test_missing_empty_or_unreadable_silver_fails_clearly(spark, lake, tmp_path)
 
 
 def test_missing_bronze_is_skipped(spark, lake):
-    nothing = bronze.on_source_day(frame(spark, "bronze_snapshots", [snapshot([played(1)], dt="tmp")]))
+    nothing = bronze.on_source_day(
+        frame(spark, "bronze_snapshots", [snapshot([played(1)], dt="tmp")])
+    )
     assert silver.build_silver(lake, nothing).count() == lake.silver.read().count() == 0
 
 

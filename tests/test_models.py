@@ -71,7 +71,8 @@ def test_upcoming_fixtures_get_plausible_probabilities(spark, data_dir, matches)
     scored = models.score_upcoming_matches(spark, data_dir).toArrow()
     unplayed = """-- uses: current_silver
         SELECT * FROM (SELECT league, season, fixture_id, fixture_ts_utc, home_team_id, away_team_id
-                       FROM current_silver WHERE status_short = 'NS') WHERE COLUMNS(*) IS NOT NULL"""
+                       FROM current_silver WHERE status_short = 'NS')
+        WHERE COLUMNS(*) IS NOT NULL"""
     assert_same_rows(scored.select(range(6)), run_sql(data_dir, unplayed))
     chances = scored.select([*OUTCOMES, "p_over"]).to_pandas()
     rates = [*(np.bincount(matches.outcome) / len(matches)), matches.over_line.mean()]

@@ -36,7 +36,9 @@ def test_split_sequences_equal_plain_windows(lopsided, limits, group_rows):
     def calculate():
         return (
             Sequences.of(lopsided, ["key"], [F.desc("moment")])
-            .recent(5, lambda window: {"last_five": F.sum("value").over(window.rowsBetween(-5, -1))})
+            .recent(
+                5, lambda window: {"last_five": F.sum("value").over(window.rowsBetween(-5, -1))}
+            )
             .running(sum=total("value"), least=lowest("value"), seen=latest("value"))
             .reorder(["moment"])
             .running(back=latest("value"))
@@ -70,7 +72,8 @@ def test_size_estimates_do_not_compound_over_passes(spark):
 
 def test_picking_reduces_groups_before_the_shuffle(lopsided):
     assert "Partial" in plan_of(first_rows(lopsided, ["key"], ["moment"], 2)).split("Exchange")[1]
-    assert "partial_max_by" in plan_of(keep_last(lopsided, ["key"], ["moment"])).split("Exchange")[1]
+    last = keep_last(lopsided, ["key"], ["moment"])
+    assert "partial_max_by" in plan_of(last).split("Exchange")[1]
 
 
 def test_best_covering_equals_a_search_of_all_spans(spark):

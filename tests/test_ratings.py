@@ -71,13 +71,16 @@ def test_attack_and_defence_equal_the_fixed_point(spark, messy_dir, matches, lim
         for m in played:
             for own, other in (("home", "away"), ("away", "home")):
                 game = m[f"goals_{own}"], m[f"goals_{other}"], base[own], base[other]
-                games[*season, m[f"{own}_team_id"]].append((*game, (*season, m[f"{other}_team_id"])))
+                games[*season, m[f"{own}_team_id"]].append(
+                    (*game, (*season, m[f"{other}_team_id"]))
+                )
     attack, defence = dict.fromkeys(games, 1.0), dict.fromkeys(games, 1.0)
     for _ in range(500):
         for team, its in games.items():
             scored, conceded, own_base, other_base, others = zip(*its)
             attack[team] = (5 + sum(scored)) / (5 + np.dot(own_base, [defence[o] for o in others]))
-            defence[team] = (5 + sum(conceded)) / (5 + np.dot(other_base, [attack[o] for o in others]))
+            threat = np.dot(other_base, [attack[o] for o in others])
+            defence[team] = (5 + sum(conceded)) / (5 + threat)
 
     limits(group_rows)
     rows = competitions.attack_defence_strengths(spark, messy_dir).collect()
@@ -91,7 +94,8 @@ def test_strengths_settle_when_one_team_wins_thousands_of_rematches(spark):
     rows = frame(spark, "silver_fixtures", [fixture(number) for number in range(5000)])
     winner, loser = (row["strength"] for row in records(season_strengths(rows).orderBy("team_id")))
     expected_score = 10 * winner / (winner + 1) + 5000 * winner / (winner + loser)
-    assert expected_score == pytest.approx(5005, abs=1e-3) and winner * loser == pytest.approx(1, 2e-3)
+    assert expected_score == pytest.approx(5005, abs=1e-3)
+    assert winner * loser == pytest.approx(1, 2e-3)
 
 
 def test_a_goalless_season_rates_everyone_as_average(spark):

@@ -20,7 +20,8 @@ def about(count: int):
 
 
 def is_quantile(value, values: list, share: float) -> bool:
-    first, last, slack = bisect_left(values, value) + 1, bisect_right(values, value), len(values) / 1000 + 1
+    first, last = bisect_left(values, value) + 1, bisect_right(values, value)
+    slack = len(values) / 1000 + 1
     return first <= last and first - slack <= share * len(values) <= last + slack
 
 
@@ -41,7 +42,8 @@ def test_silver_overview(spark, data_dir):
 
 def test_delay_quantiles(spark, data_dir):
     sql = """-- uses: updates
-             SELECT league, list_sort(list((epoch_us(received_at) - epoch_us(fetched_at)) / 1e6)) AS d
+             SELECT league,
+                    list_sort(list((epoch_us(received_at) - epoch_us(fetched_at)) / 1e6)) AS d
              FROM updates GROUP BY ROLLUP (league)"""
     exact = {row["league"]: row["d"] for row in run_sql(data_dir, sql).to_pylist()}
     for row in records(quality.approx_delay_quantiles(spark, data_dir)):

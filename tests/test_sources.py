@@ -27,7 +27,10 @@ def test_only_the_wanted_folders_are_opened(spark, lake):
     next(Path(lake.silver.path).glob("league=1/*/dt=b/part-*")).write_text("damaged")
 
     wanted = frame(spark, "silver_fixtures", [rows[0], rows[3]])
-    assert values(lake.silver.read(wanted), "league", "dt", "fixture_id") == [(1, "a", 1), (2, "b", 1)]
+    assert values(lake.silver.read(wanted), "league", "dt", "fixture_id") == [
+        (1, "a", 1),
+        (2, "b", 1),
+    ]
     assert lake.silver.folders().count() == 4
     assert Lake(spark, lake.root, Scope(league=2)).silver.read_latest().count() == 1
     assert Lake(spark, lake.root, Scope(season=1999)).silver.read().count() == 0
@@ -45,7 +48,9 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, lake, existing):
 
 
 def test_a_keyed_table_follows_its_merges_through_compaction(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), {"id": "bigint", "version": "int"}, ["id"], max_changes=2)
+    table = KeyedTable(
+        spark, str(tmp_path), {"id": "bigint", "version": "int"}, ["id"], max_changes=2
+    )
     (tmp_path / "000000000001-full-aborted").mkdir()
     model, states = {}, []
     for version in range(5):
@@ -92,6 +97,7 @@ def test_nanoseconds_are_rounded_down_on_import(spark, lake, tmp_path):
     legacy = pa.table({"fixture_id": [1, 2, 3], "fixture_ts_utc": kick_offs})
     pq.write_table(legacy, folder / "fixtures.parquet")
     (folder / "fixtures_sample.csv").write_text("fixture_id\n4\n")
+    shutil.copytree(folder, folder.parent / "backup")
 
     import_legacy_silver(lake, str(tmp_path / "legacy"))
     assert values(lake.silver.read(), "dt", "fixture_id", "fixture_ts_utc") == [

@@ -24,10 +24,11 @@ from touchline.streaming.runner import drain
 
 _SHOWN_ROWS = 20
 
-# Each streaming job with the input table that it follows.
+# Each streaming job with the input table that it follows; without one, the lake's own bronze.
 _STREAMS = {
     "bronze": (layers.keep_bronze, "api_pulls"),
-    "silver": (layers.keep_silver, "bronze_snapshots"),
+    "silver": (layers.keep_silver, None),
+    "silver-from-snapshots": (layers.keep_silver, "bronze_snapshots"),
     "pull-health": (activity.count_calls, "api_pulls"),
     "fixture-state": (fixtures.keep_fixture_states, "fixture_updates"),
     "team-form": (fixtures.keep_team_form, "fixture_updates"),
@@ -119,7 +120,10 @@ def _stream(arguments: argparse.Namespace) -> None:
     """Run a streaming job over what has arrived, or keep it running."""
     job, table = _STREAMS[arguments.job]
     lake = Lake(_session(), arguments.lake)
-    writer = job(lake, stream_table(lake.spark, arguments.data, table))
+    if table:
+        writer = job(lake, stream_table(lake.spark, arguments.data, table))
+    else:
+        writer = job(lake, layers.landing_snapshots(lake))
     if arguments.every:
         writer.trigger(processingTime=arguments.every).start().awaitTermination()
     else:

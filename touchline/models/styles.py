@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from touchline.operators.sides import appearances
 from touchline.plans.silver import plausible
 from touchline.schemas import SEASON, TEAM
+from touchline.session import cores
 from touchline.workspace import pin
 
 STYLES = 6
@@ -20,15 +21,16 @@ _SEED = 7
 
 def style_clusters(matches: DataFrame) -> DataFrame:
     """Cluster team seasons by k-means on their standardised scoring, conceding and drawing."""
+    traits = (F.expr(f"{mean} AS {name}") for name, mean in _TRAITS.items())
     profiles = (
         appearances(plausible(matches), SEASON)
         .groupBy(TEAM)
-        .agg(F.count("*").alias("played"), *(F.expr(f"{v} AS {name}") for name, v in _TRAITS.items()))
+        .agg(F.count("*").alias("played"), *traits)
         .where(f"played >= {MIN_MATCHES}")
     )
     # The seeded start depends on the layout of the rows, so the layout is made repeatable.
-    tasks = matches.sparkSession.sparkContext.defaultParallelism
-    points = pin(profiles.repartition(tasks, *TEAM).sortWithinPartitions(TEAM))
+    laid_out = profiles.repartition(cores(matches.sparkSession), *TEAM).sortWithinPartitions(TEAM)
+    points = pin(laid_out)
     if points.count == 0:
         return points.rows.withColumn("cluster_id", F.lit(0))
     stages = [

@@ -1,7 +1,9 @@
-"""Picking rows by rank within a group. Each operator reduces its groups before the shuffle."""
+"""Picking rows from within groups. Each operator reduces its groups before the shuffle."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -31,3 +33,20 @@ def first_rows(
     """
     place = F.row_number().over(Window.partitionBy(finest_first(keys)).orderBy(*order))
     return rows.withColumn("place", place).where(f"place <= {count}")
+
+
+def without_copies(rows: DataFrame, key: str) -> DataFrame:
+    """One row per non-null integer `key`, where rows with equal keys are copies.
+
+    Spark thins out a batch before the shuffle, but sends every copy in a stream to the one task
+    that holds the key's state. A stream is therefore thinned out where it is read.
+    """
+
+    def thinned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            _, firsts = np.unique(batch[key].to_numpy(), return_index=True)
+            yield batch.take(firsts)
+
+    if not rows.isStreaming:
+        return rows.distinct()
+    return rows.mapInArrow(thinned, rows.schema).dropDuplicates([key])

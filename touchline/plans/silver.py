@@ -18,7 +18,8 @@ PLAUSIBLE = "goals_home BETWEEN 0 AND 20 AND goals_away BETWEEN 0 AND 20"
 
 def latest_folders(rows: DataFrame) -> DataFrame:
     """Each season's folder with the greatest `dt`, compared as text."""
-    return rows.select(FOLDER).distinct().groupBy(SEASON).agg(F.max("dt").alias("dt"))
+    # Ranking the distinct folders avoids the sort of all rows that a maximum of text would cost.
+    return first_rows(rows.select(FOLDER).distinct(), SEASON, [F.desc("dt")], 1).select(FOLDER)
 
 
 def folder_sequence(rows: DataFrame) -> DataFrame:

@@ -1,9 +1,11 @@
 -- uses: bronze_silver, current_silver
 WITH paired AS (
   SELECT league, season, b.dt AS bronze_dt, s.dt AS silver_dt,
-         (b.fixture_ts_utc, b.home_team_id, b.away_team_id, b.status_short, b.goals_home, b.goals_away)
+         (b.fixture_ts_utc, b.home_team_id, b.away_team_id, b.status_short, b.goals_home,
+         b.goals_away)
          IS NOT DISTINCT FROM
-         (s.fixture_ts_utc, s.home_team_id, s.away_team_id, s.status_short, s.goals_home, s.goals_away)
+         (s.fixture_ts_utc, s.home_team_id, s.away_team_id, s.status_short, s.goals_home,
+         s.goals_away)
            AS same
   FROM bronze_silver b FULL JOIN current_silver s USING (league, season, fixture_id)
   WHERE fixture_id IS NOT NULL

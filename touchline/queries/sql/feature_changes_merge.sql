@@ -11,7 +11,8 @@ WITH packed AS (
   SELECT * FROM packed SEMI JOIN newest USING (league, season, dt)
 )
 SELECT league, season, fixture_id,
-       CASE WHEN e.dt IS NULL THEN 'insert' WHEN l.dt IS NULL THEN 'delete' ELSE 'update' END AS action,
+       CASE WHEN e.dt IS NULL THEN 'insert' WHEN l.dt IS NULL
+         THEN 'delete' ELSE 'update' END AS action,
        action = 'update' AND e.labels IS DISTINCT FROM l.labels AS label_changed,
        action = 'update' AND e.form IS DISTINCT FROM l.form AS form_changed
 FROM earlier e FULL JOIN later l USING (league, season, fixture_id)

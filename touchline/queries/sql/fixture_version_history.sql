@@ -3,7 +3,8 @@ WITH stretches AS (
   SELECT * EXCLUDE (previous_dt, day_number),
          day_number - row_number() OVER (
            PARTITION BY league, season, fixture_id, fixture_date_utc, league_id, league_name,
-                        league_season, home_team_id, home_team, away_team_id, away_team, status_short,
+                        league_season, home_team_id, home_team, away_team_id, away_team,
+                        status_short,
                         status_long, status_elapsed, goals_home, goals_away, score_ht_home,
                         score_ht_away, venue_name, venue_city, fixture_ts_utc
            ORDER BY dt) AS stretch
@@ -14,6 +15,7 @@ WITH stretches AS (
   FROM stretches GROUP BY ALL
 )
 SELECT league, season,
-       row_number() OVER (PARTITION BY league, season, fixture_id ORDER BY valid_from) AS version_number,
+       row_number() OVER (PARTITION BY league, season, fixture_id ORDER BY valid_from)
+         AS version_number,
        * EXCLUDE (league, season, stretch)
 FROM versions

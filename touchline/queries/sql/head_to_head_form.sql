@@ -9,7 +9,8 @@ WITH kept AS (
     PARTITION BY a.league, a.season, a.fixture_id
     ORDER BY b.fixture_ts_utc DESC, b.league DESC, b.season DESC, b.fixture_id DESC) <= 5
 )
-SELECT league, season, fixture_id, count(win_int) AS meetings, count(*) FILTER (win_int = 1) AS wins,
+SELECT league, season, fixture_id, count(win_int) AS meetings,
+       count(*) FILTER (win_int = 1) AS wins,
        count(*) FILTER (win_int = 0) AS draws, count(*) FILTER (win_int = -1) AS losses,
        coalesce(sum(gf), 0)::BIGINT AS gf_sum, coalesce(sum(ga), 0)::BIGINT AS ga_sum
 FROM kept GROUP BY ALL

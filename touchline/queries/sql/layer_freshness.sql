@@ -11,8 +11,10 @@ SELECT league, season,
        max(dt) FILTER (layer = 'bronze') AS bronze_dt,
        max(dt) FILTER (layer = 'silver') AS silver_dt,
        max(dt) FILTER (layer = 'features') AS features_dt,
-       CASE WHEN bronze_dt IS NOT NULL AND (silver_dt IS NULL OR silver_dt < bronze_dt) THEN 'silver'
-            WHEN silver_dt IS NOT NULL AND (features_dt IS NULL OR features_dt < silver_dt) THEN 'features'
+       CASE WHEN bronze_dt IS NOT NULL AND (silver_dt IS NULL OR silver_dt < bronze_dt)
+         THEN 'silver'
+            WHEN silver_dt IS NOT NULL AND (features_dt IS NULL OR features_dt < silver_dt)
+              THEN 'features'
             WHEN bronze_dt IS NULL THEN 'land'
             ELSE 'none' END AS next_job,
        sum(IF(dt < newest, size_bytes, 0))::BIGINT AS superseded_bytes

@@ -4,7 +4,8 @@ WITH own AS (
                               ROWS BETWEEN 5 PRECEDING AND 1 PRECEDING) AS form
   FROM match_sides
 )
-SELECT league, season, fixture_id, a.is_home, a.team_id, a.form AS own_form, b.form AS opponent_form,
+SELECT league, season, fixture_id, a.is_home, a.team_id, a.form AS own_form,
+       b.form AS opponent_form,
        avg(b.form) OVER recent AS faced_form, count(b.form) OVER recent AS faced_count
 FROM own a JOIN own b USING (league, season, fixture_id)
 WHERE a.is_home <> b.is_home

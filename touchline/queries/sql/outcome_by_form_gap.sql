@@ -10,6 +10,7 @@ WITH form AS (
 SELECT season,
        CASE WHEN gap <= -7 THEN -2 WHEN gap <= -3 THEN -1 WHEN gap <= 2 THEN 0
             WHEN gap <= 6 THEN 1 ELSE 2 END AS gap_bucket,
-       count(*) AS matches, avg((gf > ga)::INTEGER) AS home_rate, avg((gf = ga)::INTEGER) AS draw_rate,
+       count(*) AS matches, avg((gf > ga)::INTEGER) AS home_rate,
+       avg((gf = ga)::INTEGER) AS draw_rate,
        avg((gf < ga)::INTEGER) AS away_rate, avg((gf + ga >= 3)::INTEGER) AS ou25_rate
 FROM gaps GROUP BY 1, 2

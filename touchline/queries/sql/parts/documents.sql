@@ -10,7 +10,8 @@ WITH cleaned AS (
 )
 SELECT object_key, league, season, dt, body,
        CASE WHEN document IS NULL THEN 'unparsable'
-            WHEN json_type(payload, '$.response') = 'ARRAY' THEN IF(wrapped, 'data_response', 'response')
+            WHEN json_type(payload, '$.response') = 'ARRAY'
+              THEN IF(wrapped, 'data_response', 'response')
             WHEN json_type(payload) = 'ARRAY' THEN IF(wrapped, 'data_list', 'list')
             ELSE 'other' END AS shape,
        CASE WHEN shape LIKE '%response' THEN json_extract(payload, '$.response[*]')

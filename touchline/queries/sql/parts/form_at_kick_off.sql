@@ -16,12 +16,14 @@ WITH asked AS (
   FROM asked a JOIN reports r USING (league, season, team_id)
   WHERE r.fixture_id <> a.fixture_id AND r.received_at < a.kick_off
     AND NOT EXISTS (SELECT 1 FROM updates u
-                    WHERE u.league = r.league AND u.season = r.season AND u.fixture_id = r.fixture_id
+                    WHERE u.league = r.league AND u.season = r.season
+                      AND u.fixture_id = r.fixture_id
                       AND u.received_at < a.kick_off
                       AND (u.fetched_at, u.update_id) > (r.fetched_at, r.update_id))
 )
 SELECT league, season, fixture_id, is_home, team_id, count(gf) AS known_results,
-       sum(IF(recent, CASE WHEN gf > ga THEN 3 WHEN gf = ga THEN 1 ELSE 0 END, 0))::BIGINT AS l5_points,
+       sum(IF(recent, CASE WHEN gf > ga THEN 3 WHEN gf = ga THEN 1 ELSE 0 END, 0))::BIGINT
+         AS l5_points,
        sum(IF(recent, gf, 0))::BIGINT AS l5_gf_sum, sum(IF(recent, ga, 0))::BIGINT AS l5_ga_sum
 FROM asked LEFT JOIN known USING (league, season, fixture_id, team_id)
 GROUP BY ALL

@@ -8,7 +8,8 @@ WITH RECURSIVE members AS (
 )
 SELECT field_path,
        CASE WHEN json_type(value) = 'VARCHAR' THEN 'string'
-            WHEN json_type(value) IN ('OBJECT', 'ARRAY', 'BOOLEAN', 'NULL') THEN lower(json_type(value))
+            WHEN json_type(value) IN ('OBJECT', 'ARRAY', 'BOOLEAN', 'NULL')
+              THEN lower(json_type(value))
             ELSE 'number' END AS json_type,
        count(*) AS occurrences, count(DISTINCT object_key) AS object_count,
        min(dt) AS first_dt, max(dt) AS last_dt

@@ -10,6 +10,7 @@ WITH days AS (
          max(points) OVER (PARTITION BY league, season, day) - points AS points_behind
   FROM mornings
 )
-SELECT league, season, fixture_id, is_home, team_id, played, ranked.points, table_position, points_behind
+SELECT league, season, fixture_id, is_home, team_id, played, ranked.points, table_position,
+       points_behind
 FROM (SELECT *, fixture_ts_utc::DATE AS day FROM match_sides)
 JOIN ranked USING (league, season, team_id, day)

@@ -7,8 +7,10 @@ WITH answers AS (
 ), checked AS (
   SELECT pull_id,
          TRY_CAST(item ->> '$.league.id' AS DECIMAL(38, 15)) IS DISTINCT FROM league AS bad_league,
-         TRY_CAST(item ->> '$.league.season' AS DECIMAL(38, 15)) IS DISTINCT FROM season AS bad_season,
-         status IS NOT NULL AND (item ->> '$.fixture.status.short') IS DISTINCT FROM status AS bad_status
+         TRY_CAST(item ->> '$.league.season' AS DECIMAL(38, 15)) IS DISTINCT FROM season
+           AS bad_season,
+         status IS NOT NULL AND (item ->> '$.fixture.status.short') IS DISTINCT FROM status
+           AS bad_status
   FROM (SELECT * EXCLUDE (items), unnest(items) AS item FROM answers)
 )
 SELECT pull_id, league, season, count(bad_league) AS item_count,

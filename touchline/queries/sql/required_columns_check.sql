@@ -1,14 +1,16 @@
-WITH table_rows AS (
-  SELECT 'silver_fixtures' AS table_name, to_json(t) AS content FROM silver_fixtures t
-  UNION ALL SELECT 'staged_fixtures', to_json(t) FROM staged_fixtures t
-  UNION ALL SELECT 'fixture_updates', to_json(t) FROM fixture_updates t
-), cells AS (
-  SELECT table_name, column_name, json_type(content, '$.' || column_name) AS kind
-  FROM (SELECT *, unnest(['fixture_id', 'fixture_ts_utc', 'league_season', 'home_team_id',
-                          'away_team_id', 'goals_home', 'goals_away', 'status_short']) AS column_name
-        FROM table_rows)
+WITH filled AS (
+  SELECT 'silver_fixtures' AS table_name, count(*) AS row_count, count(COLUMNS(*))
+  FROM silver_fixtures
+  UNION ALL BY NAME
+  SELECT 'staged_fixtures' AS table_name, count(*) AS row_count, count(COLUMNS(*))
+  FROM staged_fixtures
+  UNION ALL BY NAME
+  SELECT 'fixture_updates' AS table_name, count(*) AS row_count, count(COLUMNS(*))
+  FROM fixture_updates
 )
-SELECT table_name, column_name, count(kind) > 0 AS present, count(*) AS row_count,
-       IF(present, count(*) FILTER (kind = 'NULL'), NULL) AS null_count,
-       round_even(1e4 * null_count / row_count, 0) / 100 AS null_pct
-FROM cells GROUP BY 1, 2
+SELECT table_name, column_name, value_count IS NOT NULL AS present, row_count,
+       row_count - value_count AS null_count,
+       round_even(1e4 * null_count / nullif(row_count, 0), 0) / 100 AS null_pct
+FROM filled UNPIVOT INCLUDE NULLS (value_count FOR column_name IN (
+  fixture_id, fixture_ts_utc, league_season, home_team_id, away_team_id, goals_home, goals_away,
+  status_short))

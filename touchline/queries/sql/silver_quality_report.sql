@@ -9,10 +9,14 @@ SELECT league, season, dt, count(*) AS row_count, count(DISTINCT fixture_id) AS
        quantile_cont(goals_away, 0.25) AS goals_away_p25, median(goals_away) AS goals_away_p50,
        quantile_cont(goals_away, 0.75) AS goals_away_p75, max(goals_away) AS goals_away_max,
        round_even(1e4 * count_if(fixture_id IS NULL) / count(*), 0) / 100 AS null_pct_fixture_id,
-       round_even(1e4 * count_if(fixture_ts_utc IS NULL) / count(*), 0) / 100 AS null_pct_fixture_ts_utc,
-       round_even(1e4 * count_if(league_season IS NULL) / count(*), 0) / 100 AS null_pct_league_season,
-       round_even(1e4 * count_if(home_team_id IS NULL) / count(*), 0) / 100 AS null_pct_home_team_id,
-       round_even(1e4 * count_if(away_team_id IS NULL) / count(*), 0) / 100 AS null_pct_away_team_id,
+       round_even(1e4 * count_if(fixture_ts_utc IS NULL) / count(*), 0) / 100
+         AS null_pct_fixture_ts_utc,
+       round_even(1e4 * count_if(league_season IS NULL) / count(*), 0) / 100
+         AS null_pct_league_season,
+       round_even(1e4 * count_if(home_team_id IS NULL) / count(*), 0) / 100
+         AS null_pct_home_team_id,
+       round_even(1e4 * count_if(away_team_id IS NULL) / count(*), 0) / 100
+         AS null_pct_away_team_id,
        round_even(1e4 * count_if(goals_home IS NULL) / count(*), 0) / 100 AS null_pct_goals_home,
        round_even(1e4 * count_if(goals_away IS NULL) / count(*), 0) / 100 AS null_pct_goals_away,
        round_even(1e4 * count_if(status_short IS NULL) / count(*), 0) / 100 AS null_pct_status_short

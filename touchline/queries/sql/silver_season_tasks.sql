@@ -6,9 +6,11 @@ WITH asked AS (
   SELECT league, season, dt, count(*) AS objects, bool_or(shape = 'unparsable') AS bad_body
   FROM documents GROUP BY ALL
 ), strays AS (
-  SELECT league, season, dt, bool_or(json_type(item) <> 'OBJECT') AS bad_item FROM elements GROUP BY ALL
+  SELECT league, season, dt, bool_or(json_type(item) <> 'OBJECT') AS bad_item
+  FROM elements GROUP BY ALL
 ), fixtures AS (
-  SELECT league, season, dt, bool_or(has_fraction) AS bad_number, count(DISTINCT [fixture_id]) AS ids
+  SELECT league, season, dt, bool_or(has_fraction) AS bad_number,
+         count(DISTINCT [fixture_id]) AS ids
   FROM typed_items GROUP BY ALL
 )
 SELECT task_id, league, season, dt AS source_dt, coalesce(objects, 0) AS object_count,

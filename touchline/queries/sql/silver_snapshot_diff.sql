@@ -2,7 +2,8 @@
 WITH cells AS (
   SELECT s.league, s.season, s.fixture_id, d.previous_dt AS old_dt, d.dt AS new_dt,
          s.dt = d.dt AS is_new, s.status_short,
-         unnest(json_keys(to_json(s))) AS name, unnest(json_extract(to_json(s), '$.*'))::VARCHAR AS value
+         unnest(json_keys(to_json(s))) AS name,
+         unnest(json_extract(to_json(s), '$.*'))::VARCHAR AS value
   FROM silver_fixtures s JOIN silver_days d USING (league, season)
   WHERE d.next_dt IS NULL AND d.previous_dt IS NOT NULL AND s.dt >= d.previous_dt
     AND s.fixture_id IS NOT NULL

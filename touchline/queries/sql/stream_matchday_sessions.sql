@@ -7,7 +7,8 @@ WITH paused AS (
   SELECT *, count(*) FILTER (opens) OVER (PARTITION BY league, season ORDER BY fetched_at) AS burst
   FROM paused
 )
-SELECT league, season, min(fetched_at) AS started_at, max(fetched_at) AS ended_at, count(*) AS updates,
+SELECT league, season, min(fetched_at) AS started_at, max(fetched_at) AS ended_at,
+       count(*) AS updates,
        count(DISTINCT fixture_id) AS fixtures,
        count(DISTINCT fixture_id) FILTER (status_short = 'FT') AS finished_fixtures
 FROM numbered GROUP BY league, season, burst

@@ -7,7 +7,8 @@ WITH seen AS (
   WHERE team_id IS NOT NULL
 )
 SELECT team_id,
-       first(name ORDER BY fixture_ts_utc DESC NULLS LAST, name) FILTER (name IS NOT NULL) AS team_name,
+       first(name ORDER BY fixture_ts_utc DESC NULLS LAST, name) FILTER (name IS NOT NULL)
+         AS team_name,
        count(DISTINCT lower(trim(name, ' '))) AS name_variants,
        first(venue ORDER BY uses DESC, venue) AS home_venue,
        count(*) AS appearances, count(DISTINCT league) AS leagues,

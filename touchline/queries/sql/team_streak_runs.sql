@@ -2,7 +2,8 @@
 WITH members AS (
   SELECT *, n - row_number() OVER (PARTITION BY league, season, team_id, kind ORDER BY n) AS stretch
   FROM (SELECT *, unnest(['win', 'unbeaten']) AS kind
-        FROM (SELECT *, max(n) OVER (PARTITION BY league, season, team_id) AS last_n FROM match_sides))
+        FROM (SELECT *, max(n) OVER (PARTITION BY league, season, team_id) AS last_n
+        FROM match_sides))
   WHERE win_int = 1 OR (win_int = 0 AND kind = 'unbeaten')
 )
 SELECT league, season, team_id, kind, row_number() OVER (runs ORDER BY stretch) AS run_number,

@@ -13,7 +13,9 @@ WITH unplayed AS (
   SELECT * FROM asked JOIN form_after USING (league, season, dt, team_id, n)
 )
 SELECT * EXCLUDE (dt) FROM unplayed
-JOIN (SELECT league, season, fixture_id, COLUMNS('^(team_id|l5_.*|streak_.*)$') AS 'home_\1' FROM form)
+JOIN (SELECT league, season, fixture_id, COLUMNS('^(team_id|l5_.*|streak_.*)$') AS 'home_\1'
+FROM form)
   USING (league, season, fixture_id, home_team_id)
-JOIN (SELECT league, season, fixture_id, COLUMNS('^(team_id|l5_.*|streak_.*)$') AS 'away_\1' FROM form)
+JOIN (SELECT league, season, fixture_id, COLUMNS('^(team_id|l5_.*|streak_.*)$') AS 'away_\1'
+FROM form)
   USING (league, season, fixture_id, away_team_id)

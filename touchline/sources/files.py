@@ -38,6 +38,13 @@ def exists(spark: SparkSession, pattern: str) -> bool:
     return bool(file_system.globStatus(path))
 
 
+def holds_files(spark: SparkSession, pattern: str) -> bool:
+    """Whether any folder that matches a Hadoop glob has a file somewhere below it."""
+    file_system, path = _resolve(spark, pattern)
+    folders = file_system.globStatus(path) or []
+    return any(file_system.listFiles(folder.getPath(), True).hasNext() for folder in folders)
+
+
 def size(spark: SparkSession, location: str) -> int:
     """The bytes of all files in a folder."""
     file_system, path = _resolve(spark, location)

@@ -7,11 +7,12 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
+from touchline.errors import MissingInput
 from touchline.operators.sizing import lookup
 from touchline.schemas import FOLDER, FOLDER_COLUMNS, SEASON, Columns, ddl
 from touchline.session import cores
 from touchline.sources import files
-from touchline.sources.tables import as_stored, no_rows
+from touchline.sources.tables import as_stored, file_stream, no_rows
 
 
 @dataclass(frozen=True)
@@ -89,8 +90,10 @@ class FolderTable:
     never_null: str | None = None
 
     def exists(self) -> bool:
-        """Whether anything has been stored within the scope."""
-        return files.exists(self.spark, self.scope.below(self.path))
+        """Whether any folder within the scope holds data."""
+        everything = f"{self.path}/{self.by[0]}=*"
+        within = everything if self.scope == Scope() else self.scope.below(self.path)
+        return files.holds_files(self.spark, within)
 
     def folders(self) -> DataFrame:
         """The folders that hold data, found without opening a file."""
@@ -123,6 +126,17 @@ class FolderTable:
         absent = set(self.columns).difference(self.stored_columns())
         return self.read(self.latest_folders()).drop(*absent)
 
+    def stream(self) -> DataFrame:
+        """The rows of an append-only table as a stream. Spark needs one folder to start from."""
+        if not self.exists():
+            raise MissingInput(f"Nothing has been stored at {self.path} yet.")
+        return file_stream(self.spark, self._with_folder(self.columns)).load(
+            self.scope.below(self.path),
+            self.file_format.name,
+            basePath=self.path,
+            **self.file_format.options,
+        )
+
     def replace(self, rows: DataFrame, folders: DataFrame | None = None) -> None:
         """Make `rows` the whole content of their folders and leave all other folders alone.
 
@@ -175,8 +189,11 @@ class FolderTable:
         writer = files.writer(rows).format(self.file_format.name)
         return writer.options(**self.file_format.options).partitionBy(*self.by)
 
+    def _with_folder(self, columns: Columns) -> Columns:
+        return {**{name: FOLDER_COLUMNS[name] for name in self.by}, **columns}
+
     def _scan(self, file_format: FileFormat, columns: Columns) -> DataFrame:
-        columns = {**{name: FOLDER_COLUMNS[name] for name in self.by}, **columns}
+        columns = self._with_folder(columns)
         if not self.exists():
             return no_rows(self.spark, columns)
         rows = self.spark.read.load(

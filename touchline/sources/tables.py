@@ -3,11 +3,14 @@
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from touchline.errors import MissingInput
 from touchline.schemas import INPUT_TABLES, Columns, ddl
 from touchline.session import prepare
 
+FILES_PER_BATCH = 10_000
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read an input table with its declared schema."""
@@ -20,17 +23,23 @@ def read_table_as_stored(spark: SparkSession, data_dir: str, name: str) -> DataF
 
 
 def stream_table(
-    spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 10_000
+    spark: SparkSession, data_dir: str, name: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """Read an input table as a stream that picks up files as they are added to it."""
+    reader = file_stream(prepare(spark), INPUT_TABLES[name], files_per_batch)
+    # The braces make it a glob, which the file source accepts for a file and a folder alike.
+    return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
+
+
+def file_stream(
+    spark: SparkSession, columns: Columns, files_per_batch: int = FILES_PER_BATCH
+) -> DataStreamReader:
+    """A reader of arriving files that works off a backlog in batches of bounded size."""
     return (
-        prepare(spark)
-        .readStream.schema(ddl(INPUT_TABLES[name]))
+        spark.readStream.schema(ddl(columns))
         .option("maxFilesPerTrigger", files_per_batch)
         # Spark would otherwise pass over a file whose time stamp is a week behind the newest.
         .option("maxFileAge", "36500d")
-        # The braces make it a glob, which the file source accepts for a file and a folder alike.
-        .parquet(f"{data_dir}/{{{name}.parquet}}")
     )
 
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from touchline.functions.instants import HOUR, period_start
+from touchline.operators.picking import without_copies
 from touchline.plans.silver import FULL_TIME
 from touchline.plans.updates import IN_PLAY
 from touchline.schemas import FIXTURE, SEASON, SEASON_COLUMNS
@@ -40,7 +41,7 @@ def count_calls(lake: Lake, pulls: DataFrame) -> DataStreamWriter:
         F.expr("zeroifnull(octet_length(body)) AS body_bytes"),
     )
     counts = (
-        calls.dropDuplicates(["pull_id"])
+        without_copies(calls, "pull_id")
         .groupBy("hour_start", *SEASON)
         .agg(*(F.expr(f"{count} AS {name}") for name, count in _CALL_COUNTS.items()))
     )
@@ -83,10 +84,10 @@ def keep_sessions(lake: Lake, updates: DataFrame) -> DataStreamWriter:
         "finished": "boolean",
     }
     slots = lake.keyed_table("streams/sessions/slots", columns, [*SEASON, "fixture", "slot"])
+    play = updates.where(f"{IN_PLAY} OR {FULL_TIME}")
+    polls = play.select("update_id", *FIXTURE, "fetched_at", "status_short")
     sums = (
-        updates.where(f"{IN_PLAY} OR {FULL_TIME}")
-        .select("update_id", *FIXTURE, "fetched_at", "status_short")
-        .dropDuplicates(["update_id"])
+        without_copies(polls, "update_id")
         .groupBy(*FIXTURE, period_start("fetched_at", SESSION_GAP).alias("slot"))
         .agg(
             F.min("fetched_at").alias("started_at"),

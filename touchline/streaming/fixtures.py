@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from touchline.functions.outcomes import points
-from touchline.operators.picking import keep_last
+from touchline.operators.picking import keep_last, without_copies
 from touchline.operators.sequences import Sequences
 from touchline.operators.sides import appearances
 from touchline.operators.sizing import lookup
@@ -43,7 +43,7 @@ def unidentified_table(lake: Lake) -> FolderTable:
 def keep_fixture_states(lake: Lake, updates: DataFrame) -> DataStreamWriter:
     """Maintain `state_table`. A batch costs as much as it has updates, not as the table is long."""
     # An update without a fixture is a group of its own, so it passes through to be set aside.
-    polls = updates.select(*_STATE).dropDuplicates(["update_id"])
+    polls = without_copies(updates.select(*_STATE), "update_id")
     states = keep_last(
         polls.withColumn("stray_id", F.expr("IF(fixture_id IS NULL, update_id, NULL)")),
         [*FIXTURE, "stray_id"],

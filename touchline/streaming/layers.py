@@ -29,6 +29,11 @@ def pull_outcomes(lake: Lake) -> DataFrame:
     return both.select("pull_id", *FOLDER, "outcome", "item_count", "detail")
 
 
+def landing_snapshots(lake: Lake) -> DataFrame:
+    """The lake's own bronze as a stream of snapshots, to chain `keep_silver` to the landing."""
+    return landing.as_snapshots(lake.bronze.stream())
+
+
 def keep_silver(lake: Lake, snapshots: DataFrame) -> DataStreamWriter:
     """Upsert the items of arriving snapshots into their day's silver folder."""
     table = lake.silver_with_provenance

@@ -6,6 +6,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from touchline.models.inputs import OUTCOMES, outcome_index
 from touchline.models.training import fit_classifier, load_model, save_model, with_probabilities
+from touchline.operators.picking import without_copies
 from touchline.plans import silver
 from touchline.plans.updates import IN_PLAY, fixture_states, identified
 from touchline.schemas import FIXTURE, ddl
@@ -32,7 +33,7 @@ def live_polls(updates: DataFrame) -> DataFrame:
     usable = f"{IN_PLAY} AND status_elapsed IS NOT NULL AND {silver.SCORED}"
     polls = identified(updates).where(usable)
     columns = ["update_id", *FIXTURE, "status_elapsed", "goals_home", "goals_away"]
-    return polls.select(columns).dropDuplicates(["update_id"])
+    return without_copies(polls.select(columns), "update_id")
 
 
 def live_model(lake: Lake, past_updates: DataFrame) -> PipelineModel:
