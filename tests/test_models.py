@@ -5,6 +5,7 @@ import pytest
 
 from tests.building import add_file, at, fixture, frame
 from tests.comparing import assert_same_rows, records, run_sql, values
+from tests.planted import planted_tables
 from touchline.models.anomalies import folder_anomalies
 from touchline.models.backtest import calibration
 from touchline.models.inputs import OUTCOMES, standard_inputs, with_history
@@ -15,8 +16,16 @@ from touchline.schemas import FIXTURE, FORM_FEATURES
 
 
 @pytest.fixture(scope="module")
-def data_dir(data_root) -> str:
-    return str(data_root / "sf0.01")
+def planted_dir(tmp_path_factory) -> str:
+    folder = tmp_path_factory.mktemp("planted")
+    for name, rows in planted_tables().items():
+        add_file(folder, name, rows)
+    return str(folder)
+
+
+@pytest.fixture(scope="module", params=["sf0.01", "planted"])
+def data_dir(request, data_root, planted_dir) -> str:
+    return planted_dir if request.param == "planted" else str(data_root / request.param)
 
 
 @pytest.fixture(scope="module")
@@ -84,10 +93,15 @@ FALLS_SHORT = pytest.mark.xfail(strict=True, reason="The gain on these 917 polls
 
 @pytest.mark.parametrize(
     ("scale", "least_gain"),
-    [("sf0.01", 0.05), pytest.param("sf0.01", 0.15, marks=FALLS_SHORT), ("sf0.1", 0.15)],
+    [
+        ("planted", 0.15),
+        ("sf0.01", 0.05),
+        pytest.param("sf0.01", 0.15, marks=FALLS_SHORT),
+        ("sf0.1", 0.15),
+    ],
 )
-def test_live_model_beats_the_base_rates(spark, data_root, scale, least_gain):
-    data_dir = str(data_root / scale)
+def test_live_model_beats_the_base_rates(spark, data_root, planted_dir, scale, least_gain):
+    data_dir = planted_dir if scale == "planted" else str(data_root / scale)
     sql = """-- uses: updates, states
         SELECT u.update_id, season, 1 - sign(s.goals_home - s.goals_away) AS outcome
         FROM updates u JOIN states s USING (league, season, fixture_id)

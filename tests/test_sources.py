@@ -36,6 +36,12 @@ def test_only_the_wanted_folders_are_opened(spark, lake):
     assert Lake(spark, lake.root, Scope(season=1999)).silver.read().count() == 0
 
 
+def test_a_folder_name_is_never_taken_for_a_pattern(spark, lake):
+    name = "copy {1} [a*?] 50% \\"
+    lake.silver.replace(frame(spark, "silver_fixtures", [fixture(1, dt=name)]))
+    assert values(lake.silver.read_latest(), "dt", "fixture_id") == [(name, 1)]
+
+
 @pytest.mark.parametrize("existing", [[], [fixture(5)]])
 def test_a_failed_write_leaves_the_table_as_it_was(spark, lake, existing):
     if existing:

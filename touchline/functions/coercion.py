@@ -31,7 +31,7 @@ def read_number(text: Column) -> Column:
         )
 
     digits = F.regexp_replace(text, r"[eE].*|\D", "")
-    significant = F.length(F.rtrim(digits, F.lit("0")))
+    significant = F.length(F.regexp_extract(digits, "^.*[1-9]", 0))
     decimals = F.length(F.regexp_extract(text, r"\.(\d*)", 1))
     exponent = F.zeroifnull(F.regexp_extract(text, r"[eE](.*)", 1).try_cast("double"))
     trailing_zeros = F.length(digits) - significant

@@ -39,6 +39,7 @@ def run_all_layers(
         if files.exists(lake.spark, marker):
             log.info("Stage %s is already done.", name)
             continue
+        log.info("Running stage %s.", name)
         stage()
         files.touch(lake.spark, marker)
     return lake.features.read().where(F.col("dt") == run_date).drop("dt")

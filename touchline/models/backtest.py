@@ -3,7 +3,7 @@
 from datetime import date
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchline.functions.instants import utc_date
@@ -22,6 +22,8 @@ _SCORES = {
     "fixture_id": "bigint",
     "outcome": "int",
     **dict.fromkeys(OUTCOMES, "double"),
+    "train_rows": "bigint",
+    "base_rate": "double",
 }
 
 
@@ -38,44 +40,30 @@ def walk_forward(lake: Lake, matches: DataFrame) -> DataFrame:
     def score(start: date) -> DataFrame:
         past, present = examples.rows.where(period < start), examples.rows.where(period == start)
         model = fit_classifier(past, standard_inputs(), "outcome", len(OUTCOMES))
-        return with_probabilities(model, present, OUTCOMES).select(*_SCORES)
+        scored = with_probabilities(model, present, OUTCOMES)
+        return scored.withColumns(_baseline(past)).select(*_SCORES)
 
     tested = sorted(examples.metrics["periods"])[1:]
     parts = in_parallel(lake.spark, *(partial(score, start) for start in tested))
     scores = reduce(DataFrame.union, parts, no_rows(lake.spark, _SCORES))
+    stored = lake.result_table("predictions/backtest").write(scores)
+
     chances = F.array(*OUTCOMES)
     likeliest = F.array_position(chances, F.array_max(chances)) - 1
-    measured = (
-        lake.result_table("predictions/backtest")
-        .write(scores)
-        .groupBy("period_start")
-        .agg(
-            log_loss(OUTCOMES, "outcome").alias("model_log_loss"),
-            F.avg((likeliest == F.col("outcome")).cast("int")).alias("accuracy"),
-        )
+    return stored.groupBy("period_start", "train_rows").agg(
+        F.count("*").alias("test_rows"),
+        F.expr("-avg(ln(base_rate)) AS baseline_log_loss"),
+        log_loss(OUTCOMES, "outcome").alias("model_log_loss"),
+        F.avg((likeliest == F.col("outcome")).cast("int")).alias("accuracy"),
     )
-    return _baselines(examples.rows).join(measured, "period_start")
 
 
-def _baselines(examples: DataFrame) -> DataFrame:
-    """Each period's size, and its log loss under the add-one smoothed shares of earlier ones."""
+def _baseline(past: DataFrame) -> dict[str, Column]:
+    """The number of `past` matches, and the add-one smoothed share of a row's outcome in them."""
     classes = range(len(OUTCOMES))
-    counts = examples.groupBy("period_start").agg(
-        F.count("*").alias("test_rows"),
-        *(F.expr(f"count_if(outcome = {c}) AS test_{c}") for c in classes),
-    )
-    # One row per half-year, so this window is tiny.
-    earlier = Window.orderBy("period_start").rowsBetween(Window.unboundedPreceding, -1)
-    trained = {f"train_{name}": F.sum(f"test_{name}").over(earlier) for name in ("rows", *classes)}
-    likelihood = " + ".join(
-        f"test_{c} * ln((train_{c} + 1) / (train_rows + {len(classes)}))" for c in classes
-    )
-    return counts.withColumns(trained).selectExpr(
-        "period_start",
-        "train_rows",
-        "test_rows",
-        f"-({likelihood}) / test_rows AS baseline_log_loss",
-    )
+    counts = past.agg(*(F.count_if(F.col("outcome") == outcome) for outcome in classes)).first()
+    shares = [(count + 1) / (sum(counts) + len(classes)) for count in counts]
+    return {"train_rows": F.lit(sum(counts)), "base_rate": F.get(F.lit(shares), "outcome")}
 
 
 def calibration(scored: DataFrame, bins: int = CALIBRATION_BINS) -> DataFrame:

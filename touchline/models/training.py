@@ -14,7 +14,9 @@ from touchline.sources import files
 from touchline.sources.lake import Lake
 from touchline.workspace import in_parallel, pin
 
-PENALTY = 0.01
+LEAST_PENALTY = 0.01
+# How far one standard deviation of a pre-match input is expected to move the log odds.
+_TYPICAL_EFFECT = 0.1
 
 
 def hold_out_last_season(matches: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -53,12 +55,18 @@ def with_blank_examples(examples: DataFrame, labels: Sequence[str], classes: int
 
 
 def fit_classifier(
-    examples: DataFrame, inputs: Inputs, label: str, classes: int, penalty: float = PENALTY
+    examples: DataFrame, inputs: Inputs, label: str, classes: int, penalty: float | None = None
 ) -> PipelineModel:
-    """Fit a ridge-penalised logistic regression for a `label` from 0 to `classes` - 1."""
+    """Fit a ridge-penalised logistic regression for a `label` from 0 to `classes` - 1.
+
+    The default penalty is a fixed prior on the coefficients: it keeps a model with few examples
+    from learning noise, and fades as they grow in number.
+    """
+    examples = with_blank_examples(examples, [label], classes)
+    if penalty is None:
+        penalty = max(LEAST_PENALTY, 1 / (examples.count() * _TYPICAL_EFFECT**2))
     regression = LogisticRegression(labelCol=label, regParam=penalty, tol=1e-4)
-    stages = Pipeline(stages=[*preparation(inputs), regression])
-    return stages.fit(with_blank_examples(examples, [label], classes))
+    return Pipeline(stages=[*preparation(inputs), regression]).fit(examples)
 
 
 def with_probabilities(

@@ -45,7 +45,8 @@ def with_both_sides(
     """
     identity = {"_has_id": F.isnotnull("fixture_id"), "_id": F.zeroifnull("fixture_id")}
     keys = [*scope, *identity]
-    both = side_by_side(sides.withColumns(identity), keys, columns)
+    # This side has a row for every fixture, so it is never broadcast, however small it looks.
+    both = side_by_side(sides.withColumns(identity), keys, columns).hint("merge")
     return fixtures.withColumns(identity).join(both, finest_first(keys), "left").drop(*identity)
 
 

@@ -9,6 +9,7 @@ from touchline.functions.outcomes import labels
 from touchline.operators.changes import change_kind, differs, pair_versions
 from touchline.operators.sequences import Sequences, latest
 from touchline.operators.sides import appearances, with_both_sides
+from touchline.operators.sizing import lookup
 from touchline.plans import silver
 from touchline.plans.form import match_order, team_histories, with_form_columns
 from touchline.schemas import (
@@ -85,10 +86,15 @@ def form_at_kick_off(
 
 
 def upcoming_features(fixtures: DataFrame) -> DataFrame:
-    """Fixtures not yet played, with the same form columns that the training table has."""
+    """Fixtures not yet played, with the same form columns that the training table has.
+
+    Seasons that are over, which is nearly all of them, never reach the windows.
+    """
+    unplayed = silver.upcoming(fixtures)
+    open_seasons = lookup(unplayed.select(SEASON).distinct())
     form = form_at_kick_off(
-        silver.upcoming(fixtures),
-        silver.finished(fixtures),
+        unplayed,
+        silver.finished(fixtures).join(open_seasons, SEASON, "semi"),
         TEAM,
         lambda history: with_form_columns(history, after_match=True),
         list(FORM),

@@ -92,7 +92,7 @@ def _envelope() -> Column:
         F.struct("league", "season", "status").alias("params"),
         iso_stamp("fetched_at").alias("fetched_at_utc"),
     )
-    opening = F.rtrim(F.to_json(header, {"ignoreNullFields": "false"}), F.lit("}"))
+    opening = F.regexp_replace(F.to_json(header, {"ignoreNullFields": "false"}), r"\}\z", "")
     # The answer is spliced in as it came. Valid JSON has line breaks only between tokens.
     answer = F.regexp_replace("body", r"[\r\n]", " ")
     return F.concat(opening, F.lit(',"data":'), answer, F.lit("}"))

@@ -55,6 +55,9 @@ def prepare(spark: SparkSession) -> SparkSession:
         defaults["spark.sql.sources.parallelPartitionDiscovery.parallelism"] = str(cores(spark))
         # Fixtures compress so well that Spark's own minimum would leave most cores idle.
         defaults["spark.sql.adaptive.coalescePartitions.minPartitionSize"] = "256k"
+    else:
+        # Adaptive execution merges surplus partitions, but never adds missing ones.
+        defaults["spark.sql.shuffle.partitions"] = str(max(200, 4 * cores(spark)))
     for key, value in defaults.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)

@@ -1,5 +1,6 @@
 """The few file system calls that Spark's readers and writers do not offer."""
 
+import re
 import secrets
 import uuid
 from collections.abc import Iterator
@@ -32,17 +33,27 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(path) or [])
 
 
+def literal(path: str) -> str:
+    """A Hadoop glob that matches exactly this path."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
+
+
 def exists(spark: SparkSession, pattern: str) -> bool:
     """Whether anything matches a path or Hadoop glob."""
     file_system, path = _resolve(spark, pattern)
     return bool(file_system.globStatus(path))
 
 
-def holds_files(spark: SparkSession, pattern: str) -> bool:
-    """Whether any folder that matches a Hadoop glob has a file somewhere below it."""
+def any_file(spark: SparkSession, pattern: str) -> str | None:
+    """Some visible file below the folders that match a Hadoop glob, without listing the rest."""
     file_system, path = _resolve(spark, pattern)
-    folders = file_system.globStatus(path) or []
-    return any(file_system.listFiles(folder.getPath(), True).hasNext() for folder in folders)
+    for folder in file_system.globStatus(path) or []:
+        found = file_system.listFiles(folder.getPath(), True)
+        while found.hasNext():
+            file = found.next().getPath()
+            if not file.getName().startswith((".", "_")):
+                return file.toString()
+    return None
 
 
 def size(spark: SparkSession, location: str) -> int:

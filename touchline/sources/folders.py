@@ -91,9 +91,7 @@ class FolderTable:
 
     def exists(self) -> bool:
         """Whether any folder within the scope holds data."""
-        everything = f"{self.path}/{self.by[0]}=*"
-        within = everything if self.scope == Scope() else self.scope.below(self.path)
-        return files.holds_files(self.spark, within)
+        return self._any_file() is not None
 
     def folders(self) -> DataFrame:
         """The folders that hold data, found without opening a file."""
@@ -104,8 +102,17 @@ class FolderTable:
         return self.folders().groupBy(SEASON).agg(F.max("dt").alias("dt"))
 
     def stored_columns(self) -> list[str]:
-        """The columns found in the Parquet files, without the folder columns."""
-        found = as_stored(self.spark, self.scope.below(self.path), self.columns, self.path).columns
+        """The columns found in the Parquet files, without the folder columns.
+
+        One footer settles the usual case. Only if it lacks a column are all of them read.
+        """
+        sample = self._any_file()
+        if sample is None:
+            raise MissingInput(f"Nothing has been stored at {self.scope.below(self.path)}.")
+        found = as_stored(self.spark, files.literal(sample), {}).columns
+        if not set(self.columns) <= set(found):
+            everything = as_stored(self.spark, self.scope.below(self.path), self.columns, self.path)
+            found = everything.columns
         return [name for name in found if name not in self.by]
 
     def read(self, folders: DataFrame | None = None) -> DataFrame:
@@ -129,7 +136,7 @@ class FolderTable:
     def stream(self) -> DataFrame:
         """The rows of an append-only table as a stream. Spark needs one folder to start from."""
         if not self.exists():
-            raise MissingInput(f"Nothing has been stored at {self.path} yet.")
+            raise MissingInput(f"Nothing has been stored at {self.scope.below(self.path)}.")
         return file_stream(self.spark, self._with_folder(self.columns)).load(
             self.scope.below(self.path),
             self.file_format.name,
@@ -169,6 +176,11 @@ class FolderTable:
         else:
             self._create(rows)
 
+    def _any_file(self) -> str | None:
+        if self.scope == Scope():
+            return files.any_file(self.spark, f"{self.path}/{self.by[0]}=*")
+        return files.any_file(self.spark, self.scope.below(self.path))
+
     def _create(self, rows: DataFrame) -> None:
         """Publish a new table with a single rename instead of one for each folder."""
         parent, _, name = self.path.rpartition("/")

@@ -15,6 +15,7 @@ from touchline.sources.folders import FolderTable
 from touchline.sources.lake import Lake
 from touchline.sources.versioned import KeyedTable
 from touchline.streaming.runner import for_each_batch
+from touchline.workspace import cached
 
 RESULT_DEADLINE = 4 * HOUR
 
@@ -58,7 +59,8 @@ def watch_conflicts(
     current_silver = current_silver or lake.silver.read_latest
 
     def apply(batch: DataFrame, _: int) -> None:
-        conflict_table(lake).append_missing(conflicts(batch, current_silver()), ["update_id"])
+        with cached(conflicts(batch, current_silver())) as found:
+            conflict_table(lake).append_missing(found, ["update_id"])
 
     return for_each_batch(lake, "result_conflicts", silver.finished(identified(updates)), apply)
 

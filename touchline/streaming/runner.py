@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from touchline.sources.lake import Lake
+from touchline.sources.tables import no_rows
 from touchline.workspace import pin
 
 BatchStep = Callable[[DataFrame, int], None]
@@ -29,7 +30,10 @@ def for_each_change(lake: Lake, name: str, totals: DataFrame, apply: BatchStep)
 
     def handle(changed: DataFrame, batch_id: int) -> None:
         # Reading the batch is what commits the state, so that must happen exactly once.
-        apply(pin(changed).rows, batch_id)
+        rows = pin(changed).rows
+        # A stateful stream's own session has adaptive execution, and with it the splitting of hot
+        # keys, switched off. The union moves the rows over to the lake's session.
+        apply(no_rows(lake.spark, dict(rows.dtypes)).union(rows), batch_id)
 
     return for_each_batch(lake, name, totals, handle).outputMode("update")
 
