@@ -1,6 +1,6 @@
 """The command line, driven the way an operator would."""
 
-from tests.building import add_file, at, played, pull
+from tests.building import add_file, at, fixture, frame, played, pull, update
 from tests.comparing import values
 from touchline.cli import main
 
@@ -34,6 +34,24 @@ def test_the_silver_stream_follows_the_landing_stream(spark, lake, tmp_path):
     assert deliver(pull(1, [played(1), played(2)])) == [(1, 3), (2, 1)]
 
 
+def test_polls_and_features_are_merged_and_silver_is_validated(spark, lake, tmp_path, capsys):
+    lake.silver.replace(frame(spark, "silver_fixtures", [fixture(1), fixture(2, 3, 3)]))
+    data = add_file(tmp_path, "fixture_updates", [update(1, 1, at(400), goals=(0, 2))])
+    for command, printed in (
+        (["merge-updates", "--data", data], "updated|    1"),
+        (["merge-features"], "insert|    2"),
+        (["validate"], "self_fixture|    1"),
+    ):
+        assert main([*command, "--lake", lake.root]) == 0
+        assert printed in capsys.readouterr().out
+
+
+def test_a_mistyped_input_path_is_an_error(spark, lake, tmp_path, capsys):
+    for command, option in (("land", "--data"), ("import-silver", "--source")):
+        assert main([command, option, str(tmp_path / "nowhere"), "--lake", lake.root]) == 1
+        assert "nowhere" in capsys.readouterr().err
+
+
 def test_queries_are_listed_and_run(spark, messy_dir, tmp_path, capsys):
     assert main(["queries"]) == 0
     assert "match_labels: Label every" in capsys.readouterr().out

@@ -8,7 +8,7 @@ from tests.comparing import assert_same_rows, records, run_sql, values
 from tests.planted import planted_tables
 from touchline.models.anomalies import folder_anomalies
 from touchline.models.backtest import calibration
-from touchline.models.inputs import OUTCOMES, standard_inputs, with_history
+from touchline.models.inputs import OUTCOMES, standard_inputs, training_examples, with_history
 from touchline.models.training import hold_out_last_season, load_model
 from touchline.models.tuning import tune_outcome
 from touchline.queries import inputs, models, streams
@@ -166,6 +166,14 @@ def test_inputs_ignore_matches_at_or_after_kick_off(spark):
     assert unchanged[0].home_career_played == 4
 
 
+@pytest.mark.parametrize("group_rows", [10**6, 40])
+def test_models_are_served_the_inputs_they_were_trained_on(spark, messy_dir, limits, group_rows):
+    limits(group_rows)
+    matches, columns = inputs.matches(spark, messy_dir), [*FIXTURE, *standard_inputs()]
+    served = with_history(matches, matches).select(columns)
+    assert_same_rows(served, training_examples(matches).select(columns))
+
+
 def test_held_out_scores_never_reach_the_training_examples(spark):
     # The old season's last match is played after the new season has begun.
     rows = [fixture(1, season=2022), fixture(2, season=2023), fixture(3, season=2022), fixture(4)]

@@ -18,7 +18,7 @@ from touchline.queries.listing import all_queries
 from touchline.session import create_session
 from touchline.sources.folders import Scope
 from touchline.sources.lake import Lake
-from touchline.sources.tables import stream_table
+from touchline.sources.tables import read_table, stream_table
 from touchline.streaming import activity, alerts, fixtures, layers
 from touchline.streaming.runner import drain
 
@@ -100,6 +100,26 @@ def _import_silver(arguments: argparse.Namespace) -> None:
     silver.import_legacy_silver(_lake(arguments), arguments.source)
 
 
+def _merge_updates(arguments: argparse.Namespace) -> None:
+    """Merge polled updates into the lake's live copy of current silver."""
+    lake = _lake(arguments)
+    polls = lake.scope.of(read_table(lake.spark, arguments.data, "fixture_updates"))
+    _show(silver.merge_updates(lake, lake.silver.read_latest(), polls).groupBy("action").count())
+
+
+def _merge_features(arguments: argparse.Namespace) -> None:
+    """Bring the table of current features up to date, writing only the rows that changed."""
+    lake = _lake(arguments)
+    _show(features.merge_features(lake, lake.silver.read_latest()).groupBy("action").count())
+
+
+def _validate(arguments: argparse.Namespace) -> None:
+    """Split current silver into a clean and a quarantine table, and count the broken rules."""
+    lake = _lake(arguments)
+    _, offending = reports.validate_silver(lake, lake.silver.read_latest())
+    _show(offending.selectExpr("explode(rules) AS rule").groupBy("rule").count())
+
+
 def _report(arguments: argparse.Namespace) -> None:
     """Store and show the quality reports on silver and features."""
     lake = _lake(arguments)
@@ -188,6 +208,9 @@ def _parser() -> argparse.ArgumentParser:
         "features": (_features, [*on_lake, "--run-date", "--strict"]),
         "backfill": (_backfill, on_lake),
         "import-silver": (_import_silver, ["--source", *on_lake]),
+        "merge-updates": (_merge_updates, ["--data", *on_lake]),
+        "merge-features": (_merge_features, on_lake),
+        "validate": (_validate, on_lake),
         "report": (_report, on_lake),
         "predict": (_predict, [*on_lake, "--run-date"]),
         "stream": (_stream, ["job", "--data", "--lake", "--every"]),

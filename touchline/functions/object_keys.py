@@ -12,7 +12,7 @@ DATA_FILES = {"silver": "fixtures.parquet", "features": "features.parquet"}
 SAMPLE_FILES = {"silver": "fixtures_sample.csv", "features": "features_sample.csv"}
 CHECKS_FILE = "checks.json"
 
-_SEASON_KEY = r"(?s)^([a-z]+)/fixtures/league=(\d{1,18})/season=(\d{1,18})(/.*)"
+_SEASON_KEY = r"^[a-z]+/fixtures/league=\d{1,18}/season=\d{1,18}/"
 
 
 def is_day(dt: str = "dt") -> Column:
@@ -27,11 +27,15 @@ def is_season_key(key: str = "object_key") -> Column:
 
 def key_parts(key: str = "object_key") -> dict[str, Column]:
     """Layer, league and season of such a key, and its `tail` from the slash after the season."""
+
+    def leading(segments: int) -> Column:
+        return F.substring_index(key, "/", segments)
+
     return {
-        "layer": F.regexp_extract(key, _SEASON_KEY, 1),
-        "league": F.regexp_extract(key, _SEASON_KEY, 2).try_cast("bigint"),
-        "season": F.regexp_extract(key, _SEASON_KEY, 3).try_cast("bigint"),
-        "tail": F.regexp_extract(key, _SEASON_KEY, 4),
+        "layer": leading(1),
+        "league": F.substring_index(leading(3), "=", -1).try_cast("bigint"),
+        "season": F.substring_index(leading(4), "=", -1).try_cast("bigint"),
+        "tail": F.substr(key, F.length(leading(4)) + 1),
     }
 
 

@@ -33,7 +33,8 @@ def run_all_layers(
         "silver_report": lambda: report_silver(lake, lake.silver.read_latest()),
         "feature_report": lambda: report_features(lake),
     }
-    run = lake.path(f"runs/{run_date}_{league}_{season}_{_fingerprint(lake.scope.of(pulls))}")
+    scope = "_".join("all" if value is None else str(value) for value in (league, season))
+    run = lake.path(f"runs/{run_date}_{scope}_{_fingerprint(lake.scope.of(pulls))}")
     for name, stage in stages.items():
         marker = f"{run}/{name}.done"
         if files.exists(lake.spark, marker):

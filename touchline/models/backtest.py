@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchline.functions.instants import utc_date
-from touchline.models.inputs import OUTCOME_LABELS, OUTCOMES, standard_inputs, with_history
+from touchline.models.inputs import OUTCOME_LABELS, OUTCOMES, standard_inputs, training_examples
 from touchline.models.training import fit_classifier, log_loss, with_probabilities
 from touchline.schemas import SEASON_COLUMNS
 from touchline.sources.lake import Lake
@@ -33,7 +33,7 @@ def walk_forward(lake: Lake, matches: DataFrame) -> DataFrame:
     Each test match's probabilities are stored. The baseline always predicts the earlier shares.
     """
     half_year = F.expr("make_date(year(day), IF(month(day) <= 6, 1, 7), 1)")
-    dated = with_history(matches, matches).withColumn("day", utc_date("fixture_ts_utc"))
+    dated = training_examples(matches).withColumn("day", utc_date("fixture_ts_utc"))
     period = F.col("period_start")
     examples = pin(dated.withColumn("period_start", half_year), periods=F.collect_set(period))
 

@@ -1,17 +1,18 @@
 """What the pre-match models know about a fixture, and how that is turned into numbers.
 
 Inputs follow a team through all competitions and seasons, and use only matches that kicked off
-strictly earlier. Played and unplayed fixtures get them from the same code.
+strictly earlier. Played and unplayed fixtures are measured by the same code.
 """
 
 from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchline.functions.outcomes import labels, result_sign
 from touchline.operators.sequences import Sequences, total
-from touchline.plans.features import KICK_OFF, form_at_kick_off
+from touchline.plans.features import KICK_OFF, form_at_kick_off, form_before_result
 from touchline.plans.form import FORM_LENGTH, window_columns, with_form_columns, with_recent_form
 from touchline.schemas import FIXTURE, FORM, SIDES
 
@@ -41,28 +42,33 @@ def outcome_index() -> Column:
     return 1 - result_sign("goals_home", "goals_away")
 
 
-def with_history(
-    fixtures: DataFrame, matches: DataFrame, other_lengths: Sequence[int] = ()
-) -> DataFrame:
-    """`fixtures` with their labels and both teams' form and career totals from `matches`."""
+def training_examples(matches: DataFrame, other_lengths: Sequence[int] = ()) -> DataFrame:
+    """`matches` with their labels and both teams' form and career totals going into them.
+
+    Form is over the last five matches, and also over windows of the `other_lengths`.
+    """
+    columns = [*FORM, *_CAREER, *(name for n in other_lengths for name in window_columns(n))]
+    results = matches.select(*FIXTURE, *KICK_OFF, "goals_home", "goals_away")
+    measure = partial(_with_record, other_lengths=other_lengths)
+    known = form_before_result(results, ["team_id"], measure, columns)
+    return known.withColumns({**labels(), "outcome": outcome_index()})
+
+
+def with_history(fixtures: DataFrame, matches: DataFrame) -> DataFrame:
+    """Any `fixtures`, played or not, with the same form and career totals from `matches`."""
+    return form_at_kick_off(fixtures, matches, ["team_id"], _with_record, [*FORM, *_CAREER])
+
+
+def _with_record(history: Sequences, other_lengths: Sequence[int] = ()) -> Sequences:
+    """Add a team's form and career totals as they stand after each match."""
     capped = {
         name: F.expr(f"least(greatest({name}, 0), {_MAX_COUNTED_GOALS})") for name in ("gf", "ga")
     }
-
-    def with_window(history: Sequences, length: int) -> Sequences:
+    history = history.with_columns(capped)
+    for length in other_lengths:
         form = with_recent_form(history, length, after_match=True)
-        return form.apply(lambda rows: rows.withColumns(dict(window_columns(length))))
-
-    def measure(history: Sequences) -> Sequences:
-        history = history.apply(lambda rows: rows.withColumns(capped))
-        for length in other_lengths:
-            history = with_window(history, length)
-        return with_form_columns(history, after_match=True).running(**_CAREER)
-
-    columns = [*FORM, *_CAREER, *(name for n in other_lengths for name in window_columns(n))]
-    targets = fixtures.select(*FIXTURE, *KICK_OFF, "status_short", "goals_home", "goals_away")
-    known = form_at_kick_off(targets, matches, ["team_id"], measure, columns)
-    return known.withColumns({**labels(), "outcome": outcome_index()})
+        history = form.with_columns(window_columns(length))
+    return with_form_columns(history, after_match=True).running(**_CAREER)
 
 
 def career_inputs() -> Inputs:

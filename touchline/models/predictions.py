@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.functions.outcomes import label_1x2
-from touchline.models.inputs import OUTCOMES, standard_inputs, with_history
+from touchline.models.inputs import OUTCOMES, standard_inputs, training_examples, with_history
 from touchline.models.training import (
     fit_classifier,
     hold_out_last_season,
@@ -89,8 +89,11 @@ def prediction_table(lake: Lake) -> FolderTable:
 def publish_predictions(lake: Lake, current: DataFrame, run_date: str) -> DataFrame:
     """Train on all matches, score every unplayed fixture and store that under `run_date`."""
     matches = silver.matches(current)
-    rows = pin(with_history(matches.union(silver.upcoming(current)), matches)).rows
-    played, unplayed = rows.where(silver.FULL_TIME), rows.where(f"NOT {silver.FULL_TIME}")
+    played, unplayed = in_parallel(
+        lake.spark,
+        lambda: pin(training_examples(matches)).rows,
+        lambda: with_history(silver.upcoming(current), matches),
+    )
     outcome, over = in_parallel(
         lake.spark,
         lambda: train_outcome_model(lake, played),

@@ -9,7 +9,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from touchline.models.inputs import Inputs, with_history
+from touchline.models.inputs import Inputs, training_examples
 from touchline.sources import files
 from touchline.sources.lake import Lake
 from touchline.workspace import in_parallel, pin
@@ -29,8 +29,8 @@ def hold_out_last_season(matches: DataFrame) -> tuple[DataFrame, DataFrame]:
     earlier = matches.where(~is_last)
     train, test = in_parallel(
         matches.sparkSession,
-        lambda: pin(with_history(earlier, earlier)).rows,
-        lambda: with_history(matches.where(is_last), matches),
+        lambda: pin(training_examples(earlier)).rows,
+        lambda: training_examples(matches).where(is_last),
     )
     return train, test
 

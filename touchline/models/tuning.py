@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from touchline.errors import MissingInput
 from touchline.functions.instants import utc_date
-from touchline.models.inputs import OUTCOMES, standard_inputs, with_history
+from touchline.models.inputs import OUTCOMES, standard_inputs, training_examples
 from touchline.models.training import fit_classifier, log_loss, save_model, with_probabilities
 from touchline.plans.form import FORM_LENGTH
 from touchline.schemas import ddl
@@ -47,7 +47,7 @@ def tune_outcome(lake: Lake, matches: DataFrame) -> DataFrame:
     The winner is refitted on the first 80% and is the only one to see the test matches.
     """
     other_lengths = [length for length in WINDOW_LENGTHS if length != FORM_LENGTH]
-    train, validation, test = _split_by_day(pin(with_history(matches, matches, other_lengths)).rows)
+    train, validation, test = _split_by_day(pin(training_examples(matches, other_lengths)).rows)
 
     def validate(candidate: _Candidate) -> float | None:
         return _loss(candidate.fit(train), validation)

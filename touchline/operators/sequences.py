@@ -75,6 +75,10 @@ class Sequences:
         """Run a row-by-row `step`. If it adds or drops rows, `reorder` before going on."""
         return self._advance(step, step)
 
+    def with_columns(self, columns: Named) -> "Sequences":
+        """Add or replace `columns` that depend on their own row only."""
+        return self.apply(lambda rows: rows.withColumns(dict(columns)))
+
     def recent(self, depth: int, columns: Callable[[WindowSpec], Named]) -> "Sequences":
         """Add window `columns` that look at most `depth` rows back and never ahead."""
         return self._advance(

@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchline.functions.outcomes import labels
@@ -11,7 +11,7 @@ from touchline.operators.sequences import Sequences, latest
 from touchline.operators.sides import appearances, with_both_sides
 from touchline.operators.sizing import lookup
 from touchline.plans import silver
-from touchline.plans.form import match_order, team_histories, with_form_columns
+from touchline.plans.form import match_order, team_histories, with_form_columns, with_previous
 from touchline.schemas import (
     FEATURES,
     FIXTURE,
@@ -77,7 +77,7 @@ def form_at_kick_off(
     keep = [*FIXTURE, "fixture_ts_utc"]
     asked = appearances(targets, [*keep, "false AS is_result"])
     known = appearances(results.where("fixture_ts_utc IS NOT NULL"), [*keep, "true AS is_result"])
-    order = [*match_order(), *(name for name in SEASON if name not in team)]
+    order = _result_order(team)
     history = measure(Sequences.of(known.unionByName(asked), team, [F.desc("is_result"), *order]))
     standing = latest(f"IF(is_result, struct({', '.join(columns)}), NULL)")
     carried = history.reorder(["fixture_ts_utc", "is_result", *order[1:]]).running(form=standing)
@@ -85,6 +85,31 @@ def form_at_kick_off(
     return with_both_sides(targets, form, SEASON, columns)
 
 
+def form_before_result(
+    results: DataFrame,
+    team: Sequence[str],
+    measure: Callable[[Sequences], Sequences],
+    columns: Sequence[str],
+) -> DataFrame:
+    """What `form_at_kick_off` gives when dated `results` are their own targets, in half the work.
+
+    Each match takes over the values after the one before it. Matches at one instant do not see
+    each other, so they all share what the first of them took over.
+    """
+    sides = appearances(results, [*FIXTURE, "fixture_ts_utc"])
+    history = measure(Sequences.of(sides, team, _result_order(team)))
+    history = history.with_columns({"form": F.struct(*columns)})
+    taken_over = latest("IF(fixture_ts_utc = prev_fixture_ts_utc, NULL, struct(prev_form))")
+    carried = with_previous(history, ["fixture_ts_utc", "form"]).running(before=taken_over)
+    form = carried.rows().select(*FIXTURE, "is_home", "before.prev_form.*")
+    return with_both_sides(results, form, SEASON, columns)
+
+
+def _result_order(team: Sequence[str]) -> list[Column | str]:
+    """The match order, made total for a `team` that is followed across leagues or seasons."""
+    return [*match_order(), *(name for name in SEASON if name not in team)]
+
+
 def upcoming_features(fixtures: DataFrame) -> DataFrame:
     """Fixtures not yet played, with the same form columns that the training table has.
 

@@ -86,7 +86,7 @@ def with_runs(history: Sequences, kinds: Sequence[str], result: str) -> Sequence
     """Add `<kind>_run`: the true length of the run that ends with each row's `result` column."""
     breaks = {f"{k}_run": latest(f"IF({result} {RUNS[k]}, NULL, position)") for k in kinds}
     lengths = {name: F.expr(f"position - coalesce({name}, 0)") for name in breaks}
-    return history.running(**breaks).apply(lambda rows: rows.withColumns(lengths))
+    return history.running(**breaks).with_columns(lengths)
 
 
 def window_columns(length: int) -> Mapping[str, Column]:
@@ -107,7 +107,7 @@ def with_form_columns(history: Sequences, after_match: bool = False) -> Sequence
     }
     history = with_recent_form(history, FORM_LENGTH, after_match)
     history = with_runs(history, ["win", "unbeaten"], "last_result")
-    return history.apply(lambda rows: rows.withColumns(columns))
+    return history.with_columns(columns)
 
 
 def team_rows(fixtures: DataFrame) -> DataFrame:

@@ -62,15 +62,14 @@ def field_census(snapshots: DataFrame) -> DataFrame:
         level = pin(members, deeper=F.expr("count_if(json_type = 'object')"))
         levels.append(level.rows.drop("value"))
         objects = level.rows.where("json_type = 'object'") if level.metrics["deeper"] else None
-    return (
-        reduce(DataFrame.union, levels)
-        .groupBy("field_path", "json_type")
-        .agg(
-            F.sum("items").alias("occurrences"),
-            F.count_distinct("object_key").alias("object_count"),
-            F.min("dt").alias("first_dt"),
-            F.max("dt").alias("last_dt"),
-        )
+    field, occurrences = ["field_path", "json_type"], F.sum("items").alias("items")
+    by_object = reduce(DataFrame.union, levels).groupBy(*field, *origin).agg(occurrences)
+    by_day = by_object.groupBy(*field, "dt").agg(occurrences, F.count("*").alias("objects"))
+    return by_day.groupBy(field).agg(
+        F.sum("items").alias("occurrences"),
+        F.sum("objects").alias("object_count"),
+        F.min("dt").alias("first_dt"),
+        F.max("dt").alias("last_dt"),
     )
 
 

@@ -125,7 +125,7 @@ def streak_runs(matches: DataFrame) -> DataFrame:
 
     # A run's group also holds the matches after it, up to the next run; a standing run has none.
     place = "IF(in_run, position, NULL)"
-    runs = rows.groupBy(*TEAM, "kind", "run_number").agg(
+    summed = rows.groupBy(*TEAM, "kind", "run_number").agg(
         F.expr("count_if(in_run) AS run_length"),
         F.expr(f"min_by(fixture_id, {place}) AS first_fixture_id"),
         F.expr(f"max_by(fixture_id, {place}) AS last_fixture_id"),
@@ -133,6 +133,7 @@ def streak_runs(matches: DataFrame) -> DataFrame:
         F.expr(f"max_by(fixture_ts_utc, {place}) AS ended_at"),
         F.expr("bool_and(in_run) AS ongoing"),
     )
+    runs = pin(summed).rows
     longest = runs.groupBy(*TEAM, "kind").agg(F.max("run_length").alias("longest"))
     return runs.join(longest, [*TEAM, "kind"]).selectExpr(
         *runs.columns, "run_length = longest AS is_longest"

@@ -12,6 +12,7 @@ from touchline.operators.sides import appearances
 from touchline.operators.sizing import finest_first
 from touchline.plans.form import FORM_LENGTH, team_histories, with_previous, with_recent_form
 from touchline.schemas import APPEARANCE, FIXTURE, TEAM
+from touchline.workspace import pin
 
 LOAD_PERIOD = 14 * DAY
 DECAY = 0.8
@@ -83,7 +84,7 @@ def opponent_strength(matches: DataFrame) -> DataFrame:
     paired = own.selectExpr(
         *APPEARANCE, "position AS match_number", "points_avg AS own_form"
     ).withColumn("opponent_form", other)
-    rows = Sequences.of(paired, TEAM, ["match_number"]).recent(FORM_LENGTH, faced).rows()
+    rows = Sequences.of(pin(paired).rows, TEAM, ["match_number"]).recent(FORM_LENGTH, faced).rows()
     return rows.select(*APPEARANCE, "own_form", "opponent_form", "faced_form", "faced_count")
 
 

@@ -1,7 +1,7 @@
 """The input tables: Parquet files or folders named `<table>.parquet` in one data folder."""
 
 from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
+from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
@@ -13,8 +13,12 @@ FILES_PER_BATCH = 10_000
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read an input table with its declared schema."""
-    return prepare(spark).read.schema(ddl(INPUT_TABLES[name])).parquet(f"{data_dir}/{name}.parquet")
+    """Read an input table with its declared schema. Fails if it is not there."""
+    path = f"{data_dir}/{name}.parquet"
+    try:
+        return prepare(spark).read.schema(ddl(INPUT_TABLES[name])).parquet(path)
+    except AnalysisException as error:
+        raise MissingInput(f"There is no table at {path}.") from error
 
 
 def read_table_as_stored(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
