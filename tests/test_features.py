@@ -77,3 +77,4 @@ def test_all_window_lengths_share_one_narrow_scan_and_one_shuffle(spark, messy_d
     plan = plan_of(team_form_windows(spark, messy_dir))
     assert plan.count("Exchange hashpartitioning") == plan.count("Sort [") == 1
     assert "venue_name" not in plan
+    assert "EqualTo(status_short,FT)" in plan

@@ -85,14 +85,14 @@ def test_best_covering_equals_a_search_of_all_spans(spark):
         spark.createDataFrame(points, "key int, point long"),
         spark.createDataFrame(spans, "key int, start long, stop long, merit int"),
         ["key"],
-        [F.desc("merit")],
+        F.col("merit"),
         3,
     )
     expected = []
     for key, point in points:
         covering = [merit for k, start, stop, merit in spans if k == key and start <= point < stop]
-        expected += [(key, point, merit) for merit in covering[-3:] or [None]]
-    assert sorted(map(tuple, found.select("key", "point", "merit").collect())) == expected
+        expected.append((key, point, covering[::-1][:3]))
+    assert sorted(map(tuple, found.collect())) == expected
 
 
 def test_components_of_a_long_chain_a_hub_and_a_pair(spark):

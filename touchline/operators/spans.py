@@ -6,38 +6,56 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchline.operators.picking import first_rows
+from touchline.operators.sizing import finest_first
 
 
 def best_covering(
-    points: DataFrame, spans: DataFrame, keys: Sequence[str], order: Sequence[Column], count: int
+    points: DataFrame, spans: DataFrame, keys: Sequence[str], value: Column, count: int
 ) -> DataFrame:
-    """Join each point to the first `count` spans, by `order`, among those that cover it.
+    """Add `best` to each point: the `count` greatest values of the spans that cover it, in order.
 
     Within a key, points are numbered from 1 in `point`, and a span covers the points from `start`
     up to but excluding `stop`. Every span is cut into aligned cells whose widths are powers of
-    two, and each cell keeps its best `count` spans. A point lies in one cell of each width, so
-    those cells hold its exact answer, and n points cost n log n instead of n squared. Points
-    that nothing covers are kept, with null span columns.
+    two, and each cell keeps its best `count` values. A point lies in one cell of each width, so
+    those cells hold its exact answer, and n points cost n log n instead of n squared.
     """
-    cell = [*keys, "_width", "_cell"]
-    first, beyond = "(start + _width - 1) div _width", "stop div _width"
-    edges = f"array(IF({first} % 2 = 1, {first}, NULL), IF({beyond} % 2 = 1, {beyond} - 1, NULL))"
-    pieces = (
-        spans.where("start < stop")
-        .withColumn("_width", _widths_up_to("stop - start"))
-        .where(f"{first} < {beyond}")
-        .withColumn("_cell", F.explode(F.expr(edges)))
-        .where("_cell IS NOT NULL")
+    cell = ["_width", "_cell", *keys]
+    pieces = _cut_into_cells(spans).select(*cell, value.alias("_value"))
+    leaders = (
+        first_rows(pieces, cell, [F.desc("_value")], count)
+        .groupBy(finest_first(cell))
+        .agg(F.collect_list("_value").alias("_leaders"))
     )
-    leaders = first_rows(pieces, cell, order, count)
-    candidates = (
+    candidates = F.sort_array(F.flatten(F.collect_list("_leaders")), asc=False)
+    return (
         points.withColumn("_width", _widths_up_to("point"))
         .withColumn("_cell", F.expr("point div _width"))
-        .join(leaders, cell, "left")
-        .where("start IS NOT NULL OR _width = 1")
+        .join(leaders, finest_first(cell), "left")
+        .groupBy(finest_first(points.columns))
+        .agg(F.slice(candidates, 1, count).alias("best"))
+        .select(*points.columns, "best")
+    )
+
+
+def _cut_into_cells(spans: DataFrame) -> DataFrame:
+    """The fewest cells that tile each span, where cell c of width w holds points c*w to c*w+w-1.
+
+    Of the cells of one width that fit into a span, all pair up into cells of twice the width,
+    except for an odd first one and an even last one. Those two are the pieces of that width.
+    """
+    fitting = {
+        "_first": F.expr("(start + _width - 1) div _width"),
+        "_last": F.expr("stop div _width - 1"),
+    }
+    unpaired = "array(IF(_first % 2 = 1, _first, NULL), IF(_last % 2 = 0, _last, NULL))"
+    return (
+        spans.where("start < stop")
+        .withColumn("_width", _widths_up_to("stop - start"))
+        .withColumns(fitting)
+        .where("_first <= _last")
+        .withColumn("_cell", F.explode(F.expr(unpaired)))
+        .where("_cell IS NOT NULL")
     )
-    best = first_rows(candidates, [*keys, "point"], [F.isnull("start"), *order], count)
-    return best.where("start IS NOT NULL OR place = 1").drop("_width", "_cell", "place")
 
 
 def _widths_up_to(length: str) -> Column:

@@ -25,29 +25,23 @@ def known_form(updates: DataFrame) -> DataFrame:
     no team's fixtures are ever paired with each other.
     """
     timeline = pin(_team_timeline(pin(_believed_states(updates)).rows)).rows
-    kick_offs = timeline.where("change = 0").select(*APPEARANCE, "point", "known_results")
+    kick_offs = timeline.where("change = 0").select("point", "known_results", *APPEARANCE)
     spans = (
         timeline.where("change <> 0")
         .withColumnRenamed("fixture_id", "result_id")
         .groupBy(*TEAM, "update_id", "result_id", "fixture_ts_utc", "gf", "ga", "win_int")
         .agg(F.expr("min(point) + 1 AS start"), F.expr("max(point) + 1 AS stop"))
     )
+    result = F.struct("fixture_ts_utc", "result_id", points().alias("points"), "gf", "ga")
     # One more than needed, because a fixture may have had a result before its final kick-off.
-    newest_first = [F.desc("fixture_ts_utc"), F.desc("result_id")]
-    candidates = best_covering(kick_offs, spans, TEAM, newest_first, FORM_LENGTH + 1)
+    newest = best_covering(kick_offs, spans, TEAM, result, FORM_LENGTH + 1)
 
-    result = F.struct("fixture_ts_utc", "result_id", points().alias("points"), "gf", "ga")
-    others = F.collect_list(F.when(F.expr("result_id <> fixture_id"), result))
-    recent = F.slice(F.sort_array(others, asc=False), 1, FORM_LENGTH).alias("recent")
+    others = F.filter("best", lambda known: known["result_id"] != F.col("fixture_id"))
     sums = {"l5_points": "points", "l5_gf_sum": "gf", "l5_ga_sum": "ga"}
-    return (
-        candidates.groupBy(*APPEARANCE, "point", "known_results")
-        .agg(recent)
-        .selectExpr(
-            *APPEARANCE,
-            "known_results",
-            *(f"aggregate(recent.{v}, 0L, (a, b) -> a + b) AS {name}" for name, v in sums.items()),
-        )
+    return newest.withColumn("recent", F.slice(others, 1, FORM_LENGTH)).selectExpr(
+        *APPEARANCE,
+        "known_results",
+        *(f"aggregate(recent.{field}, 0L, (a, b) -> a + b) AS {to}" for to, field in sums.items()),
     )
 
 
