@@ -12,7 +12,7 @@ from touchline.models.training import (
     hold_out_last_season,
     preparation,
     save_model,
-    with_blank_examples,
+    training_set,
     with_probabilities,
 )
 from touchline.plans import silver
@@ -49,7 +49,7 @@ def train_goals_model(lake: Lake, examples: DataFrame) -> PipelineModel:
         )
         for side in SIDES
     ]
-    smoothed = with_blank_examples(examples, [f"goals_{side}" for side in SIDES], classes=4)
+    smoothed, _ = training_set(examples, [f"goals_{side}" for side in SIDES], classes=4)
     model = Pipeline(stages=[*preparation(standard_inputs()), *regressions]).fit(smoothed)
     return save_model(lake, "goals", model)
 

@@ -1,5 +1,6 @@
 """Fitting, storing and applying models. A model always carries its own input preparation."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.ml import Pipeline, PipelineModel, Transformer
@@ -17,6 +18,9 @@ from touchline.workspace import in_parallel, pin
 LEAST_PENALTY = 0.01
 # How far one standard deviation of a pre-match input is expected to move the log odds.
 _TYPICAL_EFFECT = 0.1
+# A fit passes over its examples dozens of times, so tasks with fewer than this cost more to start
+# than to run.
+_EXAMPLES_PER_TASK = 20_000
 
 
 def hold_out_last_season(matches: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -44,14 +48,16 @@ def preparation(inputs: Inputs) -> list[Transformer]:
     ]
 
 
-def with_blank_examples(examples: DataFrame, labels: Sequence[str], classes: int) -> DataFrame:
-    """Add one example without inputs for each label value from 0 to `classes` - 1.
+def training_set(examples: DataFrame, labels: Sequence[str], classes: int) -> tuple[DataFrame, int]:
+    """`examples` laid out for a fit, and their number.
 
-    This add-one smoothing keeps every outcome possible however little there is to learn from.
+    One example without inputs is added for each label value from 0 to `classes` - 1. This add-one
+    smoothing keeps every outcome possible however little there is to learn from.
     """
     values = examples.sparkSession.range(classes, numPartitions=1)
     blanks = values.selectExpr(*(f"id AS {label}" for label in labels))
-    return examples.unionByName(blanks, allowMissingColumns=True)
+    rows, count = examples.unionByName(blanks, allowMissingColumns=True), examples.count() + classes
+    return rows.coalesce(math.ceil(count / _EXAMPLES_PER_TASK)), count
 
 
 def fit_classifier(
@@ -62,9 +68,9 @@ def fit_classifier(
     The default penalty is a fixed prior on the coefficients: it keeps a model with few examples
     from learning noise, and fades as they grow in number.
     """
-    examples = with_blank_examples(examples, [label], classes)
+    examples, count = training_set(examples, [label], classes)
     if penalty is None:
-        penalty = max(LEAST_PENALTY, 1 / (examples.count() * _TYPICAL_EFFECT**2))
+        penalty = max(LEAST_PENALTY, 1 / (count * _TYPICAL_EFFECT**2))
     regression = LogisticRegression(labelCol=label, regParam=penalty, tol=1e-4)
     return Pipeline(stages=[*preparation(inputs), regression]).fit(examples)
 

@@ -12,6 +12,7 @@ from touchline.plans.updates import IN_PLAY, fixture_states, identified
 from touchline.schemas import FIXTURE, ddl
 from touchline.sources.lake import Lake
 from touchline.streaming.runner import checkpointed
+from touchline.workspace import pin
 
 _NAME = "live_odds"
 _SCORES = {**dict.fromkeys(("update_id", *FIXTURE), "bigint"), **dict.fromkeys(OUTCOMES, "double")}
@@ -42,7 +43,7 @@ def live_model(lake: Lake, past_updates: DataFrame) -> PipelineModel:
         return stored
     results = silver.finished(fixture_states(past_updates))
     outcomes = results.select(*FIXTURE, outcome_index().alias("outcome"))
-    examples = live_polls(past_updates).join(outcomes, FIXTURE)
+    examples = pin(live_polls(past_updates).join(outcomes, FIXTURE)).rows
     model = fit_classifier(examples, _INPUTS, "outcome", len(OUTCOMES), penalty=0.001)
     return save_model(lake, _NAME, model)
 
