@@ -220,3 +220,13 @@ def test_faulty_pulls_are_flagged_with_their_reason(spark):
     assert sorted(map(tuple, flagged.select("league", "dt", "main_signal").collect())) == [
         (league, "2024-03-09", signal) for league, (signal, _) in faults.items()
     ]
+
+
+def test_a_season_that_grows_from_day_to_day_is_not_flagged(spark):
+    rows = [
+        fixture(n, goals=(n % 3, 1), league=league, dt=f"2024-03-0{day}")
+        for league in range(10)
+        for day in range(1, 5)
+        for n in range(3**day if league == 0 else 20)
+    ]
+    assert folder_anomalies(frame(spark, "silver_fixtures", rows)).where("is_anomaly").isEmpty()

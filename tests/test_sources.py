@@ -13,6 +13,8 @@ from tests.building import fixture, frame
 from tests.comparing import plan_of, values
 from touchline.errors import TouchlineError
 from touchline.jobs.silver import import_legacy_silver
+from touchline.queries import inputs
+from touchline.schemas import FOLDER
 from touchline.sources.folders import Scope
 from touchline.sources.lake import Lake
 from touchline.sources.objects import list_objects
@@ -36,6 +38,14 @@ def test_only_the_wanted_folders_are_opened(spark, lake):
     assert Lake(spark, lake.root, Scope(season=1999)).silver.read().count() == 0
 
 
+def test_old_days_of_a_partitioned_input_table_are_pruned(spark, tmp_path):
+    rows = frame(spark, "silver_fixtures", [fixture(1, dt="a"), fixture(2, dt="b")])
+    rows.write.partitionBy(FOLDER).parquet(str(tmp_path / "silver_fixtures.parquet"))
+    current = inputs.current(spark, str(tmp_path))
+    assert "dynamicpruningexpression(dt" in plan_of(current)
+    assert values(current, "fixture_id") == [(2,)]
+
+
 def test_a_folder_name_is_never_taken_for_a_pattern(spark, lake):
     name = "copy {1} [a*?] 50% \\"
     lake.silver.replace(frame(spark, "silver_fixtures", [fixture(1, dt=name)]))

@@ -22,6 +22,8 @@ _DEFECTS = {
 
 # Each signal with the least spread it is granted, since most folders agree exactly on some.
 _LEAST_SPREAD = {"size": 0.05, "lost_results": 0.02, "goals": 0.5, **dict.fromkeys(_DEFECTS, 1.0)}
+# Losses are measured against this many extra rows, so that one correction in a tiny cup is none.
+_CUSHION = 10
 # The distance between a normal distribution's 10th and 90th percentile, in standard deviations.
 _DECILE_RANGE = 2.563
 
@@ -29,8 +31,8 @@ _DECILE_RANGE = 2.563
 def folder_anomalies(silver: DataFrame) -> DataFrame:
     """Score each folder by its most unusual signal, in robust standard deviations.
 
-    Signals compare a folder's size with its league's usual one, its share of results with that of
-    the day before, and its defects and goals with what its number of rows would lead one to
+    A season only grows, so the signals are the rows and results that a folder has lost since its
+    earlier days, and its defects and goals beyond what its number of rows would lead one to
     expect. Their normal centre and spread are learned from all folders by quantiles, which
     outliers cannot drag.
     """
@@ -81,12 +83,13 @@ def _signals(silver: DataFrame) -> DataFrame:
 
     league, by_day = Window.partitionBy("league"), Window.partitionBy(SEASON).orderBy("dt")
     usual_goals = F.try_divide(F.sum("goals").over(league), F.sum("scored_rows").over(league))
-    # Shares rather than counts, so that a folder that was cut short is blamed on its size alone.
-    finished_share = F.col("finished_rows") / F.col("row_count")
-    kept = F.try_divide(finished_share, F.lag(finished_share).over(by_day))
+    most_rows, most_results = (F.max(name).over(by_day) for name in ("row_count", "finished_rows"))
+    lost_rows = most_rows - F.col("row_count")
+    # A folder that was cut short is blamed on its size alone.
+    lost_results = F.greatest(most_results - F.col("finished_rows") - lost_rows, F.lit(0))
     signals = {
-        "size": F.log(F.col("row_count") / F.percentile("row_count", 0.5).over(league)),
-        "lost_results": F.greatest(1 - kept, F.lit(0.0)),
+        "size": lost_rows / (most_rows + _CUSHION),
+        "lost_results": lost_results / (most_results + _CUSHION),
         "goals": surplus("goals", F.zeroifnull(usual_goals) * F.col("scored_rows")),
     }
     for name, (_, among) in _DEFECTS.items():

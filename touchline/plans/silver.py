@@ -40,7 +40,8 @@ def folder_sequence(rows: DataFrame) -> DataFrame:
 
 def in_folders(rows: DataFrame, folders: DataFrame) -> DataFrame:
     """The rows that lie in the given folders."""
-    return rows.join(lookup(folders.select(FOLDER)), FOLDER, "semi")
+    # The comparison drops nothing, but prompts Spark to prune a partitioned table at run time.
+    return rows.join(lookup(folders.select(FOLDER)).where("dt >= ''"), FOLDER, "semi")
 
 
 def outside_folders(rows: DataFrame, folders: DataFrame) -> DataFrame:
