@@ -26,8 +26,8 @@ def test_layer_by_layer_with_strict_rules(spark, lake, tmp_path, capsys):
 def test_the_silver_stream_follows_the_landing_stream(spark, lake, tmp_path):
     def deliver(*calls: dict) -> list[tuple]:
         data = add_file(tmp_path, "api_pulls", list(calls))
-        for job in ("bronze", "silver"):
-            assert main(["stream", job, "--data", data, "--lake", lake.root]) == 0
+        assert main(["stream", "bronze", "--data", data, "--lake", lake.root]) == 0
+        assert main(["stream", "silver", "--lake", lake.root]) == 0
         return values(lake.silver.read(), "fixture_id", "goals_home")
 
     assert deliver(pull(2, [played(1, goals=(3, 0))], at(hours=1))) == [(1, 3)]

@@ -15,6 +15,7 @@ from touchline.errors import TouchlineError
 from touchline.jobs.silver import import_legacy_silver
 from touchline.queries import inputs
 from touchline.schemas import FOLDER
+from touchline.session import prepare
 from touchline.sources.folders import Scope
 from touchline.sources.lake import Lake
 from touchline.sources.objects import list_objects
@@ -140,3 +141,13 @@ def test_a_cluster_must_name_its_shared_folder():
     assert shared_folder(named) == "hdfs:///shared"
     with pytest.raises(TouchlineError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_a_session_gets_missing_settings_and_keeps_its_own():
+    settings = {"spark.sql.adaptive.forceOptimizeSkewedJoin": "false"}
+    conf = SimpleNamespace(get=settings.get, set=settings.__setitem__)
+    cluster = SimpleNamespace(master="yarn", defaultParallelism=4000)
+    prepare(SimpleNamespace(sparkContext=cluster, conf=conf))
+    assert settings["spark.sql.adaptive.forceOptimizeSkewedJoin"] == "false"
+    assert settings["spark.sql.parquet.columnarReaderBatchSize"] == "256"
+    assert settings["spark.sql.shuffle.partitions"] == "16000"

@@ -4,17 +4,18 @@ import argparse
 import inspect
 import logging
 import sys
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from touchline.errors import TouchlineError
+from touchline.errors import MissingInput, TouchlineError
 from touchline.jobs import features, landing, reports, silver, tasks
 from touchline.jobs.all_layers import run_all_layers
 from touchline.models.predictions import publish_predictions
 from touchline.queries import inputs
 from touchline.queries.listing import all_queries
+from touchline.schemas import SEASON
 from touchline.session import create_session
 from touchline.sources.folders import Scope
 from touchline.sources.lake import Lake
@@ -140,10 +141,12 @@ def _stream(arguments: argparse.Namespace) -> None:
     """Run a streaming job over what has arrived, or keep it running."""
     job, table = _STREAMS[arguments.job]
     lake = Lake(_session(), arguments.lake)
-    if table:
+    if table is None:
+        writer = job(lake, layers.landing_snapshots(lake))
+    elif arguments.data:
         writer = job(lake, stream_table(lake.spark, arguments.data, table))
     else:
-        writer = job(lake, layers.landing_snapshots(lake))
+        raise MissingInput(f"This stream follows {table}; name its folder in --data.")
     if arguments.every:
         writer.trigger(processingTime=arguments.every).start().awaitTermination()
     else:
@@ -180,48 +183,61 @@ def _show(rows: DataFrame) -> None:
     rows.show(_SHOWN_ROWS, truncate=40)
 
 
+def _day(text: str) -> str:
+    return date.fromisoformat(text).isoformat()
+
+
 def _parser() -> argparse.ArgumentParser:
-    def day(text: str) -> str:
-        return date.fromisoformat(text).isoformat()
-
-    options = {
-        "job": {"choices": list(_STREAMS)},
-        "query": {"choices": list(all_queries()), "metavar": "NAME"},
-        "about": {"choices": list(all_queries()), "metavar": "NAME", "nargs": "?"},
-        "--data": {"required": True, "help": "folder that holds the input tables"},
-        "--lake": {"required": True, "help": "root of the lake"},
-        "--league": {"type": int, "help": "only this league"},
-        "--season": {"type": int, "help": "only this season"},
-        "--run-date": {"type": day, "default": inputs.today(), "help": "default: today in UTC"},
-        "--dt": {"help": "the bronze day to build from; default: each season's latest"},
-        "--files": {"help": "root of a tree with one JSON file per snapshot"},
-        "--strict": {"action": "store_true", "help": "fail a season instead of quarantining rows"},
-        "--source": {"required": True, "help": "folder that holds the league= folders"},
-        "--every": {"help": "keep running at this interval, such as '1 minute'"},
-        "--out": {"help": "write the result as Parquet to this new folder"},
-    }
-    on_lake = ["--lake", "--league", "--season"]
-    commands = {
-        "run": (_run, ["--data", *on_lake, "--run-date"]),
-        "land": (_land, ["--data", *on_lake]),
-        "silver": (_silver, [*on_lake, "--dt", "--files", "--strict"]),
-        "features": (_features, [*on_lake, "--run-date", "--strict"]),
-        "backfill": (_backfill, on_lake),
-        "import-silver": (_import_silver, ["--source", *on_lake]),
-        "merge-updates": (_merge_updates, ["--data", *on_lake]),
-        "merge-features": (_merge_features, on_lake),
-        "validate": (_validate, on_lake),
-        "report": (_report, on_lake),
-        "predict": (_predict, [*on_lake, "--run-date"]),
-        "stream": (_stream, ["job", "--data", "--lake", "--every"]),
-        "query": (_query, ["query", "--data", "--out"]),
-        "queries": (_queries, ["about"]),
-    }
     parser = argparse.ArgumentParser(prog="touchline", description=__doc__)
-    subparsers = parser.add_subparsers(required=True, metavar="COMMAND")
-    for name, (command, accepted) in commands.items():
-        subparser = subparsers.add_parser(name, help=command.__doc__, description=command.__doc__)
-        subparser.set_defaults(command=command)
-        for option in accepted:
-            subparser.add_argument(option, **options[option])
+    commands = parser.add_subparsers(required=True, metavar="COMMAND")
+
+    def option(name: str, **settings) -> argparse.ArgumentParser:
+        holder = argparse.ArgumentParser(add_help=False)
+        holder.add_argument(name, **settings)
+        return holder
+
+    def command(name: str, run: Callable, *options: argparse.ArgumentParser) -> None:
+        added = commands.add_parser(
+            name, parents=options, help=run.__doc__, description=run.__doc__
+        )
+        added.set_defaults(command=run)
+
+    data = option("--data", required=True, help="folder that holds the input tables")
+    lake = option("--lake", required=True, help="root of the lake")
+    scope = [option(f"--{name}", type=int, help=f"only this {name}") for name in SEASON]
+    run_date = option("--run-date", type=_day, default=inputs.today(), help="default: today in UTC")
+    strict = option("--strict", action="store_true", help="fail a season instead of quarantining")
+    query_name = {"choices": list(all_queries()), "metavar": "NAME"}
+
+    command("run", _run, data, lake, *scope, run_date)
+    command("land", _land, data, lake, *scope)
+    command(
+        "silver",
+        _silver,
+        lake,
+        *scope,
+        strict,
+        option("--dt", help="the bronze day to build from; default: each season's latest"),
+        option("--files", help="root of a tree with one JSON file per snapshot"),
+    )
+    command("features", _features, lake, *scope, run_date, strict)
+    command("backfill", _backfill, lake, *scope)
+    source = option("--source", required=True, help="folder that holds the league= folders")
+    command("import-silver", _import_silver, source, lake, *scope)
+    command("merge-updates", _merge_updates, data, lake, *scope)
+    command("merge-features", _merge_features, lake, *scope)
+    command("validate", _validate, lake, *scope)
+    command("report", _report, lake, *scope)
+    command("predict", _predict, lake, *scope, run_date)
+    command(
+        "stream",
+        _stream,
+        option("job", choices=list(_STREAMS)),
+        option("--data", help="folder that holds the input tables; 'silver' follows the lake"),
+        lake,
+        option("--every", help="keep running at this interval, such as '1 minute'"),
+    )
+    out = option("--out", help="write the result as Parquet to this new folder")
+    command("query", _query, option("query", **query_name), data, out)
+    command("queries", _queries, option("about", nargs="?", **query_name))
     return parser

@@ -5,12 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# League points for a win and a draw.
 WIN_POINTS = 3
 DRAW_POINTS = 1
 
 # The 1X2 label by home minus away goals: bucket edges, then one label for each bucket.
 MARGIN_EDGES = (-100, -0.5, 0.5, 100)
 MARGIN_LABELS = ("2", "X", "1")
+# The over/under label is 1 for more goals than this.
 GOAL_LINE = 2.5
 
 

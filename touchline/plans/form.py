@@ -13,6 +13,7 @@ from touchline.operators.sequences import Sequences, latest
 from touchline.operators.sides import appearances
 from touchline.schemas import APPEARANCE, FIXTURE, FORM, SEASON
 
+# The number of matches behind the feature table's `l5_` columns.
 FORM_LENGTH = 5
 
 # The kinds of run, each with the results (1 win, 0 draw, -1 loss) that keep it going.

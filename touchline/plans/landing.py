@@ -9,6 +9,7 @@ from touchline.functions.object_keys import snapshot_key
 from touchline.operators.picking import keep_last
 from touchline.schemas import FOLDER, SEASON
 
+# The endpoint that an envelope names, and how many characters of a rejected body are kept.
 ENDPOINT = "fixtures"
 DETAIL_LENGTH = 300
 

@@ -7,8 +7,10 @@ from touchline.operators.picking import first_rows
 from touchline.operators.sizing import lookup
 from touchline.schemas import FOLDER, SEASON
 
+# The most rows in a folder's CSV sample.
 SAMPLE_ROWS = 50
 
+# Conditions on a fixture, in SQL. The provider's status for a match ended in regular time is 'FT'.
 FULL_TIME = "status_short = 'FT'"
 SCORED = "goals_home IS NOT NULL AND goals_away IS NOT NULL"
 DATED = "fixture_id IS NOT NULL AND fixture_ts_utc IS NOT NULL"

@@ -5,6 +5,8 @@ from collections.abc import Mapping
 Columns = Mapping[str, str]
 """Column names with their Spark SQL types, in table order."""
 
+# Keys, each from coarse to fine. `league` and `season` say where a row is filed; an item's own
+# `league_id` and `league_season` may differ. An appearance is one team's side of a fixture.
 SEASON = ["league", "season"]
 FOLDER = [*SEASON, "dt"]
 FIXTURE = [*SEASON, "fixture_id"]
@@ -91,6 +93,7 @@ def _side_columns(side: str) -> Columns:
 
 FEATURES = {**SILVER, **LABELS, **_side_columns("home"), **_side_columns("away")}
 
+# The members of the JSON document that accompanies each feature folder.
 CHECKS = {
     "rows": "bigint",
     "cols": "bigint",

@@ -14,6 +14,8 @@ _RUNTIME_DEFAULTS = {
     # A JSON object may repeat a member; the last value counts.
     "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Bodies reach a megabyte. Spark's 4096 rows per read batch would overflow a column's buffer.
+    "spark.sql.parquet.columnarReaderBatchSize": "256",
     # Split a hot join key even where the next step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # No update is ever dropped for being late, so stream state must be free to outgrow the heap.
