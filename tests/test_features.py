@@ -1,13 +1,18 @@
 """The feature table on hand-worked cases."""
 
+from itertools import takewhile
+
+import pandas as pd
 import pytest
 
 from tests.building import at, fixture, frame
 from tests.comparing import assert_same_rows, plan_of, records
 from touchline.plans.features import feature_table, upcoming_features
+from touchline.plans.form import team_histories, with_form_columns
 from touchline.plans.wider_form import decayed_averages
+from touchline.queries import inputs
 from touchline.queries.form import team_form_windows
-from touchline.schemas import FEATURES, FOLDER_COLUMNS, FORM_FEATURES
+from touchline.schemas import FEATURES, FOLDER_COLUMNS, FORM_FEATURES, TEAM
 
 SCORES = [(2, 0), (1, 0), (1, 1), (0, 2), (3, 1), (2, 1), (0, 0)]
 SEASON = [fixture(number, 1, 10 + number, goals) for number, goals in enumerate(SCORES)]
@@ -32,6 +37,23 @@ def test_a_hand_worked_season(spark):
     assert table["label_ou25"] == [0, 0, 0, 0, 1, 1, 0]
 
 
+def test_windows_equal_a_look_back_from_every_match(spark, messy_dir):
+    def look_back(games: pd.DataFrame) -> pd.DataFrame:
+        games = games.sort_values("position")
+        margins = list(games.gf - games.ga)
+        newest_first = [margins[:index][::-1] for index in range(len(margins))]
+        runs = [len(list(takewhile(lambda margin: margin >= 0, past))) for past in newest_first]
+        return games.assign(
+            l5_wins=[float(sum(margin > 0 for margin in past[:5])) for past in newest_first],
+            l5_draws=[float(past[:5].count(0)) for past in newest_first],
+            streak_unbeaten=[run + 1 if run else 0 for run in runs],
+        )
+
+    form = with_form_columns(team_histories(inputs.finished(spark, messy_dir))).rows()
+    form = form.select(*TEAM, "position", "gf", "ga", "l5_wins", "l5_draws", "streak_unbeaten")
+    assert_same_rows(form.groupBy(TEAM).applyInPandas(look_back, form.schema), form)
+
+
 def test_form_ignores_its_own_match_later_ones_and_other_seasons(spark):
     disturbed = [
         *SEASON[:4],

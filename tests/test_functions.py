@@ -76,11 +76,13 @@ def test_stamps_are_written_in_utc(spark):
             f"{t:%Y-%m-%d}",
             f"{t:%Y%m%dT%H%M%S}",
             t.isoformat(timespec="microseconds"),
-        ] for t in moments
+        ]
+        for t in moments
     ]
 
 
 def test_only_invalid_bytes_are_dropped(spark):
+    # Text and broken byte sequences, made up for the test.
     random = Random(2)
     pieces = [c.encode() for c in "aé€😀\ufffd"]
     pieces += [bytes([b]) for b in b"\x80\xbf\xc3\xe2\xed\xa0\xf0\xff"]

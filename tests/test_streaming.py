@@ -111,7 +111,8 @@ def test_an_overturned_result_removes_its_teams(spark, lake, tmp_path):
     assert deliver(update(3, 1, at(9), status_short="CANC")) == [(1, 3), (3, 0)]
 
 
-def test_silver_survives_losing_a_folder_while_it_is_replaced(spark, lake, tmp_path):
+@pytest.mark.parametrize("lose", [lambda file: file.write_bytes(b""), Path.unlink])
+def test_silver_survives_losing_a_folder_while_it_is_replaced(spark, lake, tmp_path, lose):
     def deliver(*snapshots: dict) -> None:
         data_dir = add_file(tmp_path, "bronze_snapshots", list(snapshots))
         drain(layers.keep_silver(lake, stream_table(spark, data_dir, "bronze_snapshots")))
@@ -119,8 +120,8 @@ def test_silver_survives_losing_a_folder_while_it_is_replaced(spark, lake, tmp_p
     deliver(snapshot([played(1)], "a"))
     with stopped(FolderTable, "replace", "silver/fixtures", after=False):
         deliver(snapshot([played(2)], "b"))
-    # An emptied file stands in for a stop between removing the folder and moving the new one in.
-    next(Path(lake.silver.path).rglob("part-*")).write_bytes(b"")
+    # This stands in for a stop between removing the only folder and moving the new one in.
+    lose(next(Path(lake.silver.path).rglob("part-*")))
     deliver()
     assert values(lake.silver.read(), "fixture_id") == [(1,), (2,)]
 
