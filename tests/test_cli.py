@@ -1,6 +1,6 @@
 """The command line, driven the way an operator would."""
 
-from tests.building import add_file, at, fixture, frame, played, pull, update
+from tests.building import add_file, at, fixture, frame, played, pull, snapshot, update
 from tests.comparing import values
 from touchline.cli import main
 
@@ -46,6 +46,19 @@ def test_polls_and_features_are_merged_and_silver_is_validated(spark, lake, tmp_
         assert printed in capsys.readouterr().out
 
 
+def test_a_lake_of_named_files_is_inspected_and_taken_over(spark, lake, tmp_path, capsys):
+    old, stored = tmp_path / "old", snapshot({"data": {"response": [played(1), played(2)]}})
+    file = old / stored["object_key"]
+    file.parent.mkdir(parents=True)
+    file.write_bytes(stored["body"])
+
+    assert main(["inventory", "--files", str(old)]) == 0
+    assert " silver|" in capsys.readouterr().out
+    assert main(["silver", "--files", str(old), "--lake", lake.root]) == 0
+    assert main(["backfill", "--lake", lake.root]) == 0
+    assert values(lake.features.read(), "fixture_id", "home_l5_wins") == [(1, 0), (2, 1)]
+
+
 def test_a_mistyped_input_path_is_an_error(spark, lake, tmp_path, capsys):
     for command, option in (("land", "--data"), ("import-silver", "--source")):
         assert main([command, option, str(tmp_path / "nowhere"), "--lake", lake.root]) == 1

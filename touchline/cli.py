@@ -13,12 +13,14 @@ from touchline.errors import MissingInput, TouchlineError
 from touchline.jobs import features, landing, reports, silver, tasks
 from touchline.jobs.all_layers import run_all_layers
 from touchline.models.predictions import publish_predictions
+from touchline.plans import catalog
 from touchline.queries import inputs
 from touchline.queries.listing import all_queries
 from touchline.schemas import SEASON
 from touchline.session import create_session
 from touchline.sources.folders import Scope
 from touchline.sources.lake import Lake
+from touchline.sources.objects import list_objects
 from touchline.sources.tables import read_table, stream_table
 from touchline.streaming import activity, alerts, fixtures, layers
 from touchline.streaming.runner import drain
@@ -96,6 +98,11 @@ def _backfill(arguments: argparse.Namespace) -> None:
     print(f"Built {features.backfill_features(lake, lake.silver.read())} folder(s).")
 
 
+def _inventory(arguments: argparse.Namespace) -> None:
+    """Show which job each season of a lake with one named file per folder needs next."""
+    _show(catalog.freshness(list_objects(_session(), arguments.files)).orderBy(SEASON))
+
+
 def _import_silver(arguments: argparse.Namespace) -> None:
     """Take over silver folders written by pandas."""
     silver.import_legacy_silver(_lake(arguments), arguments.source)
@@ -222,6 +229,7 @@ def _parser() -> argparse.ArgumentParser:
     )
     command("features", _features, lake, *scope, run_date, strict)
     command("backfill", _backfill, lake, *scope)
+    command("inventory", _inventory, option("--files", required=True, help="root of that lake"))
     source = option("--source", required=True, help="folder that holds the league= folders")
     command("import-silver", _import_silver, source, lake, *scope)
     command("merge-updates", _merge_updates, data, lake, *scope)

@@ -63,6 +63,7 @@ def folder_anomalies(silver: DataFrame) -> DataFrame:
 
 
 def _signals(silver: DataFrame) -> DataFrame:
+    """One row per folder with a column for each signal, which is near 0 in a normal folder."""
     goals = f"IF({FULL_TIME} AND {PLAUSIBLE}, goals_home + goals_away, NULL)"
     profiles = pin(
         silver.groupBy(FOLDER).agg(

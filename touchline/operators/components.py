@@ -23,6 +23,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
             break
         edges = remaining.rows
 
+    # Walking back from the smallest graph, every node takes the label that its leader ended with.
     labels = merges.pop()
     while merges:
         later = labels.for_join().selectExpr("node AS leader", "leader AS final")

@@ -26,7 +26,10 @@ K_FACTOR = 20.0
 SCALE = 400.0
 
 _ORDER = ["fixture_ts_utc", "season", "fixture_id"]
+# Opening ratings that move by less than this between two passes differ only by rounding.
 _SETTLED = 1e-10
+# The derivative of a team's gain by its own rating, up to the variance of the result.
+_SELF_CORRECTION = K_FACTOR * math.log(10) / SCALE
 _RATED = (
     "league bigint, season bigint, fixture_id bigint,"
     " home_rating double, away_rating double, home_expected double"
@@ -50,8 +53,6 @@ class _Replay:
         self.games = games.sort_by([(name, "ascending") for name in _ORDER])
         self.opening = dict(_rows(openings, "team_id", "opening")) if openings is not None else {}
         self.rating = rating = defaultdict(lambda: START_RATING, self.opening)
-        # The share of an error in a team's opening rating that is still in its current one.
-        self.memory = memory = defaultdict(lambda: 1.0)
         self.before = []
         for home, away, result in _rows(self.games, "home_team_id", "away_team_id", "result"):
             expected = 1 / (1 + 10 ** ((rating[away] - rating[home]) / SCALE))
@@ -59,15 +60,23 @@ class _Replay:
             gain = K_FACTOR * (result - expected)
             rating[home] += gain
             rating[away] -= gain
-            kept = 1 - K_FACTOR * math.log(10) / SCALE * expected * (1 - expected)
-            memory[home] *= kept
-            memory[away] *= kept
 
     def rated(self) -> pa.Table:
+        """Each game with the ratings and the expectation just before it."""
         names = [*FIXTURE, "home_rating", "away_rating", "home_expected"]
         return pa.table([*self.games.select(FIXTURE).columns, *zip(*self.before)], names)
 
     def closings(self) -> pa.Table:
+        """Each team's opening and closing rating in this chunk.
+
+        `memory` is the share of an error in the opening rating that is left in the closing one.
+        """
+        memory = defaultdict(lambda: 1.0)
+        pairings = _rows(self.games, "home_team_id", "away_team_id")
+        for (home, away), (_, _, expected) in zip(pairings, self.before):
+            kept = 1 - _SELF_CORRECTION * expected * (1 - expected)
+            memory[home] *= kept
+            memory[away] *= kept
         teams = list(self.rating)
         return pa.table(
             {
@@ -75,12 +84,13 @@ class _Replay:
                 "team_id": teams,
                 "opening": [self.opening[team] for team in teams],
                 "closing": [self.rating[team] for team in teams],
-                "memory": [self.memory[team] for team in teams],
+                "memory": [memory[team] for team in teams],
             }
         )
 
 
 def _rate_in_chunks(games: DataFrame) -> DataFrame:
+    """Rate leagues that are too large for one task. After n passes, n + 1 chunks are exact."""
     key, size = ["league", "chunk"], max_group_rows(games.sparkSession)
     numbered = number_rows(games, ["league"], _ORDER)
     chunk = F.expr(f"(position - 1) div {size}")

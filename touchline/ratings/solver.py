@@ -76,6 +76,7 @@ def fit(terms: DataFrame, scope: Sequence[str], model: PairModel) -> DataFrame:
 
 
 def _fit_in_task(pairs: pa.Table, scope: list[str], model: PairModel) -> pa.Table:
+    """Solve one scope of bounded size. A node is one team in one role, at index `own`."""
     column = {name: pairs[name].to_numpy() for name in pairs.column_names}
     teams, own = np.unique(column["team_id"], return_inverse=True)
     roles = column["role"].max() + 1
@@ -124,6 +125,7 @@ def _fit_in_task(pairs: pa.Table, scope: list[str], model: PairModel) -> pa.Tabl
 
 
 def _fit_across_tasks(pairs: DataFrame, scope: list[str], model: PairModel) -> DataFrame:
+    """The method of `_fit_in_task` on DataFrames, with all scopes taken as one system."""
     node = [*scope, "team_id", "role"]
     value, weight, other = F.col("value"), F.col("weight"), F.col("other")
     totals = (F.sum(name).alias(name) for name in ("played", "observed"))
@@ -155,6 +157,8 @@ def _fit_across_tasks(pairs: DataFrame, scope: list[str], model: PairModel) -> D
 def _newton_step(nodes: Pinned, slopes: DataFrame, scope: list[str], coupling: int) -> DataFrame:
     """Move `value` by one Newton step. Each inner step is one pass, which also takes its sums."""
     node = [*scope, "team_id", "role"]
+    # The next residual's norms are quadratic in the step length, which is not known yet. Summing
+    # their three coefficients now saves a second pass.
     sums = {"along": F.expr("sum(direction * product)")}
     for scale in ("curvature", "margin"):
         terms = ("residual * residual", "-2 * residual * product", "product * product")

@@ -107,6 +107,7 @@ def keep_sessions(lake: Lake, updates: DataFrame) -> DataStreamWriter:
 
 
 def _sessions(sums: DataFrame) -> DataFrame:
+    """Chain each season's slots into sessions. The window sees one row per slot, not per poll."""
     span = [F.min("started_at").alias("started_at"), F.max("ended_at").alias("ended_at")]
     totals = [*span, F.sum("updates").alias("updates")]
     by_time = Window.partitionBy(SEASON).orderBy("slot")

@@ -95,6 +95,7 @@ def watch_missing_results(lake: Lake, updates: DataFrame) -> DataStreamWriter:
 
 
 def _first_closings(sightings: DataFrame) -> DataFrame:
+    """Each fixture's first live sighting, and the first closing one within the deadline."""
     starts = sightings.where("live").groupBy(FIXTURE).agg(F.min("fetched_at").alias("live_at"))
     in_time = f"unix_micros(fetched_at) - unix_micros(live_at) BETWEEN 0 AND {RESULT_DEADLINE}"
     return (
