@@ -1,10 +1,11 @@
 """Small array helpers for the work that operators do inside a task."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 # Odd 64-bit multipliers: the golden ratio, and the first one of the SplitMix64 finaliser.
 _BASE = 0x9E3779B97F4A7C15
@@ -47,6 +48,13 @@ def slabs(sizes: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
     return pairwise([*firsts.tolist(), len(sizes)])
 
 
+def text_batches(batches: Iterable[pa.RecordBatch], limit: int) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches with `limit` bytes of `text`, plus one row."""
+    for batch in batches:
+        for low, high in slabs(pc.binary_length(batch["text"]).to_numpy(), limit):
+            yield batch.slice(low, high - low)
+
+
 def gram_hashes(values: np.ndarray, width: int) -> np.ndarray:
     """A 64-bit hash of every `width` consecutive values."""
 
@@ -62,6 +70,12 @@ def sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
     return _slide(values, width, lambda left, right, _: np.minimum(left, right))
 
 
+def slices(data: bytes, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """The stretches of `data` between these positions, as an array of `bytes`."""
+    cut = (data[start:end] for start, end in zip(starts.tolist(), ends.tolist()))
+    return np.fromiter(cut, object, len(starts))
+
+
 def binary_array(data: np.ndarray, bounds: np.ndarray) -> pa.BinaryArray:
     """The bytes of `data` as an Arrow array that is cut at these byte `bounds`."""
     buffers = [None, pa.py_buffer(bounds.astype(np.int32)), pa.py_buffer(data)]

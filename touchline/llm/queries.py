@@ -1,28 +1,68 @@
 """The corpus operators on whole tables. Each query takes a session and a data folder."""
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.llm import mixing, simhash, token_files
+from touchline.llm import recipe
 from touchline.llm.corpus import read_corpus_table
+from touchline.llm.decontamination import contamination
+from touchline.llm.line_dedup import remove_repeated_lines
 from touchline.llm.quality_rules import judge_quality
-from touchline.workspace import fresh_folder
+from touchline.llm.simhash import simhash_classes
+from touchline.llm.substring_dedup import remove_repeated_words
+from touchline.llm.suffix_dedup import remove_repeated_bytes
+
+
+def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each document loses, and keeps, without the 50-byte strings of earlier documents."""
+    return remove_repeated_bytes(_documents(spark, data_dir)).select(
+        "doc_id",
+        "n_bytes",
+        "n_removed",
+        F.size("spans").cast("bigint").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's probability of being toxic, with the examples nearest to it."""
+    docs = _documents(spark, data_dir)
+    model = recipe.toxicity_model(docs, read_corpus_table(spark, data_dir, "labels"))
+    return model.score(docs).select(
+        "doc_id",
+        recipe.held_out().alias("held_out"),
+        "score",
+        (F.col("score") >= recipe.TOXIC_FROM).cast("int").alias("predicted"),
+        "evidence",
+    )
+
 
-SOURCE_WEIGHTS = (1, 2, 3)
-TOKENIZER_FILE = "word_bpe_49k.json"
-END_ID = 1
+def repeated_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each document loses, and keeps, without the 50-word runs of earlier documents."""
+    return remove_repeated_words(_documents(spark, data_dir)).select(
+        "doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256")
+    )
 
 
 def token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store all documents as token files, and describe each as it is read back."""
-    return stored_tokens(_documents(spark, data_dir))
+    return recipe.stored_tokens(_documents(spark, data_dir)).drop("folder")
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document holds a passage of the benchmark, and of which items."""
+    benchmark = read_corpus_table(spark, data_dir, "benchmark")
+    return contamination(_documents(spark, data_dir), benchmark)
+
+
+def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the lines that are within one edit of an earlier line."""
+    return remove_repeated_lines(_documents(spark, data_dir))
 
 
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's SimHash fingerprint, and the smallest id linked to it within two bits."""
-    return simhash.simhash_classes(_documents(spark, data_dir)).select(
+    return simhash_classes(_documents(spark, data_dir)).select(
         "doc_id",
         F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"),
         "component_id",
@@ -36,24 +76,7 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document a mix takes whose sources weigh 1, 2 and 3 in turn."""
-    return weighted_mix(_documents(spark, data_dir)).report()
-
-
-def weighted_mix(docs: DataFrame) -> mixing.Mix:
-    """A mix as large as `docs`, with `SOURCE_WEIGHTS` dealt to the sources in turn."""
-    return mixing.mix_sources(docs, mixing.cycling_weights(docs, SOURCE_WEIGHTS))
-
-
-def stored_tokens(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Write token files to a new shared `folder`, and read back each document's place and CRC-32.
-
-    The tokenizer is looked for in `tokenizer_dir`, by default the one named by TOKENIZER_DIR.
-    """
-    tokenizer = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
-    folder = fresh_folder(docs.sparkSession, "tokens")
-    token_files.write_token_files(docs, folder, tokenizer, END_ID)
-    stored = token_files.read_token_files(docs.sparkSession, folder)
-    return stored.withColumns({"ids_crc32": F.crc32("ids"), "folder": F.lit(folder)}).drop("ids")
+    return recipe.weighted_mix(_documents(spark, data_dir)).report()
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
