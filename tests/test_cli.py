@@ -48,7 +48,7 @@ def test_polls_and_features_are_merged_and_silver_is_validated(spark, lake, tmp_
 
 def test_a_lake_of_named_files_is_inspected_and_taken_over(spark, lake, tmp_path, capsys):
     old, stored = tmp_path / "old", snapshot({"data": {"response": [played(1), played(2)]}})
-    file = old / stored["object_key"]
+    file = (old / stored["object_key"]).with_name("page2.json")
     file.parent.mkdir(parents=True)
     file.write_bytes(stored["body"])
 
@@ -56,7 +56,7 @@ def test_a_lake_of_named_files_is_inspected_and_taken_over(spark, lake, tmp_path
     assert " silver|" in capsys.readouterr().out
     assert main(["silver", "--files", str(old), "--lake", lake.root]) == 0
     assert main(["backfill", "--lake", lake.root]) == 0
-    assert values(lake.features.read(), "fixture_id", "home_l5_wins") == [(1, 0), (2, 1)]
+    assert values(lake.feature_history.read(), "fixture_id", "home_l5_wins") == [(1, 0), (2, 1)]
 
 
 def test_a_mistyped_input_path_is_an_error(spark, lake, tmp_path, capsys):

@@ -11,14 +11,18 @@ from tests.building import DAY, arrow_table, at, fixture, frame, item, played, p
 from tests.comparing import assert_same_rows, records, values
 from tests.stopping import stopped
 from touchline.errors import MissingInput
-from touchline.jobs import features, reports, silver, tasks
+from touchline.jobs import features, reports, silver, takeover, tasks
 from touchline.jobs.all_layers import run_all_layers
 from touchline.jobs.landing import land_pulls
 from touchline.plans import bronze, staging
 from touchline.plans.features import feature_table
+from touchline.queries.features import silver_to_features
 from touchline.queries.quality import silver_quality_report
 from touchline.schemas import FEATURES, SILVER
 from touchline.sources.folders import FolderTable
+from touchline.sources.lake import Lake
+from touchline.sources.scopes import Scope
+from touchline.sources.versioned import KeyedTable
 
 RUN = "2024-04-01"
 
@@ -127,7 +131,7 @@ def test_an_empty_file_makes_its_day_the_latest(spark, lake, tmp_path):
         file = tmp_path / "tree" / row["object_key"]
         file.parent.mkdir(parents=True, exist_ok=True)
         file.write_bytes(row["body"])
-    silver.build_silver(lake, silver.file_snapshots(lake, str(tmp_path / "tree")))
+    silver.build_silver(lake, takeover.file_snapshots(lake, str(tmp_path / "tree")))
     stored = lake.silver_with_provenance.read()
     assert values(stored, "league", "fixture_id", "source_key") == [(8, 2, tree[2]["object_key"])]
     assert values(lake.bronze_faults.read(), "object_key") == [(tree[1]["object_key"],)]
@@ -173,28 +177,40 @@ def test_a_rebuild_empties_a_folder_whose_results_are_gone(spark, lake):
     assert values(lake.feature_checks.read(), "dt", "rows") == [("2024-03-31", 1), (RUN, 0)]
 
 
-def test_silver_without_a_status_column_counts_as_finished(spark, lake):
-    rows = frame(spark, "silver_fixtures", [fixture(1), fixture(2, status_short="AET")])
-    lake.silver.replace(rows.drop("status_short"))
+def test_a_missing_column_is_judged_folder_by_folder(spark, lake, tmp_path):
+    for league, absent in ((7, []), (8, ["status_short"]), (9, ["fixture_ts_utc", "league_season"])):
+        rows = [fixture(1, league=league), fixture(2, league=league, status_short=None)]
+        lake.silver.replace(frame(spark, "silver_fixtures", rows).drop(*absent))
+    (tmp_path / "silver_fixtures.parquet").symlink_to(lake.silver.path)
+
     features.build_features(lake, lake.silver.read_latest(), RUN)
-    assert values(lake.features.read(), "fixture_id", "home_l5_wins") == [(1, 0), (2, 1)]
+    built = lake.features.read().drop("dt")
+    assert values(built, "league", "home_l5_wins") == [(7, 0), (8, 0), (8, 1), (9, 0)]
+    assert_same_rows(silver_to_features(spark, str(tmp_path)), built)
+    alone = Lake(spark, lake.root, Scope(league=8)).silver.read_latest()
+    assert_same_rows(feature_table(alone).drop("dt"), built.where("league = 8"))
+
     report = reports.report_silver(lake, lake.silver.read_latest())
-    assert report.missing_columns == ["status_short"]
+    assert values(report.missing_columns, "league", "season", "missing_columns") == [
+        (8, 2023, ["status_short"]),
+        (9, 2023, ["fixture_ts_utc", "league_season"]),
+    ]
 
 
 def test_backfill_resumes_with_the_folders_that_are_not_complete(spark, lake):
     rows = [fixture(n, league=league) for league in range(6) for n in range(3)]
-    history = frame(spark, "silver_fixtures", rows)
-    with stopped(FolderTable, "replace", "features/fixtures", after=True):
+    history, table = frame(spark, "silver_fixtures", rows), lake.feature_history
+    with stopped(KeyedTable, "merge", "features/history_sources", after=True):
         features.backfill_features(lake, history, folders_per_step=3)
-    done = files_under(lake.features.path)
-    assert 0 < len(done) < 6
-    unbuilt = history.join(lake.features.folders(), "league", "anti")
-    lake.features.replace(feature_table(unbuilt.where("fixture_id = 0")))
+    done = files_under(table.path)
+    assert 1 < len(done) < 6
+    unbuilt = history.join(table.folders(), "league", "anti")
+    table.replace(feature_table(unbuilt.where("fixture_id = 0")))
+    done.popitem()[0].unlink()
 
     assert features.backfill_features(lake, history) == 6 - len(done)
-    assert done.items() < files_under(lake.features.path).items()
-    assert_same_rows(lake.features.read(), feature_table(history))
+    assert done.items() < files_under(table.path).items()
+    assert_same_rows(table.read(), feature_table(history))
 
 
 def test_merged_features_equal_a_rebuild_and_merge_only_once(spark, lake):

@@ -1,6 +1,7 @@
 """The lake's tables and the shared folder."""
 
 import shutil
+from dataclasses import replace
 from datetime import UTC, datetime
 from pathlib import Path
 from types import SimpleNamespace
@@ -12,13 +13,13 @@ import pytest
 from tests.building import fixture, frame
 from tests.comparing import plan_of, values
 from touchline.errors import TouchlineError
-from touchline.jobs.silver import import_legacy_silver
+from touchline.jobs.takeover import import_silver
 from touchline.queries import inputs
 from touchline.schemas import FOLDER
 from touchline.session import prepare
-from touchline.sources.folders import Scope
 from touchline.sources.lake import Lake
 from touchline.sources.objects import list_objects
+from touchline.sources.scopes import Scope
 from touchline.sources.versioned import KeyedTable
 from touchline.workspace import shared_folder
 
@@ -98,6 +99,17 @@ def test_small_merges_never_rewrite_a_large_keyed_table(spark, tmp_path):
     assert values(table.matching(spark.range(6), before=5), "id", "value") == [(4, 4), (5, 4)]
 
 
+def test_a_running_table_discards_only_its_own_superseded_versions(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), {"id": "bigint"}, ["id"], max_changes=1)
+    table.merge(spark.range(1))
+    running = replace(table, own_versions=[])
+    for version in range(1, 9):
+        running.merge(spark.range(version, version + 1))
+
+    assert [int(path.name[:12]) for path in sorted(tmp_path.iterdir())] == [0, 6, 7, 8]
+    assert (running.read().count(), running.read(before=8).count()) == (9, 8)
+
+
 def test_an_append_does_not_publish_what_a_killed_run_had_staged(spark, lake):
     lake.silver.append(frame(spark, "silver_fixtures", [fixture(1)]))
     table = Path(lake.silver.path)
@@ -116,7 +128,7 @@ def test_nanoseconds_are_rounded_down_on_import(spark, lake, tmp_path):
     (folder / "fixtures_sample.csv").write_text("fixture_id\n4\n")
     shutil.copytree(folder, folder.parent / "backup")
 
-    import_legacy_silver(lake, str(tmp_path / "legacy"))
+    import_silver(lake, str(tmp_path / "legacy"))
     assert values(lake.silver.read(), "dt", "fixture_id", "fixture_ts_utc") == [
         ("2024-3-7", 1, datetime(1970, 1, 1, 0, 0, 0, 1, UTC)),
         ("2024-3-7", 2, datetime(1969, 12, 31, 23, 59, 59, 999_999, UTC)),

@@ -5,7 +5,7 @@ from random import Random
 
 import pytest
 
-from tests.building import add_file, at, played, snapshot, update
+from tests.building import add_file, at, fixture, frame, played, pull, snapshot, update
 from tests.comparing import assert_same_rows, run_sql, values
 from tests.messy import messy_tables
 from tests.stopping import stopped
@@ -101,6 +101,59 @@ def test_any_batching_with_a_stop_gives_the_batch_result(spark, lake, messy_dir,
         assert values(fixtures.unidentified_table(lake).read(), "update_id") == sorted(strays)
 
 
+def batch_for(table: str, leagues: list[int], nth: int) -> list[dict]:
+    """The `nth` batch of a table, with something to store for each of these leagues."""
+    rows = []
+    for league in leagues:
+        number = 100 * league + 10 * nth
+        rows += {
+            "api_pulls": [pull(number, [played(nth)], at(hours=nth), league=league)],
+            "bronze_snapshots": [snapshot([played(nth)], str(nth), league=league)],
+            "fixture_updates": [
+                update(number, nth, at(nth), league=league, status_short="1H"),
+                update(number + 1, nth, at(nth, hours=1), league=league, goals=(0, 7)),
+            ],
+        }[table]
+    return rows
+
+
+@pytest.mark.parametrize(
+    "name", [name for name in STREAMS if name not in ("stream_pull_health", "stream_fixture_state")]
+)
+def test_a_batch_opens_no_file_of_a_league_that_it_does_not_touch(spark, lake, tmp_path, name):
+    table, job, result, _ = STREAMS[name]
+    stored = [fixture(n, league=league) for n in (1, 2) for league in (1, 2, 3)]
+    data_dir = add_file(tmp_path, "silver_fixtures", stored)
+    if job is alerts.watch_conflicts:
+        lake.silver.replace(frame(spark, "silver_fixtures", stored))
+
+    def deliver(leagues: list[int], nth: int) -> None:
+        add_file(tmp_path, table, batch_for(table, leagues, nth))
+        drain(job(lake, stream_table(spark, data_dir, table)))
+
+    deliver([2], 1)
+    patterns = ("*/fixtures/league=2/**/part-*", "streams/**/bucket=*/part-*")
+    intact = {file: file.read_bytes() for p in patterns for file in Path(lake.root).glob(p)}
+    assert intact
+    for file in intact:
+        # Deliberately corrupted for the test: opening it fails, or lands nothing in league 1.
+        file.write_text('{"object_key":"","pull_id":120,}')
+    deliver([1, 3], 2)
+
+    for file, content in intact.items():
+        file.write_bytes(content)
+    expected = run_sql(data_dir, statement(name))
+    assert_same_rows(result(lake).select(expected.column_names), expected)
+
+
+def test_a_running_silver_stream_keeps_only_its_last_copy(spark, lake, tmp_path):
+    for nth in range(4):
+        data_dir = add_file(tmp_path, "bronze_snapshots", batch_for("bronze_snapshots", [7], nth))
+    drain(layers.keep_silver(lake, stream_table(spark, data_dir, "bronze_snapshots", 1)))
+    assert lake.silver.read().count() == 4
+    assert len(list(Path(lake.path("streams/silver/merged")).iterdir())) == 1
+
+
 def test_an_overturned_result_removes_its_teams(spark, lake, tmp_path):
     def deliver(*polls: dict) -> list[tuple]:
         data_dir = add_file(tmp_path, "fixture_updates", list(polls))

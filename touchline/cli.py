@@ -10,22 +10,25 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from touchline.errors import MissingInput, TouchlineError
-from touchline.jobs import features, landing, reports, silver, tasks
+from touchline.jobs import daily, features, landing, reports, silver, takeover, tasks
 from touchline.jobs.all_layers import run_all_layers
 from touchline.models.predictions import publish_predictions
+from touchline.models.tuning import tune_outcome
 from touchline.plans import catalog
+from touchline.plans.silver import matches
 from touchline.queries import inputs
 from touchline.queries.listing import all_queries
 from touchline.schemas import SEASON
 from touchline.session import create_session
-from touchline.sources.folders import Scope
 from touchline.sources.lake import Lake
 from touchline.sources.objects import list_objects
+from touchline.sources.scopes import Scope
 from touchline.sources.tables import read_table, stream_table
 from touchline.streaming import activity, alerts, fixtures, layers
 from touchline.streaming.runner import drain
 
 _SHOWN_ROWS = 20
+_DATALESS = "season(s) had no readable data in their latest folder and were left out"
 
 # Each streaming job with the input table that it follows; without one, the lake's own bronze.
 _STREAMS = {
@@ -70,32 +73,43 @@ def _silver(arguments: argparse.Namespace) -> None:
     """Build silver from the lake's bronze, or from a tree of JSON files."""
     lake = _lake(arguments)
     if arguments.files:
-        snapshots = silver.file_snapshots(lake, arguments.files, arguments.dt)
+        snapshots = takeover.file_snapshots(lake, arguments.files, arguments.dt)
     else:
         snapshots = landing.landed_snapshots(lake, arguments.dt)
     report = silver.build_silver(lake, snapshots, arguments.strict)
-    _show(report)
-    if failed := report.where("outcome = 'failed'").count():
-        raise TouchlineError(f"{failed} bronze day(s) had faults and were not built.")
+    _conclude(report, "bronze day(s) had faults and were not built")
 
 
 def _features(arguments: argparse.Namespace) -> None:
-    """Build features from each season's latest silver folder."""
+    """Build features from each season's latest silver folder, in the lake or in pandas files."""
     lake = _lake(arguments)
+    if arguments.source:
+        report = takeover.features_from_silver_files(lake, arguments.source, arguments.run_date)
+        _conclude(report, _DATALESS)
+        return
     current = lake.silver.read_latest()
     if not arguments.strict:
         features.build_features(lake, current, arguments.run_date)
         return
     report = tasks.run_feature_tasks(lake, current, tasks.requests(current, arguments.run_date))
-    _show(report)
-    if failed := report.where("outcome = 'failed'").count():
-        raise TouchlineError(f"{failed} season(s) had results without a score and were not built.")
+    _conclude(report, "season(s) had results without a score and were not built")
+
+
+def _refresh(arguments: argparse.Namespace) -> None:
+    """Bring features, their history, the live table and validation up to the lake's silver."""
+    lake = _lake(arguments)
+    history = lake.silver.read_as_stored()
+    polls = read_table(lake.spark, arguments.data, "fixture_updates")
+    daily.refresh_lake(
+        history, polls, lake.root, arguments.run_date, arguments.league, arguments.season
+    )
+    _show(daily.control_totals(lake).groupBy("table_name").sum("row_count"))
 
 
 def _backfill(arguments: argparse.Namespace) -> None:
-    """Build the features of every silver day that does not have them yet."""
+    """Build the features of every silver day that is new or has changed."""
     lake = _lake(arguments)
-    print(f"Built {features.backfill_features(lake, lake.silver.read())} folder(s).")
+    print(f"Built {features.backfill_features(lake, lake.silver.read_as_stored())} folder(s).")
 
 
 def _inventory(arguments: argparse.Namespace) -> None:
@@ -103,9 +117,20 @@ def _inventory(arguments: argparse.Namespace) -> None:
     _show(catalog.freshness(list_objects(_session(), arguments.files)).orderBy(SEASON))
 
 
+def _import_bronze(arguments: argparse.Namespace) -> None:
+    """Pack a tree of small bronze files into one table, and build silver from it."""
+    account = takeover.import_bronze_files(_lake(arguments), arguments.files)
+    _show(account.groupBy("outcome").count())
+
+
 def _import_silver(arguments: argparse.Namespace) -> None:
     """Take over silver folders written by pandas."""
-    silver.import_legacy_silver(_lake(arguments), arguments.source)
+    _conclude(takeover.import_silver(_lake(arguments), arguments.source), _DATALESS)
+
+
+def _import_features(arguments: argparse.Namespace) -> None:
+    """Take over feature folders written by pandas, with their checks documents."""
+    _show(takeover.import_features(_lake(arguments), arguments.source).labels)
 
 
 def _merge_updates(arguments: argparse.Namespace) -> None:
@@ -138,10 +163,16 @@ def _report(arguments: argparse.Namespace) -> None:
     print(f"Form columns: {on_features.form_columns}")
 
 
+def _tune(arguments: argparse.Namespace) -> None:
+    """Search form window lengths and penalties, and store the best outcome model."""
+    lake = _lake(arguments)
+    _show(tune_outcome(lake, matches(lake.silver.read_latest())))
+
+
 def _predict(arguments: argparse.Namespace) -> None:
     """Train on all finished matches and publish probabilities for the unplayed ones."""
     lake = _lake(arguments)
-    _show(publish_predictions(lake, lake.silver.read_latest(), arguments.run_date))
+    _show(publish_predictions(lake, lake.silver.read_latest(), arguments.run_date, arguments.tuned))
 
 
 def _stream(arguments: argparse.Namespace) -> None:
@@ -190,6 +221,15 @@ def _show(rows: DataFrame) -> None:
     rows.show(_SHOWN_ROWS, truncate=40)
 
 
+def _conclude(report: DataFrame, failure: str) -> None:
+    """Show a report, or only its failed rows in full and then fail the command."""
+    failed = report.where("outcome = 'failed'")
+    if count := failed.count():
+        failed.show(_SHOWN_ROWS, truncate=False)
+        raise TouchlineError(f"{count} {failure}.")
+    _show(report)
+
+
 def _day(text: str) -> str:
     return date.fromisoformat(text).isoformat()
 
@@ -227,16 +267,26 @@ def _parser() -> argparse.ArgumentParser:
         option("--dt", help="the bronze day to build from; default: each season's latest"),
         option("--files", help="root of a tree with one JSON file per snapshot"),
     )
-    command("features", _features, lake, *scope, run_date, strict)
+    either = argparse.ArgumentParser(add_help=False)
+    choice = either.add_mutually_exclusive_group()
+    choice.add_argument("--strict", action="store_true", help="fail a season with unscored results")
+    choice.add_argument("--source", help="build from the pandas files in these league= folders")
+    command("features", _features, lake, *scope, run_date, either)
+    command("refresh", _refresh, data, lake, *scope, run_date)
     command("backfill", _backfill, lake, *scope)
-    command("inventory", _inventory, option("--files", required=True, help="root of that lake"))
+    old_lake = option("--files", required=True, help="root of a lake of named files")
+    command("inventory", _inventory, old_lake)
+    command("import-bronze", _import_bronze, old_lake, lake, *scope)
     source = option("--source", required=True, help="folder that holds the league= folders")
     command("import-silver", _import_silver, source, lake, *scope)
+    command("import-features", _import_features, source, lake, *scope)
     command("merge-updates", _merge_updates, data, lake, *scope)
     command("merge-features", _merge_features, lake, *scope)
     command("validate", _validate, lake, *scope)
     command("report", _report, lake, *scope)
-    command("predict", _predict, lake, *scope, run_date)
+    command("tune", _tune, lake, *scope)
+    tuned = option("--tuned", action="store_true", help="use the outcome model stored by 'tune'")
+    command("predict", _predict, lake, *scope, run_date, tuned)
     command(
         "stream",
         _stream,

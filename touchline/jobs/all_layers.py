@@ -10,8 +10,8 @@ from touchline.jobs.landing import land_pulls, landed_snapshots
 from touchline.jobs.reports import report_features, report_silver
 from touchline.jobs.silver import build_silver
 from touchline.sources import files
-from touchline.sources.folders import Scope
 from touchline.sources.lake import Lake
+from touchline.sources.scopes import Scope
 
 log = logging.getLogger(__name__)
 

@@ -1,28 +1,52 @@
 """Landing API answers in the bronze layer."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from touchline.plans import bronze, landing
+from touchline.schemas import FOLDER, FOLDER_COLUMNS, SEASON
 from touchline.sources.lake import Lake
-from touchline.workspace import cached, in_parallel
+from touchline.sources.scopes import Touched
+from touchline.workspace import in_parallel, pin
+
+_LEDGER = {**FOLDER_COLUMNS, "file": "string", "object_key": "string", "pull_id": "bigint"}
 
 
 def land_pulls(lake: Lake, pulls: DataFrame, keep_retries: bool = False) -> None:
     """Append good answers to bronze in their envelope, and log the other calls as rejected.
 
-    Bronze is immutable: a snapshot whose key is already stored is left as it is. Only the day
-    folders that receive snapshots are searched for such keys.
+    Bronze is immutable: a pull or a key that is already stored is left as it is, whether a batch
+    or a stream put it there.
     """
-    with cached(landing.judged(lake.scope.of(pulls))) as judged:
-        new = landing.envelopes(judged, keep_retries)
+    pulls = lake.scope.of(pulls)
+    judged = pin(landing.judged(pulls)).rows
+
+    def land() -> None:
+        new = landing.winners(judged, keep_retries)
         if lake.bronze.exists():
-            stored = landing.as_snapshots(lake.bronze.read(judged))
-            new = new.join(stored.select("object_key"), "object_key", "anti")
-        in_parallel(
-            lake.spark,
-            lambda: lake.bronze.append(new),
-            lambda: lake.rejected_pulls.append_missing(landing.rejects(judged), ["pull_id"]),
-        )
+            stored = _stored_snapshots(lake, judged)
+            new = new.join(stored, "object_key", "anti").join(stored, "pull_id", "anti")
+        lake.bronze.append(landing.envelopes(pulls, new))
+
+    rejects = landing.rejects(judged)
+    in_parallel(lake.spark, land, lambda: lake.rejected_pulls.append_missing(rejects, ["pull_id"]))
+
+
+def _stored_snapshots(lake: Lake, folders: DataFrame) -> DataFrame:
+    """The key and pull of every snapshot in these bronze `folders`.
+
+    A narrow ledger remembers what each file holds, so a file is opened once at most. The listing
+    decides which files count, and a stop therefore cannot put ledger and bronze out of step.
+    """
+    file = [*FOLDER, "file"]
+    ledger = lake.running_table("bronze/ledger", _LEDGER, [*file, "object_key"], bucketed=True)
+    listing = lake.bronze.within(Touched.by(folders)).listing().join(folders, FOLDER, "semi")
+    listing = pin(listing.withColumn("file", F.substring_index("path", "/", -1))).rows
+
+    unread = listing.join(ledger.matching(listing.select(SEASON)), file, "anti")
+    if paths := [path for (path,) in unread.select("path").collect()]:
+        ledger.merge(lake.bronze.read_files(paths).withColumns(landing.identities()))
+    return ledger.matching(listing.select(SEASON)).join(listing, file, "semi")
 
 
 def landed_snapshots(lake: Lake, dt: str | None = None) -> DataFrame:

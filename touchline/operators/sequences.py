@@ -63,8 +63,15 @@ class Sequences:
     long: DataFrame | None
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str], order: Order) -> "Sequences":
-        """Arrange `rows` by their non-null `keys` and, within a key, by `order`."""
+    def of(
+        cls, rows: DataFrame, keys: Sequence[str], order: Order, at_most: int | None = None
+    ) -> "Sequences":
+        """Arrange `rows` by their non-null `keys` and, within a key, by `order`.
+
+        Knowing that a key has `at_most` so many rows can save counting them.
+        """
+        if at_most is not None and at_most <= max_group_rows(rows.sparkSession):
+            return cls._numbered(list(keys), order, rows, None)
         return cls._numbered(list(keys), order, *split_hot(rows, keys))
 
     def reorder(self, order: Order) -> "Sequences":

@@ -31,11 +31,10 @@ def _is_file(names: dict[str, str]) -> Column:
     return F.expr(f"tail = concat('/dt=', dt, '/', CASE layer {name} END)")
 
 
-def snapshot_files(objects: DataFrame) -> DataFrame:
-    """The bronze snapshots that lie directly in a `dt=` folder, with the folder's values."""
-    dt = _from_tail(r"^/dt=([\w-]+)/fixtures_snapshot_[\w-]+\.json\z")
-    files = _season_objects(objects, "bronze").withColumn("dt", dt)
-    return files.where("dt IS NOT NULL").select("object_key", *FOLDER)
+def bronze_files(objects: DataFrame) -> DataFrame:
+    """Every bronze file of a season with its folder's values; `dt` is null outside a day folder."""
+    files = _season_objects(objects, "bronze").withColumn("dt", _from_tail("^/dt=([^/]*)/"))
+    return files.select("object_key", *FOLDER, "size_bytes")
 
 
 def latest_bronze_days(objects: DataFrame) -> DataFrame:

@@ -31,15 +31,15 @@ NULL_LABEL = "null"
 LISTED_COLUMNS = 8
 
 
-def feature_table(fixtures: DataFrame) -> DataFrame:
+def feature_table(fixtures: DataFrame, at_most: int | None = None) -> DataFrame:
     """The finished fixtures of each folder with the 47 feature columns.
 
     Every folder is treated alone, so its rows show what was known on its day. Only narrow team
     rows go through the windows; the wide silver row is joined once at the end. A side without a
-    team id gets null in all its columns.
+    team id gets null in all its columns. `at_most` is a known bound on one team's appearances.
     """
     rows = silver.finished(fixtures)
-    form = with_form_columns(team_histories(rows, FOLDER)).rows()
+    form = with_form_columns(team_histories(rows, FOLDER, at_most)).rows()
     repeated = {}
     for side in SIDES:
         team = F.col(f"{side}_team_id")
@@ -90,6 +90,7 @@ def form_before_result(
     team: Sequence[str],
     measure: Callable[[Sequences], Sequences],
     columns: Sequence[str],
+    at_most: int | None = None,
 ) -> DataFrame:
     """What `form_at_kick_off` gives when dated `results` are their own targets, in half the work.
 
@@ -97,7 +98,7 @@ def form_before_result(
     each other, so they all share what the first of them took over.
     """
     sides = appearances(results, [*FIXTURE, "fixture_ts_utc"])
-    history = measure(Sequences.of(sides, team, _result_order(team)))
+    history = measure(Sequences.of(sides, team, _result_order(team), at_most))
     history = history.with_columns({"form": F.struct(*columns)})
     taken_over = latest("IF(fixture_ts_utc = prev_fixture_ts_utc, NULL, struct(prev_form))")
     carried = with_previous(history, ["fixture_ts_utc", "form"]).running(before=taken_over)

@@ -38,10 +38,12 @@ def match_order() -> list[Column]:
     return [F.asc_nulls_last("fixture_ts_utc"), F.desc("is_home"), F.asc_nulls_last("fixture_id")]
 
 
-def team_histories(fixtures: DataFrame, scope: Sequence[str] = tuple(SEASON)) -> Sequences:
+def team_histories(
+    fixtures: DataFrame, scope: Sequence[str] = tuple(SEASON), at_most: int | None = None
+) -> Sequences:
     """Every team's appearances in order. Nothing carries over from one `scope` to another."""
     sides = appearances(fixtures, [*scope, "fixture_id", "fixture_ts_utc"])
-    return Sequences.of(sides, [*scope, "team_id"], match_order())
+    return Sequences.of(sides, [*scope, "team_id"], match_order(), at_most)
 
 
 def totals(frame: WindowSpec) -> dict[str, Column]:

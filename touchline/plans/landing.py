@@ -7,6 +7,7 @@ from touchline.functions import payloads
 from touchline.functions.instants import SECOND, iso_stamp, utc_day
 from touchline.functions.object_keys import snapshot_key
 from touchline.operators.picking import keep_last
+from touchline.operators.sizing import lookup
 from touchline.schemas import FOLDER, SEASON
 
 # The endpoint that an envelope names, and how many characters of a rejected body are kept.
@@ -15,7 +16,8 @@ DETAIL_LENGTH = 300
 
 
 def judged(pulls: DataFrame) -> DataFrame:
-    """Add each pull's UTC day `dt` and its `outcome`: 'landed', or the reason why not."""
+    """Each pull once, without its body: its UTC day `dt`, the `copies` in which it was logged,
+    its `outcome` ('landed', or the reason why not) and for a failed call the `detail`."""
     status = F.col("http_status")
     outcome = (
         F.when(status.isNull(), "no_answer")
@@ -23,15 +25,18 @@ def judged(pulls: DataFrame) -> DataFrame:
         .when(payloads.parse_document(F.col("body")).isNull(), "bad_body")
         .otherwise("landed")
     )
-    return pulls.withColumns({"dt": utc_day("fetched_at"), "outcome": outcome})
+    detail = F.when(F.col("outcome") != "landed", F.substring("body", 1, DETAIL_LENGTH))
+    return (
+        pulls.withColumns({"dt": utc_day("fetched_at"), "outcome": outcome})
+        .withColumn("detail", detail)
+        .groupBy("pull_id", *FOLDER, "fetched_at", "http_status", "outcome", "detail")
+        .agg(F.count("*").alias("copies"))
+    )
 
 
 def rejects(judged_pulls: DataFrame) -> DataFrame:
     """Each failed call once, with its HTTP status and the start of its body."""
-    detail = F.substring("body", 1, DETAIL_LENGTH).alias("detail")
-    failed = judged_pulls.where("outcome <> 'landed'")
-    calls = failed.select("pull_id", *FOLDER, "fetched_at", "http_status", "outcome", detail)
-    return calls.distinct()
+    return judged_pulls.where("outcome <> 'landed'").drop("copies")
 
 
 def pull_status(pulls: DataFrame) -> DataFrame:
@@ -70,19 +75,29 @@ def pull_status(pulls: DataFrame) -> DataFrame:
     return seasons.withColumn("verdict", verdict)
 
 
-def envelopes(judged_pulls: DataFrame, keep_retries: bool = False) -> DataFrame:
-    """One single-line JSON `document` per snapshot, with its `object_key` and folder.
+def winners(judged_pulls: DataFrame, keep_retries: bool = False) -> DataFrame:
+    """The pulls that become snapshots, each with its `object_key` and folder.
 
     A key names a second, and the last pull within it wins. With `keep_retries` the key also
-    holds the microsecond and the pull id, so that every pull is a snapshot of its own.
+    holds the microsecond and the pull id, so that every pull is a snapshot of its own. Such keys
+    sort before the plain one, so a retry never displaces the winner of its second.
     """
     micros = F.pmod(F.unix_micros("fetched_at"), F.lit(SECOND))
-    key = snapshot_key(F.format_string("_%06d_%019d", micros, "pull_id") if keep_retries else None)
+    key = snapshot_key(F.format_string("-%06d_%019d", micros, "pull_id") if keep_retries else None)
     landed = judged_pulls.where("outcome = 'landed'").select(
-        key.alias("object_key"), *FOLDER, "pull_id", "fetched_at", "status", "body"
+        key.alias("object_key"), *FOLDER, "pull_id", "fetched_at", "copies"
     )
-    winners = keep_last(landed, ["object_key", *FOLDER], ["fetched_at", "pull_id"])
-    return winners.select("object_key", *FOLDER, _envelope().alias("document"))
+    return keep_last(landed, ["object_key"], ["fetched_at", "pull_id"])
+
+
+def envelopes(pulls: DataFrame, chosen: DataFrame) -> DataFrame:
+    """One single-line JSON `document` for each of the `chosen` winners, with its folder.
+
+    Only the bodies of pulls that were logged more than once are shuffled to get there.
+    """
+    bodies = pulls.join(lookup(chosen.select("pull_id", "object_key", "dt", "copies")), "pull_id")
+    once = bodies.where("copies = 1").union(bodies.where("copies > 1").distinct())
+    return once.select(*FOLDER, _envelope().alias("document"))
 
 
 def _envelope() -> Column:
@@ -99,10 +114,18 @@ def _envelope() -> Column:
     return F.concat(opening, F.lit(',"data":'), answer, F.lit("}"))
 
 
+def identities() -> dict[str, Column]:
+    """A stored document's `object_key` and `pull_id`. They open its line, so nothing is parsed."""
+    pull_id = F.regexp_extract(F.substring_index("document", '"', 7), r'"pull_id":(-?\d+)', 1)
+    return {
+        "object_key": F.substring_index(F.substring_index("document", '"', 4), '"', -1),
+        "pull_id": pull_id.try_cast("bigint"),
+    }
+
+
 def as_snapshots(stored: DataFrame) -> DataFrame:
-    """Stored documents as snapshot rows. The key opens the line, so nothing is parsed for it."""
-    key = F.substring_index(F.substring_index("document", '"', 4), '"', -1)
-    return stored.select(key.alias("object_key"), *FOLDER, F.col("document").alias("body"))
+    """Stored documents as snapshot rows."""
+    return stored.withColumns(identities()).selectExpr("object_key", *FOLDER, "document AS body")
 
 
 def headers(stored: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from touchline.operators.picking import first_rows
 from touchline.operators.sizing import lookup
-from touchline.schemas import FOLDER, SEASON
+from touchline.schemas import FOLDER, MISSING, SEASON, SILVER
 
 # The most rows in a folder's CSV sample.
 SAMPLE_ROWS = 50
@@ -61,9 +61,22 @@ def sample_rows(rows: DataFrame, count: int = SAMPLE_ROWS) -> DataFrame:
     return first_rows(rows, FOLDER, [F.asc_nulls_last("fixture_id")], count).drop("place")
 
 
+def folder_digests(rows: DataFrame) -> DataFrame:
+    """Each folder with a `digest` of its content, whatever the order of its rows."""
+    values = [name for name in SILVER if name in rows.columns]
+    # The hash passes over nulls and empty arrays, so which values are null is hashed as well.
+    hashed = F.xxhash64(*values, *map(F.isnull, values), *{MISSING}.intersection(rows.columns))
+    digest = F.concat_ws(":", F.count("*"), F.sum(hashed.cast("decimal(20,0)")))
+    return rows.groupBy(FOLDER).agg(digest.alias("digest"))
+
+
 def full_time(fixtures: DataFrame) -> DataFrame:
-    """Fixtures that ended in regular time. A table without a status holds only such fixtures."""
-    return fixtures.where(FULL_TIME) if "status_short" in fixtures.columns else fixtures
+    """Fixtures that ended in regular time. A folder without a status holds only such fixtures."""
+    if "status_short" not in fixtures.columns:
+        return fixtures
+    if MISSING in fixtures.columns:
+        return fixtures.where(f"{FULL_TIME} OR array_contains({MISSING}, 'status_short')")
+    return fixtures.where(FULL_TIME)
 
 
 def finished(fixtures: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from touchline.operators.sizing import spread
 from touchline.plans import silver
-from touchline.sources.tables import read_table, read_table_as_stored
+from touchline.sources.tables import read_silver_as_stored, read_table
 
 
 def today() -> str:
@@ -35,8 +35,8 @@ def current(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def current_as_stored(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Like `current`, for jobs that react to columns missing from the files."""
-    return silver.current_rows(read_table_as_stored(spark, data_dir, "silver_fixtures"))
+    """Like `current`, for jobs that react to columns missing from a folder's files."""
+    return silver.current_rows(read_silver_as_stored(spark, data_dir))
 
 
 def finished(spark: SparkSession, data_dir: str) -> DataFrame:

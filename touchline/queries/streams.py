@@ -71,7 +71,7 @@ def stream_result_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per such poll, saying whether the difference would change a training label.
     """
     lake, updates = Lake.fresh(spark), _updates(spark, data_dir)
-    drain(alerts.watch_conflicts(lake, updates, lambda: inputs.current(spark, data_dir)))
+    drain(alerts.watch_conflicts(lake, updates, inputs.history(spark, data_dir)))
     identity = ["update_id", *FIXTURE]
     stored = alerts.conflict_table(lake).read()
     return stored.select(*identity, *stored.drop(*identity).columns)

@@ -17,6 +17,9 @@ SIDES = ("home", "away")
 SEASON_COLUMNS = {"league": "bigint", "season": "bigint"}
 FOLDER_COLUMNS = {**SEASON_COLUMNS, "dt": "string"}
 
+# Which content of a silver folder a derived table was built from.
+DIGESTS = {**FOLDER_COLUMNS, "digest": "string"}
+
 # The provider's item fields: silver column, path inside a JSON item, silver type.
 ITEM_FIELDS = (
     ("fixture_id", "fixture.id", "bigint"),
@@ -57,6 +60,9 @@ REQUIRED_COLUMNS = [
     "status_short",
 ]
 
+# Silver rows carry this column if some folder's files lack required columns. It names them.
+MISSING = "missing_columns"
+
 # What one poll says about a fixture.
 FIXTURE_STATE = {
     "fixture_ts_utc": "timestamp",
@@ -68,6 +74,15 @@ FIXTURE_STATE = {
     "goals_away": "bigint",
 }
 
+# A fixture's newest poll.
+POLLED_STATE = {
+    **SEASON_COLUMNS,
+    "fixture_id": "bigint",
+    "update_id": "bigint",
+    "fetched_at": "timestamp",
+    **FIXTURE_STATE,
+}
+
 # One team's form; the feature table holds these once for each side.
 FORM = {
     "l5_gf_avg": "double",

@@ -7,6 +7,7 @@ from pyspark.sql import SparkSession
 GROUP_ROWS = "spark.touchline.maxGroupRows"
 BROADCAST_ROWS = "spark.touchline.maxBroadcastRows"
 BROADCAST_BYTES = "spark.touchline.maxBroadcastBytes"
+CLEAN_CHECKPOINTS = "spark.cleaner.referenceTracking.cleanCheckpoints"
 
 _DEFAULT_LIMITS = {GROUP_ROWS: 500_000, BROADCAST_ROWS: 1_000_000, BROADCAST_BYTES: 64 * 2**20}
 
@@ -31,7 +32,7 @@ _STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    CLEAN_CHECKPOINTS: "true",
     # Recording a Python call site for every column expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Jobs and stream batches repeat many plans. With one class loader and room in the cache, the

@@ -70,6 +70,12 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"Could not move {source} to {target}.")
 
 
+def discard(spark: SparkSession, made: "Commit") -> None:
+    """Remove a commit that this run has written and no longer needs."""
+    file_system, path = _resolve(spark, made.path)
+    file_system.delete(path, True)
+
+
 def touch(spark: SparkSession, location: str) -> None:
     """Create an empty marker file."""
     file_system, path = _resolve(spark, location)
@@ -90,11 +96,11 @@ def commit_path(parent: str, number: int, kind: str) -> str:
     return f"{parent}/{number:012d}-{kind}-{uuid.uuid4().hex}"
 
 
-def commit(rows: DataFrame, parent: str, number: int, kind: str) -> Commit:
-    """Write `rows` as Parquet in a new commit."""
+def commit(rows: DataFrame, parent: str, number: int, kind: str, by: str | None = None) -> Commit:
+    """Write `rows` as Parquet in a new commit, in folders `by` a column if one is named."""
     path = commit_path(parent, number, kind)
     marked = writer(rows).option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-    marked.parquet(path)
+    marked.parquet(path, partitionBy=by)
     return Commit(number, kind, path)
 
 

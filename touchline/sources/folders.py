@@ -2,41 +2,23 @@
 
 import uuid
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
+from functools import partial
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from touchline.errors import MissingInput
 from touchline.operators.sizing import lookup
 from touchline.schemas import FOLDER, FOLDER_COLUMNS, SEASON, Columns, ddl
 from touchline.session import cores
 from touchline.sources import files
+from touchline.sources.gaps import with_missing_columns
+from touchline.sources.scopes import Scope, Touched
 from touchline.sources.tables import as_stored, file_stream, no_rows
 
 
-@dataclass(frozen=True)
-class Scope:
-    """An optional league and season to which a run is limited."""
-
-    league: int | None = None
-    season: int | None = None
-
-    def of(self, rows: DataFrame) -> DataFrame:
-        """The rows that lie within the scope."""
-        for name in SEASON:
-            if getattr(self, name) is not None:
-                rows = rows.where(F.col(name) == getattr(self, name))
-        return rows
-
-    def below(self, root: str) -> str:
-        """A glob for the scope's folders, so that the rest of a table is not even listed."""
-        if self == Scope():
-            return root
-        league, season = ("*" if value is None else value for value in (self.league, self.season))
-        return f"{root}/league={league}/season={season}"
-
-
 @dataclass(frozen=True)
 class FileFormat:
     """A Spark file format with the options under which what is written reads back unchanged."""
@@ -85,17 +67,25 @@ class FolderTable:
     columns: Columns
     file_format: FileFormat = PARQUET
     by: Sequence[str] = tuple(FOLDER)
-    scope: Scope = Scope()
+    scope: Scope | Touched = Scope()
     few_rows: bool = False
     never_null: str | None = None
 
+    def within(self, touched: Touched) -> "FolderTable":
+        """The same table, of which only the `touched` seasons are listed and read."""
+        return replace(self, scope=touched)
+
     def exists(self) -> bool:
         """Whether any folder within the scope holds data."""
         return self._any_file() is not None
 
+    def listing(self) -> DataFrame:
+        """The folder and `path` of every data file, found without opening it."""
+        return self._scan(_BINARY_FILES, _BINARY_FILE_COLUMNS).select(*self.by, "path")
+
     def folders(self) -> DataFrame:
-        """The folders that hold data, found without opening a file."""
-        return self._scan(_BINARY_FILES, _BINARY_FILE_COLUMNS).select(*self.by).distinct()
+        """The folders that hold data."""
+        return self.listing().select(*self.by).distinct()
 
     def latest_folders(self) -> DataFrame:
         """Each season's folder with the greatest `dt`, compared as text."""
@@ -117,26 +107,28 @@ class FolderTable:
 
     def read(self, folders: DataFrame | None = None) -> DataFrame:
         """All rows, or those of the given `folders`; files in other folders are not opened."""
-        rows = self._scan(self.file_format, self.columns)
-        if self.never_null:
-            rows = rows.where(F.isnotnull(self.never_null))
-        if folders is None:
-            return rows
-        # One key for the whole path lets Spark prune exactly these folders at run time, which it
-        # only attempts when the other side carries a comparison.
-        key = F.concat_ws("/", *self.by)
-        wanted = lookup(folders.select(key.alias("_folder")).distinct()).where("_folder >= ''")
-        return rows.join(wanted, key == F.col("_folder"), "semi")
+        return self._rows(None if folders is None else self._wanted(folders))
+
+    def read_as_stored(self, folders: DataFrame | None = None) -> DataFrame:
+        """Like `read`, with each folder's `missing_columns` if any has some. Fails without data."""
+        self._require_data()
+        wanted = None if folders is None else self._wanted(folders)
+        columns = self._with_folder(self.columns)
+        return with_missing_columns(self._rows(wanted), columns, partial(self._rows, wanted))
 
     def read_latest(self) -> DataFrame:
-        """Each season's latest folder, without columns the files lack. Fails if there is none."""
-        absent = set(self.columns).difference(self.stored_columns())
-        return self.read(self.latest_folders()).drop(*absent)
+        """Each season's latest folder as stored. Fails if there is none."""
+        return self.read_as_stored(self.latest_folders())
+
+    def read_files(self, paths: Sequence[str]) -> DataFrame:
+        """The rows of some files of the `listing`, each with the name of its `file`."""
+        patterns = [files.literal(path) for path in paths]
+        rows = self._load(patterns, self.file_format, ddl(self._with_folder(self.columns)))
+        return rows.withColumn("file", F.col("_metadata.file_name"))
 
     def stream(self) -> DataFrame:
         """The rows of an append-only table as a stream. Spark needs one folder to start from."""
-        if not self.exists():
-            raise MissingInput(f"Nothing has been stored at {self.scope.below(self.path)}.")
+        self._require_data()
         return file_stream(self.spark, self._with_folder(self.columns)).load(
             self.scope.below(self.path),
             self.file_format.name,
@@ -176,6 +168,24 @@ class FolderTable:
         else:
             self._create(rows)
 
+    def _require_data(self) -> None:
+        if not self.exists():
+            raise MissingInput(f"Nothing has been stored at {self.scope.below(self.path)}.")
+
+    def _wanted(self, folders: DataFrame) -> DataFrame:
+        # One key for the whole path lets Spark prune exactly these folders at run time, which it
+        # only attempts when the other side carries a comparison.
+        keys = folders.select(F.concat_ws("/", *self.by).alias("_folder")).distinct()
+        return lookup(keys).where("_folder >= ''")
+
+    def _rows(self, wanted: DataFrame | None, schema: T.StructType | None = None) -> DataFrame:
+        rows = self._scan(self.file_format, self.columns, schema)
+        if self.never_null:
+            rows = rows.where(F.isnotnull(self.never_null))
+        if wanted is None:
+            return rows
+        return rows.join(wanted, F.concat_ws("/", *self.by) == F.col("_folder"), "semi")
+
     def _any_file(self) -> str | None:
         if self.scope == Scope():
             return files.any_file(self.spark, f"{self.path}/{self.by[0]}=*")
@@ -204,17 +214,19 @@ class FolderTable:
     def _with_folder(self, columns: Columns) -> Columns:
         return {**{name: FOLDER_COLUMNS[name] for name in self.by}, **columns}
 
-    def _scan(self, file_format: FileFormat, columns: Columns) -> DataFrame:
+    def _scan(
+        self, file_format: FileFormat, columns: Columns, schema: T.StructType | None = None
+    ) -> DataFrame:
         columns = self._with_folder(columns)
         if not self.exists():
             return no_rows(self.spark, columns)
-        rows = self.spark.read.load(
-            self.scope.below(self.path),
-            file_format.name,
-            ddl(columns),
-            basePath=self.path,
-            **file_format.options,
-        )
+        rows = self._load(self.scope.below(self.path), file_format, schema or ddl(columns))
         # Spark files an empty folder name under null.
-        named = ("coalesce(dt, '') AS dt" if name == "dt" else f"`{name}`" for name in columns)
-        return rows.selectExpr(*named)
+        day = "coalesce(dt, '') AS dt" if "dt" in self.by else "dt"
+        return rows.selectExpr(*(day if name == "dt" else f"`{name}`" for name in columns))
+
+    def _load(
+        self, paths: str | list[str], file_format: FileFormat, schema: T.StructType | str
+    ) -> DataFrame:
+        options = {"basePath": self.path, **file_format.options}
+        return self.spark.read.load(paths, file_format.name, schema, **options)

@@ -5,9 +5,11 @@ from functools import partial
 
 from pyspark.sql import SparkSession
 
-from touchline.schemas import CHECKS, FEATURES, PROVENANCE, SEASON_COLUMNS, SILVER, Columns
+from touchline.schemas import CHECKS, FEATURES, PROVENANCE, SEASON, SEASON_COLUMNS, SILVER, Columns
 from touchline.session import prepare
-from touchline.sources.folders import CSV, JSON, LINES, FolderTable, Scope
+from touchline.sources.files import Commit
+from touchline.sources.folders import CSV, JSON, LINES, FolderTable
+from touchline.sources.scopes import Scope
 from touchline.sources.versioned import KeyedTable, ResultTable
 from touchline.workspace import fresh_folder
 
@@ -27,6 +29,8 @@ BRONZE_FAULTS = {
     "fault": "string",
     "fractional_fields": "array<string>",
 }
+BRONZE_FILES = {"object_key": "string", "league": "bigint", "dt": "string", "body": "binary"}
+CLEAN = {"dt": "string", **SILVER}
 UNLABELLED = {"league": "bigint", "dt": "string", **SILVER}
 
 
@@ -37,12 +41,19 @@ class Lake:
         self.spark = prepare(spark)
         self.root = root.rstrip("/")
         self.scope = scope
+        self._made_versions: dict[str, list[Commit]] = {}
 
         layer = partial(self.folder_table, scope=scope)
         self.bronze = layer("bronze/fixtures", {"document": "string"}, file_format=LINES)
         self.silver = layer("silver/fixtures", SILVER)
         self.silver_with_provenance = replace(self.silver, columns={**SILVER, **PROVENANCE})
         self.features = layer("features/fixtures", FEATURES, never_null="label_ou25")
+        self.feature_history = replace(self.features, path=self.path("features/history"))
+        self.bronze_files = self.folder_table("bronze/files", BRONZE_FILES, by=["season"])
+
+        validated = partial(layer, by=SEASON, never_null="dt")
+        self.clean = validated("silver/valid", CLEAN)
+        self.offending = validated("quarantine/invalid", {**CLEAN, "rules": "array<string>"})
 
         companion = partial(layer, few_rows=True)
         self.silver_samples = companion("silver/samples", SILVER, file_format=CSV)
@@ -68,11 +79,16 @@ class Lake:
         """A partitioned table under the root."""
         return FolderTable(self.spark, self.path(name), columns, **layout)
 
-    def keyed_table(self, name: str, columns: Columns, keys: list[str]) -> KeyedTable:
+    def keyed_table(self, name: str, columns: Columns, keys: list[str], **layout) -> KeyedTable:
         """A table under the root that takes upserts, kept in order of season and league."""
         clustered_by = [key for key in ("season", "league") if key in keys]
-        return KeyedTable(self.spark, self.path(name), columns, keys, clustered_by)
+        return KeyedTable(self.spark, self.path(name), columns, keys, clustered_by, **layout)
+
+    def running_table(self, name: str, columns: Columns, keys: list[str], **layout) -> KeyedTable:
+        """A keyed table that is merged batch after batch, and discards what it has superseded."""
+        made = self._made_versions.setdefault(name, [])
+        return self.keyed_table(name, columns, keys, own_versions=made, **layout)
 
     def result_table(self, name: str) -> ResultTable:
-        """A table under the root that is written whole."""
-        return ResultTable(self.spark, self.path(name))
+        """A table under the root that is written whole, or for the lake's scope."""
+        return ResultTable(self.spark, self.path(name), self.scope)

@@ -5,6 +5,7 @@ snapshot matters here, since it still makes its day the latest, and a mature lak
 files for one listing. `root` is a path or URI that Arrow's file systems can open on every executor.
 """
 
+import math
 import os
 from collections.abc import Iterator
 from itertools import batched
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 
 from touchline.schemas import INPUT_TABLES, ddl
 from touchline.session import cores, prepare
+from touchline.workspace import pin
 
 _LISTING = INPUT_TABLES["lake_objects"]
 _ENTRY = pa.schema(
@@ -27,27 +29,42 @@ _ENTRY = pa.schema(
         ("is_folder", pa.bool_()),
     ]
 )
-_DAY_FOLDER_DEPTH = 5
+# From a lake's root, three levels reach the leagues; from a layer's, they reach the days.
+_SPREAD_LEVELS = 3
 _ENTRIES_PER_BATCH = 10_000
 _BODIES_PER_BATCH = 16
+_BYTES_PER_TASK = 128 << 20
+# Opening a file takes about as long as reading this many bytes.
+_OPENING_BYTES = 256 << 10
 
 
-def list_objects(spark: SparkSession, root: str, prefix: str = "") -> DataFrame:
+def list_objects(
+    spark: SparkSession, root: str, prefix: str = "", markers: bool = False
+) -> DataFrame:
     """Key, size and time of every file under `root/prefix`, with keys relative to `root`.
 
-    The tree is opened one level per stage, and the day folders are then walked in parallel.
+    With `markers`, empty folders show too, with a key that ends in a slash and no size. The
+    top of the tree is opened one level per stage, and the rest is then walked in parallel.
     """
-    prepare(spark)
+    tasks = int(prepare(spark).conf.get("spark.sql.shuffle.partitions"))
     schema = ddl({**_LISTING, "is_folder": "boolean"})
     segments = [name for name in prefix.split("/") if name]
     entries = spark.range(1, numPartitions=1).select(
         F.lit("/".join(segments)).alias("object_key"), F.lit(True).alias("is_folder")
     )
-    for _ in range(len(segments), _DAY_FOLDER_DEPTH):
+    for _ in range(_SPREAD_LEVELS):
         opened = entries.mapInArrow(lambda batches: _open_folders(batches, root, False), schema)
-        entries = opened.repartition(cores(spark), "object_key")
+        entries = opened.repartition(tasks, "object_key")
     walked = entries.mapInArrow(lambda batches: _open_folders(batches, root, True), schema)
-    return walked.where("NOT is_folder").select(*_LISTING)
+    marked = walked.withColumn("object_key", F.expr("concat(object_key, IF(is_folder, '/', ''))"))
+    return marked.where(F.lit(markers) | ~F.col("is_folder")).select(*_LISTING)
+
+
+def dealt_by_size(objects: DataFrame) -> DataFrame:
+    """A listing spread over as many tasks as its `size_bytes` call for, and over all cores."""
+    listed = pin(objects, work=F.zeroifnull(F.sum(F.col("size_bytes") + _OPENING_BYTES)))
+    tasks = max(cores(objects.sparkSession), math.ceil(listed.metrics["work"] / _BYTES_PER_TASK))
+    return listed.rows.repartition(tasks)
 
 
 def with_bodies(objects: DataFrame, root: str) -> DataFrame:
@@ -62,7 +79,7 @@ def with_bodies(objects: DataFrame, root: str) -> DataFrame:
                 yield part.append_column("body", pa.array(bodies, pa.binary()))
 
     schema = ddl({**dict(objects.dtypes), "body": "binary"})
-    return objects.repartition(cores(objects.sparkSession), "object_key").mapInArrow(read, schema)
+    return dealt_by_size(objects).mapInArrow(read, schema)
 
 
 def open_store(root: str) -> tuple[fs.FileSystem, str]:
@@ -95,7 +112,7 @@ def _open_folders(
                 "is_folder": not info.is_file,
             }
             for info in store.get_file_info(selector)
-        ]
+        ] or [entry]
 
     entries = (child for batch in batches for row in batch.to_pylist() for child in contents(row))
     for group in batched(entries, _ENTRIES_PER_BATCH):

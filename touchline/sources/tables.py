@@ -8,6 +8,7 @@ from pyspark.sql.streaming import DataStreamReader
 from touchline.errors import MissingInput
 from touchline.schemas import INPUT_TABLES, Columns, ddl
 from touchline.session import prepare
+from touchline.sources.gaps import with_missing_columns
 
 FILES_PER_BATCH = 10_000
 
@@ -26,6 +27,16 @@ def read_table_as_stored(spark: SparkSession, data_dir: str, name: str) -> DataF
     return as_stored(prepare(spark), f"{data_dir}/{name}.parquet", INPUT_TABLES[name])
 
 
+def read_silver_as_stored(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read silver with each folder's `missing_columns`, if any has some. Fails if unreadable."""
+    path, columns = f"{data_dir}/silver_fixtures.parquet", INPUT_TABLES["silver_fixtures"]
+    rows = read_table(spark, data_dir, "silver_fixtures")
+    try:
+        return with_missing_columns(rows, columns, lambda s: spark.read.schema(s).parquet(path))
+    except (PySparkException, Py4JJavaError) as error:
+        raise MissingInput(f"There is no readable Parquet table at {path}.") from error
+
+
 def stream_table(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:

@@ -1,21 +1,22 @@
 """Tables that change by adding numbered Parquet folders, so that a stop can never damage them.
 
 Plain Parquet has no MERGE and no atomic overwrite; these two classes stand in for them.
-Superseded versions stay where they are; expiring them is left to the store's retention rules.
+Only a run that wrote a version ever removes it; all others are left to retention rules.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.errors import MissingInput
 from touchline.operators.picking import keep_last
 from touchline.operators.sizing import finest_first
-from touchline.schemas import Columns, ddl
+from touchline.schemas import SEASON, Columns, ddl
 from touchline.sources import files
 from touchline.sources.files import Commit
+from touchline.sources.scopes import Scope
 from touchline.sources.tables import no_rows
 from touchline.workspace import pin
 
@@ -23,19 +24,29 @@ from touchline.workspace import pin
 _FULL, _CHANGES, _FOLDED = "full", "changes", "folded"
 # A keyed table is rewritten once its changes have grown to this share of its full copy.
 _REWRITE_SHARE = 0.25
+# A bucketed table keeps each season in this many folders. Stored tables depend on the number.
+_LEAGUE_BUCKETS = 64
 
 
 @dataclass(frozen=True)
 class ResultTable:
-    """A table that is always written whole. Readers see the last finished version."""
+    """A small table that is always written whole. Readers see the last finished version."""
 
     spark: SparkSession
     path: str
+    scope: Scope = Scope()
 
     def write(self, rows: DataFrame) -> DataFrame:
-        """Store `rows` as the next version and return them as read back."""
-        written = files.commit(rows, self.path, files.next_number(self.spark, self.path), _FULL)
-        return self.spark.read.schema(rows.schema).parquet(written.path)
+        """Store `rows` as the next version and return them as read back.
+
+        Rows with a league and season replace only the scope; the other seasons are carried over.
+        """
+        scope = self.scope if set(SEASON) <= set(rows.columns) else Scope()
+        last = files.last_commit(self.spark, self.path)
+        if last and scope != Scope():
+            rows = rows.union(scope.outside(self.spark.read.schema(rows.schema).parquet(last.path)))
+        written = files.commit(rows, self.path, last.number + 1 if last else 0, _FULL)
+        return scope.of(self.spark.read.schema(rows.schema).parquet(written.path))
 
     def read(self) -> DataFrame:
         """The last finished version."""
@@ -52,7 +63,12 @@ class KeyedTable:
     A merge writes only its own rows, and readers lay those over the last full copy. After
     `max_changes` merges their rows are folded together, which keeps reading cheap. The full copy
     is only rewritten once they are large beside it, so small merges stay cheap on a huge table.
-    Full copies are sorted by `clustered_by`, which lets `matching` skip most of their data.
+    Full copies are sorted by `clustered_by`, which lets `matching` skip most of their data. A
+    `bucketed` table is also kept in folders by season and league bucket, of which `matching` lists
+    and opens only those asked about.
+
+    Given `own_versions`, the table notes there what it writes, and removes such a version once
+    neither the newest state nor the one before it needs it.
     """
 
     spark: SparkSession
@@ -61,6 +77,8 @@ class KeyedTable:
     keys: Sequence[str]
     clustered_by: Sequence[str] = ()
     max_changes: int = 8
+    bucketed: bool = False
+    own_versions: list[Commit] | None = None
 
     def exists(self) -> bool:
         """Whether a version has been finished."""
@@ -68,16 +86,17 @@ class KeyedTable:
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table as it is now, or as it was `before` a version."""
-        full, later = self._versions(before)
-        if full is None:
-            return no_rows(self.spark, self.columns)
-        return self._overlay(full, self._changes(later)) if later else self._copy(full)
+        return self._read(before)
 
     def matching(self, wanted: DataFrame, before: int | None = None) -> DataFrame:
         """The rows that agree with some row of `wanted`, which holds integer key columns."""
+        if not self.exists():
+            return no_rows(self.spark, self.columns)
         names = wanted.columns
         spans = {name: F.array(F.min(name), F.max(name)) for name in names}
-        pinned, rows = pin(wanted.distinct(), **spans), self.read(before)
+        touched = F.collect_set(_bucket()) if self.bucketed else F.lit(None)
+        pinned = pin(wanted.distinct(), **spans, buckets=touched)
+        rows = self._read(before, pinned.metrics["buckets"])
         for name in names:
             rows = rows.where(F.col(name).between(*pinned.metrics[name]))
         return rows.join(pinned.for_join(), names, "semi")
@@ -97,18 +116,23 @@ class KeyedTable:
 
         full, later = self._versions()
         upserts = upserts.select(*self.columns)
-        if full is None:
-            self._write_full(upserts, version)
-            return
         changes = self._as_changes(upserts, deletes, version)
-        if len(later) < self.max_changes:
-            files.commit(changes, self.path, version, _CHANGES)
-            return
-        changes = self._changes(later).unionByName(changes)
-        if self._bytes(*later) < _REWRITE_SHARE * self._bytes(full):
-            files.commit(self._newest(changes), self.path, version, _FOLDED)
+        if full is None:
+            kind, rows = _FULL, upserts
+        elif len(later) < self.max_changes:
+            kind, rows = _CHANGES, changes
+        elif self._bytes(*later) < _REWRITE_SHARE * self._bytes(full):
+            kind, rows = _FOLDED, self._newest(self._changes(later).unionByName(changes))
         else:
-            self._write_full(self._overlay(full, changes), version)
+            changes = self._changes(later).unionByName(changes)
+            kind, rows = _FULL, self._overlay(self._scan([full], self.columns), changes)
+        self._write(rows, version, kind)
+        self._expire(needed=[full, *later])
+
+    def _read(self, before: int | None, buckets: list[str] | None = None) -> DataFrame:
+        full, later = self._versions(before)
+        copy = self._scan([full] if full else [], self.columns, buckets)
+        return self._overlay(copy, self._changes(later, buckets)) if later else copy
 
     def _versions(self, before: int | None = None) -> tuple[Commit | None, list[Commit]]:
         """The last full copy, and the versions whose changes have to be laid over it."""
@@ -133,25 +157,49 @@ class KeyedTable:
             changes = changes.unionByName(gone, allowMissingColumns=True)
         return changes.withColumn("_version", F.lit(version).cast("bigint"))
 
-    def _copy(self, full: Commit) -> DataFrame:
-        return self.spark.read.schema(ddl(self.columns)).parquet(full.path)
-
-    def _changes(self, versions: list[Commit]) -> DataFrame:
-        schema = ddl({**self.columns, "_present": "boolean", "_version": "bigint"})
-        return self.spark.read.schema(schema).parquet(*(commit.path for commit in versions))
+    def _scan(
+        self, versions: list[Commit], columns: Columns, buckets: list[str] | None = None
+    ) -> DataFrame:
+        paths = [commit.path for commit in versions]
+        if buckets is not None:
+            patterns = (f"{path}/bucket={{{','.join(buckets)}}}" for path in paths)
+            paths = [path for pattern in patterns for path in files.glob(self.spark, pattern)]
+        if not paths:
+            return no_rows(self.spark, columns)
+        return self.spark.read.schema(ddl(columns)).parquet(*paths, recursiveFileLookup=True)
+
+    def _changes(self, versions: list[Commit], buckets: list[str] | None = None) -> DataFrame:
+        columns = {**self.columns, "_present": "boolean", "_version": "bigint"}
+        return self._scan(versions, columns, buckets)
 
     def _newest(self, changes: DataFrame) -> DataFrame:
         return keep_last(changes, self.keys, ["_version", "_present"])
 
-    def _overlay(self, full: Commit, changes: DataFrame) -> DataFrame:
-        untouched = self._copy(full).join(changes, finest_first(self.keys), "anti")
+    def _overlay(self, copy: DataFrame, changes: DataFrame) -> DataFrame:
+        untouched = copy.join(changes, finest_first(self.keys), "anti")
         changed = self._newest(changes).where("_present")
         return untouched.select(*self.columns).union(changed.select(*self.columns))
 
-    def _write_full(self, rows: DataFrame, version: int) -> None:
-        if self.clustered_by:
-            rows = rows.sortWithinPartitions(*self.clustered_by)
-        files.commit(rows, self.path, version, _FULL)
+    def _write(self, rows: DataFrame, version: int, kind: str) -> None:
+        by = ["bucket"] if self.bucketed else []
+        if self.bucketed:
+            rows = rows.withColumn("bucket", _bucket()).hint("rebalance", "bucket")
+        if kind == _FULL and self.clustered_by:
+            rows = rows.sortWithinPartitions(*by, *self.clustered_by)
+        written = files.commit(rows, self.path, version, kind, *by)
+        if self.own_versions is not None:
+            self.own_versions.append(written)
+
+    def _expire(self, needed: list[Commit | None]) -> None:
+        numbers = {commit.number for commit in needed if commit}
+        for made in (self.own_versions or [])[:-1]:
+            if made.number not in numbers:
+                files.discard(self.spark, made)
+                self.own_versions.remove(made)
 
     def _bytes(self, *versions: Commit) -> int:
         return sum(files.size(self.spark, commit.path) for commit in versions)
+
+
+def _bucket() -> Column:
+    return F.expr(f"concat(season, '_', pmod(xxhash64(bigint(league)), {_LEAGUE_BUCKETS}))")

@@ -28,7 +28,7 @@ _CALL_COUNTS = {
 def _call_table(lake: Lake) -> KeyedTable:
     key = {"hour_start": "timestamp", **SEASON_COLUMNS}
     columns = {**key, **dict.fromkeys(_CALL_COUNTS, "bigint")}
-    return lake.keyed_table("streams/pull_health/table", columns, list(key))
+    return lake.running_table("streams/pull_health/table", columns, list(key))
 
 
 def count_calls(lake: Lake, pulls: DataFrame) -> DataStreamWriter:
@@ -66,7 +66,8 @@ def session_table(lake: Lake) -> KeyedTable:
         **dict.fromkeys(("started_at", "ended_at"), "timestamp"),
         **dict.fromkeys(("updates", "fixtures", "finished_fixtures"), "bigint"),
     }
-    return lake.keyed_table("streams/sessions/table", columns, [*SEASON, "started_at"])
+    keys = [*SEASON, "started_at"]
+    return lake.running_table("streams/sessions/table", columns, keys, bucketed=True)
 
 
 def keep_sessions(lake: Lake, updates: DataFrame) -> DataStreamWriter:
@@ -83,7 +84,8 @@ def keep_sessions(lake: Lake, updates: DataFrame) -> DataStreamWriter:
         "updates": "bigint",
         "finished": "boolean",
     }
-    slots = lake.keyed_table("streams/sessions/slots", columns, [*SEASON, "fixture", "slot"])
+    keys = [*SEASON, "fixture", "slot"]
+    slots = lake.running_table("streams/sessions/slots", columns, keys, bucketed=True)
     play = updates.where(f"{IN_PLAY} OR {FULL_TIME}")
     polls = play.select("update_id", *FIXTURE, "fetched_at", "status_short")
     sums = (
@@ -100,7 +102,7 @@ def keep_sessions(lake: Lake, updates: DataFrame) -> DataStreamWriter:
     def apply(changed: DataFrame, batch_id: int) -> None:
         slots.merge(changed.withColumn("fixture", F.struct("fixture_id")), version=batch_id)
         table, affected = session_table(lake), changed.select(SEASON)
-        outdated = table.matching(affected) if table.exists() else None
+        outdated = table.matching(affected)
         table.merge(_sessions(slots.matching(affected)), deletes=outdated, version=batch_id)
 
     return for_each_change(lake, "sessions", sums, apply)

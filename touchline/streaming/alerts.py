@@ -1,11 +1,10 @@
 """Alerts on results that contradict silver or fail to arrive."""
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from touchline.errors import MissingInput
 from touchline.functions.instants import HOUR
 from touchline.functions.outcomes import over_line, result_sign
 from touchline.plans import silver
@@ -13,6 +12,7 @@ from touchline.plans.updates import CLOSING, IN_PLAY, identified
 from touchline.schemas import FIXTURE, SEASON_COLUMNS
 from touchline.sources.folders import FolderTable
 from touchline.sources.lake import Lake
+from touchline.sources.scopes import Touched
 from touchline.sources.versioned import KeyedTable
 from touchline.streaming.runner import for_each_batch
 from touchline.workspace import cached
@@ -53,13 +53,24 @@ def conflicts(updates: DataFrame, current: DataFrame) -> DataFrame:
 
 
 def watch_conflicts(
-    lake: Lake, updates: DataFrame, current_silver: Callable[[], DataFrame] | None = None
+    lake: Lake, updates: DataFrame, history: DataFrame | None = None
 ) -> DataStreamWriter:
-    """Append each alert once. Silver, by default the lake's, is read anew for every batch."""
-    current_silver = current_silver or lake.silver.read_latest
+    """Append each alert once, judged against the latest day of `history` or of the lake's silver.
+
+    A batch reads only the seasons it touches. In the lake they are listed anew each time, so the
+    stream follows newer days.
+    """
+    if history is None and not lake.silver.exists():
+        raise MissingInput(f"Nothing has been stored at {lake.silver.path}.")
+
+    def current(touched: Touched) -> DataFrame:
+        if history is not None:
+            return silver.current_rows(touched.around(history))
+        table = lake.silver.within(touched)
+        return table.read_latest() if table.exists() else table.read()
 
     def apply(batch: DataFrame, _: int) -> None:
-        with cached(conflicts(batch, current_silver())) as found:
+        with cached(conflicts(batch, current(Touched.by(batch)))) as found:
             conflict_table(lake).append_missing(found, ["update_id"])
 
     return for_each_batch(lake, "result_conflicts", silver.finished(identified(updates)), apply)
@@ -72,7 +83,7 @@ def overdue_table(lake: Lake) -> KeyedTable:
         **dict.fromkeys(("live_at", "closed_at"), "timestamp"),
         "missing": "boolean",
     }
-    return lake.keyed_table("streams/missing_results/table", columns, FIXTURE)
+    return lake.running_table("streams/missing_results/table", columns, FIXTURE)
 
 
 def watch_missing_results(lake: Lake, updates: DataFrame) -> DataStreamWriter:
@@ -82,7 +93,8 @@ def watch_missing_results(lake: Lake, updates: DataFrame) -> DataStreamWriter:
     result counts. So all sightings are kept, and the fixtures of each batch are judged afresh.
     """
     columns = {**_FIXTURE_COLUMNS, "fetched_at": "timestamp", "live": "boolean"}
-    seen = lake.keyed_table("streams/missing_results/sightings", columns, list(columns))
+    name = "streams/missing_results/sightings"
+    seen = lake.running_table(name, columns, list(columns), bucketed=True)
     sightings = identified(updates).where(f"{IN_PLAY} OR {CLOSING}")
 
     def apply(batch: DataFrame, batch_id: int) -> None:

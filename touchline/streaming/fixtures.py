@@ -12,38 +12,30 @@ from touchline.operators.sizing import lookup
 from touchline.plans import silver
 from touchline.plans.form import match_order, with_form_columns
 from touchline.plans.updates import RECENCY, fixture_states, identified
-from touchline.schemas import FIXTURE, FIXTURE_STATE, FORM, SEASON, SEASON_COLUMNS, TEAM
+from touchline.schemas import FIXTURE, FORM, POLLED_STATE, SEASON, SEASON_COLUMNS, TEAM
 from touchline.sources.folders import FolderTable
 from touchline.sources.lake import Lake
 from touchline.sources.versioned import KeyedTable
 from touchline.streaming.runner import for_each_change
 from touchline.workspace import in_parallel
 
-_STATE = {
-    **SEASON_COLUMNS,
-    "fixture_id": "bigint",
-    "update_id": "bigint",
-    "fetched_at": "timestamp",
-    **FIXTURE_STATE,
-}
-
 
 def state_table(lake: Lake) -> KeyedTable:
     """Each fixture's newest update, how many it has had and when the first was fetched."""
-    columns = {**_STATE, "updates_seen": "bigint", "first_fetched_at": "timestamp"}
-    return lake.keyed_table("streams/fixture_state/table", columns, FIXTURE)
+    columns = {**POLLED_STATE, "updates_seen": "bigint", "first_fetched_at": "timestamp"}
+    return lake.running_table("streams/fixture_state/table", columns, FIXTURE)
 
 
 def unidentified_table(lake: Lake) -> FolderTable:
     """The updates that were set aside because they name no fixture."""
-    columns = {name: kind for name, kind in _STATE.items() if name != "season"}
+    columns = {name: kind for name, kind in POLLED_STATE.items() if name != "season"}
     return lake.folder_table("quarantine/updates", columns, by=["season"])
 
 
 def keep_fixture_states(lake: Lake, updates: DataFrame) -> DataStreamWriter:
     """Maintain `state_table`. A batch costs as much as it has updates, not as the table is long."""
     # An update without a fixture is a group of its own, so it passes through to be set aside.
-    polls = without_copies(updates.select(*_STATE), "update_id")
+    polls = without_copies(updates.select(*POLLED_STATE), "update_id")
     states = keep_last(
         polls.withColumn("stray_id", F.expr("IF(fixture_id IS NULL, update_id, NULL)")),
         [*FIXTURE, "stray_id"],
@@ -66,12 +58,12 @@ def keep_fixture_states(lake: Lake, updates: DataFrame) -> DataStreamWriter:
 def form_table(lake: Lake) -> KeyedTable:
     """Each team's matches, points and form after its newest result."""
     columns = {**SEASON_COLUMNS, **dict.fromkeys(("team_id", "played", "points"), "bigint"), **FORM}
-    return lake.keyed_table("streams/team_form/table", columns, TEAM)
+    return lake.running_table("streams/team_form/table", columns, TEAM)
 
 
 def keep_team_form(lake: Lake, updates: DataFrame) -> DataStreamWriter:
     """Maintain `form_table`, recomputing only the teams that gained or lost a result."""
-    states = lake.keyed_table("streams/team_form/fixtures", _STATE, FIXTURE)
+    states = lake.running_table("streams/team_form/fixtures", POLLED_STATE, FIXTURE, bucketed=True)
 
     def results(fixtures: DataFrame) -> DataFrame:
         return appearances(silver.matches(fixtures), [*FIXTURE, "fixture_ts_utc"])

@@ -10,7 +10,9 @@ from touchline.operators.sizing import spread
 from touchline.plans import bronze, landing
 from touchline.schemas import FOLDER
 from touchline.sources import files
+from touchline.sources.files import Commit
 from touchline.sources.lake import Lake
+from touchline.sources.scopes import Touched
 from touchline.streaming.runner import for_each_batch
 from touchline.workspace import cached, in_parallel
 
@@ -37,31 +39,38 @@ def landing_snapshots(lake: Lake) -> DataFrame:
 def keep_silver(lake: Lake, snapshots: DataFrame) -> DataStreamWriter:
     """Upsert the items of arriving snapshots into their day's silver folder."""
     table = lake.silver_with_provenance
+    journals: list[Commit] = []
 
     def apply(batch: DataFrame, batch_id: int) -> None:
+        # A batch starts only once the one before is committed, whose copy is then not needed.
+        while journals and journals[0].number < batch_id:
+            files.discard(lake.spark, journals.pop(0))
         with cached(bronze.decode(spread(batch))) as decoded:
             in_parallel(
                 lake.spark,
-                lambda: table.replace(_merged_folders(lake, decoded, batch_id)),
+                lambda: table.replace(_merged_folders(lake, decoded, batch_id, journals)),
                 lambda: quarantine_faults(lake, bronze.faults(decoded)),
             )
 
     return for_each_batch(lake, "silver", bronze.dated(snapshots), apply)
 
 
-def _merged_folders(lake: Lake, decoded: DataFrame, batch_id: int) -> DataFrame:
+def _merged_folders(
+    lake: Lake, decoded: DataFrame, batch_id: int, journals: list[Commit]
+) -> DataFrame:
     """The new content of the folders that a batch touches.
 
     Replacing a folder removes it before its successor is in place, and a stop in between would
     lose the rows of earlier batches. So the merged rows are stored first, and a replay starts
-    from that copy.
+    from that copy. A copy that is written here is added to `journals`.
     """
-    table = lake.silver_with_provenance
-    journal = lake.path(f"streams/silver/merged/{batch_id}")
-    copy = files.last_commit(lake.spark, journal)
-    if copy is None:
+    parent = lake.path("streams/silver/merged")
+    copy = files.last_commit(lake.spark, parent)
+    if copy is None or copy.number != batch_id:
+        table = lake.silver_with_provenance.within(Touched.by(decoded))
         if not table.exists():
             return bronze.silver_rows(decoded)
         merged = bronze.silver_rows(decoded, stored=table.read(bronze.items(decoded)))
-        copy = files.commit(merged, journal, batch_id, "merged")
+        copy = files.commit(merged, parent, batch_id, "merged")
+        journals.append(copy)
     return lake.spark.read.parquet(copy.path)

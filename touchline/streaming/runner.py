@@ -1,16 +1,20 @@
 """Wiring streams to the lake and running them."""
 
+import logging
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
+from touchline.session import CLEAN_CHECKPOINTS
 from touchline.sources.lake import Lake
 from touchline.sources.tables import no_rows
 from touchline.workspace import pin
 
 BatchStep = Callable[[DataFrame, int], None]
 
+log = logging.getLogger(__name__)
+
 
 def checkpointed(lake: Lake, name: str, stream: DataFrame) -> DataStreamWriter:
     """A writer whose progress is kept in the lake, so that it resumes where it stopped."""
@@ -22,6 +26,8 @@ def for_each_batch(lake: Lake, name: str, stream: DataFrame, apply: BatchStep) -
 
     After a stop Spark delivers the last batch again, so `apply` must be idempotent.
     """
+    if lake.spark.conf.get(CLEAN_CHECKPOINTS, "false") != "true":
+        log.warning("Start Spark with %s=true, or every batch leaves files.", CLEAN_CHECKPOINTS)
     return checkpointed(lake, name, stream).foreachBatch(apply)
 
 

@@ -66,9 +66,13 @@ class Pinned:
 
     def for_join(self) -> DataFrame:
         """The rows as a join side: broadcast if their measured size allows it, else shuffled."""
+        return self.no_larger(self.rows)
+
+    def no_larger(self, derived: DataFrame) -> DataFrame:
+        """`for_join` for a `derived` table with at most as many rows and bytes as this one."""
         if fits_broadcast(self.rows.sparkSession, self.count, self.metrics["_bytes"]):
-            return F.broadcast(self.rows)
-        return self.rows.hint("merge")
+            return F.broadcast(derived)
+        return derived.hint("merge")
 
 
 def _row_bytes(schema: T.StructType, prefix: str = "") -> str:
