@@ -9,6 +9,7 @@ from tests.planted import planted_tables
 from touchline.models.anomalies import folder_anomalies
 from touchline.models.backtest import calibration
 from touchline.models.inputs import OUTCOMES, standard_inputs, training_examples, with_history
+from touchline.models.predictions import publish_predictions
 from touchline.models.training import hold_out_last_season, load_model
 from touchline.models.tuning import tune_outcome
 from touchline.queries import inputs, models, streams
@@ -88,17 +89,8 @@ def test_upcoming_fixtures_get_plausible_probabilities(spark, data_dir, matches)
     assert list(chances.mean()) == pytest.approx(rates, abs=0.05) and (chances.std() > 0.01).all()
 
 
-FALLS_SHORT = pytest.mark.xfail(strict=True, reason="The gain on these 917 polls is 0.131.")
-
-
 @pytest.mark.parametrize(
-    ("scale", "least_gain"),
-    [
-        ("planted", 0.15),
-        ("sf0.01", 0.05),
-        pytest.param("sf0.01", 0.15, marks=FALLS_SHORT),
-        ("sf0.1", 0.15),
-    ],
+    ("scale", "least_gain"), [("planted", 0.15), ("sf0.01", 0.12), ("sf0.1", 0.15)]
 )
 def test_live_model_beats_the_base_rates(spark, data_root, planted_dir, scale, least_gain):
     data_dir = planted_dir if scale == "planted" else str(data_root / scale)
@@ -130,26 +122,45 @@ def test_tuning_keeps_the_candidate_with_the_least_loss(spark, lake, data_root):
     assert best["is_best"] and 0 < best["test_log_loss"] < 1.2
     assert len(others) == 8 and not any(row["is_best"] or row["test_log_loss"] for row in others)
     preparation, _, regression = load_model(lake, "outcome_tuned").stages
-    assert f"home_l{best['window_length']}_gf_avg" in preparation.getStatement()
+    assert f"home_overall_l{best['window_length']}_gf_avg" in preparation.getStatement()
     assert regression.getRegParam() == best["penalty"]
 
+    current = inputs.current(spark, str(data_root / "sf0.001"))
+    assert publish_predictions(lake, current, "2024-03-21", tuned=True).count() > 0
+    assert load_model(lake, "outcome") is None
+
 
-def test_importance_ranks_every_form_feature_below_the_long_record(spark, data_dir):
+def test_importance_ranks_the_published_inputs_with_the_long_record_first(spark, data_dir):
     ranked = models.feature_importance(spark, data_dir).toArrow().to_pandas().sort_values("rank")
     assert set(ranked.model) == {"outcome", "over_25"}
     for _, rows in ranked.groupby("model"):
-        assert set(FORM_FEATURES) < set(rows.feature) and rows.importance.is_monotonic_decreasing
+        assert sorted(rows.feature) == sorted(set(standard_inputs()) - set(FORM_FEATURES))
+        assert rows.importance.is_monotonic_decreasing
         assert "career" in rows.feature.iloc[0] and rows.importance.iloc[0] > 0.003
 
 
-def test_style_clusters_are_tight_and_repeatable(spark, data_dir):
+def test_style_clusters_are_tight_and_the_same_on_any_cluster(spark, data_dir, monkeypatch):
     clustered = models.team_style_clusters(spark, data_dir).toArrow()
     teams = clustered.to_pandas()
     points = teams[["gf_avg", "ga_avg", "draw_rate"]].apply(lambda v: (v - v.mean()) / v.std())
     within = points - points.groupby(teams.cluster_id).transform("mean")
     assert set(teams.cluster_id) == set(range(6)) and teams.played.min() >= 5
     assert np.square(within.to_numpy()).sum() < 0.42 * np.square(points.to_numpy()).sum()
-    assert_same_rows(models.team_style_clusters(spark, data_dir), clustered)
+
+    other = spark.newSession()
+    other.conf.set("spark.sql.shuffle.partitions", "7")
+    other.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 8)
+    assert_same_rows(models.team_style_clusters(other, data_dir), clustered)
+
+
+def test_a_freak_score_is_damped_but_never_cut_off(spark):
+    rows = [fixture(goals, goals, 0, (goals, 0)) for goals in (8, 9, 100)]
+    upcoming = [fixture(200 + goals, goals, 0) for goals in (8, 9, 100)]
+    known = with_history(*(frame(spark, "silver_fixtures", own) for own in (upcoming, rows)))
+    for name in ("home_career_gf", "home_overall_l5_gf_avg"):
+        (eight,), (nine,), (typo,) = sorted(known.selectExpr(standard_inputs()[name]).collect())
+        assert eight < nine < typo < 3 * eight
 
 
 def test_inputs_ignore_matches_at_or_after_kick_off(spark):
@@ -230,3 +241,15 @@ def test_a_season_that_grows_from_day_to_day_is_not_flagged(spark):
         for n in range(3**day if league == 0 else 20)
     ]
     assert folder_anomalies(frame(spark, "silver_fixtures", rows)).where("is_anomaly").isEmpty()
+
+
+def test_a_first_folder_that_was_cut_short_is_flagged_and_a_small_cup_is_not(spark):
+    # League 0 is a cup of three matches, and the cut in league 1 is planted for the test.
+    rows = [
+        fixture(n, n % 20, (n + 1 + n // 20) % 20, (n % 3, 1), league=league, season=season)
+        for league in range(12)
+        for season in (2021, 2022, 2023)
+        for n in range(3 if league == 0 or (league, season) == (1, 2022) else 200)
+    ]
+    flagged = folder_anomalies(frame(spark, "silver_fixtures", rows)).where("is_anomaly")
+    assert values(flagged, "league", "season", "main_signal") == [(1, 2022, "season_size")]

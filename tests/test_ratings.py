@@ -1,13 +1,15 @@
 """Ratings against plain Python versions of their definitions, within tasks and across them."""
 
 from collections import Counter, defaultdict
+from itertools import product
 
 import numpy as np
 import pytest
 
 from tests.building import add_file, fixture, frame
-from tests.comparing import records, run_sql
+from tests.comparing import assert_same_rows, records, run_sql
 from touchline.queries import competitions
+from touchline.ratings.projection import project_seasons
 from touchline.ratings.strengths import attack_and_defence, season_strengths
 
 
@@ -38,8 +40,8 @@ def test_elo_equals_a_replay_in_order(spark, messy_dir, matches, limits, group_r
     assert len(rows) == len(expected) and {row[:3]: row[3:] for row in rows} == expected
 
 
-@pytest.mark.parametrize("group_rows", [1000, 20])
-def test_strengths_equal_the_fixed_point(spark, messy_dir, matches, limits, group_rows):
+@pytest.mark.parametrize("broadcast_rows", [1000, 0])
+def test_strengths_equal_the_fixed_point(spark, messy_dir, matches, limits, broadcast_rows):
     opponents, scores = defaultdict(list), Counter()
     for m in matches:
         home, away = (m["season"], m["home_team_id"]), (m["season"], m["away_team_id"])
@@ -52,7 +54,7 @@ def test_strengths_equal_the_fixed_point(spark, messy_dir, matches, limits, grou
             games = 10 / (s[team] + 1) + sum(1 / (s[team] + s[other]) for other in others)
             s[team] = (scores[team] + 5) / games
 
-    limits(group_rows)
+    limits(20, broadcast_rows)
     rows = competitions.cross_league_strengths(spark, messy_dir).collect()
     assert sorted(map(tuple, rows)) == [
         (*team, len(opponents[team]), scores[team], pytest.approx(s[team], rel=2e-3))
@@ -60,8 +62,7 @@ def test_strengths_equal_the_fixed_point(spark, messy_dir, matches, limits, grou
     ]
 
 
-@pytest.mark.parametrize("group_rows", [1000, 50])
-def test_attack_and_defence_equal_the_fixed_point(spark, messy_dir, matches, limits, group_rows):
+def test_attack_and_defence_equal_the_fixed_point(spark, messy_dir, matches):
     seasons, games = defaultdict(list), defaultdict(list)
     for m in matches:
         if 0 <= m["goals_home"] <= 20 and 0 <= m["goals_away"] <= 20:
@@ -82,7 +83,6 @@ def test_attack_and_defence_equal_the_fixed_point(spark, messy_dir, matches, lim
             threat = np.dot(other_base, [attack[o] for o in others])
             defence[team] = (5 + sum(conceded)) / (5 + threat)
 
-    limits(group_rows)
     rows = competitions.attack_defence_strengths(spark, messy_dir).collect()
     assert [(row[:4], row[4:]) for row in sorted(rows)] == [
         ((*team, len(games[team])), pytest.approx((attack[team], defence[team]), rel=2e-3))
@@ -98,6 +98,52 @@ def test_strengths_settle_when_one_team_wins_thousands_of_rematches(spark):
     assert winner * loser == pytest.approx(1, 2e-3)
 
 
+def test_a_season_is_rated_alike_whatever_is_solved_beside_it(spark):
+    own = [fixture(n, n % 3, 3, goals=(n % 4, 1)) for n in range(12)]
+    other = [fixture(n, season=2022) for n in range(60)]
+    alone, together = (frame(spark, "silver_fixtures", rows) for rows in (own, own + other))
+    assert_same_rows(season_strengths(together).where("season = 2023"), season_strengths(alone))
+
+
+def test_a_projection_equals_the_sum_over_all_endings(spark):
+    results = [fixture(n, n % 4, (n + 1) % 4, (n % 3, 1)) for n in range(8)]
+    pairs = [(0, 2), (1, 0), (2, 9), (9, 1)]
+    unplayed = [fixture(20 + n, *pair, status_short="PST") for n, pair in enumerate(pairs)]
+    ignored = [fixture(1, league=8), fixture(1, league=9, status_short="NS")]
+    ignored += [fixture(None, status_short="NS"), fixture(30, 1, 1, status_short="NS")]
+    rated = records(attack_and_defence(frame(spark, "silver_fixtures", results)))
+    rating = defaultdict(lambda: {"attack": 1, "defence": 1}, {r["team_id"]: r for r in rated})
+
+    def goals(side, own, other):
+        mean = np.mean([m[f"goals_{side}"] for m in results])
+        mean *= rating[own]["attack"] * rating[other]["defence"]
+        return np.exp(-mean) * np.cumprod([1, *(mean / np.arange(1, 40))])
+
+    def endings(home, away):
+        scores = np.outer(goals("home", home, away), goals("away", away, home))
+        chances = np.tril(scores, -1).sum(), np.trace(scores), np.triu(scores, 1).sum()
+        return zip(chances, ({home: 3}, {home: 1, away: 1}, {away: 3}))
+
+    points, expected = Counter({9: 0}), defaultdict(lambda: np.zeros(3))
+    for m in results:
+        won = {1: (3, 0), 0.5: (1, 1), 0: (0, 3)}[home_score(m)]
+        points.update(dict(zip((m["home_team_id"], m["away_team_id"]), won)))
+    for ending in product(*(endings(*pair) for pair in pairs)):
+        chances, gains = zip(*ending)
+        final = np.array([points[team] + sum(g.get(team, 0) for g in gains) for team in points])
+        first, last = final == final.max(), final == final.min()
+        for team, *outcome in zip(points, final, first / first.sum(), last / last.sum()):
+            expected[team] += np.prod(chances) * np.array(outcome)
+
+    rows = project_seasons(frame(spark, "silver_fixtures", results + unplayed + ignored)).collect()
+    assert sorted(row.team_id for row in rows) == sorted(points)
+    for row in rows:
+        assert (row.points, row.remaining) == (points[row.team_id], sum(pairs, ()).count(row.team_id))
+        assert row.expected_points == pytest.approx(expected[row.team_id][0])
+        assert (row.p_first, row.p_last) == pytest.approx(expected[row.team_id][1:], abs=0.03)
+    assert np.sum([(row.p_first, row.p_last) for row in rows], axis=0) == pytest.approx(1)
+
+
 def test_a_goalless_season_rates_everyone_as_average(spark):
     rated = records(attack_and_defence(frame(spark, "silver_fixtures", [fixture(1, goals=(0, 0))])))
     assert [(row["attack"], row["defence"]) for row in rated] == [(1, 1), (1, 1)]

@@ -21,7 +21,13 @@ _DEFECTS = {
 }
 
 # Each signal with the least spread it is granted, since most folders agree exactly on some.
-_LEAST_SPREAD = {"size": 0.05, "lost_results": 0.02, "goals": 0.5, **dict.fromkeys(_DEFECTS, 1.0)}
+_LEAST_SPREAD = {
+    "size": 0.05,
+    "season_size": 0.25,
+    "lost_results": 0.02,
+    "goals": 0.5,
+    **dict.fromkeys(_DEFECTS, 1.0),
+}
 # Losses are measured against this many extra rows, so that one correction in a tiny cup is none.
 _CUSHION = 10
 # The distance between a normal distribution's 10th and 90th percentile, in standard deviations.
@@ -33,8 +39,9 @@ def folder_anomalies(silver: DataFrame) -> DataFrame:
 
     A season only grows, so the signals are the rows and results that a folder has lost since its
     earlier days, and its defects and goals beyond what its number of rows would lead one to
-    expect. Their normal centre and spread are learned from all folders by quantiles, which
-    outliers cannot drag.
+    expect. A season that has been short from its first day shows against the league's other
+    seasons, allowing for its number of teams. The signals' normal centre and spread are learned
+    from all folders by quantiles, which outliers cannot drag.
     """
     folders = pin(_signals(silver)).rows
     quantiles = (F.percentile_approx(name, [0.1, 0.5, 0.9]).alias(name) for name in _LEAST_SPREAD)
@@ -88,11 +95,32 @@ def _signals(silver: DataFrame) -> DataFrame:
     lost_rows = most_rows - F.col("row_count")
     # A folder that was cut short is blamed on its size alone.
     lost_results = F.greatest(most_results - F.col("finished_rows") - lost_rows, F.lit(0))
+    # A cut also loses teams, so fewer teams excuse a smaller season only by half.
+    usual_rows = F.expr("(other_rows + other_rows_per_team * teams) / 2")
     signals = {
         "size": lost_rows / (most_rows + _CUSHION),
+        "season_size": F.greatest(F.ln((usual_rows + _CUSHION) / (most_rows + _CUSHION)), F.lit(0)),
         "lost_results": lost_results / (most_results + _CUSHION),
         "goals": surplus("goals", F.zeroifnull(usual_goals) * F.col("scored_rows")),
     }
     for name, (_, among) in _DEFECTS.items():
         signals[name] = F.greatest(surplus(name, profiles.metrics[name] * F.col(among)), F.lit(0.0))
-    return profiles.rows.withColumns(signals)
+    return _with_other_seasons(profiles.rows, silver).withColumns(signals)
+
+
+def _with_other_seasons(folders: DataFrame, silver: DataFrame) -> DataFrame:
+    """Add each folder's `teams`, and the mean full size of the league's other seasons."""
+    team = F.explode(F.array("home_team_id", "away_team_id")).alias("team")
+    teams = silver.select(*FOLDER, team).groupBy(FOLDER).agg(F.count_distinct("team").alias("teams"))
+    folders = pin(folders.join(teams, FOLDER)).rows
+    seasons = folders.groupBy(SEASON).agg(
+        F.max("row_count").alias("rows"),
+        F.expr("max(row_count) / greatest(max(teams), 1) AS rows_per_team"),
+    )
+    league = Window.partitionBy("league")
+    others = (
+        F.try_divide(F.sum(name).over(league) - F.col(name), F.count("*").over(league) - 1)
+        for name in ("rows", "rows_per_team")
+    )
+    usual = seasons.select(*SEASON, *others).toDF(*SEASON, "other_rows", "other_rows_per_team")
+    return folders.join(usual, SEASON)

@@ -1,37 +1,37 @@
 """Permutation importance: how much the models lose when one input is made meaningless."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
+from pyspark.ml import PipelineModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from touchline.models.inputs import OUTCOMES, Inputs, career_inputs, form_inputs
-from touchline.models.training import (
-    fit_classifier,
-    hold_out_last_season,
-    log_loss,
-    with_probabilities,
-)
-from touchline.plans.form import FORM_MEASURES
+from touchline.models.inputs import OUTCOMES, Inputs, standard_inputs
+from touchline.models.predictions import train_outcome_model, train_over_model
+from touchline.models.training import hold_out_last_season, log_loss, with_probabilities
 from touchline.schemas import FIXTURE
+from touchline.sources.lake import Lake
 from touchline.workspace import Pinned, in_parallel, pin
 
 _ROWS_PER_SHUFFLE_GROUP = 1000
 
 
-def input_importance(matches: DataFrame) -> DataFrame:
+def input_importance(lake: Lake, matches: DataFrame) -> DataFrame:
     """Rank inputs by how much the held-out log loss grows when one of them is shuffled.
 
-    The models get all 22 form and streak columns besides the career totals. Inputs that overlap
-    share their credit, so a low rank means that an input adds little, not that it says little.
+    The models are the published outcome and over-2.5 classifiers, fitted without the latest
+    season. Inputs that overlap share their credit, so a low rank means that an input adds little,
+    not that it says little.
     """
-    inputs = {**form_inputs(FORM_MEASURES), **career_inputs()}
+    inputs = standard_inputs()
     earlier, latest = hold_out_last_season(matches)
     variants = _with_one_input_shuffled(pin(_input_vectors(latest, inputs)), list(inputs))
 
-    def losses(name: str, label: str, classes: Sequence[str]) -> DataFrame:
-        classifier = fit_classifier(earlier, inputs, label, len(classes)).stages[-1]
+    def losses(
+        name: str, train: Callable[..., PipelineModel], label: str, classes: Sequence[str]
+    ) -> DataFrame:
+        classifier = train(lake, earlier).stages[-1]
         return (
             with_probabilities(classifier, variants, classes)
             .groupBy(F.lit(name).alias("model"), "feature")
@@ -40,8 +40,8 @@ def input_importance(matches: DataFrame) -> DataFrame:
 
     outcome, over = in_parallel(
         matches.sparkSession,
-        lambda: losses("outcome", "outcome", OUTCOMES),
-        lambda: losses("over_25", "label_ou25", ("p_under", "p_over")),
+        lambda: losses("outcome", train_outcome_model, "outcome", OUTCOMES),
+        lambda: losses("over_25", train_over_model, "label_ou25", ("p_under", "p_over")),
     )
     by_model = Window.partitionBy("model")
     intact = F.expr("max(IF(feature IS NULL, log_loss, NULL))").over(by_model)

@@ -1,7 +1,11 @@
 """What the pre-match models know about a fixture, and how that is turned into numbers.
 
 Inputs follow a team through all competitions and seasons, and use only matches that kicked off
-strictly earlier. Played and unplayed fixtures are measured by the same code.
+strictly earlier. Played and unplayed fixtures are measured by the same code. Their form columns
+are named `overall_`, to tell them from the feature table's, which stay within a league and season.
+
+Histories hold the true scores. A typo such as 100 goals is damped only in a model's saved input
+preparation, by s * asinh(x / s): nearly x for usual values, logarithmic beyond, and never cut off.
 """
 
 from collections.abc import Mapping, Sequence
@@ -14,7 +18,7 @@ from touchline.functions.outcomes import labels, result_sign
 from touchline.operators.sequences import Sequences, total
 from touchline.plans.features import KICK_OFF, form_at_kick_off, form_before_result
 from touchline.plans.form import FORM_LENGTH, window_columns, with_form_columns, with_recent_form
-from touchline.schemas import FIXTURE, FORM, SIDES
+from touchline.schemas import FIXTURE, SIDES
 
 Inputs = Mapping[str, str]
 """Model inputs: a name for each, and the SQL that computes it without nulls."""
@@ -23,11 +27,15 @@ Inputs = Mapping[str, str]
 OUTCOMES = ("p_home", "p_draw", "p_away")
 OUTCOME_LABELS = ("1", "X", "2")
 
-# A score counts for at most this much in a team's history, so one typo cannot define a team.
-_MAX_COUNTED_GOALS = 8
+# All that the models need to know of a match.
+RESULT = [*FIXTURE, *KICK_OFF, "goals_home", "goals_away"]
+
+# The scale s of that damping, in goals per match above or below the average.
+_CAREER_SCALE, _FORM_SCALE = 0.3, 1.0
 # A team is taken to be average until its own record outweighs this many matches.
 _PRIOR_MATCHES = 10
-_AVERAGE = {"gf_avg": 1.35, "ga_avg": 1.35, "points_avg": 1.37, "win_rate": 0.37}
+_AVERAGE = {"gf_avg": 1.35, "ga_avg": 1.35, "points_avg": 1.37}
+_STREAKS = ("streak_wins", "streak_unbeaten")
 
 _CAREER = {
     "career_played": total("1"),
@@ -42,58 +50,68 @@ def outcome_index() -> Column:
     return 1 - result_sign("goals_home", "goals_away")
 
 
-def training_examples(matches: DataFrame, other_lengths: Sequence[int] = ()) -> DataFrame:
+def training_examples(
+    matches: DataFrame, other_lengths: Sequence[int] = (), at_most: int | None = None
+) -> DataFrame:
     """`matches` with their labels and both teams' form and career totals going into them.
 
-    Form is over the last five matches, and also over windows of the `other_lengths`.
+    Form is over the last five matches, and also over windows of the `other_lengths`. `at_most` is
+    a known bound on one team's matches.
     """
-    columns = [*FORM, *_CAREER, *(name for n in other_lengths for name in window_columns(n))]
-    results = matches.select(*FIXTURE, *KICK_OFF, "goals_home", "goals_away")
+    results = matches.select(RESULT)
     measure = partial(_with_record, other_lengths=other_lengths)
-    known = form_before_result(results, ["team_id"], measure, columns)
+    known = form_before_result(results, ["team_id"], measure, _record(other_lengths), at_most)
     return known.withColumns({**labels(), "outcome": outcome_index()})
 
 
-def with_history(fixtures: DataFrame, matches: DataFrame) -> DataFrame:
+def with_history(
+    fixtures: DataFrame, matches: DataFrame, other_lengths: Sequence[int] = ()
+) -> DataFrame:
     """Any `fixtures`, played or not, with the same form and career totals from `matches`."""
-    return form_at_kick_off(fixtures, matches, ["team_id"], _with_record, [*FORM, *_CAREER])
+    measure = partial(_with_record, other_lengths=other_lengths)
+    return form_at_kick_off(fixtures, matches, ["team_id"], measure, _record(other_lengths))
+
+
+def _form(other_lengths: Sequence[int]) -> list[str]:
+    lengths = (FORM_LENGTH, *other_lengths)
+    return [*(f"l{length}_{measure}" for length in lengths for measure in _AVERAGE), *_STREAKS]
+
+
+def _record(other_lengths: Sequence[int]) -> list[str]:
+    return [*(f"overall_{name}" for name in _form(other_lengths)), *_CAREER]
 
 
-def _with_record(history: Sequences, other_lengths: Sequence[int] = ()) -> Sequences:
+def _with_record(history: Sequences, other_lengths: Sequence[int]) -> Sequences:
     """Add a team's form and career totals as they stand after each match."""
-    capped = {
-        name: F.expr(f"least(greatest({name}, 0), {_MAX_COUNTED_GOALS})") for name in ("gf", "ga")
-    }
-    history = history.with_columns(capped)
     for length in other_lengths:
         form = with_recent_form(history, length, after_match=True)
         history = form.with_columns(window_columns(length))
-    return with_form_columns(history, after_match=True).running(**_CAREER)
+    history = with_form_columns(history, after_match=True).running(**_CAREER)
+    return history.with_columns({f"overall_{name}": F.col(name) for name in _form(other_lengths)})
 
 
-def career_inputs() -> Inputs:
-    """How far above average each team has scored, conceded and fared, shrunk while that is new."""
-    return {
-        f"{side}_{name}": (
-            f"zeroifnull({side}_{name} / ({side}_career_played + {_PRIOR_MATCHES}))"
-        )
-        for side in SIDES
-        for name in ("career_gf", "career_ga", "career_result")
-    }
+def _damped(surplus: str, scale: float) -> str:
+    return f"{scale} * asinh(zeroifnull({surplus}) / {scale})"
+
 
+def _career_inputs(side: str) -> Inputs:
+    """How far above average a team has scored, conceded and fared, shrunk while that is new."""
+    names = (f"{side}_career_{kind}" for kind in ("gf", "ga", "result"))
+    matches = f"({side}_career_played + {_PRIOR_MATCHES})"
+    return {name: _damped(f"{name} / {matches}", _CAREER_SCALE) for name in names}
 
-def form_inputs(measures: Sequence[str], length: int = FORM_LENGTH) -> Inputs:
-    """The given last-N `measures` and both streaks. A team without history counts as average."""
-    inputs = {}
-    for side in SIDES:
-        for measure in measures:
-            name = f"{side}_l{length}_{measure}"
-            inputs[name] = f"coalesce({name}, {_AVERAGE.get(measure, 0)}D)"
-        for name in (f"{side}_streak_wins", f"{side}_streak_unbeaten"):
-            inputs[name] = f"log1p(zeroifnull({name}))"
-    return inputs
+
+def _form_inputs(side: str, length: int) -> Inputs:
+    """A team's last-N averages above the usual, and both streaks. Without history all are zero."""
+    usual = {f"{side}_overall_l{length}_{measure}": mean for measure, mean in _AVERAGE.items()}
+    streaks = (f"{side}_overall_{streak}" for streak in _STREAKS)
+    return {
+        **{name: _damped(f"{name} - {mean}D", _FORM_SCALE) for name, mean in usual.items()},
+        **{name: f"log1p(zeroifnull({name}))" for name in streaks},
+    }
 
 
 def standard_inputs(length: int = FORM_LENGTH) -> Inputs:
     """The inputs of the published models."""
-    return {**career_inputs(), **form_inputs(("gf_avg", "ga_avg", "points_avg"), length)}
+    groups = [*map(_career_inputs, SIDES), *(_form_inputs(side, length) for side in SIDES)]
+    return {name: sql for group in groups for name, sql in group.items()}

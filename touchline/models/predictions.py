@@ -5,16 +5,19 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from touchline.errors import MissingInput
 from touchline.functions.outcomes import label_1x2
 from touchline.models.inputs import OUTCOMES, standard_inputs, training_examples, with_history
 from touchline.models.training import (
     fit_classifier,
     hold_out_last_season,
+    load_model,
     preparation,
     save_model,
     training_set,
     with_probabilities,
 )
+from touchline.models.tuning import OTHER_LENGTHS
 from touchline.plans import silver
 from touchline.plans.features import KICK_OFF
 from touchline.schemas import FIXTURE, SEASON, SIDES, SILVER
@@ -86,17 +89,25 @@ def prediction_table(lake: Lake) -> FolderTable:
     return lake.folder_table("predictions/fixtures", columns, never_null="fixture_id")
 
 
-def publish_predictions(lake: Lake, current: DataFrame, run_date: str) -> DataFrame:
-    """Train on all matches, score every unplayed fixture and store that under `run_date`."""
+def publish_predictions(
+    lake: Lake, current: DataFrame, run_date: str, tuned: bool = False
+) -> DataFrame:
+    """Train on all matches, score every unplayed fixture and store that under `run_date`.
+
+    With `tuned`, outcomes come from the model that `tune_outcome` last stored in the lake.
+    """
+    stored = load_model(lake, "outcome_tuned") if tuned else None
+    if tuned and stored is None:
+        raise MissingInput("No outcome model has been tuned in this lake yet.")
     matches = silver.matches(current)
     played, unplayed = in_parallel(
         lake.spark,
         lambda: pin(training_examples(matches)).rows,
-        lambda: with_history(silver.upcoming(current), matches),
+        lambda: with_history(silver.upcoming(current), matches, OTHER_LENGTHS if tuned else ()),
     )
     outcome, over = in_parallel(
         lake.spark,
-        lambda: train_outcome_model(lake, played),
+        lambda: stored or train_outcome_model(lake, played),
         lambda: train_over_model(lake, played),
     )
     scored = with_probabilities(over, with_probabilities(outcome, unplayed, OUTCOMES), _OVER)

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from touchline.operators.sides import appearances
 from touchline.plans.silver import plausible
 from touchline.schemas import SEASON, TEAM
-from touchline.session import cores
 from touchline.workspace import pin
 
 STYLES = 6
@@ -17,6 +16,7 @@ MIN_MATCHES = 5
 
 _TRAITS = {"gf_avg": "avg(gf)", "ga_avg": "avg(ga)", "draw_rate": "avg(int(win_int = 0))"}
 _SEED = 7
+_POINTS_PER_TASK = 50_000
 
 
 def style_clusters(matches: DataFrame) -> DataFrame:
@@ -28,11 +28,12 @@ def style_clusters(matches: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("played"), *traits)
         .where(f"played >= {MIN_MATCHES}")
     )
-    # The seeded start depends on the layout of the rows, so the layout is made repeatable.
-    laid_out = profiles.repartition(cores(matches.sparkSession), *TEAM).sortWithinPartitions(TEAM)
-    points = pin(laid_out)
-    if points.count == 0:
-        return points.rows.withColumn("cluster_id", F.lit(0))
+    found = pin(profiles)
+    if found.count == 0:
+        return found.rows.withColumn("cluster_id", F.lit(0))
+    # The seeded start depends on how the rows are laid out, so the layout depends on them alone.
+    tasks = found.count // _POINTS_PER_TASK + 1
+    points = pin(found.rows.repartition(tasks, F.xxhash64(*TEAM)).sortWithinPartitions(TEAM))
     stages = [
         VectorAssembler(inputCols=list(_TRAITS), outputCol="traits"),
         StandardScaler(inputCol="traits", outputCol="features", withMean=True),

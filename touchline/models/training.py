@@ -10,7 +10,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from touchline.models.inputs import Inputs, training_examples
+from touchline.models.inputs import RESULT, Inputs, training_examples
 from touchline.sources import files
 from touchline.sources.lake import Lake
 from touchline.workspace import in_parallel, pin
@@ -29,12 +29,18 @@ def hold_out_last_season(matches: DataFrame) -> tuple[DataFrame, DataFrame]:
     Seasons overlap in time, so even the history behind a training example leaves the held-out
     season out. Otherwise a held-out score could reach its own prediction through the model.
     """
-    is_last = F.col("season") == matches.agg(F.max("season")).first()[0]
-    earlier = matches.where(~is_last)
+    known = pin(matches.select(RESULT), last=F.max("season"))
+    teams = known.rows.select(F.explode(F.array("home_team_id", "away_team_id")).alias("team_id"))
+    longest, last = in_parallel(
+        matches.sparkSession,
+        lambda: teams.groupBy("team_id").count().agg(F.max("count")).first()[0],
+        lambda: known.metrics["last"],
+    )
+    is_last = F.col("season") == last
     train, test = in_parallel(
         matches.sparkSession,
-        lambda: pin(training_examples(earlier)).rows,
-        lambda: training_examples(matches).where(is_last),
+        lambda: pin(training_examples(known.rows.where(~is_last), at_most=longest)).rows,
+        lambda: pin(training_examples(known.rows, at_most=longest).where(is_last)).rows,
     )
     return train, test
 

@@ -18,6 +18,7 @@ from touchline.sources.lake import Lake
 from touchline.workspace import in_parallel, pin
 
 WINDOW_LENGTHS = (3, 5, 10)
+OTHER_LENGTHS = [length for length in WINDOW_LENGTHS if length != FORM_LENGTH]
 PENALTIES = (0.001, 0.01, 0.1)
 # In order of kick-off, the shares of the matches at which training and validation end.
 SPLIT_SHARES = (0.6, 0.8)
@@ -46,8 +47,7 @@ def tune_outcome(lake: Lake, matches: DataFrame) -> DataFrame:
     By kick-off, the first 60% of the matches train, the next 20% choose and the last 20% test.
     The winner is refitted on the first 80% and is the only one to see the test matches.
     """
-    other_lengths = [length for length in WINDOW_LENGTHS if length != FORM_LENGTH]
-    train, validation, test = _split_by_day(pin(training_examples(matches, other_lengths)).rows)
+    train, validation, test = _split_by_day(pin(training_examples(matches, OTHER_LENGTHS)).rows)
 
     def validate(candidate: _Candidate) -> float | None:
         return _loss(candidate.fit(train), validation)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from touchline.plans import outcome_rates, standings, teams
 from touchline.queries import inputs
-from touchline.ratings import elo, strengths
+from touchline.ratings import elo, projection, strengths
 
 
 def league_standings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,3 +100,12 @@ def attack_defence_strengths(spark: SparkSession, data_dir: str) -> DataFrame:
     season and team.
     """
     return strengths.attack_and_defence(inputs.matches(spark, data_dir))
+
+
+def season_projection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Project every unfinished season over the fixtures that are still to be played.
+
+    Goals follow the teams' attack and defence so far. One row per team with its expected final
+    points and its chances of finishing first and last.
+    """
+    return projection.project_seasons(inputs.current(spark, data_dir))

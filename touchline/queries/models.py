@@ -75,7 +75,7 @@ def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 
     One row per model and input, to show which features are worth their upkeep.
     """
-    return importance.input_importance(inputs.matches(spark, data_dir))
+    return importance.input_importance(Lake.fresh(spark), inputs.matches(spark, data_dir))
 
 
 def team_style_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

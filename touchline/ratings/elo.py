@@ -34,7 +34,9 @@ _RATED = (
     "league bigint, season bigint, fixture_id bigint,"
     " home_rating double, away_rating double, home_expected double"
 )
-_OPENINGS = "league bigint, chunk bigint, team_id bigint, opening double"
+_CLOSINGS = (
+    "league bigint, chunk bigint, team_id bigint, opening double, closing double, memory double"
+)
 
 
 def prematch_ratings(matches: DataFrame) -> DataFrame:
@@ -90,26 +92,30 @@ class _Replay:
 
 
 def _rate_in_chunks(games: DataFrame) -> DataFrame:
-    """Rate leagues that are too large for one task. After n passes, n + 1 chunks are exact."""
+    """Rate leagues that are too large for one task. After n passes, n + 1 chunks are exact.
+
+    A pass replays only the chunks in which an opening rating has moved.
+    """
     key, size = ["league", "chunk"], max_group_rows(games.sparkSession)
     numbered = number_rows(games, ["league"], _ORDER)
     chunk = F.expr(f"(position - 1) div {size}")
     chunks = pin(numbered.withColumn("chunk", chunk), last=F.max("chunk"))
     teams = chunks.rows.selectExpr(*key, "explode(array(home_team_id, away_team_id)) AS team_id")
-    openings = pin(teams.distinct().withColumn("opening", F.lit(START_RATING)))
+    unplayed = {"opening": START_RATING, "closing": START_RATING, "memory": 1.0, "shift": 1.0}
+    openings = pin(teams.distinct().withColumns({k: F.lit(v) for k, v in unplayed.items()}))
 
     for _ in range(chunks.metrics["last"]):
-        closings = (
-            chunks.rows.groupBy(key)
-            .cogroup(openings.rows.groupBy(key))
-            .applyInArrow(
-                lambda chunk, start: _Replay(chunk, start).closings(),
-                f"{_OPENINGS}, closing double, memory double",
-            )
+        moved = openings.no_larger(openings.rows.where("shift <> 0").select(key).distinct())
+        games_due, starts_due = (t.rows.join(moved, key, "semi") for t in (chunks, openings))
+        replayed = (
+            games_due.groupBy(key)
+            .cogroup(starts_due.groupBy(key))
+            .applyInArrow(lambda chunk, start: _Replay(chunk, start).closings(), _CLOSINGS)
         )
+        closings = replayed.union(openings.rows.join(moved, key, "anti").drop("shift"))
         by_team = closings.repartition("league", "team_id")
         by_team = by_team.sortWithinPartitions("league", "team_id", "chunk")
-        corrected = by_team.mapInArrow(_corrected_openings, f"{_OPENINGS}, shift double")
+        corrected = by_team.mapInArrow(_corrected_openings, f"{_CLOSINGS}, shift double")
         openings = pin_pass(corrected, shift=F.expr("max(abs(shift))"))
         if openings.metrics["shift"] <= _SETTLED:
             break
@@ -131,10 +137,9 @@ def _corrected_openings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Record
             openings.append(rating)
             shifts.append(rating - used)
             rating = closing + memory * (rating - used)
-        keys = batch.select(["league", "chunk", "team_id"])
-        yield keys.append_column("opening", pa.array(openings, pa.float64())).append_column(
-            "shift", pa.array(shifts, pa.float64())
-        )
+        place = batch.schema.get_field_index("opening")
+        corrected = batch.set_column(place, "opening", pa.array(openings, pa.float64()))
+        yield corrected.append_column("shift", pa.array(shifts, pa.float64()))
 
 
 def _rows(table: pa.Table | pa.RecordBatch, *names: str) -> Iterator[tuple]:

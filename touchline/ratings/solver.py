@@ -1,57 +1,43 @@
 """Finding the ratings under which every team's expected total equals what it achieved.
 
-The equations are the optimum of a convex likelihood and are solved by Newton's method, each step
-by conjugate gradients. Plain fixed-point updates would stall where two teams meet very often.
-A scope of bounded size is solved by numpy within one task. Larger scopes stay distributed: each
-product with the Hessian is a join and an aggregation, and only scalars are ever collected.
+The equations are the optimum of a convex likelihood, found by preconditioned nonlinear conjugate
+gradients on the log ratings. Plain fixed-point updates would stall where two teams meet very often.
+A pass is one join, one aggregation and one checkpoint. Every scope has its own step lengths and
+stops by its own error, so its ratings depend neither on its size nor on the scopes beside it.
 """
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from typing import Any
+from functools import reduce
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchline.errors import NotConverged
-from touchline.operators.sizing import split_hot
-from touchline.schemas import ddl
-from touchline.workspace import Pinned, pin, pin_pass
+from touchline.workspace import pin, pin_pass
 
 # The Hessian is diagonally dominant by the prior's slope, so the greatest residual over that
-# slope bounds every rating's relative error. Fitting stops once the bound is below this value.
+# slope bounds every rating's relative error. A scope is done once the bound is below this value.
 TOLERANCE = 1e-3
 
-_MAX_NEWTON_STEPS = 1000
-_MAX_INNER_STEPS = 200
-_INNER_REDUCTION = 1e-3
+_MAX_PASSES = 1000
 # No log rating moves further than this at once, which makes every step improve the fit.
 _MAX_MOVE = 0.8
 # Below this share of a team's curvature, its residual is floating-point noise.
 _NOISE = 1e-9
 
-_RESULT = {
-    "team_id": "bigint",
-    "role": "bigint",
-    "played": "bigint",
-    "observed": "double",
-    "value": "double",
-}
-
 
 @dataclass(frozen=True)
 class PairModel:
     """What a rating is `expected` to yield against another, per unit of weight.
 
     `slope` is the derivative of that by the own log rating, and `coupling` the sign of the one by
-    the other's. Both formulas take numpy arrays and Spark columns alike. Every rating also
-    achieves `prior_observed` in made-up games of `prior_weight` against a rating of 1.
+    the other's. Every rating also achieves `prior_observed` in made-up games of `prior_weight`
+    against a rating of 1.
     """
 
-    expected: Callable[[Any, Any], Any]
-    slope: Callable[[Any, Any], Any]
+    expected: Callable[[Column, Column], Column]
+    slope: Callable[[Column, Column], Column]
     coupling: int
     prior_weight: float
     prior_observed: float
@@ -64,146 +50,76 @@ def fit(terms: DataFrame, scope: Sequence[str], model: PairModel) -> DataFrame:
     `observed`. Every term must come with its mirror image.
     """
     scope = list(scope)
-    pairs = terms.groupBy(*scope, "team_id", "role", "opp_id", "opp_role").agg(
-        F.count("*").alias("played"),
-        F.expr("sum(double(weight)) AS weight"),
-        F.expr("sum(double(observed)) AS observed"),
-    )
-    small, large = split_hot(pin(pairs).rows, scope)
-    schema = ddl({**dict(terms.select(scope).dtypes), **_RESULT})
-    solved = small.groupBy(scope).applyInArrow(lambda one: _fit_in_task(one, scope, model), schema)
-    return solved if large is None else solved.union(_fit_across_tasks(large, scope, model))
-
-
-def _fit_in_task(pairs: pa.Table, scope: list[str], model: PairModel) -> pa.Table:
-    """Solve one scope of bounded size. A node is one team in one role, at index `own`."""
-    column = {name: pairs[name].to_numpy() for name in pairs.column_names}
-    teams, own = np.unique(column["team_id"], return_inverse=True)
-    roles = column["role"].max() + 1
-    own = own * roles + column["role"]
-    other = np.searchsorted(teams, column["opp_id"]) * roles + column["opp_role"]
-    value = np.ones(len(teams) * roles)
-
-    def per_node(amounts: np.ndarray) -> np.ndarray:
-        return np.bincount(own, amounts, len(value))
-
-    observed = per_node(column["observed"])
-    for _ in range(_MAX_NEWTON_STEPS):
-        slopes = column["weight"] * model.slope(value[own], value[other])
-        expected = per_node(column["weight"] * model.expected(value[own], value[other]))
-        residual, prior_slope = _with_prior(model, value, observed - expected)
-        curvature = per_node(slopes) + prior_slope
-        margin = prior_slope + _NOISE * curvature
-        if np.max(np.abs(residual) / margin) < TOLERANCE:
-            break
-
-        step, direction = np.zeros_like(value), residual / curvature
-        goal = _INNER_REDUCTION * np.sum(residual**2 / margin)
-        for _ in range(_MAX_INNER_STEPS):
-            size = np.sum(residual**2 / curvature)
-            product = curvature * direction + model.coupling * per_node(slopes * direction[other])
-            length = size / np.sum(direction * product)
-            step, residual = step + length * direction, residual - length * product
-            if np.sum(residual**2 / margin) <= goal:
-                break
-            direction = residual / curvature + np.sum(residual**2 / curvature) / size * direction
-        value = value * np.exp(step * _damping(np.max(np.abs(step))))
-    else:
-        where = {name: pairs[name][0].as_py() for name in scope}
-        raise NotConverged(f"Ratings did not settle for {where}.")
-
-    return pa.table(
-        {
-            **{name: pa.repeat(pairs[name][0], len(value)) for name in scope},
-            "team_id": np.repeat(teams, roles),
-            "role": np.tile(np.arange(roles, dtype=np.int64), len(teams)),
-            "played": per_node(column["played"]).astype(np.int64),
-            "observed": observed,
-            "value": value,
-        }
-    )
-
-
-def _fit_across_tasks(pairs: DataFrame, scope: list[str], model: PairModel) -> DataFrame:
-    """The method of `_fit_in_task` on DataFrames, with all scopes taken as one system."""
     node = [*scope, "team_id", "role"]
-    value, weight, other = F.col("value"), F.col("weight"), F.col("other")
-    totals = (F.sum(name).alias(name) for name in ("played", "observed"))
-    nodes = pin(pairs.groupBy(node).agg(*totals).withColumn("value", F.lit(1.0)))
-    values = nodes.for_join()
-    for _ in range(_MAX_NEWTON_STEPS):
-        slopes = pin_pass(
-            _with_opponent(pairs.join(values.select(*node, "value"), node), values, scope, "value")
-            .withColumn("slope", weight * model.slope(value, other))
-            .withColumn("expected", weight * model.expected(value, other))
-        ).rows
-        sums = (F.sum(name).alias(name) for name in ("played", "observed", "expected", "slope"))
-        residual, prior_slope = _with_prior(model, value, F.expr("observed - expected"))
-        nodes = pin_pass(
-            slopes.groupBy(*node, "value")
-            .agg(*sums)
-            .withColumns({"residual": residual, "curvature": F.col("slope") + prior_slope})
-            .withColumn("margin", prior_slope + _NOISE * F.col("curvature"))
-            .drop("expected", "slope"),
-            error=F.expr("max(abs(residual) / margin)"),
-            misfit=F.expr("sum(residual * residual / margin)"),
+    pairs = pin(
+        terms.groupBy(*node, "opp_id", "opp_role").agg(
+            F.count("*").alias("played"),
+            F.expr("sum(double(weight)) AS weight"),
+            F.expr("sum(double(observed)) AS observed"),
         )
+    ).rows
+    at_rest = F.expr("named_struct('value', 1D, 'direction', 0D)")
+    rated = pairs.withColumns({"own": at_rest, "other": at_rest})
+
+    solved = []
+    for _ in range(_MAX_PASSES):
+        nodes = pin_pass(_evaluated(rated, node, model), error=F.zeroifnull(F.max("error")))
         if nodes.metrics["error"] < TOLERANCE:
-            return nodes.rows.select(*scope, *_RESULT)
-        values = _newton_step(nodes, slopes, scope, model.coupling)
+            columns = [*node, "played", "observed", "value"]
+            return reduce(DataFrame.union, (rows.select(columns) for rows in [*solved, nodes.rows]))
+        judged = nodes.rows.join(nodes.no_larger(_steps(nodes.rows, scope)), scope)
+        solved.append(judged.where("settled"))
+
+        moved = nodes.no_larger(judged.where("NOT settled").select(*node, _moved().alias("own")))
+        opponents = moved.toDF(*scope, "opp_id", "opp_role", "other")
+        rated = pairs.join(moved, node).join(opponents, [*scope, "opp_id", "opp_role"])
     raise NotConverged(f"Ratings did not settle; the error bound is {nodes.metrics['error']}.")
 
 
-def _newton_step(nodes: Pinned, slopes: DataFrame, scope: list[str], coupling: int) -> DataFrame:
-    """Move `value` by one Newton step. Each inner step is one pass, which also takes its sums."""
-    node = [*scope, "team_id", "role"]
-    # The next residual's norms are quadratic in the step length, which is not known yet. Summing
-    # their three coefficients now saves a second pass.
-    sums = {"along": F.expr("sum(direction * product)")}
-    for scale in ("curvature", "margin"):
-        terms = ("residual * residual", "-2 * residual * product", "product * product")
-        sums |= {f"{scale}{power}": F.expr(f"sum({t} / {scale})") for power, t in enumerate(terms)}
-
-    goal = _INNER_REDUCTION * nodes.metrics["misfit"]
-    state = nodes.for_join().selectExpr("*", "0D AS step", "residual / curvature AS direction")
-    for _ in range(_MAX_INNER_STEPS):
-        pulls = _with_opponent(slopes.drop("other"), state, scope, "direction")
-        pulls = pulls.groupBy(node).agg(F.expr(f"{coupling} * sum(slope * other) AS pull"))
-        product = F.expr("curvature * direction + pull")
-        multiplied = pulls.join(state, node).withColumn("product", product).drop("pull")
-        passed = pin_pass(multiplied, **sums)
-
-        taken = passed.metrics
-        length = taken["curvature0"] / taken["along"]
-        size, misfit = (
-            sum(taken[f"{scale}{power}"] * length**power for power in range(3))
-            for scale in ("curvature", "margin")
-        )
-        state = passed.for_join().withColumns(
-            {
-                "step": F.col("step") + length * F.col("direction"),
-                "residual": F.col("residual") - length * F.col("product"),
-            }
-        )
-        if misfit <= goal:
-            break
-        kept = size / taken["curvature0"] * F.col("direction")
-        state = state.withColumn("direction", F.expr("residual / curvature") + kept)
-
-    damping = _damping(state.selectExpr("max(abs(step))").first()[0])
-    return state.withColumn("value", F.col("value") * F.exp(F.col("step") * damping))
-
-
-def _with_opponent(pairs: DataFrame, nodes: DataFrame, scope: list[str], column: str) -> DataFrame:
-    others = nodes.selectExpr(*scope, "team_id AS opp_id", "role AS opp_role", f"{column} AS other")
-    return pairs.join(others, [*scope, "opp_id", "opp_role"])
+def _evaluated(rated: DataFrame, node: list[str], model: PairModel) -> DataFrame:
+    """Per node its `residual`, its `curvature`, and the Hessian's `product` with the direction."""
+    own, other, weight = F.col("own.value"), F.col("other.value"), F.col("weight")
+    slope = weight * model.slope(own, other)
+    sums = rated.groupBy(node).agg(
+        *(F.max(f"own.{name}").alias(name) for name in ("value", "direction")),
+        *(F.sum(name).alias(name) for name in ("played", "observed")),
+        F.sum(weight * model.expected(own, other)).alias("expected"),
+        F.sum(slope).alias("slope"),
+        F.sum(slope * F.col("other.direction")).alias("pull"),
+    )
+    value, average = F.col("value"), F.lit(1.0)
+    surplus = model.prior_observed - model.prior_weight * model.expected(value, average)
+    residual = F.col("observed") - F.col("expected") + surplus
+    prior_slope = model.prior_weight * model.slope(value, average)
+    curvature = F.col("slope") + prior_slope
+    return sums.select(
+        *node,
+        *("played", "observed", "value", "direction"),
+        residual.alias("residual"),
+        curvature.alias("curvature"),
+        (curvature * F.col("direction") + model.coupling * F.col("pull")).alias("product"),
+        (F.abs(residual) / (prior_slope + _NOISE * curvature)).alias("error"),
+    )
 
 
-def _with_prior(model: PairModel, value: Any, residual: Any) -> tuple[Any, Any]:
-    """The residual including the made-up games, and their slope."""
-    surplus = model.prior_observed - model.prior_weight * model.expected(value, 1.0)
-    return residual + surplus, model.prior_weight * model.slope(value, 1.0)
+def _steps(nodes: DataFrame, scope: list[str]) -> DataFrame:
+    """Per scope whether it is `settled`, the `length` of Newton's step along the direction, and
+    how much of that direction is `kept` to make the next one conjugate to it."""
+    bend = F.expr("sum(direction * product)")
+    newton = F.zeroifnull(F.try_divide(F.expr("sum(direction * residual)"), bend))
+    furthest = F.greatest(F.abs(newton) * F.max(F.abs("direction")), F.lit(_MAX_MOVE))
+    length = newton * _MAX_MOVE / furthest
+    overlap = F.expr("sum(residual * product / curvature)")
+    overlap -= length * F.expr("sum(product * product / curvature)")
+    return nodes.groupBy(scope).agg(
+        (F.max("error") < TOLERANCE).alias("settled"),
+        length.alias("length"),
+        F.zeroifnull(F.try_divide(-overlap, bend)).alias("kept"),
+    )
 
 
-def _damping(largest_move: float) -> float:
-    return _MAX_MOVE / max(largest_move, _MAX_MOVE)
+def _moved() -> Column:
+    return F.struct(
+        F.expr("value * exp(length * direction) AS value"),
+        F.expr("(residual - length * product) / curvature + kept * direction AS direction"),
+    )

@@ -40,16 +40,21 @@ def season_strengths(matches: DataFrame) -> DataFrame:
     )
 
 
+def goal_bases(matches: DataFrame) -> DataFrame:
+    """Each season's mean goals at home and away."""
+    return matches.groupBy(SEASON).agg(
+        F.avg("goals_home").alias("home_base"), F.avg("goals_away").alias("away_base")
+    )
+
+
 def attack_and_defence(matches: DataFrame) -> DataFrame:
     """Factors by which a team scores and concedes more than is usual in its league and season.
 
     A side's expected goals are the mean on its ground times its attack times the other's defence.
     """
     matches = plausible(matches)
-    bases = matches.groupBy(SEASON).agg(
-        F.avg("goals_home").alias("home_base"), F.avg("goals_away").alias("away_base")
-    )
-    sides = appearances(matches.join(lookup(bases), SEASON), [*SEASON, "home_base", "away_base"])
+    based = matches.join(lookup(goal_bases(matches)), SEASON)
+    sides = appearances(based, [*SEASON, "home_base", "away_base"])
     terms = sides.selectExpr(
         *TEAM,
         "opp_id",

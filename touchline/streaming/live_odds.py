@@ -17,8 +17,11 @@ from touchline.workspace import pin
 _NAME = "live_odds"
 _SCORES = {**dict.fromkeys(("update_id", *FIXTURE), "bigint"), **dict.fromkeys(OUTCOMES, "double")}
 
-_LEAD = "least(greatest(zeroifnull(double(goals_home) - goals_away), -3), 3)"
-_TIME_LEFT = "(1.05 - least(greatest(zeroifnull(status_elapsed), 0), 90) / 90)"
+# Both are damped smoothly, not cut off: each further goal of a lead counts for less, and the time
+# left keeps shrinking through stoppage time without reaching zero.
+_LEAD = "(4 * tanh(zeroifnull(double(goals_home) - goals_away) / 4))"
+_MINUTES_LEFT = "(93 - zeroifnull(double(status_elapsed)))"
+_TIME_LEFT = f"(0.01 + 3 * tanh(({_MINUTES_LEFT} + hypot({_MINUTES_LEFT}, 3)) / 2 / 90 / 3))"
 # Goals still to come spread like the root of the time left, so a lead is measured against that.
 _INPUTS = {
     "lead": _LEAD,
