@@ -3,11 +3,14 @@
 A Spark row costs some thirty bytes beside its values, several times what an anchor weighs.
 """
 
+from itertools import pairwise
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 
-from touchline.llm.arrays import binary_array, bounds_of, changes
+from touchline.llm.arrays import binary_array, changes
 
 
 def schema(*fields: str) -> str:
@@ -16,7 +19,10 @@ def schema(*fields: str) -> str:
 
 
 def pack(sender: int, receivers: np.ndarray, **fields: np.ndarray) -> pa.Table:
-    """One parcel per receiving shard. A field holds numbers, or `bytes` that are run together."""
+    """One parcel per receiving shard. A field holds numbers, or `bytes` that are run together.
+
+    The latter are compressed, since Spark's default shuffle codec does little for prose.
+    """
     order = np.argsort(receivers, kind="stable")
     firsts = np.flatnonzero(changes(receivers[order]))
     edges = np.append(firsts, len(order))
@@ -27,21 +33,22 @@ def pack(sender: int, receivers: np.ndarray, **fields: np.ndarray) -> pa.Table:
     for name, values in fields.items():
         values = values[order]
         if values.dtype == object:
-            data = np.frombuffer(b"".join(values), np.uint8)
-            columns[name] = binary_array(data, bounds_of(list(map(len, values)))[edges])
+            compress = zstandard.ZstdCompressor(level=1).compress
+            joined = (b"".join(values[low:high]) for low, high in pairwise(edges))
+            columns[name] = pa.array(map(compress, joined), pa.binary())
         else:
             columns[name] = binary_array(values, edges * values.itemsize)
     return pa.table(columns)
 
 
 def contents(parcels: pa.Table, field: str) -> bytes:
-    """The bytes of one field of all parcels."""
-    return b"".join(parcels[field].to_pylist())
+    """The `bytes` in one field of all parcels, run together."""
+    return b"".join(map(zstandard.ZstdDecompressor().decompress, parcels[field].to_pylist()))
 
 
 def unpack(parcels: pa.Table, field: str, kind: type = np.uint32) -> np.ndarray:
     """The numbers in one field of all parcels."""
-    return np.frombuffer(contents(parcels, field), kind)
+    return np.frombuffer(b"".join(parcels[field].to_pylist()), kind)
 
 
 def senders(parcels: pa.Table, field: str) -> np.ndarray:

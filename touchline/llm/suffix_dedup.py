@@ -59,5 +59,6 @@ def remove_repeated_bytes(
     """
     if min_bytes < SYMBOL_BYTES:
         raise ValueError(f"A repeat must be at least {SYMBOL_BYTES} bytes long.")
-    matcher = _SuffixMatcher(window=min_bytes, gram=min_bytes // 2)
+    # Shorter grams make fewer anchors, and longer ones are less often shared by chance.
+    matcher = _SuffixMatcher(window=min_bytes, gram=min_bytes * 4 // 9)
     return remove_repeats(docs, matcher, shard_bytes).withColumnRenamed("n_units", "n_bytes")
