@@ -106,7 +106,11 @@ def _rate_in_chunks(games: DataFrame) -> DataFrame:
 
     for _ in range(chunks.metrics["last"]):
         moved = openings.no_larger(openings.rows.where("shift <> 0").select(key).distinct())
-        games_due, starts_due = (t.rows.join(moved, key, "semi") for t in (chunks, openings))
+        # Naming the columns anew lets Spark tell the two sides' keys apart.
+        games_due, starts_due = (
+            rows.join(moved, key, "semi").select([F.col(name).alias(name) for name in rows.columns])
+            for rows in (chunks.rows, openings.rows)
+        )
         replayed = (
             games_due.groupBy(key)
             .cogroup(starts_due.groupBy(key))

@@ -104,7 +104,10 @@ def _evaluated(rated: DataFrame, node: list[str], model: PairModel) -> DataFrame
 
 def _steps(nodes: DataFrame, scope: list[str]) -> DataFrame:
     """Per scope whether it is `settled`, the `length` of Newton's step along the direction, and
-    how much of that direction is `kept` to make the next one conjugate to it."""
+    how much of that direction is `kept` to make the next one conjugate to it.
+
+    After a step that had to be shortened, the directions start afresh.
+    """
     bend = F.expr("sum(direction * product)")
     newton = F.zeroifnull(F.try_divide(F.expr("sum(direction * residual)"), bend))
     furthest = F.greatest(F.abs(newton) * F.max(F.abs("direction")), F.lit(_MAX_MOVE))
@@ -114,7 +117,7 @@ def _steps(nodes: DataFrame, scope: list[str]) -> DataFrame:
     return nodes.groupBy(scope).agg(
         (F.max("error") < TOLERANCE).alias("settled"),
         length.alias("length"),
-        F.zeroifnull(F.try_divide(-overlap, bend)).alias("kept"),
+        F.zeroifnull(F.when(furthest == _MAX_MOVE, F.try_divide(-overlap, bend))).alias("kept"),
     )
 
 
