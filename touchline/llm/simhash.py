@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 
 from touchline.llm.corpus import text_hash, texts, without
 from touchline.operators.components import connected_components
-from touchline.operators.sizing import lookup
 from touchline.workspace import pin
 
 _BITS = 64
@@ -28,6 +27,8 @@ _SEED = 42
 _COVERING_RADIUS = 1
 _MAX_DISTANCE = 3
 _SHINGLES_AT_ONCE = 1 << 16
+# Each of them turns into hundreds of visits.
+_FINGERPRINTS_PER_TASK = 20_000
 
 
 @dataclass(frozen=True)
@@ -132,15 +133,19 @@ def simhash_classes(docs: DataFrame, shingle_words: int = 3, max_distance: int =
     place = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "text_hash")
     distinct = pin(rows.groupBy("fingerprint").agg(F.min(place).alias("first")))
     code = HammingCode.for_count(distinct.count)
-    links = pin(close_fingerprints(distinct.rows.select("fingerprint"), max_distance, code))
+    tasks = distinct.count // _FINGERPRINTS_PER_TASK + 1
+    travelling = distinct.rows.select("fingerprint").repartition(tasks, "fingerprint")
+    links = pin(close_fingerprints(travelling, max_distance, code))
     components = connected_components(links.rows).withColumnRenamed("node", "fingerprint")
 
     linked = distinct.rows.join(components, "fingerprint")
     firsts = linked.groupBy("component").agg(F.min("first").alias("class_first"))
-    classes = distinct.rows.join(
-        components.join(lookup(firsts), "component"), "fingerprint", "left"
-    ).select("fingerprint", F.coalesce("class_first", "first").alias("first"))
-    return rows.join(lookup(classes), "fingerprint").select(
+    # Checkpointed sides are shuffled anew, which lets Spark split a huge class or group of copies.
+    members = components.join(pin(firsts).rows, "component")
+    classes = distinct.rows.join(members, "fingerprint", "left").select(
+        "fingerprint", F.coalesce("class_first", "first").alias("first")
+    )
+    return rows.join(pin(classes).rows.hint("merge"), "fingerprint").select(
         "doc_id",
         "fingerprint",
         F.col("first.doc_id").alias("component_id"),
