@@ -12,7 +12,7 @@ import numpy as np
 
 from touchline.llm.arrays import bounds_of, changes, owners, ranges, slabs
 
-_CELLS_AT_ONCE = 1 << 21
+_CELLS_AT_ONCE = 1 << 19
 
 
 class Vectors(NamedTuple):
