@@ -1,5 +1,6 @@
 """Token files against the tokenizer itself, read by Spark and by a plain memory map."""
 
+import json
 import os
 import random
 from pathlib import Path
@@ -21,12 +22,12 @@ def tokenizer_file(name):
 
 def test_encoding_word_by_word_changes_no_id():
     definition = Path(tokenizer_file(WORDS)).read_text(encoding="utf-8")
-    assert encodes_word_by_word(definition)
-    assert not encodes_word_by_word(Path(tokenizer_file(BYTES)).read_text(encoding="utf-8"))
+    assert encodes_word_by_word(json.loads(definition))
+    assert not encodes_word_by_word(json.loads(Path(tokenizer_file(BYTES)).read_bytes()))
 
     tokenizer, encode = Tokenizer.from_str(definition), text_encoder(definition, np.dtype("<u4"))
     rng = random.Random(11)
-    pieces = [*"aSst.,'1éΣİ😀 \n\t\x0b\x1c\x00 ́ ", "'re", "the", "<|endoftext|>"]
+    pieces = [*"aASst.,'1éΣİ😀 \n\t\x0b\x1c\x00\xa0\u0301", "'re", "The", "<|endoftext|>"]
     for _ in range(5000):
         text = "".join(rng.choices(pieces, k=rng.randint(0, 12)))
         expected = tokenizer.encode(text, add_special_tokens=False).ids

@@ -11,10 +11,11 @@ _MAX_WORDS = 1_500_000
 _MAX_WORD_BYTES = 32
 
 # Normalizers whose effect never reaches across white space.
+_LOWERCASE = {"type": "Lowercase"}
 _LOCAL_NORMALIZERS = [
+    _LOWERCASE,
     {"type": "NFC"},
     {"type": "NFD"},
-    {"type": "Lowercase"},
     {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
 ]
 
@@ -29,19 +30,27 @@ _WORD_SPLITTERS = [
         "invert": True,
     },
 ]
+_BRACKETED_TOKEN = r"[<\[][^\s.,]*[>\]]"
 
 
 class _WordIds(dict[bytes, bytes]):
     """The ids of the words met so far. Once it is full, further words are encoded each time."""
 
-    def __init__(self, encode: Callable[[bytes], bytes]):
-        self._encode = encode
+    def __init__(self, tokenizer: Tokenizer, id_type: np.dtype, ignores_case: bool):
+        self._tokenizer, self._model = tokenizer, tokenizer.model
+        self._id_type, self._ignores_case = id_type, ignores_case
 
     def __missing__(self, word: bytes) -> bytes:
         if word.endswith((b".", b",")) and word[-2:-1].isalpha():
             ids = self[word[:-1]] + self[word[-1:]]
+        elif self._ignores_case and word[:1].isupper() and word[:2].isalpha():
+            ids = self[word[:1].lower() + word[1:]]
+        elif word.isalpha() and word.islower():
+            # Nothing ahead of the model changes or splits a run of the letters a to z.
+            tokens = self._model.tokenize(word.decode())
+            ids = np.array([token.id for token in tokens], self._id_type).tobytes()
         else:
-            ids = self._encode(word)
+            ids = _encode(self._tokenizer, word, self._id_type)
         if len(self) < _MAX_WORDS and len(word) <= _MAX_WORD_BYTES:
             self[word] = ids
         return ids
@@ -49,30 +58,29 @@ class _WordIds(dict[bytes, bytes]):
 
 def text_encoder(definition: str, id_type: np.dtype) -> Callable[[bytes], bytes]:
     """A function from UTF-8 text to the packed ids of the tokenizer with this JSON `definition`."""
-    tokenizer = Tokenizer.from_str(definition)
-
-    def encode(text: bytes) -> bytes:
-        encoded = tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False)
-        return np.array(encoded.ids, id_type).tobytes()
-
-    if not encodes_word_by_word(definition):
-        return encode
-    words = _WordIds(encode)
+    tokenizer, parts = Tokenizer.from_str(definition), json.loads(definition)
+    if not encodes_word_by_word(parts):
+        return lambda text: _encode(tokenizer, text, id_type)
+    words = _WordIds(tokenizer, id_type, _LOWERCASE in _steps(parts["normalizer"]))
     return lambda text: b"".join(map(words.__getitem__, text.split()))
 
 
-def encodes_word_by_word(definition: str) -> bool:
-    """Whether a text's ids are certain to be those of its words, one after the other."""
-    parts = json.loads(definition)
-
-    def steps(part: str, members: str) -> list[dict]:
-        return parts[part].get(members, [parts[part]]) if parts[part] else []
-
-    splitters = steps("pre_tokenizer", "pretokenizers")
+def encodes_word_by_word(parts: dict) -> bool:
+    """Whether a text's ids are certain to be those of its words, by the tokenizer's `parts`."""
+    splitter, *others = _steps(parts["pre_tokenizer"]) or [None]
     return (
-        all(step in _LOCAL_NORMALIZERS for step in steps("normalizer", "normalizers"))
-        and any(step in _WORD_SPLITTERS for step in splitters[:1])
-        and all(step["type"] == "ByteLevel" for step in splitters[1:])
-        and not any(re.search(r"[\s.,]", token["content"]) for token in parts["added_tokens"])
+        all(step in _LOCAL_NORMALIZERS for step in _steps(parts["normalizer"]))
+        and splitter in _WORD_SPLITTERS
+        and all(step["type"] == "ByteLevel" and not step["add_prefix_space"] for step in others)
+        and all(re.fullmatch(_BRACKETED_TOKEN, token["content"]) for token in parts["added_tokens"])
         and not parts["model"].get("dropout")
     )
+
+
+def _steps(part: dict | None) -> list[dict]:
+    return part.get("normalizers", part.get("pretokenizers", [part])) if part else []
+
+
+def _encode(tokenizer: Tokenizer, text: bytes, id_type: np.dtype) -> bytes:
+    encoded = tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False)
+    return np.array(encoded.ids, id_type).tobytes()
