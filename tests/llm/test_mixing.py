@@ -68,7 +68,7 @@ def test_odd_rows_are_mixed_alike_in_any_layout(spark, limits):
     mixed = mix_sources(docs.repartition(7), weights).documents()
     assert mixed.columns == docs.columns
     planned = rows_of(report, "doc_id", "size", "copies")
-    taken = in_order((doc_id, len(words_of(text))) for doc_id, text in rows_of(mixed, "doc_id", "text"))
+    taken = in_order((row.doc_id, len(words_of(row.text))) for row in mixed.collect())
     assert taken == in_order(row[:2] for row in planned for _ in range(row[2]))
 
 

@@ -45,7 +45,8 @@ def test_lines_go_first_and_documents_only_if_too_much_went(spark):
         (3, f"{prose(5, 49)}."),
         (4, None),
     ]
-    assert rows_of(judge_quality(frame(spark, docs)), "doc_id", "kept", "line_faults", "clean_text") == [
+    verdicts = judge_quality(frame(spark, docs))
+    assert rows_of(verdicts, "doc_id", "kept", "line_faults", "clean_text") == [
         (1, True, ["navigation", "navigation", "boilerplate", "punctuation"], body),
         (2, False, ["punctuation"], body),
         (3, False, [], docs[2][1]),

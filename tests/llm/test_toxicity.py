@@ -40,7 +40,9 @@ LABELS = [(n, int(n % 4 == 0)) for n in range(300)]
 @pytest.mark.parametrize(("count", "block_size"), [(0, 8), (3, 8), (64, 8), (900, 16)])
 def test_block_max_search_finds_the_greatest_cosines(count, block_size):
     rng = np.random.default_rng(5)
-    examples, asked = (rng.integers(1, 4, (n, 40)) * (rng.random((n, 40)) < 0.08) for n in (count, 200))
+    examples, asked = (
+        rng.integers(1, 4, (n, 40)) * (rng.random((n, 40)) < 0.08) for n in (count, 200)
+    )
     idf = rng.random(40) + 0.5
     index = BlockMaxIndex(sparse(examples).scaled(idf), 40, block_size)
     found, cosines = index.nearest(sparse(asked).scaled(idf), 7)

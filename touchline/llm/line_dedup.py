@@ -35,7 +35,7 @@ def remove_repeated_lines(docs: DataFrame, max_edits: int = 1, min_chars: int =
     (`n_near`), and the `clean_text`. A null text is one blank line. A null id counts as the
     greatest, equal ids are ordered by a hash of the text, and repeated rows get the same result.
     """
-    if not 0 <= 2 * max_edits * (max_edits + 2) <= min_chars or max_edits < 0:
+    if max_edits < 0 or min_chars < 2 * max_edits * (max_edits + 2):
         raise ValueError("Lines of `min_chars` are too short for this many edits.")
     owner = F.struct(F.coalesce("doc_id", F.lit(LAST_ID)).alias("id"), F.hash("text").alias("hash"))
     rows = texts(docs).withColumn("owner", owner)
@@ -126,9 +126,10 @@ def _suspects(rows: DataFrame, firsts: DataFrame) -> DataFrame:
 
 def _near_copies(suspects: DataFrame, max_edits: int) -> DataFrame:
     """The `owner` and `number` of the suspects that are within the bound of an earlier one."""
-    in_blocks = suspects.withColumn("scale", F.explode(_scales(max_edits))).withColumns(
-        {"step": F.expr("shiftleft(1, int(scale / 2) + 1)"), "low": F.lit(0), "high": F.col("chars")}
-    )
+    # Blocks about as long as the root of the line make the fewest variants over both levels.
+    step = F.expr("shiftleft(1, int(scale / 2) + 1)")
+    in_blocks = suspects.withColumn("scale", F.explode(_scales(max_edits)))
+    in_blocks = in_blocks.withColumns({"step": step, "low": F.lit(0), "high": F.col("chars")})
     blocks = _sharing_a_key(_variants(in_blocks, max_edits))
     blocks = blocks.selectExpr("id", "head AS low", "head + step - 1 AS high").distinct()
     in_chars = _stored(suspects.join(blocks, "id")).withColumn("step", F.lit(1))
@@ -177,8 +178,9 @@ def _sharing_a_key(rows: DataFrame) -> DataFrame:
         keys.where("earliest < latest")
         .withColumn("salt", F.explode(F.lit(list(range(_SALTS)))))
         .where("getbit(salts, salt) = 1")
+        .select("key", "salt", "earliest")
     )
-    return salted.join(shared.select("key", "salt", "earliest").hint("shuffle_hash"), ["key", "salt"])
+    return salted.join(shared.hint("shuffle_hash"), ["key", "salt"])
 
 
 def _within(line: Column, other: Column, ends: Column, max_edits: int) -> Column:

@@ -23,7 +23,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from touchline.llm import parcels
@@ -111,7 +111,8 @@ def remove_repeats(docs: DataFrame, matcher: Matcher, shard_bytes: int) -> DataF
     steps = _Steps(matcher, max(partitions, math.ceil(text_bytes(rows) / shard_bytes)))
     dealt = rows.withColumn("shard", F.pmod(F.xxhash64("doc_id", "text"), F.lit(steps.shards)))
 
-    def shards():
+    def shards() -> GroupedData:
+        # Naming the columns anew lets Spark tell the three uses apart.
         return dealt.toDF(*dealt.columns).groupBy("shard")
 
     counts = shards().applyInArrow(
@@ -242,8 +243,8 @@ class _Steps:
             found.append(spans._replace(owner=piece[spans.owner]))
 
         piece, begin, end = Spans.joined(found)
-        home = parcels.senders(sent, "anchor")[piece]
-        return parcels.pack(number, home, start=_low(start[piece] + begin), length=_low(end - begin))
+        home, start = parcels.senders(sent, "anchor")[piece], start[piece] + begin
+        return parcels.pack(number, home, start=_low(start), length=_low(end - begin))
 
     def cut(self, own: pa.Table, sent: pa.Table) -> pa.Table:
         shard = _Shard(own, self.matcher)

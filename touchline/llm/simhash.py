@@ -163,5 +163,6 @@ def drop_near_duplicates(
     repeated = classes.where("is_first").groupBy("doc_id", "text_hash").count().where("count > 1")
     if repeated.isEmpty():
         return firsts
-    least = firsts.groupBy("doc_id", text_hash()).agg(F.min(F.struct("*")).alias("row"))
-    return least.select("row.*")
+    rows = firsts.select("doc_id", text_hash(), F.struct("*").alias("row"))
+    least = F.min_by("row", F.to_json("row")).alias("row")
+    return rows.groupBy("doc_id", "text_hash").agg(least).select("row.*")

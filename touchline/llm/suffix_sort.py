@@ -40,7 +40,8 @@ def sort_suffixes(
     first, size = _quicksort(data, array, group_sizes, depth)
     if len(size):
         slots = ranges(first, size)
-        leaves = owners(size) << _TRIE_LEAVES | _trie_paths(data, array.positions[slots], size, depth)
+        paths = _trie_paths(data, array.positions[slots], size, depth)
+        leaves = owners(size) << _TRIE_LEAVES | paths
         order = np.argsort(leaves, kind="stable")
         array.positions[slots] = array.positions[slots[order]]
         array.differs[slots] = changes(leaves[order])
