@@ -11,6 +11,7 @@ from touchline.plans.features import feature_table, upcoming_features
 from touchline.plans.form import team_histories, with_form_columns
 from touchline.plans.wider_form import decayed_averages
 from touchline.queries import inputs
+from touchline.queries import inputs
 from touchline.queries.form import team_form_windows
 from touchline.schemas import FEATURES, FOLDER_COLUMNS, FORM_FEATURES, TEAM
 
@@ -100,3 +101,9 @@ def test_all_window_lengths_share_one_narrow_scan_and_one_shuffle(spark, messy_d
     assert plan.count("Exchange hashpartitioning") == plan.count("Sort [") == 1
     assert "venue_name" not in plan
     assert "EqualTo(status_short,FT)" in plan
+
+
+def test_the_feature_table_takes_two_filtered_scans_and_three_shuffles(spark, messy_dir):
+    plan = plan_of(feature_table(inputs.current_as_stored(spark, messy_dir), at_most=1000))
+    assert plan.count("FileScan") == plan.count("EqualTo(status_short,FT)") == 2
+    assert plan.count("Exchange hashpartitioning") == 3

@@ -8,13 +8,13 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.building import DAY, arrow_table, at, fixture, frame, item, played, pull, snapshot
-from tests.comparing import assert_same_rows, records, values
+from tests.comparing import assert_same_rows, plan_of, records, values
 from tests.stopping import stopped
 from touchline.errors import MissingInput
 from touchline.jobs import features, reports, silver, takeover, tasks
 from touchline.jobs.all_layers import run_all_layers
 from touchline.jobs.landing import land_pulls
-from touchline.plans import bronze, staging
+from touchline.plans import bronze, landing, staging
 from touchline.plans.features import feature_table
 from touchline.queries.features import silver_to_features
 from touchline.queries.quality import silver_quality_report
@@ -58,6 +58,14 @@ def test_landing_keeps_answers_verbatim_and_never_rewrites_them(spark, lake):
     ]
 
 
+def test_landing_picks_its_winners_without_moving_bodies(spark, messy_dir):
+    pulls = spark.read.parquet(f"{messy_dir}/api_pulls.parquet")
+    winners = landing.winners(landing.judged(pulls))
+    assert "body" not in winners.columns and plan_of(winners).count("FileScan") == 1
+    # The one shuffle is that of the few pulls that were logged twice.
+    assert plan_of(landing.envelopes(pulls, winners)).count("Exchange hashpartitioning") == 1
+
+
 def test_landing_goes_on_after_a_run_in_which_every_call_failed(spark, lake):
     land_pulls(lake, frame(spark, "api_pulls", [pull(1, [], http_status=429)]))
     assert lake.bronze.read().count() == lake.bronze.folders().count() == 0
@@ -178,7 +186,8 @@ def test_a_rebuild_empties_a_folder_whose_results_are_gone(spark, lake):
 
 
 def test_a_missing_column_is_judged_folder_by_folder(spark, lake, tmp_path):
-    for league, absent in ((7, []), (8, ["status_short"]), (9, ["fixture_ts_utc", "league_season"])):
+    gaps = {7: [], 8: ["status_short"], 9: ["fixture_ts_utc", "league_season"]}
+    for league, absent in gaps.items():
         rows = [fixture(1, league=league), fixture(2, league=league, status_short=None)]
         lake.silver.replace(frame(spark, "silver_fixtures", rows).drop(*absent))
     (tmp_path / "silver_fixtures.parquet").symlink_to(lake.silver.path)

@@ -138,7 +138,8 @@ def test_a_projection_equals_the_sum_over_all_endings(spark):
     rows = project_seasons(frame(spark, "silver_fixtures", results + unplayed + ignored)).collect()
     assert sorted(row.team_id for row in rows) == sorted(points)
     for row in rows:
-        assert (row.points, row.remaining) == (points[row.team_id], sum(pairs, ()).count(row.team_id))
+        assert row.points == points[row.team_id]
+        assert row.remaining == sum(row.team_id in pair for pair in pairs)
         assert row.expected_points == pytest.approx(expected[row.team_id][0])
         assert (row.p_first, row.p_last) == pytest.approx(expected[row.team_id][1:], abs=0.03)
     assert np.sum([(row.p_first, row.p_last) for row in rows], axis=0) == pytest.approx(1)

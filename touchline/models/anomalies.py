@@ -110,8 +110,8 @@ def _signals(silver: DataFrame) -> DataFrame:
 
 def _with_other_seasons(folders: DataFrame, silver: DataFrame) -> DataFrame:
     """Add each folder's `teams`, and the mean full size of the league's other seasons."""
-    team = F.explode(F.array("home_team_id", "away_team_id")).alias("team")
-    teams = silver.select(*FOLDER, team).groupBy(FOLDER).agg(F.count_distinct("team").alias("teams"))
+    sides = silver.selectExpr(*FOLDER, "explode(array(home_team_id, away_team_id)) AS team")
+    teams = sides.groupBy(FOLDER).agg(F.count_distinct("team").alias("teams"))
     folders = pin(folders.join(teams, FOLDER)).rows
     seasons = folders.groupBy(SEASON).agg(
         F.max("row_count").alias("rows"),
