@@ -53,6 +53,8 @@ def text_batches(batches: Iterable[pa.RecordBatch], limit: int) -> Iterator[pa.R
     for batch in batches:
         for low, high in slabs(pc.binary_length(batch["text"]).to_numpy(), limit):
             yield batch.slice(low, high - low)
+    # Workers are reused, and would otherwise hold this task's peak through all later jobs.
+    pa.default_memory_pool().release_unused()
 
 
 def gram_hashes(values: np.ndarray, width: int) -> np.ndarray:

@@ -12,6 +12,8 @@ WORD = r"[^\x20\x09-\x0D]+"
 # Where documents are ordered, one without an id comes after all others.
 LAST_ID = 2**63 - 1
 
+_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 _SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
     "labels": "doc_id bigint, quality int, toxic int",
@@ -37,7 +39,10 @@ def text_hash() -> Column:
 
 def texts(docs: DataFrame, *more: Column | str) -> DataFrame:
     """The `doc_id` and non-null `text` of every row, and any `more` columns."""
-    prepare(docs.sparkSession)
+    settings = prepare(docs.sparkSession).conf
+    if settings.get(_ARROW_BATCH_BYTES, None) is None:
+        # Both the JVM and the worker hold a batch several times over, and Spark allows it 64 MB.
+        settings.set(_ARROW_BATCH_BYTES, str(8 << 20))
     return docs.select(F.col("doc_id").cast("bigint"), whole_text().alias("text"), *more)
 
 

@@ -7,7 +7,9 @@ from collections.abc import Callable
 import numpy as np
 from tokenizers import Tokenizer
 
-_MAX_WORDS = 1_500_000
+# So many words take about 90 MB. Forms that follow from another word only get the first places.
+_MAX_WORDS = 690_000
+_MAX_WITH_FORMS = 200_000
 _MAX_WORD_BYTES = 32
 
 # Normalizers whose effect never reaches across white space.
@@ -41,17 +43,18 @@ class _WordIds(dict[bytes, bytes]):
         self._id_type, self._ignores_case = id_type, ignores_case
 
     def __missing__(self, word: bytes) -> bytes:
+        room = _MAX_WORDS
         if word.endswith((b".", b",")) and word[-2:-1].isalpha():
-            ids = self[word[:-1]] + self[word[-1:]]
+            ids, room = self[word[:-1]] + self[word[-1:]], _MAX_WITH_FORMS
         elif self._ignores_case and word[:1].isupper() and word[:2].isalpha():
-            ids = self[word[:1].lower() + word[1:]]
+            ids, room = self[word[:1].lower() + word[1:]], _MAX_WITH_FORMS
         elif word.isalpha() and word.islower():
             # Nothing ahead of the model changes or splits a run of the letters a to z.
             tokens = self._model.tokenize(word.decode())
             ids = np.array([token.id for token in tokens], self._id_type).tobytes()
         else:
             ids = _encode(self._tokenizer, word, self._id_type)
-        if len(self) < _MAX_WORDS and len(word) <= _MAX_WORD_BYTES:
+        if len(self) < room and len(word) <= _MAX_WORD_BYTES:
             self[word] = ids
         return ids
 
