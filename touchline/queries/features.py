@@ -70,7 +70,7 @@ def features_history_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     lake = Lake.fresh(spark)
     backfill_features(lake, inputs.history(spark, data_dir))
-    return lake.features.read()
+    return lake.feature_history.read()
 
 
 def feature_changes_merge(spark: SparkSession, data_dir: str) -> DataFrame:
