@@ -1,6 +1,7 @@
 """Suffix sorting, and the removal of repeated bytes and words, against brute force."""
 
 import random
+from collections import Counter
 from itertools import groupby
 
 import numpy as np
@@ -10,6 +11,7 @@ from hypothesis import strategies as st
 
 from tests.comparing import plan_of
 from tests.llm.corpora import frame, in_order, odd_docs, prose, rank, rows_of, words_of
+from touchline.llm import repeats, suffix_dedup
 from touchline.llm.substring_dedup import remove_repeated_words
 from touchline.llm.suffix_dedup import remove_repeated_bytes
 from touchline.llm.suffix_sort import sort_suffixes
@@ -89,6 +91,32 @@ def test_repeats_equal_brute_force_for_any_sharding(spark, check, shard_bytes):
     check(spark, [*patchwork(400), *odd_docs()], 50, shard_bytes=shard_bytes)
 
 
+@pytest.mark.parametrize("check", [check_bytes, check_words])
+def test_a_tall_tree_of_shards_changes_nothing(spark, check, monkeypatch):
+    monkeypatch.setattr(repeats, "FAN_IN", 4)
+    check(spark, [*patchwork(400), *odd_docs()], 50, shard_bytes=10_000)
+    check(spark, [(1, None), (2, "short"), (3, "short")], 50, shard_bytes=1)
+
+
+def test_a_passage_in_every_shard_reaches_a_task_from_few_documents(spark, monkeypatch):
+    class Watched(suffix_dedup._SuffixMatcher):
+        def repeats(self, contents, anchors, docs):
+            if max(Counter(contents).values()) > 4:
+                raise OverflowError("too many copies")
+            return super().repeats(contents, anchors, docs)
+
+    def kept_bytes():
+        result = repeats.remove_repeats(docs, Watched(50, 22), shard_bytes=5 * len(passage))
+        return rows_of(result.where("n_removed < n_units"), "doc_id", "kept")
+
+    passage = prose(5, 20)
+    docs = frame(spark, [(n, passage) for n in range(200)])
+    with pytest.raises(Exception, match="too many copies"):
+        kept_bytes()
+    monkeypatch.setattr(repeats, "FAN_IN", 4)
+    assert kept_bytes() == [(0, passage.encode())]
+
+
 @pytest.mark.parametrize(("check", "window"), [(check_bytes, 25), (check_words, 13)])
 def test_texts_of_two_words_crowd_every_anchor_and_stay_exact(spark, check, window):
     rng = random.Random(2)

@@ -18,18 +18,16 @@ def schema(*fields: str) -> str:
     return ", ".join(["shard bigint", "sender bigint", *(f"{name} binary" for name in fields)])
 
 
-def pack(sender: int, receivers: np.ndarray, **fields: np.ndarray) -> pa.Table:
-    """One parcel per receiving shard. A field holds numbers, or `bytes` that are run together.
+def pack(sender: int | np.ndarray, receivers: np.ndarray, **fields: np.ndarray) -> pa.Table:
+    """One parcel per sender and receiver. A field holds numbers, or `bytes` that are run together.
 
     The latter are compressed, since Spark's default shuffle codec does little for prose.
     """
-    order = np.argsort(receivers, kind="stable")
-    firsts = np.flatnonzero(changes(receivers[order]))
+    routes = receivers.astype(np.int64) << 32 | sender
+    order = np.argsort(routes, kind="stable")
+    firsts = np.flatnonzero(changes(routes[order]))
     edges = np.append(firsts, len(order))
-    columns = {
-        "shard": receivers[order[firsts]].astype(np.int64),
-        "sender": np.full(len(firsts), sender, np.int64),
-    }
+    columns = dict(zip(("shard", "sender"), np.divmod(routes[order[firsts]], 1 << 32)))
     for name, values in fields.items():
         values = values[order]
         if values.dtype == object:
@@ -53,5 +51,13 @@ def unpack(parcels: pa.Table, field: str, kind: type = np.uint32) -> np.ndarray:
 
 def senders(parcels: pa.Table, field: str) -> np.ndarray:
     """For each number of a 32-bit field, the shard that sent it."""
-    counts = pc.binary_length(parcels[field]).to_numpy() // np.dtype(np.uint32).itemsize
-    return np.repeat(parcels["sender"].to_numpy(), counts)
+    return np.repeat(parcels["sender"].to_numpy(), _counts(parcels, field))
+
+
+def destinations(parcels: pa.Table, field: str) -> np.ndarray:
+    """For each number of a 32-bit field, the shard that it is bound for."""
+    return np.repeat(parcels["shard"].to_numpy(), _counts(parcels, field))
+
+
+def _counts(parcels: pa.Table, field: str) -> np.ndarray:
+    return pc.binary_length(parcels[field]).to_numpy() // np.dtype(np.uint32).itemsize

@@ -8,7 +8,9 @@ are dealt to shards of bounded size, and so are anchors. The job then has five s
 2. The counts are added up, and the shards learn which of their anchors occur more than once.
 3. Each shard sends the pieces at those anchors to the anchor's shard. Of equal pieces only the
    earliest document's travel. At a crowded anchor, pieces are cut into single windows that go by
-   their whole content, so that a frequent phrase is spread over all shards.
+   their whole content, so that a frequent phrase is spread over all shards. A passage may be in
+   every shard, so the pieces climb a tree in which each task settles the copies from `FAN_IN`
+   branches and passes on only the earliest.
 4. A `Matcher` finds the windows that an earlier document also holds.
 5. Each shard cuts those windows out of its documents.
 
@@ -16,6 +18,7 @@ Hashes only decide where text goes. Every repeat is established on the text itse
 """
 
 import math
+from collections.abc import Iterable
 from dataclasses import dataclass
 from typing import NamedTuple, Protocol
 
@@ -39,11 +42,14 @@ from touchline.llm.arrays import (
 from touchline.llm.corpus import LAST_ID, text_bytes, texts
 
 SHARD_BYTES = 4 << 20
+# So many copies of one piece weigh about as much as a shard. Two levels reach a petabyte.
+FAN_IN = 1 << 14
 
 _WINDOWS_AT_ONCE = 1 << 15
 _UNITS_PER_MATCH = 1 << 19
 _LEAST_CROWD = 64
 _SPREADER = np.uint64(0x9E3779B97F4A7C15)
+_PIECES = parcels.schema("anchor", "doc", "start", "length", "size", "content")
 _RESULT = (
     "doc_id bigint, n_units bigint, n_removed bigint, "
     "spans array<struct<start: bigint, end: bigint>>, kept binary"
@@ -124,9 +130,14 @@ def remove_repeats(docs: DataFrame, matcher: Matcher, shard_bytes: int) -> DataF
     )
     told = shards().cogroup(shared.groupBy("shard"))
     pieces = told.applyInArrow(
-        lambda key, own, sent: steps.send_pieces(key[0].as_py(), own, sent),
-        parcels.schema("anchor", "doc", "start", "length", "size", "content"),
+        lambda key, own, sent: steps.send_pieces(key[0].as_py(), own, sent), _PIECES
     )
+    reach = FAN_IN
+    while reach < steps.shards:
+        # Taking one in `reach` receivers from `reach` senders keeps a group the size of a shard.
+        branches = pieces.groupBy(F.expr(f"sender div {reach}"), F.col("shard") % reach)
+        pieces = branches.applyInArrow(lambda sent: steps.settle_copies(sent), _PIECES)
+        reach *= FAN_IN
     spans = pieces.groupBy("shard").applyInArrow(
         lambda key, sent: steps.match(key[0].as_py(), sent), parcels.schema("start", "length")
     )
@@ -165,11 +176,7 @@ class _Shard:
         return np.searchsorted(self.units.bounds, unit, "right") - 1
 
     def copied(self, pieces: _Pieces) -> np.ndarray:
-        """Which pieces, given in order, equal one of an earlier document."""
-        contents = pa.array(self.contents(pieces.start, pieces.end), pa.large_binary())
-        kinds = contents.dictionary_encode().indices.to_numpy()
-        docs = self.docs[pieces.row]
-        return docs > docs[np.unique(kinds, return_index=True)[1]][kinds]
+        return _copied(self.contents(pieces.start, pieces.end), self.docs[pieces.row])
 
 
 @dataclass(frozen=True)
@@ -222,6 +229,24 @@ class _Steps:
             content=content,
         )
 
+    def settle_copies(self, sent: pa.Table) -> pa.Table:
+        doc, size = parcels.unpack(sent, "doc", np.int64), parcels.unpack(sent, "size")
+        edges = bounds_of(size)
+        content = slices(parcels.contents(sent, "content"), edges[:-1], edges[1:])
+        copied = _copied((self.matcher.rejoin([piece]) for piece in content), doc)
+        content[copied] = b""
+        home = parcels.senders(sent, "anchor")
+        return parcels.pack(
+            home,
+            np.where(copied, home, parcels.destinations(sent, "anchor")),
+            anchor=parcels.unpack(sent, "anchor"),
+            doc=doc,
+            start=parcels.unpack(sent, "start"),
+            length=parcels.unpack(sent, "length"),
+            size=_low(size * ~copied),
+            content=content,
+        )
+
     def match(self, number: int, sent: pa.Table) -> pa.Table:
         fields = ("anchor", "start", "length", "size")
         anchor, start, length, size = (parcels.unpack(sent, name) for name in fields)
@@ -301,6 +326,15 @@ class _Steps:
         return shard << 32 | _low(hashes)
 
 
+def _copied(contents: Iterable[bytes], docs: np.ndarray) -> np.ndarray:
+    """Which of the contents equal one of an earlier document."""
+    coded = pa.array(contents, pa.large_binary()).dictionary_encode()
+    kinds = coded.indices.to_numpy()
+    earliest = np.full(len(coded.dictionary), LAST_ID)
+    np.minimum.at(earliest, kinds, docs)
+    return docs > earliest[kinds]
+
+
 def _low(values: np.ndarray) -> np.ndarray:
     return values.astype(np.uint32)
 
