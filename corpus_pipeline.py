@@ -2,9 +2,12 @@
 
 Each stage takes the session, the documents that the stage before it kept, and the data folder. All
 but the last return documents with the columns they came with.
+
+    spark-submit corpus_pipeline.py DATA OUT
 """
 
-from collections.abc import Callable
+import argparse
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,7 +15,8 @@ from touchline.llm import recipe
 from touchline.llm.corpus import read_corpus_table
 from touchline.llm.decontamination import drop_contaminated
 from touchline.llm.simhash import drop_near_duplicates
-from touchline.sources.files import writer
+from touchline.session import create_session
+from touchline.sources import files
 from touchline.workspace import fresh_folder
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
@@ -55,9 +59,40 @@ STAGES: list[tuple[str, Stage]] = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to `documents`. Each result is stored in the shared folder and reread."""
-    folder = fresh_folder(spark, "corpus")
-    docs = read_corpus_table(spark, sf_dir, "documents")
+    *_, tokens = run_stages(spark, sf_dir, fresh_folder(spark, "corpus")).values()
+    return tokens
+
+
+def run_stages(spark: SparkSession, sf_dir: str, folder: str) -> dict[str, DataFrame]:
+    """Store each stage's result in `folder`, and return them by name as reread.
+
+    Stages that an earlier run finished there are not repeated, so a folder belongs to one input.
+    What a stopped stage left behind is ignored, and every stage after it runs too.
+    """
+    docs, results, resuming = read_corpus_table(spark, sf_dir, "documents"), {}, True
     for name, stage in STAGES:
-        writer(stage(spark, docs, sf_dir)).parquet(f"{folder}/{name}")
-        docs = spark.read.parquet(f"{folder}/{name}")
-    return docs
+        path = f"{folder}/{name}"
+        stored = files.last_commit(spark, path) if resuming else None
+        if stored is None:
+            resuming = False
+            rows = stage(spark, docs, sf_dir)
+            stored = files.commit(rows, path, files.next_number(spark, path), "rows")
+        docs = results[name] = spark.read.parquet(stored.path)
+    return results
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run or resume the pipeline, and show the rows after each stage and where the tokens are."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("data", help="folder that holds documents, labels and benchmark")
+    parser.add_argument("out", help="folder for the stages' results; name it again to resume")
+    arguments = parser.parse_args(argv)
+    spark = SparkSession.getActiveSession() or create_session()
+    for name, rows in run_stages(spark, arguments.data, arguments.out).items():
+        print(f"{name}: {rows.count()} rows")
+    if stored := rows.first():
+        print(f"token files: {stored.folder}")
+
+
+if __name__ == "__main__":
+    main()

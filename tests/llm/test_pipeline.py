@@ -42,6 +42,24 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     assert rows_of(tokens, "doc_id") == in_order(doc[:1] for doc in mixed)
 
 
+def test_a_stopped_run_goes_on_at_the_unfinished_stage(spark, tmp_path, monkeypatch):
+    data_dir, out = store(spark, tmp_path, [(n, "text") for n in range(9)]), str(tmp_path / "out")
+    started = []
+
+    def run(**conditions):
+        def keeping(name):
+            return lambda _, docs, __: started.append(name) or docs.where(conditions[name])
+
+        monkeypatch.setattr(corpus_pipeline, "STAGES", [(n, keeping(n)) for n in conditions])
+        return corpus_pipeline.run_stages(spark, data_dir, out)
+
+    with pytest.raises(Exception, match="stopped"):
+        run(first="doc_id > 2", second="IF(doc_id = 8, raise_error('stopped'), true)")
+    results = run(first="doc_id > 2", second="doc_id < 5")
+    assert started == ["first", "second", "second"]
+    assert rows_of(results["second"], "doc_id") == [(3,), (4,)]
+
+
 @pytest.mark.parametrize(
     ("docs", "expected"),
     [([], []), ([(1, "A")], [(1, 0, 2, zlib.crc32(bytes([64, 1, 0, 0, 1, 0, 0, 0])))])],
