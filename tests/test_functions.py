@@ -51,14 +51,18 @@ def test_instants_are_read_in_utc(spark, all_iso_forms):
         "2023-03-12 02:30:00": "2023-03-12T02:30:00Z",
         "2023-08-05T20:00:00+02:00": "2023-08-05T18:00:00Z",
         "2023-08-05T18:00:00.1234567Z": "2023-08-05T18:00:00.123456Z",
+        "2023-08-05T20:00:00+19:00": "2023-08-05T01:00:00Z",
+        "2023-03-11T20:00:00-23:59": "2023-03-12T19:59:00Z",
     }
     rare = {
         "2023-08-05T18:30": "2023-08-05T18:30:00Z",
         "20230805T203000+0200": "2023-08-05T18:30:00Z",
         "2023-08-05T18:00:00,5-03": "2023-08-05T21:00:00.5Z",
+        "2023-08-05T18:00-0030": "2023-08-05T18:30:00Z",
     }
     never = ["2023-02-29", "2023-08-05T24:00:00", "2023-08-05T18:00:60Z", "2023-8-5", "2023", "now"]
     never += ["TBD", "", " 2023-08-05", "2023-08-05\n", "2023-08-05T18:00:00 UTC", None]
+    never += ["2023-08-05T18:00:00+24:00", "2023-08-05T18:00:00+02:60"]
     texts = [*common, *rare, *never]
     readable = common | rare if all_iso_forms else common
     expected = [datetime.fromisoformat(readable[t]) if t in readable else None for t in texts]

@@ -6,14 +6,17 @@ from pyspark.sql import functions as F
 _PLAIN_INTEGER = r"^-?\d{1,18}\z"
 _NUMBER = r"^ *[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)? *\z"
 
+_MICROS_PER_MINUTE = 60_000_000
 _DATE = r"\d{4}-\d\d-\d\d"
 _TIME = r"[T ]\d\d:\d\d:\d\d(\.\d+)?"
 _OFFSET = r"(Z|[+-]\d\d:\d\d)"
-_COMPLETE_INSTANT = rf"^{_DATE}{_TIME}{_OFFSET}\z"
+# Spark's own cast reads these, but no offset beyond 18 hours.
+_CASTABLE = rf"^{_DATE}{_TIME}(Z|[+-](0\d|1[0-7]):\d\d)\z"
 _COMMON_ISO_FORMS = rf"^{_DATE}({_TIME}{_OFFSET}?)?\z"
 _ALL_ISO_FORMS = (
     r"^(\d{4})-?(\d\d)-?(\d\d)"
-    r"(?:[T ](\d\d)(?::?(\d\d)(?::?(\d\d)(?:[.,](\d+))?)?)?(Z|[+-]\d\d(?::?\d\d)?)?)?\z"
+    r"(?:[T ](\d\d)(?::?(\d\d)(?::?(\d\d)(?:[.,](\d+))?)?)?"
+    r"(?:Z|([+-](?:[01]\d|2[0-3]))(?::?([0-5]\d))?)?)?\z"
 )
 
 
@@ -62,12 +65,13 @@ def utc_instant(text: Column, all_iso_forms: bool = False) -> Column:
         found = F.regexp_extract(text, _ALL_ISO_FORMS, group)
         return F.regexp_replace(found, "^$", default) if default else found
 
-    completed = F.format_string(
-        "%s-%s-%sT%s:%s:%s.%s%s",
+    on_the_clock = F.format_string(
+        "%s-%s-%sT%s:%s:%s.%sZ",
         *(part(group) for group in (1, 2, 3)),
         *(part(group, "00") for group in (4, 5, 6, 7)),
-        part(8, "Z"),
-    )
+    ).try_cast("timestamp")
+    offset = F.concat_ws(":", part(8, "00"), part(9, "00")).try_cast("interval hour to minute")
     accepted = _ALL_ISO_FORMS if all_iso_forms else _COMMON_ISO_FORMS
-    spelled = F.when(text.rlike(_COMPLETE_INSTANT), text).when(text.rlike(accepted), completed)
-    return spelled.try_cast("timestamp")
+    micros = F.unix_micros(on_the_clock) - offset.cast("bigint") * _MICROS_PER_MINUTE
+    castable = F.when(text.rlike(_CASTABLE), text.try_cast("timestamp"))
+    return castable.when(text.rlike(accepted), F.timestamp_micros(micros))
