@@ -40,9 +40,9 @@ def shared_folder(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
-def fresh_folder(spark: SparkSession, label: str) -> str:
-    """A path in the shared folder that no other run uses."""
-    return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
+def fresh_folder(spark: SparkSession, label: str, parent: str | None = None) -> str:
+    """A path that no other run uses, in `parent` or else in the shared folder."""
+    return f"{parent or shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
 class Pinned:
