@@ -5,6 +5,7 @@ import random
 import pytest
 import xxhash
 
+from tests.comparing import plan_of
 from tests.llm.corpora import frame, in_order, odd_docs, prose, rank, rows_of, words_of
 from touchline.llm.simhash import (
     HammingCode,
@@ -83,5 +84,15 @@ def test_one_row_of_each_class_stays(spark):
     assert rows_of(kept, "doc_id") == in_order((doc_id,) for doc_id in ids)
 
 
+def test_a_repeated_row_does_not_move_the_other_texts(spark, tmp_path):
+    singles = [(n, prose(n, 40)) for n in range(1, 30)]
+    frame(spark, singles + [(0, prose(0, 40))] * 15).write.parquet(str(tmp_path / "docs"))
+    kept = drop_near_duplicates(spark.read.parquet(str(tmp_path / "docs")))
+
+    above_first_scan = plan_of(kept).partition("FileScan")[0]
+    assert "LeftAnti" in above_first_scan and "Exchange" not in above_first_scan
+    assert rows_of(kept, "doc_id", "text") == in_order([*singles, (0, prose(0, 40))])
+
+
 def test_an_empty_table(spark):
     assert drop_near_duplicates(frame(spark, [])).count() == 0

@@ -56,7 +56,16 @@ def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
 
     The texts stay where they are if the measured size of the rejects allows a broadcast.
     """
+    return _filtered(docs, rejected, "anti")
+
+
+def among(docs: DataFrame, chosen: DataFrame) -> DataFrame:
+    """The rows that `without` would leave out."""
+    return _filtered(docs, chosen, "semi")
+
+
+def _filtered(docs: DataFrame, listed: DataFrame, how: str) -> DataFrame:
     key = F.struct(F.col("doc_id").cast("bigint").alias("doc_id"), text_hash())
     keyed = docs.select(F.struct("*").alias("row"), key.alias("key"))
-    rejects = lookup(rejected.select(F.struct("doc_id", "text_hash").alias("key")).distinct())
-    return keyed.join(rejects, "key", "anti").select("row.*")
+    keys = lookup(listed.select(F.struct("doc_id", "text_hash").alias("key")).distinct())
+    return keyed.join(keys, "key", how).select("row.*")

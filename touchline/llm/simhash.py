@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.llm.corpus import text_hash, texts, without
+from touchline.llm.corpus import among, text_hash, texts, without
 from touchline.operators.components import connected_components
 from touchline.workspace import pin
 
@@ -157,12 +157,16 @@ def simhash_classes(docs: DataFrame, shingle_words: int = 3, max_distance: int =
 def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = 3, max_distance: int = 2
 ) -> DataFrame:
-    """The first row of each class of `simhash_classes`, unchanged, and once even if repeated."""
+    """The first row of each class of `simhash_classes`, unchanged, and once even if repeated.
+
+    Only such repeated rows are grouped, each reduced within its partition first.
+    """
     classes = simhash_classes(docs, shingle_words, max_distance)
-    firsts = without(docs, classes.where("NOT is_first"))
+    later = classes.where("NOT is_first").select("doc_id", "text_hash")
     repeated = classes.where("is_first").groupBy("doc_id", "text_hash").count().where("count > 1")
     if repeated.isEmpty():
-        return firsts
-    rows = firsts.select("doc_id", text_hash(), F.struct("*").alias("row"))
+        return without(docs, later)
+    rows = among(docs, repeated).select("doc_id", text_hash(), F.struct("*").alias("row"))
     least = F.min_by("row", F.to_json("row")).alias("row")
-    return rows.groupBy("doc_id", "text_hash").agg(least).select("row.*")
+    once = rows.groupBy("doc_id", "text_hash").agg(least).select("row.*")
+    return without(docs, later.union(repeated.drop("count"))).union(once)
