@@ -8,6 +8,7 @@ but the last return documents with the columns they came with.
 
 import argparse
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -43,9 +44,12 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return recipe.weighted_mix(docs).documents()
 
 
-def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Write every row to token files, and return its place in them, its checksum and the folder."""
-    return recipe.stored_tokens(docs)
+def encode(spark: SparkSession, docs: DataFrame, sf_dir: str, out: str | None = None) -> DataFrame:
+    """Write every row to token files, and return its place in them, its checksum and the folder.
+
+    That folder is a new one in `out`, by default in the shared folder. Empty texts are one end id.
+    """
+    return recipe.stored_tokens(docs, out)
 
 
 STAGES: list[tuple[str, Stage]] = [
@@ -64,7 +68,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def run_stages(spark: SparkSession, sf_dir: str, folder: str) -> dict[str, DataFrame]:
-    """Store each stage's result in `folder`, and return them by name as reread.
+    """Store each stage's result and the token files in `folder`; return the results as reread.
 
     Stages that an earlier run finished there are not repeated, so a folder belongs to one input.
     What a stopped stage left behind is ignored, and every stage after it runs too.
@@ -75,7 +79,8 @@ def run_stages(spark: SparkSession, sf_dir: str, folder: str) -> dict[str, DataF
         stored = files.last_commit(spark, path) if resuming else None
         if stored is None:
             resuming = False
-            rows = stage(spark, docs, sf_dir)
+            step = partial(encode, out=folder) if stage is encode else stage
+            rows = step(spark, docs, sf_dir)
             stored = files.commit(rows, path, files.next_number(spark, path), "rows")
         docs = results[name] = spark.read.parquet(stored.path)
     return results
@@ -85,7 +90,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Run or resume the pipeline, and show the rows after each stage and where the tokens are."""
     parser = argparse.ArgumentParser(description=main.__doc__)
     parser.add_argument("data", help="folder that holds documents, labels and benchmark")
-    parser.add_argument("out", help="folder for the stages' results; name it again to resume")
+    parser.add_argument("out", help="folder for stages and token files; name it again to resume")
     arguments = parser.parse_args(argv)
     spark = SparkSession.getActiveSession() or create_session()
     for name, rows in run_stages(spark, arguments.data, arguments.out).items():

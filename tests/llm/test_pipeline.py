@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from tests.llm.corpora import frame, in_order, odd_docs, prose, rows_of
 from tests.llm.test_toxicity import DOCS, LABELS, labels_of
+from touchline.llm.token_files import read_token_files
 
 ITEM = prose(5000, 30)
 CLEAN = [doc for doc in DOCS if doc[0] % 4]
@@ -60,6 +61,17 @@ def test_a_stopped_run_goes_on_at_the_unfinished_stage(spark, tmp_path, monkeypa
     assert rows_of(results["second"], "doc_id") == [(3,), (4,)]
 
 
+def test_the_command_keeps_the_token_files_in_its_output(spark, tmp_path, monkeypatch, capsys):
+    monkeypatch.setattr(corpus_pipeline, "STAGES", corpus_pipeline.STAGES[-1:])
+    arguments = [store(spark, tmp_path, [(1, "a b"), (2, None)]), str(tmp_path / "out")]
+    corpus_pipeline.main(arguments)
+    corpus_pipeline.main(arguments)
+
+    (folder,) = (tmp_path / "out").glob("tokens-*")
+    assert capsys.readouterr().out == f"token_ids: 2 rows\ntoken files: {folder}\n" * 2
+    assert rows_of(read_token_files(spark, str(folder)), "doc_id", "n_tokens") == [(1, 3), (2, 1)]
+
+
 @pytest.mark.parametrize(
     ("docs", "expected"),
     [([], []), ([(1, "A")], [(1, 0, 2, zlib.crc32(bytes([64, 1, 0, 0, 1, 0, 0, 0])))])],

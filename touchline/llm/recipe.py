@@ -31,13 +31,16 @@ def weighted_mix(docs: DataFrame) -> Mix:
     return mix_sources(docs, cycling_weights(docs, SOURCE_WEIGHTS))
 
 
-def stored_tokens(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Write token files to a new shared `folder`, and read back each document's place and CRC-32.
+def stored_tokens(
+    docs: DataFrame, parent: str | None = None, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Write token files to a new `folder`, and read back each document's place and CRC-32.
 
-    The tokenizer is looked for in `tokenizer_dir`, by default the one named by TOKENIZER_DIR.
+    The folder is made in `parent`, by default the shared one. The tokenizer is looked for in
+    `tokenizer_dir`, by default the one named by TOKENIZER_DIR.
     """
     tokenizer = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
-    folder = fresh_folder(docs.sparkSession, "tokens")
+    folder = fresh_folder(docs.sparkSession, "tokens", parent)
     write_token_files(docs, folder, tokenizer, END_ID)
     stored = read_token_files(docs.sparkSession, folder)
     return stored.withColumns({"ids_crc32": F.crc32("ids"), "folder": F.lit(folder)}).drop("ids")
