@@ -21,7 +21,7 @@ from touchline.sources.lake import Lake
 from touchline.sources.objects import list_objects
 from touchline.sources.scopes import Scope
 from touchline.sources.versioned import KeyedTable
-from touchline.workspace import shared_folder
+from touchline.workspace import pin, shared_folder
 
 
 def test_only_the_wanted_folders_are_opened(spark, lake):
@@ -48,6 +48,19 @@ def test_old_days_of_a_partitioned_input_table_are_pruned(spark, tmp_path):
     assert values(current, "fixture_id") == [(2,)]
 
 
+def test_arranged_rows_are_written_from_where_they_lie(spark, lake):
+    scattered = frame(spark, "silver_fixtures", [fixture(n) for n in range(40)])
+    scattered = pin(scattered.repartition(3, "fixture_id")).rows
+
+    def files_for(rows):
+        lake.silver.as_arranged().replace(rows)
+        assert values(lake.silver.read(), "fixture_id") == values(scattered, "fixture_id")
+        return lake.silver.listing().count()
+
+    assert files_for(scattered) == 3
+    assert files_for(pin(lake.silver.arrange(scattered)).rows) == 1
+
+
 def test_a_folder_name_is_never_taken_for_a_pattern(spark, lake):
     name = "copy {1} [a*?] 50% \\"
     lake.silver.replace(frame(spark, "silver_fixtures", [fixture(1, dt=name)]))

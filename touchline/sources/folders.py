@@ -60,6 +60,7 @@ class FolderTable:
     `few_rows` marks tables whose folders are tiny by construction, such as samples: their cost
     lies in opening files, so they are written by all cores however little data there is.
     `never_null` names a column that every real row fills, which lets `replace` empty a folder.
+    With `arranged`, rows are written from the partitions they come in.
     """
 
     spark: SparkSession
@@ -70,6 +71,7 @@ class FolderTable:
     scope: Scope | Touched = Scope()
     few_rows: bool = False
     never_null: str | None = None
+    arranged: bool = False
 
     def within(self, touched: Touched) -> "FolderTable":
         """The same table, of which only the `touched` seasons are listed and read."""
@@ -136,6 +138,22 @@ class FolderTable:
             **self.file_format.options,
         )
 
+    def arrange(self, rows: DataFrame) -> DataFrame:
+        """`rows` in the partitions from which this table writes them.
+
+        A league's folders go to one task, which makes their parents once. Rebalancing gives small
+        folders one file each and splits a huge league over many tasks.
+        """
+        together = self.by[0]
+        if self.few_rows:
+            # The extra hash keeps Spark from reusing an earlier shuffle, which it may then shrink.
+            return rows.repartition(cores(self.spark), F.xxhash64(together))
+        return rows.hint("rebalance", together)
+
+    def as_arranged(self) -> "FolderTable":
+        """The same table, for rows that have been through `arrange` and need no second shuffle."""
+        return replace(self, arranged=True)
+
     def replace(self, rows: DataFrame, folders: DataFrame | None = None) -> None:
         """Make `rows` the whole content of their folders and leave all other folders alone.
 
@@ -200,14 +218,8 @@ class FolderTable:
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         rows = rows.select(*(name for name in self.columns if name in rows.columns), *self.by)
-        # A league's folders go to one task, which makes their parents once. Rebalancing gives
-        # small folders one file each and splits a huge league over many tasks.
-        together = self.by[0]
-        if self.few_rows:
-            # The extra hash keeps Spark from reusing an earlier shuffle, which it may then shrink.
-            rows = rows.repartition(cores(self.spark), F.xxhash64(together))
-        else:
-            rows = rows.hint("rebalance", together)
+        if not self.arranged:
+            rows = self.arrange(rows)
         writer = files.writer(rows).format(self.file_format.name)
         return writer.options(**self.file_format.options).partitionBy(*self.by)
 
