@@ -4,16 +4,23 @@ import numpy as np
 import pytest
 
 from tests.building import add_file, at, fixture, frame
-from tests.comparing import assert_same_rows, records, run_sql, values
+from tests.comparing import assert_same_rows, plan_of, records, run_sql, values
 from tests.planted import planted_tables
 from touchline.models.anomalies import folder_anomalies
 from touchline.models.backtest import calibration
-from touchline.models.inputs import OUTCOMES, standard_inputs, training_examples, with_history
+from touchline.models.inputs import (
+    OUTCOMES,
+    RESULT,
+    standard_inputs,
+    training_examples,
+    with_history,
+)
 from touchline.models.predictions import publish_predictions
 from touchline.models.training import hold_out_last_season, load_model
 from touchline.models.tuning import tune_outcome
 from touchline.queries import inputs, models, streams
 from touchline.schemas import FIXTURE, FORM_FEATURES
+from touchline.workspace import pin
 
 
 @pytest.fixture(scope="module")
@@ -185,6 +192,14 @@ def test_models_are_served_the_inputs_they_were_trained_on(spark, messy_dir, lim
     assert_same_rows(served, training_examples(matches).select(columns))
 
 
+def test_examples_keep_their_matches_without_a_join(spark, messy_dir):
+    matches = pin(inputs.matches(spark, messy_dir).select(RESULT)).rows
+    examples = training_examples(matches)
+    plan = plan_of(examples)
+    assert [plan.count(step) for step in ("Scan", "Exchange", "Join")] == [1, 2, 0]
+    assert_same_rows(examples.select(RESULT), matches)
+
+
 def test_held_out_scores_never_reach_the_training_examples(spark):
     # The old season's last match is played after the new season has begun.
     rows = [fixture(1, season=2022), fixture(2, season=2023), fixture(3, season=2022), fixture(4)]

@@ -36,6 +36,21 @@ def side_by_side(sides: DataFrame, keys: Sequence[str], columns: Iterable[str])
     return sides.groupBy(finest_first(keys)).agg(*home, *away)
 
 
+def as_fixtures(sides: DataFrame, keep: Sequence[str], columns: Iterable[str]) -> DataFrame:
+    """The inverse of `appearances`, with `columns` as `home_*` and `away_*`.
+
+    Teams and goals are read from the appearances, so no join is needed. The `keep` columns must
+    identify a fixture.
+    """
+    fixture = {
+        "home_team_id": F.expr("IF(is_home, team_id, opp_id)"),
+        "away_team_id": F.expr("IF(is_home, opp_id, team_id)"),
+        "goals_home": F.expr("IF(is_home, gf, ga)"),
+        "goals_away": F.expr("IF(is_home, ga, gf)"),
+    }
+    return side_by_side(sides.withColumns(fixture), [*fixture, *keep], columns)
+
+
 def with_both_sides(
     fixtures: DataFrame, sides: DataFrame, scope: Sequence[str], columns: Iterable[str]
 ) -> DataFrame:

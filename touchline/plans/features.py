@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from touchline.functions.outcomes import labels
 from touchline.operators.changes import change_kind, differs, pair_versions
 from touchline.operators.sequences import Sequences, latest
-from touchline.operators.sides import appearances, with_both_sides
+from touchline.operators.sides import appearances, as_fixtures, with_both_sides
 from touchline.operators.sizing import lookup
 from touchline.plans import silver
 from touchline.plans.form import match_order, team_histories, with_form_columns, with_previous
@@ -95,15 +95,16 @@ def form_before_result(
     """What `form_at_kick_off` gives when dated `results` are their own targets, in half the work.
 
     Each match takes over the values after the one before it. Matches at one instant do not see
-    each other, so they all share what the first of them took over.
+    each other, so they all share what the first of them took over. Results need their team ids,
+    and keep only those, their key, kick-off and goals.
     """
-    sides = appearances(results, [*FIXTURE, "fixture_ts_utc"])
-    history = measure(Sequences.of(sides, team, _result_order(team), at_most))
+    keep = [*FIXTURE, "fixture_ts_utc"]
+    history = measure(Sequences.of(appearances(results, keep), team, _result_order(team), at_most))
     history = history.with_columns({"form": F.struct(*columns)})
     taken_over = latest("IF(fixture_ts_utc = prev_fixture_ts_utc, NULL, struct(prev_form))")
     carried = with_previous(history, ["fixture_ts_utc", "form"]).running(before=taken_over)
-    form = carried.rows().select(*FIXTURE, "is_home", "before.prev_form.*")
-    return with_both_sides(results, form, SEASON, columns)
+    side = ["is_home", "team_id", "opp_id", "gf", "ga"]
+    return as_fixtures(carried.rows().select(*keep, *side, "before.prev_form.*"), keep, columns)
 
 
 def _result_order(team: Sequence[str]) -> list[Column | str]:
