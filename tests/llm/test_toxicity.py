@@ -1,5 +1,6 @@
 """Block-max search against all cosines, and the classifier on held-out labels."""
 
+import pickle
 import random
 
 import numpy as np
@@ -29,6 +30,12 @@ def abusive(seed):
     return f"{prose(seed, 40)} {' '.join(random.Random(seed).choices(INSULTS, k=2))}"
 
 
+def rare_words(seed, count):
+    """Words that are made up for the test and that `prose` never gives."""
+    rng = random.Random(seed)
+    return ["".join(rng.choices("cfjpqsuvwxyz", k=9)) for _ in range(count)]
+
+
 def labels_of(spark, rows):
     return spark.createDataFrame(rows, "doc_id bigint, toxic int")
 
@@ -91,9 +98,47 @@ def test_held_out_labels_and_the_layout_do_not_change_a_score(spark):
 
 
 def test_the_model_keeps_to_its_bounds(spark):
-    settings = ToxicitySettings(max_examples=120, max_terms=3)
+    settings = ToxicitySettings(max_examples=120)
     model = fit_toxicity(frame(spark, DOCS), labels_of(spark, LABELS), settings)
-    assert (len(model.example_ids), model.vocabulary.entries.num_rows) == (120, 3)
+    assert len(model.example_ids) == 120
+
+
+def test_every_qualifying_term_is_kept(spark):
+    insults = rare_words(1, 700)
+    toxic = [(n, " ".join(random.Random(n).sample(insults, 350))) for n in range(60)]
+    docs = toxic + [(n, prose(n, 40)) for n in range(60, 200)]
+    model = fit_toxicity(frame(spark, docs), labels_of(spark, [(n, int(n < 60)) for n, _ in docs]))
+    forms = {word[:chars] for word in insults for chars in (4, 5, 7, None)}
+    assert sorted(model.vocabulary.entries["term"].to_pylist()) == sorted(forms)
+
+
+@pytest.mark.parametrize("insult", ["", INSULTS[0]])
+def test_a_large_labelled_group_of_near_copies_hides_no_other_abuse(spark, insult):
+    words = rare_words(2, 700)
+    copies = [
+        (1000 + n, " ".join([*words[:n], f"edit{n}", *words[n + 1 :], insult])) for n in range(600)
+    ]
+    labels = labels_of(spark, LABELS + [(doc_id, 1) for doc_id, _ in copies])
+    model = fit_toxicity(frame(spark, DOCS + copies), labels)
+
+    unseen = DOCS[len(LABELS) :]
+    kept = model.drop_toxic(frame(spark, unseen), 0.7)
+    assert rows_of(kept, "doc_id") == in_order(doc[:1] for doc in unseen if doc[0] % 4)
+    assert not set(words) & set(model.vocabulary.entries["term"].to_pylist())
+
+
+def test_near_copies_with_different_labels_stay_apart(spark):
+    civil = [(1000 + n, prose(n, 40)) for n, toxic in LABELS if toxic]
+    labels = labels_of(spark, LABELS + [(doc_id, 0) for doc_id, _ in civil])
+    docs = frame(spark, DOCS + civil)
+    kept = fit_toxicity(docs, labels).drop_toxic(docs, 0.7)
+    assert rows_of(kept, "doc_id", "text") == in_order([d for d in DOCS if d[0] % 4] + civil)
+
+
+def test_the_index_grows_with_its_postings_only():
+    count = 10_000
+    index = BlockMaxIndex(Vectors(np.ones(count, int), np.arange(count), np.ones(count)), count)
+    assert len(pickle.dumps(index)) < 100 * count
 
 
 @pytest.mark.parametrize(("docs", "labels"), [([], LABELS), (DOCS, []), (DOCS, [(1, 0), (2, 0)])])

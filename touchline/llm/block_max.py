@@ -38,7 +38,11 @@ class Vectors(NamedTuple):
 
 
 class BlockMaxIndex:
-    """Posting lists over unit-length `examples` whose terms are numbered below `n_terms`."""
+    """Posting lists over unit-length `examples` whose terms are numbered below `n_terms`.
+
+    A cell is a term in a block. Only cells with postings are stored, so the index grows with the
+    entries of the examples, however many terms there are.
+    """
 
     def __init__(self, examples: Vectors, n_terms: int, block_size: int = 64):
         self._block_size = block_size
@@ -50,10 +54,12 @@ class BlockMaxIndex:
         cell = terms.astype(np.int64) * self._blocks + block
         postings = np.argsort(cell, kind="stable")
         self._places, self._weights = place[postings].astype(np.int32), weights[postings]
-        cells = n_terms * self._blocks
-        self._starts = bounds_of(np.bincount(cell, minlength=cells)).astype(np.int32)
-        self._maxima = np.zeros((n_terms, self._blocks))
-        np.maximum.at(self._maxima, (terms, block), weights)
+        firsts = np.flatnonzero(changes(cell[postings]))
+        self._cells = cell[postings[firsts]]
+        self._starts = np.append(firsts, len(postings))
+        self._maxima = np.maximum.reduceat(self._weights, firsts)
+        self._cell_blocks = self._cells % self._blocks
+        self._term_cells = np.searchsorted(self._cells, np.arange(n_terms + 1) * self._blocks)
 
     def nearest(self, queries: Vectors, k: int) -> tuple[np.ndarray, np.ndarray]:
         """Each query's `k` nearest examples and their cosines, best first.
@@ -70,8 +76,7 @@ class BlockMaxIndex:
         return np.append(self._examples, -1)[found], cosines
 
     def _search(self, queries: Vectors, k: int) -> tuple[np.ndarray, np.ndarray]:
-        products = self._maxima[queries.terms] * queries.weights[:, None]
-        ceilings = np.add.reduceat(products, bounds_of(queries.sizes)[:-1])
+        ceilings = self._ceilings(queries)
         best = np.full((len(ceilings), k), -1)
         cosines = np.zeros(best.shape)
         asking = np.arange(len(ceilings))
@@ -89,12 +94,23 @@ class BlockMaxIndex:
             cosines[rows] = np.take_along_axis(scores, top, axis=1)
         return best, cosines
 
+    def _ceilings(self, queries: Vectors) -> np.ndarray:
+        """The most that each query can score in each block."""
+        first = self._term_cells[queries.terms]
+        count = self._term_cells[queries.terms + 1] - first
+        cells = ranges(first, count)
+        pairs = np.repeat(owners(queries.sizes) * self._blocks, count) + self._cell_blocks[cells]
+        products = np.repeat(queries.weights, count) * self._maxima[cells]
+        ceilings = np.bincount(pairs, products, len(queries.sizes) * self._blocks)
+        return ceilings.reshape(-1, self._blocks)
+
     def _score(self, queries: Vectors, block: np.ndarray) -> np.ndarray:
         """The cosines of each query with all examples of its block, from the posting lists."""
         query = owners(queries.sizes)
         cell = queries.terms.astype(np.int64) * self._blocks + block[query]
-        count = self._starts[cell + 1] - self._starts[cell]
-        postings = ranges(self._starts[cell], count)
+        first = self._starts[np.searchsorted(self._cells, cell)]
+        count = self._starts[np.searchsorted(self._cells, cell, "right")] - first
+        postings = ranges(first, count)
         pairs = np.repeat(query * self._block_size, count) + self._places[postings]
         products = np.repeat(queries.weights, count) * self._weights[postings]
         return np.bincount(pairs, products, len(block) * self._block_size).reshape(len(block), -1)

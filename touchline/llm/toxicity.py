@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from touchline.llm.arrays import bounds_of, changes, owners, text_batches
 from touchline.llm.block_max import BlockMaxIndex, Vectors
 from touchline.llm.corpus import text_hash, texts, without
+from touchline.llm.near_copies import SKETCH_SIZE, copy_groups, sketches
 from touchline.workspace import pin
 
 _BACKGROUND = 0
@@ -36,20 +37,20 @@ _SCORED = (
 
 @dataclass(frozen=True)
 class ToxicitySettings:
-    """`max_examples` and `max_terms` bound the model, which every task receives.
+    """`max_examples` bounds the model, which every task receives.
 
-    More labelled rows than that are sampled by a hash of their id. A term is used if its
-    likelihood-ratio statistic reaches `min_evidence`, and toxic examples hold it `min_lift` times
-    as often as others.
+    More labelled rows than that are sampled by a hash of their id. Every term is used whose
+    likelihood-ratio statistic reaches `min_evidence`, and that toxic examples hold `min_lift` times
+    as often as others. Examples that share `copy_resemblance` of their shingles are near copies.
     """
 
     max_examples: int = 40_000
-    max_terms: int = 2_000
     min_evidence: float = 15.0
     min_lift: float = 8.0
     background_weight: float = 0.3
     neighbours: int = 15
     shown_neighbours: int = 3
+    copy_resemblance: float = 0.5
 
 
 @dataclass(frozen=True)
@@ -124,15 +125,22 @@ def fit_toxicity(
     Null labels and labels without a document are passed over. A document or text that is labelled
     more than once is one example, and toxic if any label says so. Without toxic examples, or
     without any, all scores are at most one half.
+
+    Near copies with the same label are one piece of evidence. Their group counts once for every
+    term that any of them holds, and those that hold the same chosen terms cast one vote.
     """
-    examples = pin(_examples(docs, labels, settings.max_examples), toxic=F.count_if("toxic"))
-    class_sizes = examples.metrics["toxic"], examples.count - examples.metrics["toxic"]
-    vocabulary = _choose_terms(examples.rows, *class_sizes, settings)
+    examples = pin(_examples(docs, labels, settings.max_examples)).rows
+    ids, toxic, groups = _group_examples(examples, settings.copy_resemblance)
+    vocabulary = _choose_terms(examples, ids, _cases(groups, toxic), settings)
     idf = _inverse_document_frequencies(_readable(docs), vocabulary)
     idf[_BACKGROUND] *= settings.background_weight
 
-    ids, toxic, frequencies = _collect_vectors(examples.rows, vocabulary)
-    curve = _fit_logistic(_held_out_votes(frequencies, toxic, idf, settings), toxic)
+    frequencies = _collect_vectors(examples, vocabulary)
+    voters = _voters(frequencies, _cases(groups, toxic))
+    ids, toxic, groups = ids[voters], toxic[voters], groups[voters]
+    frequencies = frequencies.take(voters)
+    votes = _held_out_votes(frequencies, toxic, groups, idf, settings)
+    curve = _fit_logistic(votes, toxic, _cases(groups, toxic))
     index = BlockMaxIndex(frequencies.scaled(idf), len(vocabulary))
     return ToxicityModel(settings, vocabulary, idf, index, ids, toxic, curve)
 
@@ -141,15 +149,20 @@ def _readable(docs: DataFrame, *more: Column) -> DataFrame:
     return texts(docs, *more).withColumn("text", F.make_valid_utf8("text"))
 
 
-def _word_forms(contents: pa.Array) -> tuple[np.ndarray, dict[int, pa.Array]]:
-    """The text that each word is in, and the lower-case words: whole, and cut to each stem."""
+def _words(contents: pa.Array) -> tuple[np.ndarray, pa.Array]:
+    """The text that each word is in, and the lower-case words."""
     encoded = pc.utf8_lower(contents).cast(pa.binary()).to_pylist()
     spaced = pa.array([text.translate(_PUNCTUATION_TO_SPACE) for text in encoded], pa.binary())
     split = pc.ascii_split_whitespace(spaced.view(pa.string()))
     real = pc.not_equal(split.flatten(), "")
-    words = split.flatten().filter(real)
+    return pc.list_parent_indices(split).filter(real).to_numpy(), split.flatten().filter(real)
+
+
+def _word_forms(contents: pa.Array) -> tuple[np.ndarray, dict[int, pa.Array]]:
+    """The text that each word is in, and the lower-case words: whole, and cut to each stem."""
+    row, words = _words(contents)
     stems = {chars: pc.utf8_slice_codeunits(words, 0, chars) for chars in _STEM_CHARS}
-    return pc.list_parent_indices(split).filter(real).to_numpy(), {0: words, **stems}
+    return row, {0: words, **stems}
 
 
 def _examples(docs: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
@@ -161,6 +174,40 @@ def _examples(docs: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
     return by_id.groupBy("text").agg(F.min("doc_id").alias("doc_id"), F.max("toxic").alias("toxic"))
 
 
+def _in_drawn_order(rows: DataFrame) -> pa.Table:
+    """One row per example, in a random order that depends on the ids alone."""
+    drawn = rows.withColumn("draw", F.xxhash64("doc_id")).toArrow()
+    return drawn.sort_by([("draw", "ascending"), ("doc_id", "ascending")])
+
+
+def _group_examples(examples: DataFrame, min_resemblance: float) -> tuple[np.ndarray, ...]:
+    """Each example's id, label and group of near copies."""
+
+    def sketched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in text_batches(batches, _BYTES_AT_ONCE):
+            row, words = _words(part["text"])
+            values = sketches(words, np.bincount(row, minlength=len(part))).view(np.int32)
+            lists = pa.ListArray.from_arrays(np.arange(len(part) + 1) * SKETCH_SIZE, values.ravel())
+            yield part.drop_columns("text").append_column("sketch", lists)
+
+    schema = "doc_id bigint, toxic boolean, sketch array<int>"
+    table = _in_drawn_order(examples.mapInArrow(sketched, schema))
+    values = pc.list_flatten(table["sketch"]).to_numpy().reshape(-1, SKETCH_SIZE)
+    groups = copy_groups(values, min_resemblance)
+    return table["doc_id"].to_numpy(), table["toxic"].to_numpy(), groups
+
+
+def _cases(groups: np.ndarray, toxic: np.ndarray) -> np.ndarray:
+    """A number that the near copies with one label share. It is odd for the toxic ones."""
+    return 2 * groups + toxic
+
+
+def _class_sizes(cases: np.ndarray) -> tuple[int, int]:
+    """How many different cases are toxic, and how many clean."""
+    clean, toxic = np.bincount(np.unique(cases) % 2, minlength=2).tolist()
+    return toxic, clean
+
+
 def _telling(
     in_toxic: np.ndarray, in_clean: np.ndarray, toxic: int, clean: int, settings: ToxicitySettings
 ) -> np.ndarray:
@@ -177,23 +224,28 @@ def _telling(
 
 
 def _choose_terms(
-    examples: DataFrame, toxic: int, clean: int, settings: ToxicitySettings
+    examples: DataFrame, ids: np.ndarray, cases: np.ndarray, settings: ToxicitySettings
 ) -> Vocabulary:
+    toxic, clean = _class_sizes(cases)
+    # Examples without copies need not be told apart, and are added up in pool 0 or, if toxic, 1.
+    pools = np.where(np.bincount(cases)[cases] > 1, cases + 2, cases % 2)
+
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_batches(batches, _BYTES_AT_ONCE):
-            is_toxic = part["toxic"].to_numpy(zero_copy_only=False)
+            pool_of = pools[pc.index_in(part["doc_id"], pa.array(ids)).to_numpy()]
             row, forms = _word_forms(part["text"])
             for stem_chars, form in forms.items():
                 coded = form.dictionary_encode()
-                size = len(coded.dictionary)
+                size = max(len(coded.dictionary), 1)
                 cells = np.sort(row * size + coded.indices.to_numpy())
-                holder, term = np.divmod(cells[changes(cells)], max(size, 1))
+                holder, term = np.divmod(cells[changes(cells)], size)
+                pooled, holders = np.unique(pool_of[holder] * size + term, return_counts=True)
                 yield pa.record_batch(
                     {
-                        "term": coded.dictionary,
-                        "stem_chars": np.full(size, stem_chars),
-                        "in_toxic": np.bincount(term[is_toxic[holder]], minlength=size),
-                        "in_clean": np.bincount(term[~is_toxic[holder]], minlength=size),
+                        "term": coded.dictionary.take(pooled % size),
+                        "stem_chars": np.full(len(pooled), stem_chars),
+                        "pool": pooled // size,
+                        "holders": holders,
                     }
                 )
 
@@ -201,16 +253,18 @@ def _choose_terms(
     def evidence(in_toxic: pa.Array, in_clean: pa.Array) -> pa.Array:
         return pa.array(_telling(in_toxic.to_numpy(), in_clean.to_numpy(), toxic, clean, settings))
 
-    schema = "term string, stem_chars bigint, in_toxic bigint, in_clean bigint"
+    in_classes = (F.expr(f"sum(IF(pool % 2 = {label}, cases, 0))") for label in (1, 0))
     terms = (
-        examples.mapInArrow(counted, schema)
+        examples.mapInArrow(counted, "term string, stem_chars bigint, pool bigint, holders bigint")
         .where("length(term) >= stem_chars")
+        .groupBy("term", "stem_chars", "pool")
+        .agg(F.expr("IF(pool < 2, sum(holders), 1) AS cases"))
         .groupBy("term", "stem_chars")
-        .agg(evidence(F.sum("in_toxic"), F.sum("in_clean")).alias("evidence"))
-        .orderBy(F.desc("evidence"), "term", "stem_chars")
-        .limit(settings.max_terms)
+        .agg(evidence(*in_classes).alias("evidence"))
+        .where("evidence > 0")
     )
-    return Vocabulary(terms.where("evidence > 0").toArrow().combine_chunks())
+    order = [("evidence", "descending"), ("term", "ascending"), ("stem_chars", "ascending")]
+    return Vocabulary(terms.toArrow().sort_by(order).combine_chunks())
 
 
 def _inverse_document_frequencies(rows: DataFrame, vocabulary: Vocabulary) -> np.ndarray:
@@ -229,9 +283,7 @@ def _inverse_document_frequencies(rows: DataFrame, vocabulary: Vocabulary) -> np
     return 1 + np.log((1 + documents[_BACKGROUND]) / (1 + documents))
 
 
-def _collect_vectors(
-    examples: DataFrame, vocabulary: Vocabulary
-) -> tuple[np.ndarray, np.ndarray, Vectors]:
+def _collect_vectors(examples: DataFrame, vocabulary: Vocabulary) -> Vectors:
     def vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_batches(batches, _BYTES_AT_ONCE):
             sizes, *entries = vocabulary.frequencies(part["text"])
@@ -240,11 +292,19 @@ def _collect_vectors(
             yield labelled.append_column("terms", terms).append_column("weights", weights)
 
     schema = "doc_id bigint, toxic boolean, terms array<bigint>, weights array<double>"
-    shuffled = examples.mapInArrow(vectors, schema).withColumn("draw", F.xxhash64("doc_id"))
-    table = shuffled.toArrow().sort_by("draw")
+    table = _in_drawn_order(examples.mapInArrow(vectors, schema))
     sizes = pc.list_value_length(table["terms"]).to_numpy()
     entries = (pc.list_flatten(table[name]).to_numpy() for name in ("terms", "weights"))
-    return table["doc_id"].to_numpy(), table["toxic"].to_numpy(), Vectors(sizes, *entries)
+    return Vectors(sizes, *entries)
+
+
+def _voters(frequencies: Vectors, cases: np.ndarray) -> np.ndarray:
+    """The first example of each case with each set of terms, so copies cannot fill a vote."""
+    held = np.split(frequencies.terms, bounds_of(frequencies.sizes)[1:-1])
+    firsts: dict[tuple[int, bytes], int] = {}
+    for example, (case, terms) in enumerate(zip(cases.tolist(), held)):
+        firsts.setdefault((case, terms.tobytes()), example)
+    return np.fromiter(firsts.values(), np.int64)
 
 
 def _votes(toxic: np.ndarray, found: np.ndarray, cosines: np.ndarray) -> np.ndarray:
@@ -255,18 +315,27 @@ def _votes(toxic: np.ndarray, found: np.ndarray, cosines: np.ndarray) -> np.ndar
 
 
 def _held_out_votes(
-    frequencies: Vectors, toxic: np.ndarray, idf: np.ndarray, settings: ToxicitySettings
+    frequencies: Vectors,
+    toxic: np.ndarray,
+    groups: np.ndarray,
+    idf: np.ndarray,
+    settings: ToxicitySettings,
 ) -> np.ndarray:
-    """Each example's vote among the other folds, by the terms that those alone would choose."""
+    """Each example's vote among the other folds, by the terms that those alone would choose.
+
+    Near copies share a fold, or they would vote for each other.
+    """
     votes = np.zeros(len(toxic))
-    folds = np.arange(len(toxic)) % _FOLDS
+    folds = groups % _FOLDS
     for fold in range(_FOLDS):
         asked, known = np.flatnonzero(folds == fold), np.flatnonzero(folds != fold)
         examples, labels = frequencies.take(known), toxic[known]
-        of_toxic = labels[owners(examples.sizes)]
-        in_toxic = np.bincount(examples.terms[of_toxic], minlength=len(idf))
-        in_clean = np.bincount(examples.terms[~of_toxic], minlength=len(idf))
-        used = _telling(in_toxic, in_clean, labels.sum(), (~labels).sum(), settings) > 0
+        cases = _cases(groups[known], labels)
+        cells = np.unique(cases[owners(examples.sizes)] * len(idf) + examples.terms)
+        case, term = np.divmod(cells, len(idf))
+        in_toxic = np.bincount(term[case % 2 == 1], minlength=len(idf))
+        in_clean = np.bincount(term[case % 2 == 0], minlength=len(idf))
+        used = _telling(in_toxic, in_clean, *_class_sizes(cases), settings) > 0
         used[_BACKGROUND] = True
         index = BlockMaxIndex(examples.scaled(idf * used), len(idf))
         queries = frequencies.take(asked).scaled(idf * used)
@@ -278,13 +347,20 @@ def _logistic(curve: np.ndarray, votes: np.ndarray) -> np.ndarray:
     return (1 + np.tanh((curve[0] + curve[1] * votes) / 2)) / 2
 
 
-def _fit_logistic(votes: np.ndarray, toxic: np.ndarray, steps: int = 50) -> np.ndarray:
-    """Intercept and slope by Newton's method. Softened targets keep them finite."""
-    targets = np.where(toxic, 1 - 1 / (toxic.sum() + 2), 1 / ((~toxic).sum() + 2))
+def _fit_logistic(
+    votes: np.ndarray, toxic: np.ndarray, cases: np.ndarray, steps: int = 50
+) -> np.ndarray:
+    """Intercept and slope by Newton's method. Softened targets keep them finite.
+
+    The examples of a case share the weight of one.
+    """
+    n_toxic, n_clean = _class_sizes(cases)
+    targets = np.where(toxic, 1 - 1 / (n_toxic + 2), 1 / (n_clean + 2))
+    weights = 1 / np.bincount(cases)[cases]
     inputs = np.stack([np.ones_like(votes), votes])
     curve = np.zeros(2)
     for _ in range(steps):
         fitted = _logistic(curve, votes)
-        curvature = inputs * (fitted * (1 - fitted)) @ inputs.T + 1e-3 * np.eye(2)
-        curve += np.linalg.solve(curvature, inputs @ (targets - fitted))
+        curvature = inputs * (weights * fitted * (1 - fitted)) @ inputs.T + 1e-3 * np.eye(2)
+        curve += np.linalg.solve(curvature, inputs @ (weights * (targets - fitted)))
     return curve
