@@ -52,6 +52,28 @@ def test_the_sample_has_a_fixed_size_and_follows_unequal_probabilities(spark):
     assert len({frozenset(report[report.copies == 2].doc_id) for report in reports}) == 2
 
 
+def test_what_certain_documents_cannot_take_goes_to_the_others(spark):
+    docs = docs_of(spark, [(n, "one two", "a") for n in range(300)])
+    preference = F.pow(10, F.col("doc_id") % 3)
+    mix = mix_sources(docs, weights_of(spark, [("a", 1.0)]), 1.9, preference=preference)
+    report = mix.report().toPandas()
+
+    # The best third is certain at once; only its excess makes the second third certain.
+    inclusion = report.groupby(report.doc_id % 3).inclusion.mean()
+    assert list(inclusion) == pytest.approx([0.7, 1, 1])
+    assert report.taken.sum() == 1140
+
+
+def test_targets_just_under_whole_copies_are_met_beside_very_long_documents(spark):
+    sizes = [20_000, 5_000, *range(1, 200)]
+    rows = [(n, "w " * size, source) for source in ("a", None) for n, size in enumerate(sizes)]
+    weights = weights_of(spark, [("a", 1.0), (None, 2.0)])
+    report = mix_sources(docs_of(spark, rows), weights, 1.47).report().toPandas()
+
+    taken = report.fillna({"source": "-"}).groupby("source").taken.sum() / sum(sizes)
+    assert dict(taken) == pytest.approx({"a": 0.98, "-": 1.96}, abs=0.002)
+
+
 def test_odd_rows_are_mixed_alike_in_any_layout(spark, limits):
     rng = random.Random(10)
     rows = [(n, "w " * rng.randint(0, 900), rng.choice(["a", "b", None])) for n in range(300)]

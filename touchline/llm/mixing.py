@@ -17,7 +17,7 @@ from touchline.llm.corpus import WORD, whole_text
 from touchline.operators.sequences import number_rows
 from touchline.operators.sizing import lookup
 from touchline.session import prepare
-from touchline.workspace import Pinned, pin
+from touchline.workspace import Pinned, pin, pin_pass
 
 _STRATUM = ["origin", "length_class"]
 _CLASSES_PER_DOUBLING = 2
@@ -79,7 +79,8 @@ def mix_sources(
     No document is taken more than `max_copies` times; what a source cannot give goes to the
     others by weight. Within a source, inclusion probabilities follow `preference`, an expression
     over `docs` such as a quality score. By default it is the logarithm of the length, which holds
-    back fragments. The draw depends only on the rows and the `seed`.
+    back fragments. A document whose probability reaches 1 is taken for certain, and the rest of
+    its share goes to the source's other documents. The draw depends only on the rows and `seed`.
 
     A null source is a source like any other, and one without a weight gives nothing. Documents
     without words, or with a null or negative preference, get the certain copies only. Repeated
@@ -108,7 +109,7 @@ def mix_sources(
         .withColumn("scale", F.expr("try_divide(target - whole * source_size, preferred_size)"))
         .drop("w", "preferred_size")
     )
-    strata = pin(_sample_sizes(sized, lookup(allocated)))
+    strata = pin(_sample_sizes(sized, _with_raised_scales(allocated, sized)))
     quotas = strata.rows.join(_cutoffs(_ranked(sized, strata.for_join())), _STRATUM, "left")
     return Mix(docs, measures, sized, pin(quotas))
 
@@ -126,6 +127,35 @@ def _with_targets(sources: DataFrame, share: float, max_copies: int) -> DataFram
         level = raised
 
 
+def _with_raised_scales(sources: DataFrame, sized: DataFrame) -> DataFrame:
+    """Raise each `scale` until the sample's expected words fill the target; returns a join side.
+
+    Each pass sets the certain documents aside and solves the scale over the others. The last is
+    the one that makes no further document certain.
+    """
+    by_preference = sized.where("preference > 0").groupBy("origin", "preference")
+    levels = pin(by_preference.agg(F.sum("size").alias("words"))).rows
+    certain = _inclusion() >= 1
+    solved = F.expr("try_divide(target - whole * source_size - certain_words, open_weight)")
+    state = pin_pass(sources)
+    while True:
+        sums = (
+            levels.join(state.for_join(), "origin")
+            .groupBy("origin")
+            .agg(
+                F.sum(F.when(certain, F.col("words")).otherwise(0)).alias("certain_words"),
+                F.sum(F.when(~certain, F.expr("words * preference"))).alias("open_weight"),
+                F.max(F.when(~certain, F.col("preference"))).alias("most_preferred"),
+            )
+        )
+        joined = state.rows.select(sources.columns).join(sums, "origin", "left")
+        raised = F.greatest("scale", F.when(F.col("certain_words") > 0, solved))
+        clipped = F.expr("count_if(scale * most_preferred >= 1)")
+        state = pin_pass(joined.withColumn("scale", raised), clipped=clipped)
+        if not state.metrics["clipped"]:
+            return state.no_larger(state.rows.select(sources.columns))
+
+
 def _inclusion() -> Column:
     return F.expr("least(zeroifnull(scale) * preference, 1D)")
 
