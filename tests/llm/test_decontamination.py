@@ -22,27 +22,38 @@ def plain(text):
     return " ".join("".join(c.lower()[0] if c.isalnum() else " " for c in text).split())
 
 
-def fewest_edits(passage, text):
-    chars, places = np.array([*map(ord, text)]), np.arange(len(text) + 1)
-    costs = np.zeros(len(text) + 1, int)
-    for done, char in enumerate(passage, 1):
-        costs = np.append(done, np.minimum(costs[:-1] + (chars != ord(char)), costs[1:] + 1))
-        costs = np.minimum.accumulate(costs - places) + places
-    return costs.min()
+def fewest_edits(passages, text):
+    chars, places = np.array([*map(ord, text)]), np.arange(len(text) + 1, dtype=np.int16)
+    costs = np.zeros((len(passages), len(text) + 1), np.int16)
+    for done, column in enumerate(np.array([[*map(ord, p)] for p in passages]).T, 1):
+        costs[:, 1:] = np.minimum(costs[:, :-1] + (chars != column[:, None]), costs[:, 1:] + 1)
+        costs[:, 0] = done
+        costs = np.minimum.accumulate(costs - places, axis=1) + places
+    return costs.min(axis=1)
+
+
+def cut(words, width, stride):
+    spare = len(words) - width
+    return [words[start : start + width] for start in {*range(0, spare, stride), spare}]
 
 
 def brute_force(texts, items, rules):
     for item, words in enumerate(map(plain, items)):
-        spare = max(len(words) - rules.passage_chars, 0)
-        starts = {*range(0, spare, rules.stride), spare} if len(words) >= rules.min_chars else ()
-        passages = [words[start : start + rules.passage_chars] for start in starts]
+        longest = min(len(words), rules.passage_chars)
+        widths = {longest, min(longest, rules.excerpt_chars)} if longest >= rules.min_chars else ()
+        cuts = [cut(words, width, rules.stride) for width in widths]
+        passages = [passage for alike in cuts for passage in alike]
         for row, text in enumerate(map(plain, texts)):
-            edits = [fewest_edits(passage, text) for passage in passages]
+            edits = [n for alike in cuts for n in fewest_edits(alike, text)]
             within = [n for n, p in zip(edits, passages) if n <= len(p) * rules.max_error_rate]
             if within:
                 yield row, item, len(within) / len(passages), min(within)
 
 
+def mistyped(text, places):
+    return "".join("z" if at in places else char for at, char in enumerate(text))
+
+
 def damaged(rng, text, edits):
     for _ in range(edits):
         at = rng.randrange(len(text))
@@ -68,6 +79,31 @@ def test_the_filter_loses_no_match_and_invents_none(rules):
     assert 20 < len(expected) < 80
 
 
+@pytest.mark.parametrize(
+    ("chars", "typos"), [(50, ()), (50, (9, 25, 40)), (80, (20, 60)), (80, range(32, 50, 3))]
+)
+def test_a_partial_excerpt_is_found_wherever_it_starts(chars, typos):
+    item = ITEMS[0][1]
+    excerpts = [mistyped(item[at : at + chars], typos) for at in range(len(item) - chars + 1)]
+    rows, *_ = PassageIndex([item], LeakRules()).leaks([f"xxxx{e}xxxx" for e in excerpts])
+    assert list(rows) == list(range(len(excerpts)))
+
+
+@pytest.mark.parametrize("others", [[], ["", ITEMS[0][1]]])
+def test_a_short_item_leaks_where_it_stands_alone(others):
+    # Questions that are made up for the test.
+    items = ["Who founded Zorbia?", "Is Dr. Quux tall?", *others]
+    texts = [
+        f"{prose(7, 20)}\nQuestion: WHO founded  Zorbia? Nobody knows.",
+        "The king who founded Zorbia died young.",
+        f'{prose(8, 20)} "is Dr. Quux tall" {prose(9, 20)}',
+        "Is Dr.",
+        "Quux tall?",
+    ]
+    leaks = PassageIndex(items, LeakRules()).leaks(texts)
+    assert list(zip(*leaks)) == [(0, 0, 1.0, 0), (2, 1, 1.0, 0)]
+
+
 def test_a_passage_split_over_two_documents_is_no_leak():
     item = prose(1, 40)[:80]
     assert len(PassageIndex([item], LeakRules()).leaks([item[:40], item[40:]])[0]) == 0

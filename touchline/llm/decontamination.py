@@ -8,9 +8,11 @@ loses no match. Documents are scanned where they lie, once per block of the benc
 """
 
 import math
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +33,7 @@ from touchline.workspace import pin
 
 _SPACE = ord(" ")
 _BASIC_PLANE = 0x10000
+_SENTENCE_BREAK = re.compile(r'[\r\n.!?:…。！？："“”«»]')
 _CHARS_AT_ONCE = 1 << 19
 _HITS_AT_ONCE = 1 << 20
 _ALIGNMENTS_AT_ONCE = 1 << 14
@@ -40,22 +43,30 @@ _LEAK = "doc_id bigint, text_hash bigint, item_id bigint, coverage double, edits
 
 @dataclass(frozen=True)
 class LeakRules:
-    """Items are cut into passages of `passage_chars`, one every `stride` characters.
+    """Items are cut into passages of `passage_chars` and of `excerpt_chars`, one of each every
+    `stride` characters: by default at every position.
 
-    A shorter item is a single passage, and one under `min_chars` is too common to prove anything.
-    A passage has leaked if it occurs with at most `max_error_rate` edits per character.
+    A passage has leaked if it occurs with at most `max_error_rate` edits per character. So the
+    short ones find partial excerpts, and the long ones bear more edits close together. An item
+    below a length is a single passage. One under `min_chars` could be part of any sentence by
+    chance, so it has leaked only where it stands unedited as whole sentences, lines or a quotation.
     """
 
     passage_chars: int = 80
-    stride: int = 10
+    stride: int = 1
     min_chars: int = 30
     max_error_rate: float = 0.075
     q: int = 9
+    excerpt_chars: int = 50
 
     def __post_init__(self) -> None:
         if self.shared_grams(np.arange(self.min_chars, self.passage_chars + 1)).min() < 1:
             raise ValueError("So many edits could destroy every q-gram; choose a smaller q.")
 
+    def widths(self) -> list[int]:
+        """The lengths of passages, shortest first."""
+        return sorted({min(self.excerpt_chars, self.passage_chars), self.passage_chars})
+
     def edits(self, chars: np.ndarray | int) -> np.ndarray:
         """The edit budget of passages of this length."""
         return np.floor(np.round(chars * self.max_error_rate, 9)).astype(np.int64)
@@ -73,16 +84,31 @@ class PassageIndex:
         # Bands start every `_step` diagonals and are twice as wide, so one holds any whole match.
         self._step = int(rules.edits(rules.passage_chars)) + 1
         plain = (c.lower()[0] if c.isalnum() else " " for c in map(chr, range(_BASIC_PLANE)))
-        self._plain = np.fromiter(map(ord, plain), np.uint32)
+        self._translation = "".join(plain)
+        self._plain = np.fromiter(map(ord, self._translation), np.uint32)
         self._chars, bounds = self._normalise(items)
 
         size = np.diff(bounds) - self._step
-        spare = np.maximum(size - rules.passage_chars, 0)
-        self._passages = np.where(size >= rules.min_chars, -(-spare // rules.stride) + 1, 0)
-        self._item = owners(self._passages)
-        nth = ranges(np.zeros_like(size), self._passages)
-        self._start = bounds[self._item] + np.minimum(nth * rules.stride, spare[self._item])
-        self._length = (size - spare)[self._item]
+        cuts, least = [], rules.min_chars
+        for width in rules.widths():
+            spare = np.maximum(size - width, 0)
+            count = np.where(size >= least, -(-spare // rules.stride) + 1, 0)
+            item, nth = owners(count), ranges(np.zeros_like(size), count)
+            start = bounds[item] + np.minimum(nth * rules.stride, spare[item])
+            cuts.append(np.stack([item, start, (size - spare)[item]]))
+            least = max(least, width + 1)
+        short = np.flatnonzero((size > 0) & (size < rules.min_chars))
+        uncut = np.stack([short, bounds[short], size[short]])
+        self._item, self._start, self._length = np.hstack([*cuts, uncut])
+        self._passages = np.bincount(self._item)
+        self._needed = rules.shared_grams(self._length)
+        self._last_gram = self._start + self._length - rules.q
+        # The passages of one width lie together, in the order of their starts.
+        edges = bounds_of([cut.shape[1] for cut in cuts])
+        self._cuts = [slice(low, high) for low, high in pairwise(edges) if high > low]
+        self._short: dict[str, list[int]] = {}
+        for passage, item in enumerate(short, edges[-1]):
+            self._short.setdefault(self._words(items[item]), []).append(passage)
 
         grams = gram_hashes(self._chars, rules.q)
         slot_bits = min(len(grams).bit_length() + 5, _MAX_SLOT_BITS)
@@ -96,8 +122,9 @@ class PassageIndex:
         """Per leak: the document's and the item's number, the share of the item's passages that
         were found, and the fewest edits that any of them needed."""
         chars, bounds = self._normalise(documents)
-        found = [np.zeros((3, 0), np.int64)]
-        for passages, diagonals in self._candidates(chars) if len(self._start) else ():
+        short = list(self._short_matches(documents)) if self._short else []
+        found = [np.array(short, np.int64).reshape(-1, 3).T]
+        for passages, diagonals in self._candidates(chars) if self._cuts else ():
             for low in range(0, len(passages), _ALIGNMENTS_AT_ONCE):
                 passage = passages[low : low + _ALIGNMENTS_AT_ONCE]
                 diagonal = diagonals[low : low + _ALIGNMENTS_AT_ONCE]
@@ -106,13 +133,27 @@ class PassageIndex:
                 within = edits <= self._rules.edits(self._length[passage])
                 found.append(np.stack([row, passage, edits])[:, within])
 
-        row, passage, edits = np.unique(np.concatenate(found, axis=1), axis=1)
+        matches = np.hstack(found)
+        row, passage, edits = matches[:, np.lexsort(matches[::-1])]
         item = self._item[passage]
         first = np.flatnonzero(changes(row, item))
         matched = np.add.reduceat(changes(row, passage).astype(np.int64), first)
         coverage = matched / self._passages[item[first]]
         return row[first], item[first], coverage, np.minimum.reduceat(edits, first)
 
+    def _words(self, content: str) -> str:
+        return " ".join(content.translate(self._translation).split())
+
+    def _short_matches(self, documents: list[str]) -> Iterator[tuple[int, int, int]]:
+        """Document, passage and no edits, wherever consecutive sentences spell a short item."""
+        for row, document in enumerate(documents):
+            runs: list[str] = []
+            for sentence in filter(None, map(self._words, _SENTENCE_BREAK.split(document))):
+                longer = [sentence, *(f"{run} {sentence}" for run in runs)]
+                runs = [run for run in longer if len(run) < self._rules.min_chars]
+                for run in runs:
+                    yield from ((row, passage, 0) for passage in self._short.get(run, ()))
+
     def _normalise(self, contents: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Lower-case words between single spaces, and where each text starts. More zeros follow
         a text than a match could bridge."""
@@ -139,28 +180,25 @@ class PassageIndex:
         for low, high in slabs(count, _HITS_AT_ONCE):
             part = slice(low, high + self._rules.passage_chars + self._step)
             in_item = self._gram_at[ranges(first[part], count[part])]
-            yield self._dense_bands(np.repeat(at[part], count[part]) - in_item, in_item)
-
-    def _dense_bands(
-        self, diagonal: np.ndarray, in_item: np.ndarray
-    ) -> tuple[np.ndarray, np.ndarray]:
-        needed = self._rules.shared_grams(self._length)
-        last_gram = self._start + self._length - self._rules.q
-        band = diagonal // self._step
-        hits = np.sort(np.append(band << 32 | in_item, (band - 1) << 32 | in_item))
+            band = (np.repeat(at[part], count[part]) - in_item) // self._step
+            hits = np.sort(np.append(band << 32 | in_item, (band - 1) << 32 | in_item))
+            for cut in self._cuts:
+                yield self._dense_bands(hits, cut)
 
+    def _dense_bands(self, hits: np.ndarray, cut: slice) -> tuple[np.ndarray, np.ndarray]:
         # The first hit of a region that meets the bound has that many hits close behind it.
-        ahead = hits[needed.min() - 1 :]
-        opening = hits[: len(ahead)][ahead - hits[: len(ahead)] < self._rules.passage_chars]
+        ahead = hits[self._needed[cut].min() - 1 :]
+        opening = hits[: len(ahead)][ahead - hits[: len(ahead)] < self._length[cut].max()]
         band, in_item = np.divmod(opening, 1 << 32)
-        first = np.searchsorted(last_gram, in_item)
-        count = np.searchsorted(self._start, in_item, "right") - first
-        regions = np.unique(np.repeat(band << 32, count) | ranges(first, count))
+        first = np.searchsorted(self._last_gram[cut], in_item)
+        stop = np.searchsorted(self._start[cut], in_item, "right")
+        # A hit lists only the passages that the one before it in its band did not.
+        first = np.where(changes(band), first, np.maximum(first, np.roll(stop, 1)))
+        band, passage = np.repeat(band, stop - first), cut.start + ranges(first, stop - first)
 
-        band, passage = np.divmod(regions, 1 << 32)
-        shared = np.searchsorted(hits, band << 32 | last_gram[passage], "right")
+        shared = np.searchsorted(hits, band << 32 | self._last_gram[passage], "right")
         shared -= np.searchsorted(hits, band << 32 | self._start[passage])
-        enough = shared >= needed[passage]
+        enough = shared >= self._needed[passage]
         return passage[enough], band[enough] * self._step
 
     def _align(
@@ -168,14 +206,16 @@ class PassageIndex:
     ) -> tuple[np.ndarray, np.ndarray]:
         """The fewest edits that turn each passage into text of its band, and where that ends."""
         start, length = self._start[passage], self._length[passage]
-        lanes = np.arange(2 * self._step)[:, None]
-        cost = np.zeros((len(lanes), len(passage)), np.int64)
+        lanes = 2 * self._step
+        reach = np.arange(length.max() + lanes)[:, None]
+        # Positions off either end read the final zero.
+        text = chars[np.clip(start + diagonal + reach, -1, len(chars) - 1)]
+        cost = np.zeros((lanes, len(passage)), np.int32)
         for i in range(length.max()):
-            # Positions off either end read the final zero.
-            text = chars[np.clip(start + i + diagonal + lanes, -1, len(chars) - 1)]
-            following = cost + (text != self._chars.take(start + i, mode="clip"))
+            following = cost + (text[i : i + lanes] != self._chars.take(start + i, mode="clip"))
             following[:-1] = np.minimum(following[:-1], cost[1:] + 1)
-            following = np.minimum.accumulate(following - lanes) + lanes
+            for lane in range(1, lanes):
+                np.minimum(following[lane], following[lane - 1] + 1, out=following[lane])
             cost = np.where(i < length, following, cost)
         return cost.min(axis=0), start + length + diagonal + cost.argmin(axis=0)
 
