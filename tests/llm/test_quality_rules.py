@@ -54,6 +54,26 @@ def test_lines_go_first_and_documents_only_if_too_much_went(spark):
     ]
 
 
+def test_long_notices_go_and_long_prose_that_mentions_one_stays(spark):
+    # Notices that are made up for the test.
+    banner = (
+        "This site uses cookies to remember your choices, to count its visitors and to show offers "
+        "that may interest you. By going on you agree to our cookie policy and our privacy policy, "
+        "and you can change your mind at any time in the settings."
+    )
+    licence = (
+        "Copyright 2020 Example Makers. This work is licensed under the Example Licence, and may "
+        "be copied only together with this notice. It comes as it is, without a warranty of any "
+        "kind, and its makers are not liable for any damage that it does."
+    )
+    body = f"{prose(1, 150)} privacy policy {prose(2, 150)} terms of use."
+    notices = [banner, licence, " ".join([banner] * 20)]
+    verdicts = judge_quality(frame(spark, [(n, f"{body}\n{x}") for n, x in enumerate(notices)]))
+    assert rows_of(verdicts, "doc_id", "line_faults", "lost_chars", "clean_text") == [
+        (n, ["boilerplate"], len(notice), body) for n, notice in enumerate(notices)
+    ]
+
+
 def test_verdicts_agree_with_the_labels_without_python_or_a_shuffle(spark, data_root):
     data_dir = str(data_root / "sf0.01")
     verdicts = queries.quality_verdicts(spark, data_dir)

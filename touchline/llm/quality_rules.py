@@ -40,25 +40,27 @@ class QualityRules:
     free_marks: int = 8
     # A line with separators is a menu if its entries are this short on average.
     menu_entry_chars: int = 30
-    # A longer line that holds a boilerplate phrase is taken to be prose about it.
+    # A line with more characters than this per boilerplate phrase is taken to be prose about it.
     max_notice_chars: int = 200
 
 
 def line_fault(line: Column, rules: QualityRules) -> Column:
     """The first rule a line fails: `navigation`, `boilerplate` or `punctuation`. Else null.
 
-    Punctuation fails if the line ends no sentence, or is crowded with marks. Blank lines pass.
+    A line of any length is boilerplate if it is dense with the phrases of notices. Punctuation
+    fails if the line ends no sentence, or is crowded with marks. Blank lines pass.
     """
     chars = F.length(line).cast("bigint")
     separators = F.regexp_count(line, F.lit(_MENU_SEPARATOR))
     marks = F.regexp_count(line, F.lit(r"\p{Punct}"))
+    phrases = F.regexp_count(F.lower(line), F.lit(_BOILERPLATE)).cast("bigint")
     short = chars <= rules.max_notice_chars
     menu = separators >= F.greatest(F.lit(2), chars / rules.menu_entry_chars)
     crowded = marks > F.greatest(F.lit(rules.free_marks), chars * rules.max_mark_percent / 100)
     return (
         F.when(~line.rlike(WORD), F.lit(None))
         .when(menu | (short & line.rlike(_NAVIGATION)), "navigation")
-        .when(short & F.lower(line).rlike(_BOILERPLATE), "boilerplate")
+        .when(chars <= phrases * rules.max_notice_chars, "boilerplate")
         .when(~line.rlike(_SENTENCE_END) | crowded, "punctuation")
     )
 
