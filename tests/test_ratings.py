@@ -7,8 +7,9 @@ import numpy as np
 import pytest
 
 from tests.building import add_file, fixture, frame
-from tests.comparing import assert_same_rows, records, run_sql
+from tests.comparing import assert_same_rows, plan_of, records, run_sql
 from touchline.queries import competitions
+from touchline.ratings import projection, solver
 from touchline.ratings.projection import project_seasons
 from touchline.ratings.strengths import attack_and_defence, season_strengths
 
@@ -159,3 +160,14 @@ def test_teams_are_grouped_by_chains_of_matches(spark, tmp_path):
         *((3, 3, 4, 2), (4, 3, 4, 1), (5, 3, 4, 1), (9, 3, 4, 2)),
         *((20, 20, 2, 1), (21, 20, 2, 1)),
     ]
+
+
+def test_a_season_that_fits_a_task_is_rated_without_a_shuffle_per_pass(spark, limits, monkeypatch):
+    small = [fixture(n, n % 3, 3, goals=(n % 4, 1)) for n in range(5)]
+    large = [fixture(n, n % 4, 4 + n % 3, goals=(n % 3, n % 2), league=8) for n in range(24)]
+    rows = frame(spark, "silver_fixtures", small + large)
+    with monkeypatch.context() as patch:
+        patch.setattr(solver, "pin_pass", None)
+        within_tasks = attack_and_defence(rows).toArrow()
+    limits(group_rows=30)
+    assert_same_rows(attack_and_defence(rows), within_tasks)

@@ -2,18 +2,23 @@
 
 The equations are the optimum of a convex likelihood, found by preconditioned nonlinear conjugate
 gradients on the log ratings. Plain fixed-point updates would stall where two teams meet very often.
-A pass is one join, one aggregation and one checkpoint. Every scope has its own step lengths and
-stops by its own error, so its ratings depend neither on its size nor on the scopes beside it.
+Every scope has its own step lengths and stops by its own error, so its ratings depend neither on
+its size nor on the scopes beside it. A scope that fits one task makes all its passes there. For the
+larger ones, a pass is a join, an aggregation and a checkpoint.
 """
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchline.errors import NotConverged
+from touchline.operators.sizing import split_hot
+from touchline.schemas import ddl
 from touchline.workspace import pin, pin_pass
 
 # The Hessian is diagonally dominant by the prior's slope, so the greatest residual over that
@@ -33,7 +38,7 @@ class PairModel:
 
     `slope` is the derivative of that by the own log rating, and `coupling` the sign of the one by
     the other's. Every rating also achieves `prior_observed` in made-up games of `prior_weight`
-    against a rating of 1.
+    against a rating of 1. Both functions are plain arithmetic, for columns and arrays alike.
     """
 
     expected: Callable[[Column, Column], Column]
@@ -50,6 +55,58 @@ def fit(terms: DataFrame, scope: Sequence[str], model: PairModel) -> DataFrame:
     `observed`. Every term must come with its mirror image.
     """
     scope = list(scope)
+    amounts = ("double(weight) AS weight", "double(observed) AS observed")
+    terms = terms.selectExpr(*scope, "team_id", "role", "opp_id", "opp_role", *amounts)
+    small, large = split_hot(terms, scope)
+    result = terms.selectExpr(*scope, "team_id", "role", "0L AS played", "observed", "0D AS value")
+    rated = small.groupBy(scope).applyInArrow(
+        lambda rows: _fit_in_task(rows, scope, model), ddl(dict(result.dtypes))
+    )
+    return rated if large is None else rated.union(_fit_across_tasks(large, scope, model))
+
+
+def _fit_in_task(terms: pa.Table, scope: list[str], model: PairModel) -> pa.Table:
+    """Solve one scope by the steps of `_evaluated`, `_steps` and `_moved`."""
+    names = ("team_id", "role", "opp_id", "opp_role", "weight", "observed")
+    # A fixed order of the sums makes reruns agree to the last digit.
+    terms = terms.sort_by([(name, "ascending") for name in names])
+    team, role, opp, opp_role, weight, achieved = (terms[name].to_numpy() for name in names)
+    teams, roles = np.unique(team), np.unique(role)
+    own_code, other_code = (
+        teams.searchsorted(ids) * len(roles) + roles.searchsorted(kinds)
+        for ids, kinds in ((team, role), (opp, opp_role))
+    )
+    codes, starts, own = np.unique(own_code, return_index=True, return_inverse=True)
+    other, observed = codes.searchsorted(other_code), np.bincount(own, achieved)
+
+    value, direction = np.ones(len(codes)), np.zeros(len(codes))
+    for _ in range(_MAX_PASSES):
+        pair = value[own], value[other]
+        slope = weight * model.slope(*pair)
+        surplus = model.prior_observed - model.prior_weight * model.expected(value, 1.0)
+        residual = observed - np.bincount(own, weight * model.expected(*pair)) + surplus
+        prior_slope = model.prior_weight * model.slope(value, 1.0)
+        curvature = np.bincount(own, slope) + prior_slope
+        error = (np.abs(residual) / (prior_slope + _NOISE * curvature)).max()
+        if error < TOLERANCE:
+            nodes = terms.select([*scope, "team_id", "role"]).take(starts)
+            return pa.table(
+                [*nodes.columns, np.bincount(own), observed, value],
+                names=[*nodes.column_names, "played", "observed", "value"],
+            )
+        pull = np.bincount(own, slope * direction[other])
+        product = curvature * direction + model.coupling * pull
+        bend = (direction * product).sum()
+        newton = (direction * residual).sum() / bend if bend else 0.0
+        furthest = max(abs(newton) * np.abs(direction).max(), _MAX_MOVE)
+        length = newton * _MAX_MOVE / furthest
+        steepest = (residual - length * product) / curvature
+        kept = -(steepest * product).sum() / bend if bend and furthest == _MAX_MOVE else 0.0
+        value, direction = value * np.exp(length * direction), steepest + kept * direction
+    raise NotConverged(f"Ratings did not settle; the error bound is {error}.")
+
+
+def _fit_across_tasks(terms: DataFrame, scope: list[str], model: PairModel) -> DataFrame:
     node = [*scope, "team_id", "role"]
     pairs = pin(
         terms.groupBy(*node, "opp_id", "opp_role").agg(
