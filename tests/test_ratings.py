@@ -171,3 +171,19 @@ def test_a_season_that_fits_a_task_is_rated_without_a_shuffle_per_pass(spark, li
         within_tasks = attack_and_defence(rows).toArrow()
     limits(group_rows=30)
     assert_same_rows(attack_and_defence(rows), within_tasks)
+
+
+def test_the_ratings_of_a_large_season_are_never_broadcast(spark, limits, monkeypatch):
+    plans, pin_pass = [], solver.pin_pass
+
+    def noted(rows, **metrics):
+        plans.append(plan_of(rows))
+        return pin_pass(rows, **metrics)
+
+    rows = frame(spark, "silver_fixtures", [fixture(n, n % 3, 3, (n % 4, 1)) for n in range(12)])
+    within_a_task = season_strengths(rows).toArrow()
+    monkeypatch.setattr(solver, "pin_pass", noted)
+    limits(group_rows=10)
+    assert_same_rows(season_strengths(rows), within_a_task)
+    joins = [line for plan in plans for line in plan.splitlines() if "BroadcastHashJoin" in line]
+    assert len(plans) > 1 and not [line for line in joins if "role#" in line]

@@ -17,15 +17,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchline.errors import NotConverged
-from touchline.operators.sizing import split_hot
+from touchline.operators.sizing import lookup, split_hot
 from touchline.schemas import ddl
-from touchline.workspace import pin, pin_pass
+from touchline.session import cores
+from touchline.workspace import cached, pin, pin_pass
 
 # The Hessian is diagonally dominant by the prior's slope, so the greatest residual over that
 # slope bounds every rating's relative error. A scope is done once the bound is below this value.
 TOLERANCE = 1e-3
 
 _MAX_PASSES = 1000
+_PAIRS_PER_TASK = 1_000_000
 # No log rating moves further than this at once, which makes every step improve the fit.
 _MAX_MOVE = 0.8
 # Below this share of a team's curvature, its residual is floating-point noise.
@@ -107,29 +109,37 @@ def _fit_in_task(terms: pa.Table, scope: list[str], model: PairModel) -> pa.Tabl
 
 
 def _fit_across_tasks(terms: DataFrame, scope: list[str], model: PairModel) -> DataFrame:
-    node = [*scope, "team_id", "role"]
+    """Solve scopes of any size. The pairs stay where their opponent's rating is sent, so a pass
+    shuffles them once and broadcasts nothing but each scope's step."""
+    node, opponent = [*scope, "team_id", "role"], [*scope, "opp_id", "opp_role"]
     pairs = pin(
         terms.groupBy(*node, "opp_id", "opp_role").agg(
-            F.count("*").alias("played"),
-            F.expr("sum(double(weight)) AS weight"),
-            F.expr("sum(double(observed)) AS observed"),
+            F.count("*").alias("played"), *(F.sum(n).alias(n) for n in ("weight", "observed"))
         )
-    ).rows
+    )
+    tasks = max(cores(terms.sparkSession), pairs.count // _PAIRS_PER_TASK)
     at_rest = F.expr("named_struct('value', 1D, 'direction', 0D)")
-    rated = pairs.withColumns({"own": at_rest, "other": at_rest})
+    rated = pairs.rows.withColumns({"own": at_rest, "other": at_rest})
+    totals = pairs.rows.groupBy(node).agg(*(F.sum(n).alias(n) for n in ("played", "observed")))
 
     solved = []
-    for _ in range(_MAX_PASSES):
-        nodes = pin_pass(_evaluated(rated, node, model), error=F.zeroifnull(F.max("error")))
-        if nodes.metrics["error"] < TOLERANCE:
-            columns = [*node, "played", "observed", "value"]
-            return reduce(DataFrame.union, (rows.select(columns) for rows in [*solved, nodes.rows]))
-        judged = nodes.rows.join(nodes.no_larger(_steps(nodes.rows, scope)), scope)
-        solved.append(judged.where("settled"))
-
-        moved = nodes.no_larger(judged.where("NOT settled").select(*node, _moved().alias("own")))
-        opponents = moved.toDF(*scope, "opp_id", "opp_role", "other")
-        rated = pairs.join(moved, node).join(opponents, [*scope, "opp_id", "opp_role"])
+    with cached(pairs.rows.drop("played").repartition(tasks, *opponent)) as by_opponent:
+        for _ in range(_MAX_PASSES):
+            nodes = pin_pass(_evaluated(rated, node, model), error=F.zeroifnull(F.max("error")))
+            if nodes.metrics["error"] < TOLERANCE:
+                parts = (rows.select(*node, "value") for rows in [*solved, nodes.rows])
+                return totals.join(reduce(DataFrame.union, parts).hint("merge"), node)
+            judged = nodes.rows.join(lookup(_steps(nodes.rows, scope)), scope)
+            solved.append(judged.where("settled"))
+
+            moved = judged.where("NOT settled").select(*node, _moved().alias("own"))
+            others = moved.toDF(*opponent, "other").repartition(tasks, *opponent)
+            rated = (
+                by_opponent.join(others.hint("shuffle_hash"), opponent)
+                .select(*node, "weight", "observed", "other")
+                .repartition(tasks, *node)
+                .join(moved.repartition(tasks, *node).hint("shuffle_hash"), node)
+            )
     raise NotConverged(f"Ratings did not settle; the error bound is {nodes.metrics['error']}.")
 
 
@@ -139,7 +149,7 @@ def _evaluated(rated: DataFrame, node: list[str], model: PairModel) -> DataFrame
     slope = weight * model.slope(own, other)
     sums = rated.groupBy(node).agg(
         *(F.max(f"own.{name}").alias(name) for name in ("value", "direction")),
-        *(F.sum(name).alias(name) for name in ("played", "observed")),
+        F.sum("observed").alias("observed"),
         F.sum(weight * model.expected(own, other)).alias("expected"),
         F.sum(slope).alias("slope"),
         F.sum(slope * F.col("other.direction")).alias("pull"),
@@ -151,7 +161,7 @@ def _evaluated(rated: DataFrame, node: list[str], model: PairModel) -> DataFrame
     curvature = F.col("slope") + prior_slope
     return sums.select(
         *node,
-        *("played", "observed", "value", "direction"),
+        *("value", "direction"),
         residual.alias("residual"),
         curvature.alias("curvature"),
         (curvature * F.col("direction") + model.coupling * F.col("pull")).alias("product"),
