@@ -88,3 +88,19 @@ def test_tasks_name_the_columns_that_a_folder_lacks(spark, lake, listed_in_tasks
         (7, "FT", []),
         (8, None, ["status_short"]),
     ]
+
+
+def test_only_folders_of_several_files_need_more_than_a_rename(spark, lake, monkeypatch):
+    lake.silver.replace(silver_of(spark, *(fixture(1, league=league) for league in (6, 7, 8))))
+    lake.silver.append(silver_of(spark, fixture(2, league=8)))
+    overwritten, overwrite = [], FolderTable._overwrite
+
+    def noted(table, rows):
+        overwritten.extend(values(rows, "league"))
+        overwrite(table, rows)
+
+    monkeypatch.setattr(FolderTable, "_overwrite", noted)
+    lake.silver.replace(silver_of(spark, *(fixture(3, league=league) for league in (7, 8, 9))))
+    assert overwritten == [(8,)]
+    assert values(lake.silver.read(), "league", "fixture_id") == [(6, 1), (7, 3), (8, 3), (9, 3)]
+    assert [path.name for path in Path(lake.path("silver")).iterdir()] == ["fixtures"]
