@@ -162,6 +162,23 @@ def test_teams_are_grouped_by_chains_of_matches(spark, tmp_path):
     ]
 
 
+def test_plays_are_counted_within_tasks_however_they_are_split(spark, monkeypatch):
+    results = [fixture(n, n, n + 1, goals=(1, 1)) for n in range(0, 8, 2)]
+    results += [fixture(10, 10, 11), fixture(11, 12, 13), fixture(12, 12, 14)]
+    unplayed = [fixture(20, 0, 11, status_short="NS"), fixture(21, 0, 10, status_short="NS")]
+    season = frame(spark, "silver_fixtures", results + unplayed)
+    whole = project_seasons(season)
+    assert "play#" not in plan_of(whole)
+
+    rows = {row["team_id"]: row for row in records(whole)}
+    assert (rows[3]["p_first"], rows[3]["p_last"]) == (0, 0)
+    assert 1 / 3 < rows[13]["p_last"] == rows[14]["p_last"] < 1 / 2
+    for end in ("p_first", "p_last"):
+        assert sum(row[end] for row in rows.values()) == pytest.approx(1, abs=1e-9)
+    monkeypatch.setattr(projection, "_DRAWS_PER_TASK", 5000)
+    assert_same_rows(project_seasons(season), whole)
+
+
 def test_a_season_that_fits_a_task_is_rated_without_a_shuffle_per_pass(spark, limits, monkeypatch):
     small = [fixture(n, n % 3, 3, goals=(n % 4, 1)) for n in range(5)]
     large = [fixture(n, n % 4, 4 + n % 3, goals=(n % 3, n % 2), league=8) for n in range(24)]

@@ -3,9 +3,11 @@
 Expected points follow exactly from the Poisson model. The chances of finishing first and last
 depend on all results together, and are counted over repeated plays of the remaining fixtures. A
 result is drawn from a hash of its fixture and play, so both teams see the same one without being
-joined, and reruns agree.
+joined, and reruns agree. Plays are drawn and counted within tasks, and never shuffled.
 """
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,7 +25,16 @@ PLAYS = 3000
 
 _REMAINING = f"status_short IN ('NS', 'PST') AND fixture_id IS NOT NULL AND {silver.TWO_TEAMS}"
 _DRAWS_PER_TASK = 20_000_000
-_FIXTURES_TOGETHER = 200
+_DRAWS_AT_ONCE = 200_000
+_XXH64_PRIMES = np.array(
+    [
+        0x9E3779B185EBCA87,
+        0xC2B2AE3D27D4EB4F,
+        0x165667B19E3779F9,
+        0x27D4EB2F165667C5,
+    ],
+    np.uint64,
+)
 
 
 def project_seasons(current: DataFrame, plays: int = PLAYS) -> DataFrame:
@@ -43,12 +54,11 @@ def project_seasons(current: DataFrame, plays: int = PLAYS) -> DataFrame:
             F.expr(f"zeroifnull(sum({WIN_POINTS} * win + {DRAW_POINTS} * draw)) AS to_come"),
         )
     )
-    # Teams with nothing left to play get one row that wins nothing.
-    schedule = teams.rows.join(sides.rows, TEAM, "left")
-    tasks = max(cores(current.sparkSession), (sides.count + teams.count) * plays // _DRAWS_PER_TASK)
-    places = _places(_final_points(schedule, plays, tasks), plays)
-    return teams.rows.join(places, TEAM).selectExpr(
-        *TEAM, "points", "remaining", "points + to_come AS expected_points", "p_first", "p_last"
+    places = _places(pin(_contenders(teams.rows)).rows, sides.rows, plays)
+    return teams.rows.join(places, TEAM, "left").selectExpr(
+        *TEAM,
+        *("points", "remaining", "points + to_come AS expected_points"),
+        *(f"round(zeroifnull({end}s) / {plays}, 12) AS p_{end}" for end in ("first", "last")),
     )
 
 
@@ -97,42 +107,86 @@ def _outcome_chances(home_mean: Column, away_mean: Column) -> Column:
     return F.aggregate(scores, goalless, add_score)
 
 
-def _final_points(schedule: DataFrame, plays: int, tasks: int) -> DataFrame:
-    """Each team's `final` points in each `play`.
+def _contenders(teams: DataFrame) -> DataFrame:
+    """The teams that some results would put first or last; the others bear on neither place.
 
-    A team's fixtures go to one task and are summed there, unless it has very many.
+    Each is an `entrant` of its own, but those that have finished on equal points share one.
     """
-    salt = F.expr(f"pmod(hash(fixture_id), remaining div {_FIXTURES_TOGETHER} + 1)")
-    luck = F.xxhash64(*FIXTURE, "play") / 2.0**64
-    luck = 0.5 + F.when(F.col("is_home"), luck).otherwise(-luck)
-    gained = (
-        F.when(luck < F.col("win"), WIN_POINTS)
-        .when(luck < F.col("win") + F.col("draw"), DRAW_POINTS)
-        .otherwise(0)
-    )
+    best = f"points + {WIN_POINTS} * remaining"
+    bounds = teams.groupBy(SEASON).agg(F.expr("max(points) AS top"), F.expr(f"min({best}) AS foot"))
+    entrant = "IF(remaining = 0, concat('points ', points), concat('team ', team_id))"
     return (
-        schedule.repartition(tasks, *TEAM, salt)
-        .withColumn("play", F.explode(F.sequence(F.lit(1), F.lit(plays))))
-        .groupBy(*TEAM, "play")
-        .agg((F.max("points") + F.sum(gained)).alias("final"))
+        teams.join(lookup(bounds), SEASON)
+        .where(f"{best} >= top OR points <= foot")
+        .selectExpr(*TEAM, "points", f"{entrant} AS entrant")
     )
 
 
-def _places(finals: DataFrame, plays: int) -> DataFrame:
-    play = [*SEASON, "play"]
-    ends = (
-        finals.groupBy(*play, "final")
-        .count()
-        .groupBy(play)
-        .agg(
-            F.max("final").alias("first"),
-            F.max_by("count", "final").alias("first_shared"),
-            F.min("final").alias("last"),
-            F.min_by("count", "final").alias("last_shared"),
+def _places(contenders: DataFrame, sides: DataFrame, plays: int) -> DataFrame:
+    """Each contender's `firsts` and `lasts` over all plays, shared places counting in part.
+
+    The plays of a season with very many fixtures are split into blocks for several tasks.
+    """
+    entrant = [*SEASON, "entrant"]
+    entrants = contenders.groupBy(*entrant, "points").agg(
+        F.min("team_id").alias("team_id"), F.count("*").alias("teams")
+    )
+    # An entrant with nothing left to play gets one row that wins nothing.
+    schedule = pin(
+        entrants.join(sides, TEAM, "left").select(
+            *entrant,
+            *("points", "teams", "win", "draw"),
+            F.xxhash64(*FIXTURE).alias("seed"),
+            F.expr("IF(is_home, 1D, -1D) AS sign"),
+        )
+    )
+    needed = F.expr(f"least(count(*) * {plays} div {_DRAWS_PER_TASK} + 1, {plays}) AS blocks")
+    tasks = max(cores(sides.sparkSession), schedule.count * plays // _DRAWS_PER_TASK)
+    counted = (
+        schedule.rows.join(lookup(schedule.rows.groupBy(SEASON).agg(needed)), SEASON)
+        .withColumn("block", F.expr("explode(sequence(1, blocks))"))
+        .repartition(tasks, *SEASON, "block")
+        .groupBy(*SEASON, "block")
+        .applyInArrow(
+            lambda rows: _play_block(rows, plays),
+            "league bigint, season bigint, entrant string, firsts double, lasts double",
         )
+        .groupBy(entrant)
+        .agg(F.sum("firsts").alias("firsts"), F.sum("lasts").alias("lasts"))
     )
-    chances = (
-        F.expr(f"round(sum(IF(final = {end}, 1 / {end}_shared, 0)) / {plays}, 12) AS p_{end}")
-        for end in ("first", "last")
+    return contenders.join(counted, entrant).select(*TEAM, "firsts", "lasts")
+
+
+def _play_block(schedule: pa.Table, plays: int) -> pa.Table:
+    """Play one block of a season's plays, and count each entrant's `firsts` and `lasts`."""
+    schedule = schedule.sort_by("entrant")
+    entrant = schedule["entrant"].to_numpy()
+    starts = np.flatnonzero(np.append(True, entrant[1:] != entrant[:-1]))
+    entrants = schedule.take(starts)
+    so_far, teams = (entrants[name].to_numpy()[:, None] for name in ("points", "teams"))
+    seed, sign, win, draw = (
+        schedule[name].to_numpy()[:, None] for name in ("seed", "sign", "win", "draw")
     )
-    return finals.join(ends.hint("shuffle_hash"), play).groupBy(TEAM).agg(*chances)
+    numbers = np.arange(schedule["block"][0].as_py(), plays + 1, schedule["blocks"][0].as_py())
+
+    firsts, lasts = np.zeros((2, len(starts)))
+    at_once = max(1, _DRAWS_AT_ONCE // schedule.num_rows)
+    for start in range(0, len(numbers), at_once):
+        luck = 0.5 + sign / 2.0**64 * _hashed(seed, numbers[start : start + at_once])
+        gained = np.where(luck < win, WIN_POINTS, DRAW_POINTS * (luck < win + draw))
+        final = so_far + np.add.reduceat(gained, starts)
+        for places, end in ((firsts, final.max(axis=0)), (lasts, final.min(axis=0))):
+            there = final == end
+            places += (there / (there * teams).sum(axis=0)).sum(axis=1)
+    season = {name: entrants[name].cast(pa.int64()) for name in SEASON}
+    return pa.table({**season, "entrant": entrants["entrant"], "firsts": firsts, "lasts": lasts})
+
+
+def _hashed(seeds: np.ndarray, numbers: np.ndarray) -> np.ndarray:
+    """The signed XXH64 of each 32-bit number under each of a column of `seeds`."""
+    one, two, three, five = _XXH64_PRIMES
+    state = (seeds.view(np.uint64) + five + np.uint64(4)) ^ (numbers.astype(np.uint64) * one)
+    state = (state << 23 | state >> 41) * two + three
+    state = (state ^ state >> 33) * two
+    state = (state ^ state >> 29) * three
+    return (state ^ state >> 32).view(np.int64)
