@@ -104,3 +104,11 @@ def test_only_folders_of_several_files_need_more_than_a_rename(spark, lake, monk
     assert overwritten == [(8,)]
     assert values(lake.silver.read(), "league", "fixture_id") == [(6, 1), (7, 3), (8, 3), (9, 3)]
     assert [path.name for path in Path(lake.path("silver")).iterdir()] == ["fixtures"]
+
+
+def test_replacing_some_folders_lists_no_others(spark, lake, listed_keys):
+    rows = pin(feature_table(silver_of(spark, *(fixture(1, league=n) for n in (6, 7, 8))))).rows
+    lake.feature_history.replace(rows)
+    lake.feature_history.replace(rows.where("league = 7"), rows.where("league > 6").select(FOLDER))
+    assert listed_keys == ["7/2023/2024-03-01", "8/2023/2024-03-01"]
+    assert values(lake.feature_history.read(), "league") == [(6,), (7,)]

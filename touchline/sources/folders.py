@@ -234,15 +234,24 @@ class FolderTable:
             return None
         return SmallFiles(root, self.by, self.file_format.name, self.file_format.options)
 
-    def _many_files(self) -> DataFrame | None:
-        """The scope's files as tasks find them, or `None` where Spark's own listing serves."""
+    def _many_files(self, folders: DataFrame | None = None) -> DataFrame | None:
+        """The files of the scope, or of its `folders`, as tasks find them.
+
+        `None` where Spark's own listing serves.
+        """
         small_files = self._small_files()
         keys = self.scope.keys(small_files.top_keys) if small_files else []
         if len(keys) <= max_listed_folders(self.spark):
             return None
-        return small_files.listing(self.spark.createDataFrame(pa.table({"key": keys})))
+        if folders is not None and self.scope == Scope():
+            named = folders.where("dt IS NOT NULL") if "dt" in self.by else folders
+            return small_files.listing(named.select(small_files.key()).distinct())
+        found = small_files.listing(self.spark.createDataFrame(pa.table({"key": keys})))
+        return found if folders is None else self._among(found, self._wanted(folders))
 
     def _stored_among(self, folders: DataFrame) -> DataFrame:
+        if (found := self._many_files(folders)) is not None:
+            return pin(found.select(*self.by).distinct()).rows
         return self.folders().join(folders, list(self.by), "semi")
 
     def _any_file(self) -> str | None:
