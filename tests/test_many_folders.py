@@ -112,3 +112,18 @@ def test_replacing_some_folders_lists_no_others(spark, lake, listed_keys):
     lake.feature_history.replace(rows.where("league = 7"), rows.where("league > 6").select(FOLDER))
     assert listed_keys == ["7/2023/2024-03-01", "8/2023/2024-03-01"]
     assert values(lake.feature_history.read(), "league") == [(6,), (7,)]
+
+
+def test_reading_some_folders_lists_no_others(spark, lake, listed_keys):
+    rows = [fixture(1, league=league, dt=dt) for league in (7, 70) for dt in ("", "a", "b")]
+    lake.silver.replace(silver_of(spark, *rows))
+    asked = [rows[1], rows[1], rows[5], fixture(1, dt="c"), fixture(1, dt=None)]
+    wanted = silver_of(spark, *asked, fixture(1, dt="d" * 300), fixture(1, dt="e\0"))
+    assert values(lake.silver.read(wanted), "league", "dt") == [(7, "a"), (70, "b")]
+    assert [key[:9] for key in listed_keys] == [
+        *("7/2023/a", "7/2023/c", "7/2023/dd", "7/2023/e\0"),
+        "70/2023/b",
+    ]
+    scoped = Lake(spark, lake.root, Scope(league=70)).silver
+    for table in (scoped, lake.silver.within(Touched(((70, 2023),)))):
+        assert values(table.read(wanted), "league", "dt") == [(70, "b")]

@@ -117,19 +117,18 @@ class FolderTable:
 
     def read(self, folders: DataFrame | None = None) -> DataFrame:
         """All rows, or those of the given `folders`; files in other folders are not opened."""
-        wanted = None if folders is None else self._wanted(folders)
-        if (found := self._many_files()) is not None:
-            return self._rows_in(self._among(found, wanted))
-        return self._rows(wanted)
+        if (found := self._many_files(folders)) is not None:
+            return self._rows_in(found)
+        return self._rows(None if folders is None else self._wanted(folders))
 
     def read_as_stored(self, folders: DataFrame | None = None) -> DataFrame:
         """Like `read`, with each folder's `missing_columns` if any has some. Fails without data."""
         self._require_data()
-        wanted = None if folders is None else self._wanted(folders)
-        if (found := self._many_files()) is not None:
-            found = pin(self._among(found, wanted)).rows
+        if (found := self._many_files(folders)) is not None:
+            found = pin(found).rows
             lacking = self._small_files().lacking(found, REQUIRED_COLUMNS)
             return with_lacking_columns(self._rows_in(found), lacking)
+        wanted = None if folders is None else self._wanted(folders)
         columns = self._with_folder(self.columns)
         return with_missing_columns(self._rows(wanted), columns, partial(self._rows, wanted))
 
