@@ -127,3 +127,16 @@ def test_reading_some_folders_lists_no_others(spark, lake, listed_keys):
     scoped = Lake(spark, lake.root, Scope(league=70)).silver
     for table in (scoped, lake.silver.within(Touched(((70, 2023),)))):
         assert values(table.read(wanted), "league", "dt") == [(70, "b")]
+
+
+def test_small_files_are_converted_together_each_by_its_own_time_unit():
+    def read(file):
+        unit = "ns" if file["number"] % 2 else "ms"
+        yield pa.record_batch({"at": pa.array([-1, 1999], pa.timestamp(unit))})
+
+    target = pa.schema({"number": pa.int64(), "at": pa.timestamp("us", "UTC"), "no": pa.string()})
+    batches = list(read_together([pa.record_batch({"number": range(100)})], read, target))
+    assert len(batches) == 2
+    rows = pa.Table.from_batches(batches).sort_by("number")
+    assert rows["at"].cast(pa.int64()).to_pylist() == [-1000, 1_999_000, -1, 1] * 50
+    assert rows["no"].null_count == 200
