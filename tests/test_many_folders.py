@@ -140,3 +140,8 @@ def test_small_files_are_converted_together_each_by_its_own_time_unit():
     rows = pa.Table.from_batches(batches).sort_by("number")
     assert rows["at"].cast(pa.int64()).to_pylist() == [-1000, 1_999_000, -1, 1] * 50
     assert rows["no"].null_count == 200
+
+
+def test_no_season_is_looked_for_in_a_table_that_is_not_there(lake, monkeypatch):
+    monkeypatch.setattr(Touched, "below", None)
+    assert not lake.silver.within(Touched(((7, 2023),))).exists()

@@ -256,6 +256,8 @@ class FolderTable:
     def _any_file(self) -> str | None:
         if self.scope == Scope():
             return files.any_file(self.spark, f"{self.path}/{self.by[0]}=*")
+        if not files.exists(self.spark, self.path):
+            return None
         return files.any_file(self.spark, self.scope.below(self.path))
 
     def _create(self, rows: DataFrame) -> None:
