@@ -6,6 +6,7 @@ from tests.building import fixture, frame
 from tests.comparing import assert_same_rows, values
 from touchline.jobs import features as feature_jobs
 from touchline.jobs.daily import control_totals, refresh_lake
+from touchline.jobs.reports import report_features
 from touchline.plans.features import feature_table
 from touchline.session import LISTED_FOLDERS
 from touchline.sources import files
@@ -80,3 +81,11 @@ def test_a_copied_day_replaces_folders_of_any_number_of_files(spark, lake, monke
         *((2, 1), (3, 1), (4, 8)),
     ]
     assert source.read().count() == 7
+
+
+def test_the_feature_report_decodes_only_labels(spark, lake, calls):
+    lake.features.replace(feature_table(silver_of(spark, fixture(1), fixture(2, goals=(0, 0)))))
+    reads = calls(SmallFiles, "read")
+    labels = report_features(lake).labels
+    assert values(labels, "label_1x2", "row_count", "column_count") == [("1", 2, 47), ("X", 2, 47)]
+    assert decoded(reads) == {"label_1x2", "label_ou25"}
