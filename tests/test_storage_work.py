@@ -1,13 +1,16 @@
 """The storing jobs decode, compute and shuffle no more than their results need."""
 
+import pyarrow.parquet as pq
 import pytest
 
-from tests.building import fixture, frame
-from tests.comparing import assert_same_rows, values
+from tests.building import DAY, arrow_table, fixture, frame
+from tests.comparing import assert_same_rows, plan_of, values
 from touchline.jobs import features as feature_jobs
 from touchline.jobs.daily import control_totals, refresh_lake
 from touchline.jobs.reports import report_features
+from touchline.jobs.takeover import import_silver
 from touchline.plans.features import feature_table
+from touchline.schemas import FOLDER
 from touchline.session import LISTED_FOLDERS
 from touchline.sources import files
 from touchline.sources.small_files import SmallFiles
@@ -89,3 +92,17 @@ def test_the_feature_report_decodes_only_labels(spark, lake, calls):
     labels = report_features(lake).labels
     assert values(labels, "label_1x2", "row_count", "column_count") == [("1", 2, 47), ("X", 2, 47)]
     assert decoded(reads) == {"label_1x2", "label_ou25"}
+
+
+def test_an_import_shuffles_only_folders_of_several_row_groups(spark, lake, tmp_path, calls):
+    rows = arrow_table("silver_fixtures", [fixture(1), fixture(2)]).drop_columns(FOLDER)
+    for league in (1, 2):
+        folder = tmp_path / f"old/league={league}/season=2023/dt={DAY}"
+        folder.mkdir(parents=True)
+        pq.write_table(rows, folder / "fixtures.parquet", row_group_size=league)
+    writes = calls(SmallFiles, "replace")
+    import_silver(lake, str(tmp_path / "old"))
+    shuffled = {rows.first().league: "REBALANCE" in plan_of(rows) for _, rows, _ in writes}
+    assert shuffled == {1: True, 2: False}
+    assert values(lake.silver.listing(), "league") == [(1,), (2,)]
+    assert values(lake.silver.read(), "league", "fixture_id") == [(1, 1), (1, 2), (2, 1), (2, 2)]
