@@ -8,6 +8,7 @@ from tests.comparing import assert_same_rows, plan_of, values
 from touchline.jobs import features as feature_jobs
 from touchline.jobs.daily import control_totals, refresh_lake
 from touchline.jobs.reports import report_features
+from touchline.jobs.silver import refresh_silver
 from touchline.jobs.takeover import import_silver
 from touchline.plans.features import feature_table
 from touchline.schemas import FOLDER
@@ -106,3 +107,13 @@ def test_an_import_shuffles_only_folders_of_several_row_groups(spark, lake, tmp_
     assert shuffled == {1: True, 2: False}
     assert values(lake.silver.listing(), "league") == [(1,), (2,)]
     assert values(lake.silver.read(), "league", "fixture_id") == [(1, 1), (1, 2), (2, 1), (2, 2)]
+
+
+def test_silver_s_totals_decode_only_status_and_goals(spark, lake, calls):
+    lake.silver.replace(silver_of(spark, fixture(1), fixture(2, goals=(2, 2))))
+    summed = {"status_short", "goals_home", "goals_away"}
+    lake.silver.replace(silver_of(spark, fixture(1, league=8)).drop(*summed))
+    reads = calls(SmallFiles, "read")
+    totals = refresh_silver(lake, frame(spark, "bronze_snapshots", []))
+    assert values(totals, "league", "row_count", "goal_sum") == [(7, 2, 5), (8, 1, 0)]
+    assert decoded(reads) == summed
