@@ -10,6 +10,8 @@ from touchline.jobs.daily import control_totals, refresh_lake
 from touchline.jobs.reports import report_features
 from touchline.jobs.silver import refresh_silver
 from touchline.jobs.takeover import import_silver
+from touchline.jobs.tasks import requests, run_feature_tasks
+from touchline.operators import sequences
 from touchline.plans.features import feature_table
 from touchline.schemas import FOLDER
 from touchline.session import LISTED_FOLDERS
@@ -117,3 +119,11 @@ def test_silver_s_totals_decode_only_status_and_goals(spark, lake, calls):
     totals = refresh_silver(lake, frame(spark, "bronze_snapshots", []))
     assert values(totals, "league", "row_count", "goal_sum") == [(7, 2, 5), (8, 1, 0)]
     assert decoded(reads) == summed
+
+
+def test_feature_tasks_count_no_teams_and_decode_one_column(spark, lake, calls):
+    current = silver_of(spark, fixture(1), fixture(2), fixture(1, league=8, goals=(None, 1)))
+    counted, reads = calls(sequences, "split_hot"), calls(SmallFiles, "read")
+    report = run_feature_tasks(lake, current, requests(current, RUN_DATE))
+    assert values(report, "outcome", "rows_stored") == [("failed", 0), ("written", 2)]
+    assert decoded(reads) == {"label_ou25"} and not counted
