@@ -6,6 +6,7 @@ import pytest
 from tests.building import DAY, arrow_table, fixture, frame
 from tests.comparing import assert_same_rows, plan_of, values
 from touchline.jobs import features as feature_jobs
+from touchline.jobs.all_layers import run_all_layers
 from touchline.jobs.daily import control_totals, refresh_lake
 from touchline.jobs.reports import report_features
 from touchline.jobs.silver import refresh_silver
@@ -13,6 +14,7 @@ from touchline.jobs.takeover import import_silver
 from touchline.jobs.tasks import requests, run_feature_tasks
 from touchline.operators import sequences
 from touchline.plans.features import feature_table
+from touchline.queries import inputs
 from touchline.schemas import FOLDER
 from touchline.session import LISTED_FOLDERS
 from touchline.sources import files
@@ -127,3 +129,10 @@ def test_feature_tasks_count_no_teams_and_decode_one_column(spark, lake, calls):
     report = run_feature_tasks(lake, current, requests(current, RUN_DATE))
     assert values(report, "outcome", "rows_stored") == [("failed", 0), ("written", 2)]
     assert decoded(reads) == {"label_ou25"} and not counted
+
+
+def test_a_run_of_all_layers_opens_silver_s_files_once(spark, lake, messy_dir, calls):
+    built, reads = calls(feature_jobs, "feature_table"), calls(SmallFiles, "read")
+    assert run_all_layers(inputs.pulls(spark, messy_dir), lake.root, RUN_DATE).count() > 0
+    assert [table.root for table, *_ in reads].count(lake.silver.path) == 1
+    assert ["MapInArrow" in plan_of(current) for current, _ in built] == [False]

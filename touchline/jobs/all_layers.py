@@ -1,6 +1,7 @@
 """One entry point from API answers to features and their quality reports."""
 
 import logging
+from functools import cache
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from touchline.jobs.silver import build_silver
 from touchline.sources import files
 from touchline.sources.lake import Lake
 from touchline.sources.scopes import Scope
+from touchline.workspace import pin
 
 log = logging.getLogger(__name__)
 
@@ -26,11 +28,13 @@ def run_all_layers(
     a marker. That stage may have been half-way, which is harmless because all are idempotent.
     """
     lake = Lake(pulls.sparkSession, root, Scope(league, season))
+    # Features and report pass over silver many times. Its many files are opened for the first only.
+    current = cache(lambda: pin(lake.silver.read_latest()).rows)
     stages = {
         "bronze": lambda: land_pulls(lake, pulls),
         "silver": lambda: build_silver(lake, landed_snapshots(lake)),
-        "features": lambda: build_features(lake, lake.silver.read_latest(), run_date),
-        "silver_report": lambda: report_silver(lake, lake.silver.read_latest()),
+        "features": lambda: build_features(lake, current(), run_date),
+        "silver_report": lambda: report_silver(lake, current()),
         "feature_report": lambda: report_features(lake),
     }
     scope = "_".join("all" if value is None else str(value) for value in (league, season))
