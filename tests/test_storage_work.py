@@ -1,9 +1,11 @@
 """The storing jobs decode, compute and shuffle no more than their results need."""
 
+from pathlib import Path
+
 import pyarrow.parquet as pq
 import pytest
 
-from tests.building import DAY, arrow_table, fixture, frame
+from tests.building import DAY, add_file, arrow_table, fixture, frame
 from tests.comparing import assert_same_rows, plan_of, values
 from touchline.jobs import features as feature_jobs
 from touchline.jobs.all_layers import run_all_layers
@@ -15,6 +17,7 @@ from touchline.jobs.tasks import requests, run_feature_tasks
 from touchline.operators import sequences
 from touchline.plans.features import feature_table
 from touchline.queries import inputs
+from touchline.queries.silver import csv_sample_export
 from touchline.schemas import FOLDER
 from touchline.session import LISTED_FOLDERS
 from touchline.sources import files
@@ -136,3 +139,13 @@ def test_a_run_of_all_layers_opens_silver_s_files_once(spark, lake, messy_dir, c
     assert run_all_layers(inputs.pulls(spark, messy_dir), lake.root, RUN_DATE).count() > 0
     assert [table.root for table, *_ in reads].count(lake.silver.path) == 1
     assert ["MapInArrow" in plan_of(current) for current, _ in built] == [False]
+
+
+def test_a_sample_is_shuffled_once_into_one_file(spark, tmp_path, calls):
+    for first in (0, 1):
+        data_dir = add_file(tmp_path, "silver_fixtures", [fixture(n) for n in range(first, 120, 2)])
+    writes = calls(SmallFiles, "replace")
+    assert values(csv_sample_export(spark, data_dir), "fixture_id") == [(n,) for n in range(50)]
+    ((table, rows, _),) = writes
+    assert plan_of(rows).count("Exchange hashpartitioning") == 1
+    assert len(list(Path(table.root).rglob("*.csv"))) == 1

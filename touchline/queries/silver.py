@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from touchline.jobs.silver import build_silver, merge_updates, refresh_silver
+from touchline.jobs.silver import build_silver, merge_updates, refresh_silver, store_samples
 from touchline.jobs.tasks import read_requested, run_silver_tasks
-from touchline.plans import bronze, history, silver
+from touchline.plans import bronze, history
 from touchline.queries import inputs
 from touchline.schemas import FIXTURE, FIXTURE_STATE
 from touchline.sources.lake import Lake
@@ -69,7 +69,7 @@ def csv_sample_export(spark: SparkSession, data_dir: str) -> DataFrame:
     breaks and long ids survive.
     """
     samples = Lake.fresh(spark).silver_samples
-    samples.replace(silver.sample_rows(inputs.current(spark, data_dir)))
+    store_samples(samples, inputs.current(spark, data_dir))
     return samples.read()
 
 
