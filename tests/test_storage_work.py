@@ -149,3 +149,14 @@ def test_a_sample_is_shuffled_once_into_one_file(spark, tmp_path, calls):
     ((table, rows, _),) = writes
     assert plan_of(rows).count("Exchange hashpartitioning") == 1
     assert len(list(Path(table.root).rglob("*.csv"))) == 1
+
+
+def test_only_large_files_get_dictionaries_and_all_statistics(spark, lake):
+    lake.silver.replace(silver_of(spark, fixture(1), *(fixture(n, league=8) for n in range(600))))
+    for league, large in ((7, False), (8, True)):
+        (path,) = Path(lake.silver.path, f"league={league}").rglob("*.parquet")
+        chunks = pq.read_metadata(path).row_group(0).to_dict()["columns"]
+        columns = {chunk["path_in_schema"]: chunk for chunk in chunks}
+        assert columns["league_id"]["has_dictionary_page"] == large
+        assert columns["league_id"]["is_stats_set"] == large
+        assert columns["status_short"]["is_stats_set"]

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from touchline.schemas import FOLDER_COLUMNS, Columns, ddl
+from touchline.schemas import FOLDER_COLUMNS, REQUIRED_COLUMNS, Columns, ddl
 from touchline.session import cores
 from touchline.sources.batches import read_together, runs
 from touchline.sources.objects import dealt_by_size
@@ -39,6 +39,8 @@ _SUFFIXES = {"parquet": "snappy.parquet", "csv": "csv", "json": "json", "text":
 _STAGED = pa.schema([("_key", pa.string()), ("file", pa.string()), ("holds", pa.string())])
 _ENTRIES_PER_BATCH = 10_000
 _BATCHES_PER_ROW_GROUP = 8
+# In a file of fewer rows, dictionaries and statistics cost more than they save.
+_PLAIN_ROWS = 500
 _LINE_BYTES_PER_BATCH = 4 << 20
 
 
@@ -298,9 +300,13 @@ def _as_batches(rows: Iterable[tuple], schema: pa.Schema) -> Iterator[pa.RecordB
 def _write_parquet(path: str, pieces: Iterator[pa.RecordBatch]) -> None:
     groups = map(pa.Table.from_batches, batched(pieces, _BATCHES_PER_ROW_GROUP))
     first = next(groups)
+    options = {}
+    if first.num_rows < _PLAIN_ROWS:
+        # The search for missing columns relies on the statistics of the required ones.
+        options = {"use_dictionary": False, "write_statistics": REQUIRED_COLUMNS}
     with (
         pa.output_stream(path, compression=None, buffer_size=1 << 16) as sink,
-        pq.ParquetWriter(sink, first.schema, store_schema=False) as file,
+        pq.ParquetWriter(sink, first.schema, store_schema=False, **options) as file,
     ):
         file.write_table(first)
         for group in groups:
