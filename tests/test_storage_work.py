@@ -16,6 +16,7 @@ from touchline.jobs.takeover import import_silver
 from touchline.jobs.tasks import requests, run_feature_tasks
 from touchline.operators import sequences
 from touchline.plans.features import feature_table
+from touchline.plans.validation import with_broken_rules
 from touchline.queries import inputs
 from touchline.queries.silver import csv_sample_export
 from touchline.schemas import FOLDER
@@ -160,3 +161,11 @@ def test_only_large_files_get_dictionaries_and_all_statistics(spark, lake):
         assert columns["league_id"]["has_dictionary_page"] == large
         assert columns["league_id"]["is_stats_set"] == large
         assert columns["status_short"]["is_stats_set"]
+
+
+def test_the_rules_run_as_compiled_code(spark):
+    rows = with_broken_rules(silver_of(spark, fixture(1), fixture(2, 3, 3, (-1, 0))))
+    broken = {row.fixture_id: row.rules for row in rows.collect()}
+    assert broken == {1: [], 2: ["self_fixture", "negative_goals"]}
+    step = next(line for line in plan_of(rows).splitlines() if "missing_kickoff" in line)
+    assert step.lstrip(" +-").startswith("*(")
