@@ -20,8 +20,8 @@ from touchline.plans.validation import with_broken_rules
 from touchline.queries import inputs
 from touchline.queries.silver import csv_sample_export
 from touchline.schemas import FOLDER
-from touchline.session import LISTED_FOLDERS
-from touchline.sources import files
+from touchline.session import LISTED_FOLDERS, cores
+from touchline.sources import files, objects
 from touchline.sources.small_files import SmallFiles
 
 RUN_DATE = "2024-03-22"
@@ -169,3 +169,17 @@ def test_the_rules_run_as_compiled_code(spark):
     assert broken == {1: [], 2: ["self_fixture", "negative_goals"]}
     step = next(line for line in plan_of(rows).splitlines() if "missing_kickoff" in line)
     assert step.lstrip(" +-").startswith("*(")
+
+
+def test_a_tree_is_walked_by_a_task_per_core_and_read_in_batches_of_bytes(spark, tmp_path):
+    bodies = {f"{n}.json": bytes([n]) * (5 << 20 if n % 9 == 4 else n) for n in range(30)}
+    for name, body in bodies.items():
+        (tmp_path / name).write_bytes(body)
+    partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "50")
+    try:
+        listing = objects.list_objects(spark, str(tmp_path))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
+    assert listing.rdd.getNumPartitions() == cores(spark)
+    assert dict(values(objects.with_bodies(listing, str(tmp_path)), "object_key", "body")) == bodies

@@ -32,7 +32,7 @@ _ENTRY = pa.schema(
 # From a lake's root, three levels reach the leagues; from a layer's, they reach the days.
 _SPREAD_LEVELS = 3
 _ENTRIES_PER_BATCH = 10_000
-_BODIES_PER_BATCH = 16
+_BODY_BYTES_PER_BATCH = 4 << 20
 _BYTES_PER_TASK = 128 << 20
 # Opening a file takes about as long as reading this many bytes.
 _OPENING_BYTES = 256 << 10
@@ -46,7 +46,8 @@ def list_objects(
     With `markers`, empty folders show too, with a key that ends in a slash and no size. The
     top of the tree is opened one level per stage, and the rest is then walked in parallel.
     """
-    tasks = int(prepare(spark).conf.get("spark.sql.shuffle.partitions"))
+    # Entries stream through a task, so more tasks than cores would only add their start-up time.
+    tasks = cores(prepare(spark))
     schema = ddl({**_LISTING, "is_folder": "boolean"})
     segments = [name for name in prefix.split("/") if name]
     entries = spark.range(1, numPartitions=1).select(
@@ -73,10 +74,14 @@ def with_bodies(objects: DataFrame, root: str) -> DataFrame:
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, base = open_store(root)
         for batch in batches:
-            for start in range(0, batch.num_rows, _BODIES_PER_BATCH):
-                part = batch.slice(start, _BODIES_PER_BATCH)
-                bodies = [_read(store, f"{base}/{key}") for key in part["object_key"].to_pylist()]
-                yield part.append_column("body", pa.array(bodies, pa.binary()))
+            bodies, size = [], 0
+            for end, key in enumerate(batch["object_key"].to_pylist(), start=1):
+                bodies.append(_read(store, f"{base}/{key}"))
+                size += len(bodies[-1])
+                if size >= _BODY_BYTES_PER_BATCH or end == batch.num_rows:
+                    part = batch.slice(end - len(bodies), len(bodies))
+                    yield part.append_column("body", pa.array(bodies, pa.binary()))
+                    bodies, size = [], 0
 
     schema = ddl({**dict(objects.dtypes), "body": "binary"})
     return dealt_by_size(objects).mapInArrow(read, schema)
