@@ -183,3 +183,9 @@ def test_a_tree_is_walked_by_a_task_per_core_and_read_in_batches_of_bytes(spark,
         spark.conf.set("spark.sql.shuffle.partitions", partitions)
     assert listing.rdd.getNumPartitions() == cores(spark)
     assert dict(values(objects.with_bodies(listing, str(tmp_path)), "object_key", "body")) == bodies
+
+
+@pytest.mark.parametrize(("count", "size", "tasks"), [(20_000, 500, 4), (1100, 1 << 20, 9)])
+def test_a_task_gets_thousands_of_small_files_but_few_large_ones(spark, count, size, tasks):
+    listing = spark.range(count).selectExpr("id", f"{size}L AS size_bytes")
+    assert objects.dealt_by_size(listing).rdd.getNumPartitions() == tasks

@@ -34,8 +34,8 @@ _SPREAD_LEVELS = 3
 _ENTRIES_PER_BATCH = 10_000
 _BODY_BYTES_PER_BATCH = 4 << 20
 _BYTES_PER_TASK = 128 << 20
-# Opening a file takes about as long as reading this many bytes.
-_OPENING_BYTES = 256 << 10
+# What opening a file counts as. A task gets thousands of small files, which outweigh its start-up.
+_OPENING_BYTES = 16 << 10
 
 
 def list_objects(
